@@ -1,0 +1,73 @@
+"""File access from within tasks."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
+import pyarrow as pa
+from pyarrow import fs
+
+from landfall.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Hadoop's names for schemes that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Stores in which an object appears whole, and only once its upload is complete.
+_ATOMIC_UPLOADS = {"s3", "gcs"}
+
+
+class Storage:
+    """Resolves URIs as Spark spells them, connecting to each file system once."""
+
+    def __init__(self) -> None:
+        self._connections: dict[str, tuple[fs.FileSystem, str]] = {"": (fs.LocalFileSystem(), "")}
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a URI and the path within it. As in Hadoop, the path is not percent-decoded."""
+        if uri.startswith(("/", "file:")):
+            origin, path = "", uri.removeprefix("file:")
+        else:
+            scheme, _, rest = uri.partition("://")
+            authority, _, path = rest.partition("/")
+            origin = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
+        if origin not in self._connections:
+            self._connections[origin] = fs.FileSystem.from_uri(origin)
+        filesystem, root = self._connections[origin]
+        return filesystem, f"{root.rstrip('/')}/{path.lstrip('/')}"
+
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The size of each file directly in a folder, by name. A missing folder has none."""
+        filesystem, path = self.locate(folder)
+        found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return {entry.base_name: entry.size for entry in found if entry.is_file}
+
+    def open(self, uri: str) -> pa.NativeFile:
+        """Open a file for reading."""
+        filesystem, path = self.locate(uri)
+        return filesystem.open_input_file(path)
+
+    @contextmanager
+    def create(self, uri: str) -> Iterator[pa.NativeFile]:
+        """Write a file so that it appears whole or not at all, even if several task attempts write it."""
+        filesystem, path = self.locate(uri)
+        folder, name = posixpath.split(path)
+        if filesystem.type_name in _ATOMIC_UPLOADS:
+            content = pa.BufferOutputStream()
+            yield content
+            with filesystem.open_output_stream(path, compression=None) as stream:
+                stream.write(content.getvalue())
+            return
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        filesystem.create_dir(folder)
+        try:
+            with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+                yield stream
+        except BaseException:
+            with suppress(OSError):
+                filesystem.delete_file(draft)
+            raise
+        filesystem.move(draft, path)
