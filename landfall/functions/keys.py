@@ -48,6 +48,16 @@ def is_visible(key: Column | str) -> Column:
     return file_name(key).rlike(r"\A[^_.]")
 
 
+def is_file(key: Column | str, wanted_format: str) -> Column:
+    """Whether a key is that of a visible object with the given extension, in any case."""
+    return is_visible(key) & (file_format(key) == wanted_format)
+
+
+def in_feed(key: Column | str, name: str) -> Column:
+    """Whether a key lies under a top-level folder. A Parquet scan can apply this itself."""
+    return F.startswith(key, F.lit(f"{name}/"))
+
+
 def enclosing_folders(path: Column | str) -> Column:
     """Every folder above a path, outermost first: 'a/b/c' gives ['a', 'a/b']."""
     segments = F.split(path, "/")

@@ -47,6 +47,11 @@ def _spelling(data_type: str) -> str | None:
     return _INTEGER + (rf"(?:\.[0-9]{{1,{scale}}})?" if scale else "")
 
 
+def effective_type(data_type: str) -> str:
+    """The type that ``parse_as`` gives for a type name."""
+    return data_type if _spelling(data_type) else "string"
+
+
 def parse_as(text: Column, data_type: str) -> Column:
     """The value of ``text`` as ``data_type``, or null if it doesn't fit.
 
@@ -66,6 +71,16 @@ def parse_as(text: Column, data_type: str) -> Column:
     return F.when(_spelled(text, spelling), text.try_cast(data_type))
 
 
+def convert(value: Column, stored_type: str, data_type: str) -> Column:
+    """A value of one inferred type as another type, or null if its plain spelling doesn't fit that."""
+    if stored_type == data_type:
+        return value
+    text = value.cast("string")
+    if stored_type == "double":
+        text = F.when(value == value.try_cast("bigint"), value.try_cast("bigint").cast("string")).otherwise(text)
+    return parse_as(text, data_type)
+
+
 def fit_mask(text: Column) -> Column:
     """The bits of the types that a non-null text fits; 0 if it is only a string."""
     length = F.octet_length(text)

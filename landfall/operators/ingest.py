@@ -10,7 +10,7 @@ from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import csv, keys, types
@@ -32,7 +32,7 @@ NOT_FOUND = "no visible object has this bucket and key"
 # The columns that ``ingest`` adds to a request.
 OUTCOME_SCHEMA = (
     "bucket_name string, object_key string, status string, error string, object_id bigint, row_count bigint, "
-    "column_count int, schema string, source_file string, output_path string, processed_at timestamp"
+    "column_count int, filled_cells bigint, schema string, source_file string, output_path string, processed_at timestamp"
 )
 
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
@@ -152,19 +152,23 @@ def ingest_and_record(
     return save(ledger, f"{root}/ledger")
 
 
-def ingest_new(store: ObjectStore, root: str, clock: datetime | None = None) -> BatchTable:
+def run_ledger(spark: SparkSession, root: str) -> BatchTable:
+    """The ledger of ``ingest_new``. Its batches are the runs, counted from 1."""
+    return BatchTable(spark, f"{root}/ledger", OUTCOME_SCHEMA)
+
+
+def ingest_new(store: ObjectStore, root: str, clock: datetime | None = None) -> DataFrame:
     """One scheduled run: load the CSV objects that the ledger under ``root`` does not list as loaded.
 
-    The run's outcomes become the ledger's next batch, counted from 1, only after the data is written. A run
-    that dies is simply done over by the next. Returns the ledger.
+    The run's outcomes, which are returned, join the ledger only after the data is written. So a run that dies
+    is simply done over by the next.
     """
-    ledger = BatchTable(store.objects.sparkSession, f"{root}/ledger", OUTCOME_SCHEMA)
+    ledger = run_ledger(store.objects.sparkSession, root)
     earlier_runs = ledger.batches()
     done = ledger.read_batches(earlier_runs).where(F.col("status") == LOADED)
     new = checkpoint(store.files("csv").objects.join(done, "object_id", "left_anti").select(*ADDRESS))
     outcomes = ledger.read_batches([]) if new.isEmpty() else ingest(new, store, f"{root}/data", clock=clock)
-    ledger.write(outcomes, max(earlier_runs, default=0) + 1)
-    return ledger
+    return ledger.write(outcomes, max(earlier_runs, default=0) + 1)
 
 
 @dataclass(frozen=True)

@@ -125,18 +125,19 @@ def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
     """Run the writes, check every folder against its receipts, and give one outcome per object.
 
     An outcome has the object's id and address, and either an ``error`` or the load's ``row_count``,
-    ``column_count``, ``schema`` and ``output_path``. A fault of the output store raises instead.
+    ``column_count``, ``filled_cells``, ``schema`` and ``output_path``. A fault of the output store raises instead.
     """
     totals = receipts.groupBy("object_id").agg(
         F.sum("row_count").alias("row_count"),
         F.max("column_count").alias("column_count"),
+        F.sum("filled_cells").alias("filled_cells"),
         F.max("schema").alias("schema"),
         F.max("error").alias("error"),
         F.collect_list("part").alias("parts"),
     )
     loads = totals.join(objects.select("object_id", *keys.ADDRESS, "output_path"), "object_id")
     loads = parts.run_in_tasks(loads, parts.settle_folders, loads.schema)
-    results = ("row_count", "column_count", "schema", "output_path")
+    results = ("row_count", "column_count", "filled_cells", "schema", "output_path")
     unless_failed = (F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in results)
     return checkpoint(loads.select("object_id", *keys.ADDRESS, *unless_failed, "error"))
 

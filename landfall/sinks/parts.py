@@ -29,7 +29,7 @@ from landfall.sources.parquet import DamagedFile, decode
 ship_with_tasks(__name__)
 
 ROW_GROUP_BYTES = 64 << 20
-RECEIPT = "object_id bigint, part string, row_count bigint, column_count int, schema string, error string"
+RECEIPT = "object_id bigint, part string, row_count bigint, column_count int, filled_cells bigint, schema string, error string"
 _PART_NAME = re.compile(r"part-[0-9]{5}\.parquet")
 _RESULTS_PER_BATCH = 4096
 
@@ -67,16 +67,21 @@ def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _write_part(storage: Storage, head: dict, batches: Batches, clock: datetime) -> dict:
     """Stamp and write one or more batches as the part that ``head`` describes, and give its receipt."""
-    first = next(batches)
-    groups = _row_groups(stamp(batch, head["source_file"], clock) for batch in chain([first], batches))
-    first_group = next(groups)
-    part, row_count = f"part-{head['lane']:05d}.parquet", 0
-    with storage.create(f"{head['output_path']}/{part}") as stream:
-        with pq.ParquetWriter(stream, first_group.schema, store_schema=False) as writer:
-            for group in chain([first_group], groups):
+    receipt = {**head, "part": f"part-{head['lane']:05d}.parquet", "row_count": 0, "filled_cells": 0}
+
+    def count_and_stamp(batch: pa.RecordBatch) -> pa.RecordBatch:
+        receipt["row_count"] += len(batch)
+        receipt["filled_cells"] += sum(len(cells) - cells.null_count for cells in batch.columns)
+        receipt["schema"] = receipt.get("schema") or type_name(pa.struct(batch.schema))
+        return stamp(batch, head["source_file"], clock)
+
+    groups = _row_groups(map(count_and_stamp, batches))
+    first = next(groups)
+    with storage.create(f"{head['output_path']}/{receipt['part']}") as stream:
+        with pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
+            for group in chain([first], groups):
                 writer.write_table(group)
-                row_count += len(group)
-    return {**head, "part": part, "row_count": row_count, "schema": type_name(pa.struct(first.schema))}
+    return receipt
 
 
 def write_lines(

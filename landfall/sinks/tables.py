@@ -84,9 +84,9 @@ class KeyedTable:
             changes = self._newest(stored.unionByName(changes))
         self.log.write(changes, batch_no)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_batches()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a batch."""
+        live = self._live_batches(before)
         rows = self.log.read_batches(live)
         return (self._newest(rows) if len(live) > 1 else rows).drop(BATCH)
 

@@ -67,9 +67,18 @@ def with_typed_cells(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(cells).withColumns(values).drop("fields", "positions")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def schema_ddl(schema: Mapping[str, str]) -> str:
+    """The DDL of the columns that reading under ``schema`` gives."""
+    return ", ".join(f"{_quoted(name)} {types.effective_type(data_type)}" for name, data_type in schema.items())
 
 
 def read_by_name(store: ObjectStore, schema: Mapping[str, str], *facts: Column | str) -> DataFrame:
@@ -82,6 +91,19 @@ def read_by_name(store: ObjectStore, schema: Mapping[str, str], *facts: Column |
     return with_typed_cells(lines.drop("header_no", "line_text", "text"), schema)
 
 
+def select_by_name(table: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """The columns of ``schema`` from a table that was loaded with inferred types, as ``read_by_name`` finds them."""
+    stored = {name.lower(): (name, data_type) for name, data_type in reversed(table.dtypes)}
+
+    def convert(name: str, wanted: str) -> Column:
+        if name.lower() not in stored:
+            return F.lit(None).cast(types.effective_type(wanted))
+        stored_name, stored_type = stored[name.lower()]
+        return types.convert(column(stored_name), stored_type, wanted)
+
+    return table.select(*(convert(name, wanted).alias(name) for name, wanted in schema.items()))
+
+
 def _cell_kinds(lines: DataFrame) -> DataFrame:
     """Per object and position, the ``kinds`` of cell that occur, each with the last line that has it.
 

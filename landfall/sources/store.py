@@ -38,11 +38,11 @@ class ObjectStore:
 
     def files(self, file_format: str) -> ObjectStore:
         """The visible objects with an extension, in any case."""
-        return self.where(keys.is_visible("object_key") & (keys.file_format("object_key") == file_format))
+        return self.where(keys.is_file("object_key", file_format))
 
     def feed(self, name: str) -> ObjectStore:
         """The objects under a top-level folder, in any bucket."""
-        return self.where(F.col("object_key").startswith(f"{name}/"))
+        return self.where(keys.in_feed("object_key", name))
 
     def narrowed(self, objects: DataFrame | None = None) -> ObjectStore:
         """The store of ``objects`` (by default its own), with other content dropped as early as possible.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from landfall.session import configure
+from landfall.workspace import escape_glob
 
 SCHEMAS = {
     "stored_objects": (
@@ -29,13 +29,16 @@ BATCH_BYTES_PER_CORE = 256 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of file streams whose micro-batches have a bounded size."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return configure(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream that picks up the files added to it."""
     # The file source takes a single file only through a glob, here one with a single alternative.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_reader(spark, SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

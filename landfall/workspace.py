@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -25,6 +26,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
