@@ -32,6 +32,13 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
+def iso_millis(instant: Column | str) -> Column:
+    """An instant written like 2025-03-04T05:06:07.089Z, cut to milliseconds."""
+    units = ((HOUR, 24), (MINUTE, 60), (timedelta(seconds=1), 60), (timedelta(milliseconds=1), 1000))
+    clock = (F.pmod(slot(instant, length), F.lit(count)) for length, count in units)
+    return F.format_string("%sT%02d:%02d:%02d.%03dZ", utc_date(instant).cast("string"), *clock)
+
+
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in whole milliseconds, toward minus infinity."""
     return floor_div(F.unix_micros(end) - F.unix_micros(start), 1000)

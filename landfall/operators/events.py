@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json
+from landfall.functions import json, times
 from landfall.functions.types import parse_as
 
 # Where a record keeps its members.
@@ -99,7 +99,6 @@ def announce(objects: DataFrame) -> DataFrame:
 
     The message id is a digest of the body, so announcing an unchanged object again is a mere redelivery.
     """
-    utc_time = F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    event_time = F.date_format(utc_time, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    event_time = times.iso_millis("modified_at")
     messages = objects.withColumn("body", flat_body(F.col("bucket_name"), F.col("object_key"), event_time))
     return messages.select(F.sha2("body", 256).alias("message_id"), F.col("modified_at").alias("sent_at"), "body")
