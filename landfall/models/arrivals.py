@@ -37,11 +37,12 @@ def forecast(objects: DataFrame, start: datetime, end: datetime, hours: int) ->
     rhythm = F.struct(F.array(*map(uploads_at, range(24))).alias("by_hour"), F.sum("uploads").alias("total"))
     store_share = F.get("store.by_hour", hour_of_day) / F.col("store.total")
     share = (F.get("own.by_hour", hour_of_day) + PRIOR_UPLOADS * store_share) / (F.col("own.total") + PRIOR_UPLOADS)
+    daily_uploads = F.col("own.total") / ((end - start) / times.DAY)
     return (
         history.groupBy("bucket_name")
         .agg(rhythm.alias("own"))
         .withColumn("store", history.agg(rhythm).scalar())
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
         .withColumn("hour_start", F.timestamp_seconds(F.unix_seconds(F.lit(end)) + F.col("ahead") * 3600))
-        .select("bucket_name", "hour_start", (share * F.col("own.total") / ((end - start) / times.DAY)).alias("predicted"))
+        .select("bucket_name", "hour_start", (share * daily_uploads).alias("predicted"))
     )

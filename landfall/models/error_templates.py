@@ -28,8 +28,8 @@ _OBVIOUS_PARAMETER = r"(?<!\S)[^\s/]*+/\S*+|(?<![\w.-])[A-Za-z_.-]*+[0-9][\w.-]*
 def _stack_traces(log: DataFrame) -> DataFrame:
     """For each entry that a stack trace follows, at ``end_no``: its number of ``frames`` and its ``root_cause``."""
     line, line_no = F.col("line_text"), F.col("line_no")
-    cause = F.when(line.startswith(_CAUSE_PREFIX), line)
-    lines = with_entries(log).select("run_id", line_no, "logged_at", line.rlike(_FRAME).alias("is_frame"), cause.alias("cause"))
+    cause = F.when(line.startswith(_CAUSE_PREFIX), line).alias("cause")
+    lines = with_entries(log).select("run_id", line_no, "logged_at", line.rlike(_FRAME).alias("is_frame"), cause)
     entry_no = running_max(F.when(F.col("logged_at").isNotNull(), line_no))
     return (
         with_running(lines, ["run_id"], ["line_no"], block_of(line_no), end_no=entry_no)
@@ -71,7 +71,10 @@ def _templates(texts: DataFrame) -> DataFrame:
     """The ``template`` of each distinct ``masked`` text. Texts are similar if they agree in length and first word."""
     position = ["length", "lead", "position"]
     words = texts.withColumn("words", F.split("masked", r"\s+")).select(
-        "masked", F.size("words").alias("length"), F.get("words", 0).alias("lead"), F.posexplode("words").alias("position", "word")
+        "masked",
+        F.size("words").alias("length"),
+        F.get("words", 0).alias("lead"),
+        F.posexplode("words").alias("position", "word"),
     )
     counts = words.groupBy(*position, "word").count()
     variety = counts.groupBy(*position).agg(F.count("*").alias("variants"), F.sum("count").alias("texts"))
@@ -80,7 +83,8 @@ def _templates(texts: DataFrame) -> DataFrame:
         *position, "word", F.when(is_parameter, WILDCARD).otherwise(F.col("word")).alias("spelling")
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "spelling")))["spelling"]
-    return lookup(words, spellings, [*position, "word"]).groupBy("masked").agg(F.array_join(in_order, " ").alias("template"))
+    spelled = lookup(words, spellings, [*position, "word"])
+    return spelled.groupBy("masked").agg(F.array_join(in_order, " ").alias("template"))
 
 
 def learn_causes(log: DataFrame) -> DataFrame:
@@ -91,6 +95,7 @@ def learn_causes(log: DataFrame) -> DataFrame:
     """
     failures = checkpoint(_failures(log))
     rate = F.try_divide("recovered", "retried")
+    verdict = F.when(rate.isNull(), "unknown").when(rate >= MIN_RECOVERY_RATE, "transient").otherwise("permanent")
     return (
         lookup(failures, _templates(failures.select("masked").distinct()), ["masked"])
         .groupBy("template")
@@ -105,5 +110,5 @@ def learn_causes(log: DataFrame) -> DataFrame:
             F.count_if("is_recovered").alias("recovered"),
         )
         .withColumn("recovery_rate", rate)
-        .withColumn("verdict", F.when(rate.isNull(), "unknown").when(rate >= MIN_RECOVERY_RATE, "transient").otherwise("permanent"))
+        .withColumn("verdict", verdict)
     )

@@ -73,11 +73,12 @@ class FeedClassifier:
             )
 
         candidates = F.array(*(candidate(*feed) for feed in enumerate(self.feeds))).alias("candidates")
-        odds = F.aggregate("candidates", F.lit(0.0), lambda total, one: total + F.exp(one["score"] - F.col("best.score")))
+        best = F.col("best")
+        odds = F.aggregate("candidates", F.lit(0.0), lambda total, one: total + F.exp(one["score"] - best["score"]))
         return (
             lookup(profiles, self.weights, ["shape"])
             .groupBy("object_id")
             .agg(candidates)
             .withColumn("best", F.array_max("candidates"))
-            .select("object_id", F.col("best.feed").alias("predicted_feed"), (F.col("best.familiar") / odds).alias("confidence"))
+            .select("object_id", best["feed"].alias("predicted_feed"), (best["familiar"] / odds).alias("confidence"))
         )

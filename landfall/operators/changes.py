@@ -85,3 +85,9 @@ def bursts(slots: DataFrame, pause: timedelta) -> DataFrame:
             F.count_distinct("object_key").alias("distinct_keys"),
         )
     )
+
+
+def with_slots(found: DataFrame, pause: timedelta) -> DataFrame:
+    """Repeat each row of ``bursts`` for every ``slot`` that the burst touches."""
+    slots = F.sequence(times.slot("burst_start", pause), times.slot("burst_end", pause))
+    return found.withColumn("slot", F.explode(slots))

@@ -78,4 +78,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without edges is a component of its own."""
-    return rows.join(labels.withColumnRenamed("node", node), node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = rows.join(labels.withColumnRenamed("node", node), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))

@@ -37,7 +37,8 @@ def missed_deliveries(objects: DataFrame, today: date) -> DataFrame:
     by_day = Window.partitionBy(*SENDER).orderBy("last_day")
     whole_sender = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        objects.select("bucket_name", keys.folder("object_key").alias("folder"), times.utc_date("modified_at").alias("last_day"))
+        objects.withColumn("folder", keys.folder("object_key"))
+        .select(*SENDER, times.utc_date("modified_at").alias("last_day"))
         .where(F.col("last_day") < today)
         .distinct()
         .withColumn("next_day", F.lead("last_day").over(by_day))

@@ -26,8 +26,9 @@ def copies(store: ObjectStore) -> DataFrame:
     alike = objects.groupBy("header", "row_count").count().where("count > 1")
     suspects = lookup(objects, alike, ["header", "row_count"], "left_semi")
 
-    lines = join_lines(store.lines, suspects.select("object_id", "header_no", "header", "lanes")).where(is_content_line())
-    lines = lines.select("object_id", "line_no", F.unhex(F.sha2(content_text(), 256)).alias("digest"))
+    lines = join_lines(store.lines, suspects.select("object_id", "header_no", "header", "lanes"))
+    digest = F.unhex(F.sha2(content_text(), 256)).alias("digest")
+    lines = lines.where(is_content_line()).select("object_id", "line_no", digest)
     ranked = with_running(lines, ["object_id"], ["line_no"], block_of("line_no"), rank=running_sum(F.lit(1)))
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "rank", "digest")) for half in range(2))
     fingerprints = ranked.groupBy("object_id").agg(F.array(*halves).alias("fingerprint"))
@@ -47,7 +48,8 @@ def overlap_chains(store: ObjectStore) -> DataFrame:
     Every holder of a shared line is linked only to the line's first holder. That connects the same objects as
     linking all pairs would, with as many edges as there are holders.
     """
-    objects = checkpoint(outlines(store).where(F.col("row_count") > 0).select("object_id", "feed", "header_no", "lanes"))
+    objects = outlines(store).where(F.col("row_count") > 0)
+    objects = checkpoint(objects.select("object_id", "feed", "header_no", "lanes"))
     lines = data_lines(store, objects, "feed").select("feed", "text", "object_id")
     shared = (
         lines.groupBy("feed", "text")

@@ -38,9 +38,9 @@ def event_records(events: DataFrame) -> DataFrame:
     ``forwarded_count`` tells how many of the event's records the forwarder passes on.
     """
     events = _with_records(events.dropDuplicates(["event_id"]))
-    event_name = F.col("event_name")
+    event_name, each_record = F.col("event_name"), F.posexplode("records").alias("record_pos", "record")
     return (
-        events.select("event_id", "received_at", "forwarded_count", F.posexplode("records").alias("record_pos", "record"))
+        events.select("event_id", "received_at", "forwarded_count", each_record)
         .withColumns(
             {
                 "bucket_name": json.string_at("record", BUCKET),

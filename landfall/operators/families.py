@@ -79,9 +79,13 @@ def header_families(store: ObjectStore, overlap: Fraction) -> DataFrame:
     """For each object with a header: its ``family_id`` (the least object id), ``family_size`` and ``layout_count``."""
     objects = layouts(store).where(F.col("header").isNotNull())
     objects = checkpoint(objects.select("object_id", F.sort_array(F.array_distinct("names")).alias("names")))
-    name_sets = checkpoint(objects.groupBy("names").agg(F.min("object_id").alias("layout"), F.count("*").alias("objects")))
+    name_sets = checkpoint(
+        objects.groupBy("names").agg(F.min("object_id").alias("layout"), F.count("*").alias("objects"))
+    )
     name_sets = with_component(name_sets, "layout", _families(name_sets, overlap))
-    sizes = name_sets.groupBy("component").agg(F.sum("objects").alias("family_size"), F.count("*").alias("layout_count"))
+    sizes = name_sets.groupBy("component").agg(
+        F.sum("objects").alias("family_size"), F.count("*").alias("layout_count")
+    )
     return lookup(objects, lookup(name_sets, sizes, ["component"]), ["names"]).select(
         "object_id", F.col("component").alias("family_id"), "family_size", "layout_count"
     )

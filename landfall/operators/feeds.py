@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from datetime import datetime
-from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import csv, keys, times, types
-from landfall.functions.evaluation import once
+from landfall.functions import keys, times
 from landfall.functions.lineage import SOURCE_FILE, with_lineage
+from landfall.functions.names import column
 from landfall.operators.deliveries import UPLOAD_ORDER, with_next_delivery
-from landfall.operators.schemas import declared_columns
-from landfall.operators.skew import lookup
 from landfall.sinks.tables import save
-from landfall.sources.csv import column, data_lines, layouts, positions_of, read_by_name, with_typed_cells
+from landfall.sources.csv import data_lines, layouts, positions_of, read_by_name, with_typed_cells
 from landfall.sources.store import ObjectStore
-from landfall.workspace import checkpoint, run_folder
-
-MAX_DECLARED_COLUMNS = 100_000
-_CONCURRENT_WRITES = 8
+from landfall.workspace import checkpoint
 
 
 def source_file() -> Column:
@@ -31,17 +23,6 @@ def source_file() -> Column:
     return keys.file_name("object_key").alias(SOURCE_FILE)
 
 
-def declared_schemas(feed_columns: DataFrame) -> dict[str, dict[str, str]]:
-    """The supplied schemas as a setting: for each feed, its column names in order with their types."""
-    rows = feed_columns.orderBy("feed", "col_pos", "col_name").take(MAX_DECLARED_COLUMNS + 1)
-    if len(rows) > MAX_DECLARED_COLUMNS:
-        raise ValueError(f"more than {MAX_DECLARED_COLUMNS} columns are declared")
-    schemas: dict[str, dict[str, str]] = {}
-    for row in rows:
-        schemas.setdefault(row.feed, {})[row.col_name] = row.col_type
-    return schemas
-
-
 def consolidate(store: ObjectStore, schema: Mapping[str, str], clock: datetime, *facts: str) -> DataFrame:
     """All rows of all objects under one ``schema``, with ``object_id``, the listing's ``facts`` and lineage."""
     rows = read_by_name(store, schema, keys.file_name("object_key").alias("_file_name"), *facts)
@@ -63,87 +44,6 @@ def control_totals(rows: DataFrame, amount: str, unit: str) -> DataFrame:
     )
 
 
-def _misfits(cell: Column, declared_type: Column, type_names: Iterable[str]) -> Column:
-    """Whether a non-null cell does not fit the type that a column names."""
-    verdict = F.when(cell.isNull(), False)
-    for name in sorted(set(type_names)):
-        verdict = verdict.when(declared_type == name, types.parse_as(cell, name).isNull())
-    return verdict
-
-
-def _checked_lines(store: ObjectStore, feed_columns: DataFrame, type_names: Iterable[str]) -> DataFrame:
-    """The data lines of the declared feeds, with the ``reason`` and ``col_name`` of their first fault."""
-    objects = lookup(layouts(store), declared_columns(feed_columns), ["feed"], "inner")
-    located = F.transform("declared", lambda one: one.withField("col_pos", csv.position_of("names", one["col_name"])))
-    lines = data_lines(store, objects, "feed", source_file(), F.size("columns").alias("width"), located.alias("declared"))
-
-    def first_column(is_faulty) -> Column:
-        return F.get(F.filter("declared", lambda one, n: is_faulty(one, F.get("cells", n))), 0)["col_name"]
-
-    def fault(reason: str, col_name: Column | None = None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(col_name).cast("string").alias("col_name"))
-
-    bad, missing = F.col("bad_column"), F.col("missing_column")
-    first_fault = (
-        F.when(csv.is_irregular(F.col("text")), fault("quoting"))
-        .when(F.size("fields") != F.col("width"), fault("field_count"))
-        .when(bad.isNotNull(), fault("bad_value", bad))
-        .when(missing.isNotNull(), fault("missing_value", missing))
-    )
-    return (
-        lines.withColumn("cells", F.transform("declared", lambda one: csv.cell_at("fields", one["col_pos"])))
-        .withColumns(
-            {
-                "bad_column": first_column(lambda one, cell: _misfits(cell, one["col_type"], type_names)),
-                "missing_column": first_column(lambda one, cell: one["is_required"] & cell.isNull()),
-            }
-        )
-        .withColumn("fault", once(first_fault))
-        .select("object_id", "line_no", "feed", "fault.*", "line_text", "cells", SOURCE_FILE)
-    )
-
-
-def feed_table_path(root: str, feed: str) -> str:
-    """Where ``load_declared_feeds`` writes a feed's table."""
-    return f"{root}/tables/feed={quote(feed, safe='')}"
-
-
-def load_declared_feeds(store: ObjectStore, feed_columns: DataFrame, root: str, clock: datetime) -> DataFrame:
-    """Write each declared feed as one typed table, and the lines that break its schema to ``<root>/quarantine``.
-
-    Every data line ends up in exactly one of the two. The lines are checked in one pass and set down by
-    destination, so each table's write reads only its own. Returns the quarantine.
-    """
-    spark = feed_columns.sparkSession
-    schemas = declared_schemas(feed_columns)
-    store = store.where(keys.feed("object_key").isin(*schemas))
-    checked = _checked_lines(store, feed_columns, [name for schema in schemas.values() for name in schema.values()])
-    is_good = F.col("reason").isNull()
-    feed_no = F.array_position(F.lit(list(schemas)).cast("array<string>"), F.col("feed"))
-    checked = checked.withColumns(
-        {
-            "cells": F.when(is_good, F.col("cells")),
-            "line_text": F.when(~is_good, F.col("line_text")),
-            "destination": F.when(is_good, feed_no).otherwise(0),
-        }
-    )
-    checked = save(checked, run_folder(spark, "checked-lines"), ["destination"])
-
-    def write_feed(destination: int, feed: str) -> None:
-        cells = (F.get("cells", position) for position in range(len(schemas[feed])))
-        typed = [types.parse_as(cell, data_type).alias(name) for cell, (name, data_type) in zip(cells, schemas[feed].items())]
-        rows = checked.where(F.col("destination") == destination).select(*typed, F.col(SOURCE_FILE).alias("_file_name"))
-        save(with_lineage(rows, F.col("_file_name"), clock).drop("_file_name"), feed_table_path(root, feed))
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write_feed), *feed) for feed in enumerate(schemas, 1)]
-        bad_lines = checked.where(F.col("destination") == 0).drop("cells", SOURCE_FILE, "destination")
-        quarantine = save(bad_lines, f"{root}/quarantine")
-        for write in writes:
-            write.result()
-    return quarantine
-
-
 def snapshot_diffs(store: ObjectStore, key: str, value: str, value_type: str) -> DataFrame:
     """The inserts, updates and deletes that lead from each full snapshot of a sender to the next.
 
@@ -160,7 +60,11 @@ def snapshot_diffs(store: ObjectStore, key: str, value: str, value_type: str) ->
     )
     new_no, old_no = (F.when(F.col("age") == age, F.col("line_no")) for age in (0, 1))
     new, old = F.max_by(column(value), new_no), F.max_by(column(value), old_no)
-    change = F.when(F.max(old_no).isNull(), "insert").when(F.max(new_no).isNull(), "delete").when(~old.eqNullSafe(new), "update")
+    change = (
+        F.when(F.max(old_no).isNull(), "insert")
+        .when(F.max(new_no).isNull(), "delete")
+        .when(~old.eqNullSafe(new), "update")
+    )
     return (
         entries.where(F.col("object_id").isNotNull())
         .groupBy("object_id", column(key))
@@ -181,5 +85,5 @@ def compact(store: ObjectStore, schema: Mapping[str, str], time_column: str, pat
         .agg(F.min(F.struct(*UPLOAD_ORDER, SOURCE_FILE)).alias("first"), F.count("*").alias("deliveries"))
     )
     day = F.coalesce(times.utc_date(column(time_column)).cast("string"), F.lit("unknown"))
-    rows = distinct.select(*map(column, schema), "first.object_id", f"first.{SOURCE_FILE}", "deliveries", day.alias("day"))
-    return save(rows.hint("rebalance", "day"), path, ["day"])
+    rows = distinct.select(*map(column, schema), "first.object_id", f"first.{SOURCE_FILE}", "deliveries")
+    return save(rows.withColumn("day", day).hint("rebalance", "day"), path, ["day"])

@@ -4,26 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import csv, keys, types
+from landfall.functions import keys
 from landfall.functions.keys import ADDRESS
 from landfall.functions.lineage import with_lineage
+from landfall.operators.readers import CsvFiles, Reader
 from landfall.sinks import loads
 from landfall.sinks.columns import distinct_names
 from landfall.sinks.tables import BatchTable, save
-from landfall.sources.archives import unpack_gzip
-from landfall.sources.csv import column_types, inferred_layouts
-from landfall.sources.lines import is_data_line
-from landfall.sources.store import ObjectStore
-from landfall.workspace import checkpoint, qualified
+from landfall.sources.archives import as_text
+from landfall.sources.csv import read_inferred
+from landfall.sources.store import Store
+from landfall.workspace import checkpoint, checkpoint_and_measure, qualified
 
 log = logging.getLogger(__name__)
 
@@ -32,73 +31,14 @@ NOT_FOUND = "no visible object has this bucket and key"
 # The columns that ``ingest`` adds to a request.
 OUTCOME_SCHEMA = (
     "bucket_name string, object_key string, status string, error string, object_id bigint, row_count bigint, "
-    "column_count int, filled_cells bigint, schema string, source_file string, output_path string, processed_at timestamp"
+    "column_count int, filled_cells bigint, schema string, source_file string, output_path string, "
+    "processed_at timestamp"
 )
 
-_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
-
-@dataclass(frozen=True)
-class CsvFiles:
-    """Take objects with the extension csv, and read each with its header and its own types.
-
-    With ``legacy_times``, dates and times stay text unless they have milliseconds and a zone.
-    """
-
-    legacy_times: bool = False
-
-    def accepts(self, file_format: Column) -> Column:
-        """Whether objects with this extension are read at all."""
-        return file_format == "csv"
-
-    def write(self, store: ObjectStore, clock: datetime) -> DataFrame:
-        """The receipts for writing all objects of ``store``."""
-        return loads.write_csv(store, clock, self.legacy_times)
-
-
-@dataclass(frozen=True)
-class AnythingAsCsv:
-    """Read every text object as CSV, whatever its extension. Objects named ``*.gz`` are unpacked first."""
-
-    def accepts(self, file_format: Column) -> Column:
-        """Whether objects with this extension are read at all."""
-        return F.lit(True)
-
-    def write(self, store: ObjectStore, clock: datetime) -> DataFrame:
-        """The receipts for writing all objects of ``store``."""
-        is_archive = F.col("object_key").endswith(".gz")
-        text = replace(store, objects=store.objects.join(store.blobs, "object_id", "left_anti"))
-        binary = replace(store, objects=store.objects.join(store.blobs, "object_id", "left_semi"))
-        unpacked, damaged = unpack_gzip(binary.where(is_archive))
-        unreadable = binary.objects.where(~is_archive).select("object_id", F.lit("not a text object").alias("error"))
-        return _union([loads.write_csv(text, clock), loads.write_csv(unpacked, clock), damaged, unreadable])
-
-
-@dataclass(frozen=True)
-class ByExtension:
-    """Pick the reader by extension: CSV without header or types, JSON Lines, or Parquet."""
-
-    def accepts(self, file_format: Column) -> Column:
-        """Whether objects with this extension are read at all."""
-        return file_format.isin("csv", "json", "parquet")
-
-    def write(self, store: ObjectStore, clock: datetime) -> DataFrame:
-        """The receipts for writing all objects of ``store``."""
-        return _union(
-            [
-                loads.write_raw_csv(store.files("csv"), clock),
-                loads.write_json(store.files("json").narrowed(), clock),
-                loads.write_parquet(store.files("parquet"), clock),
-            ]
-        )
-
-
-Reader = CsvFiles | AnythingAsCsv | ByExtension
-
 
 def ingest(
     requests: DataFrame,
-    store: ObjectStore,
+    store: Store,
     root: str,
     reader: Reader = CsvFiles(),
     clock: datetime | None = None,
@@ -114,16 +54,17 @@ def ingest(
     ``root``. Requests that differ in the ``separate_by`` columns get a folder each instead of sharing one.
     ``requests`` is read twice, so store it first if it is costly.
     """
-    clock = clock or datetime.now(UTC)
+    clock = (clock or datetime.now(UTC)).astimezone(UTC)
     folder = loads.load_folder(qualified(requests.sparkSession, root), *separate_by)
     file_format = keys.file_format("object_key")
     refusal = F.when(~keys.has_address(), "bucket or key is missing or empty").when(
         ~reader.accepts(file_format), F.concat(F.lit("unsupported format: "), file_format)
     )
 
-    wanted = requests.where(refusal.isNull()).groupBy(*ADDRESS).agg(F.min(folder).alias("output_path"))
-    chosen = store.narrowed(store.visible().objects.join(wanted, ADDRESS))
+    chosen = store.fetch(requests.where(refusal.isNull()).groupBy(*ADDRESS).agg(F.min(folder).alias("output_path")))
     outcomes = loads.finish_loads(chosen.objects, reader.write(chosen, clock))
+    if chosen.unreadable is not None:
+        outcomes = outcomes.unionByName(chosen.unreadable, allowMissingColumns=True)
 
     is_loaded = F.col("output_path").isNotNull()
     ledger = requests.join(outcomes, ADDRESS, "left")
@@ -142,7 +83,7 @@ def ingest(
 
 
 def ingest_and_record(
-    requests: DataFrame, store: ObjectStore, root: str, reader: Reader = CsvFiles(), clock: datetime | None = None
+    requests: DataFrame, store: Store, root: str, reader: Reader = CsvFiles(), clock: datetime | None = None
 ) -> DataFrame:
     """``ingest`` into ``<root>/data``, then write the outcomes to ``<root>/ledger`` and return that ledger.
 
@@ -157,17 +98,18 @@ def run_ledger(spark: SparkSession, root: str) -> BatchTable:
     return BatchTable(spark, f"{root}/ledger", OUTCOME_SCHEMA)
 
 
-def ingest_new(store: ObjectStore, root: str, clock: datetime | None = None) -> DataFrame:
-    """One scheduled run: load the CSV objects that the ledger under ``root`` does not list as loaded.
+def ingest_new(listing: DataFrame, store: Store, root: str, reader: Reader = CsvFiles()) -> DataFrame:
+    """One scheduled run: load the files of ``listing`` that ``reader`` takes and that are not yet loaded.
 
-    The run's outcomes, which are returned, join the ledger only after the data is written. So a run that dies
-    is simply done over by the next.
+    The run's outcomes, which are returned, join the ledger under ``root`` only after the data is written. So a
+    run that dies is simply done over by the next, and so is a file that fails.
     """
-    ledger = run_ledger(store.objects.sparkSession, root)
+    ledger = run_ledger(listing.sparkSession, root)
     earlier_runs = ledger.batches()
     done = ledger.read_batches(earlier_runs).where(F.col("status") == LOADED)
-    new = checkpoint(store.files("csv").objects.join(done, "object_id", "left_anti").select(*ADDRESS))
-    outcomes = ledger.read_batches([]) if new.isEmpty() else ingest(new, store, f"{root}/data", clock=clock)
+    files = listing.where(keys.is_visible("object_key") & reader.accepts(keys.file_format("object_key")))
+    new, size = checkpoint_and_measure(files.select(*ADDRESS).join(done, ADDRESS, "left_anti"), files=F.count("*"))
+    outcomes = ingest(new, store, f"{root}/data", reader) if size["files"] else ledger.read_batches([])
     return ledger.write(outcomes, max(earlier_runs, default=0) + 1)
 
 
@@ -182,29 +124,27 @@ class Outcome:
     error: str | None = None
 
 
-def ingest_object(store: ObjectStore, bucket: str, key: str, root: str, clock: datetime | None = None) -> Outcome:
-    """Load one text object as CSV into ``<root>/<stem>_<clock in epoch seconds>``, replacing that folder.
+def ingest_object(store: Store, bucket: str, key: str, root: str, clock: datetime | None = None) -> Outcome:
+    """Load one text or gzip object as CSV into ``<root>/<stem>_<clock in epoch seconds>``, replacing that folder.
 
     One object has one schema, so Spark's own writer applies and no line is shuffled. Faults are reported in
     the outcome, not raised.
     """
-    clock = clock or datetime.now(UTC)
     try:
-        chosen = store.visible().where((F.col("bucket_name") == bucket) & (F.col("object_key") == key)).narrowed()
-        folder = keys.dated_folder(root, "object_key", F.lit(clock)).alias("output_path")
-        details = ("object_id", "header_no", "row_count", "columns", column_types().alias("types"), folder)
-        layout = inferred_layouts(chosen).select(*details).first()
-        if layout is None:
-            return Outcome(FAILED, error=NOT_FOUND)
-
-        lines = store.lines.where(F.col("object_id") == layout.object_id)
-        lines = lines.withColumn("header_no", F.lit(layout.header_no)).where(is_data_line())
-        fields = lines.select(csv.split_fields(csv.without_carriage_return(F.col("line_text"))).alias("fields"))
-        cells = fields.select(*(csv.cell_at("fields", n).alias(f"_c{n}") for n in range(len(layout.columns))))
-        table = cells.select(*map(types.parse_as, map(F.col, cells.columns), layout.types))
-        table = table.toDF(*distinct_names(layout.columns))
-        with_lineage(table, keys.file_name(F.lit(key)), clock).write.mode("overwrite").parquet(layout.output_path)
+        return _load_one(store, bucket, key, root, clock or datetime.now(UTC))
     except (PySparkException, Py4JJavaError) as error:
         log.exception("loading %s from %s failed", key, bucket)
         return Outcome(FAILED, error=str(error))
-    return Outcome(LOADED, layout.output_path, layout.row_count, table.schema.simpleString())
+
+
+def _load_one(store: Store, bucket: str, key: str, root: str, clock: datetime) -> Outcome:
+    text, others = as_text(store.fetch_one(bucket, key))
+    found = text.objects.select(keys.dated_folder(root, "object_key", F.lit(clock)).alias("output_path")).first()
+    if found is None:
+        fault = others.first() or (text.unreadable.first() if text.unreadable is not None else None)
+        return Outcome(FAILED, error=fault.error if fault else NOT_FOUND)
+
+    table = read_inferred(text)
+    table = table.toDF(*distinct_names(table.columns))
+    written = save(with_lineage(table, keys.file_name(F.lit(key)), clock), found.output_path)
+    return Outcome(LOADED, found.output_path, written.count(), table.schema.simpleString())

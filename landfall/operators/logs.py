@@ -11,8 +11,9 @@ from landfall.functions import keys, times
 from landfall.functions.evaluation import once
 from landfall.functions.keys import ADDRESS
 from landfall.functions.types import parse_as
-from landfall.operators.ingest import LOADED, AnythingAsCsv, ingest
+from landfall.operators.ingest import LOADED, ingest
 from landfall.operators.quantiles import exact_percentiles
+from landfall.operators.readers import AnythingAsCsv
 from landfall.operators.skew import running_min, with_running
 from landfall.sinks.tables import BatchTable, KeyedTable
 from landfall.sources.lines import block_of
@@ -118,5 +119,5 @@ def retry_unsaved(tried: DataFrame, store: ObjectStore, root: str, clock: dateti
     unsaved = logged.where(F.col("status") != SAVED).select(*ADDRESS, "last_outcome", "attempt_count")
     retried = ingest(unsaved, store, f"{root}/data", AnythingAsCsv(), clock)
     status = F.when(F.col("status") == LOADED, "recovered").otherwise(FAILED)
-    ledger.upsert(retried.withColumns({"status": status, "attempt_count": F.col("attempt_count") + 1}), 1)
+    ledger.add(retried.withColumns({"status": status, "attempt_count": F.col("attempt_count") + 1}), 1)
     return ledger.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import keys, times
 from landfall.functions.keys import ADDRESS
-from landfall.operators.ingest import ByExtension, CsvFiles
+from landfall.operators.readers import ByExtension, CsvFiles
 from landfall.operators.skew import running_sum, with_running
 from landfall.sources.csv import outlines
 from landfall.sources.store import ObjectStore

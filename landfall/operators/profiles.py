@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import csv, keys, types
+from landfall.functions.content import text_kind
 from landfall.functions.lineage import LINEAGE_COLUMNS, stamped_names, with_lineage
-from landfall.sources.archives import GZIP_MAGIC
 from landfall.sources.csv import data_lines, layouts, outlines
 from landfall.sources.lines import is_content_line, is_data_line, join_lines
 from landfall.sources.store import ObjectStore
 from landfall.workspace import checkpoint
 
-PARQUET_MAGIC = b"PAR1"
-# Field separators by name, in the order that breaks ties.
-SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 # The content that each extension's reader can cope with.
 EXPECTED_CONTENT = {
     "csv": ["comma", "plain", "empty"],
@@ -41,7 +38,8 @@ def _per_column(objects: DataFrame, cells: DataFrame, *aggregates: Column) -> Da
     columns = objects.select(
         "object_id", "row_count", F.posexplode(F.arrays_zip("columns", "header_fields")).alias("col_pos", "col")
     ).withColumns({"col_name": F.col("col.columns"), "header_field": F.col("col.header_fields")})
-    return columns.join(cells.groupBy("object_id", "col_pos").agg(*aggregates), ["object_id", "col_pos"], "left")
+    position = ["object_id", "col_pos"]
+    return columns.drop("col").join(cells.groupBy(*position).agg(*aggregates), position, "left")
 
 
 def _typed_cells(store: ObjectStore, objects: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def typed_summary(store: ObjectStore) -> DataFrame:
         if_all_fit(types.TIMESTAMP, F.max("instant")).alias("max_time"),
         if_all_fit(types.BOOLEAN, F.count_if("flag")).alias("true_count"),
     )
-    return summary.fillna({"data_type": "string", "value_count": 0}).drop("row_count", "col", "col_name", "header_field")
+    return summary.fillna({"data_type": "string", "value_count": 0}).drop("row_count", "col_name", "header_field")
 
 
 def legacy_time_summary(store: ObjectStore) -> DataFrame:
@@ -100,7 +98,7 @@ def legacy_time_summary(store: ObjectStore) -> DataFrame:
         F.when(is_parsed, F.max("instant")).alias("max_time"),
         F.when(stays_text, F.min("cell")).alias("min_text"),
     )
-    return summary.fillna({"data_type": "string", "stays_text": False}).drop("row_count", "col", "header_field")
+    return summary.fillna({"data_type": "string", "stays_text": False}).drop("row_count", "header_field")
 
 
 def raw_summary(store: ObjectStore) -> DataFrame:
@@ -138,6 +136,7 @@ def damage_audit(store: ObjectStore) -> DataFrame:
     )
     is_long = F.array_size(fields) > width
     surplus = F.array_remove(F.slice(fields, width + 1, F.array_size(fields)), "")
+    opens_with_mark = (F.col("line_no") == F.col("first_no")) & line_text.startswith(csv.BYTE_ORDER_MARK)
     audit = (
         join_lines(store.lines, objects)
         .withColumn("text", F.when(is_data_line(), csv.without_carriage_return(line_text)))
@@ -151,7 +150,7 @@ def damage_audit(store: ObjectStore) -> DataFrame:
             F.count_if(F.array_size(fields) < width).alias("short_lines"),
             F.count_if(is_long).alias("long_lines"),
             F.sum(F.when(is_long, F.array_size(surplus))).alias("lost_values"),
-            F.bool_or((F.col("line_no") == F.col("first_no")) & line_text.startswith(csv.BYTE_ORDER_MARK)).alias("has_bom"),
+            F.bool_or(opens_with_mark).alias("has_bom"),
             F.bool_or(line_text.endswith("\r")).alias("has_cr"),
         )
     )
@@ -160,28 +159,15 @@ def damage_audit(store: ObjectStore) -> DataFrame:
 
 def sniff(store: ObjectStore) -> DataFrame:
     """Each object's ``content_kind``, from its magic bytes or first line, and whether its extension misleads."""
-    content, header = F.col("raw_bytes"), F.col("header")
-    binary_kind = (
-        F.when(F.startswith(content, F.lit(GZIP_MAGIC)), "gzip")
-        .when(F.startswith(content, F.lit(PARQUET_MAGIC)) & F.endswith(content, F.lit(PARQUET_MAGIC)), "parquet")
-        .otherwise("binary")
-    )
-    counts = F.array(*(F.octet_length(header) - F.octet_length(F.replace(header, F.lit(mark))) for mark in SEPARATORS.values()))
-    text_kind = (
-        F.when(header.isNull(), "empty")
-        .when(header.startswith("{"), "json")
-        .when(F.array_max(counts) == 0, "plain")
-        .otherwise(F.element_at(F.lit(list(SEPARATORS)), F.array_position(counts, F.array_max(counts)).cast("int")))
-    )
     expected = F.create_map(*(F.lit(item) for pair in EXPECTED_CONTENT.items() for item in pair))
     is_expected = F.array_contains(F.try_element_at(expected, "file_format"), F.col("content_kind"))
     return (
         outlines(store)
-        .join(store.blobs.select("object_id", binary_kind.alias("binary_kind")), "object_id", "left")
+        .join(store.blobs.select("object_id", "binary_kind"), "object_id", "left")
         .select(
             "object_id",
             keys.file_format("object_key").alias("file_format"),
-            F.coalesce("binary_kind", text_kind).alias("content_kind"),
+            F.coalesce("binary_kind", text_kind(F.col("header"))).alias("content_kind"),
         )
         .withColumn("is_mismatch", is_expected.eqNullSafe(False))
     )

@@ -31,11 +31,6 @@ def announcements(references: DataFrame) -> DataFrame:
     )
 
 
-def announced(objects: DataFrame, references: DataFrame) -> DataFrame:
-    """The objects that some reference names."""
-    return objects.join(references.select(*ADDRESS).distinct(), ADDRESS, "left_semi")
-
-
 def unannounced(objects: DataFrame, references: DataFrame) -> DataFrame:
     """The objects that no reference names."""
     return objects.join(references.select(*ADDRESS).distinct(), ADDRESS, "left_anti")
@@ -79,7 +74,9 @@ def stranded(records: DataFrame, references: DataFrame) -> DataFrame:
 
 def sightings(records: DataFrame, references: DataFrame) -> DataFrame:
     """When each change was ``seen_at`` the forwarder or on the queue. Only the former have an ``event_id``."""
-    forwarded = records.where("is_forwarded").select(*CHANGE, F.col("received_at").alias("seen_at"), "event_id", "record_pos")
+    forwarded = records.where("is_forwarded").select(
+        *CHANGE, F.col("received_at").alias("seen_at"), "event_id", "record_pos"
+    )
     queued = references.select(*CHANGE, F.col("sent_at").alias("seen_at"))
     return forwarded.unionByName(queued, allowMissingColumns=True).dropna(subset=CHANGE)
 

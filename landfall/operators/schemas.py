@@ -17,7 +17,8 @@ from landfall.workspace import checkpoint
 
 def csv_schemas(store: ObjectStore) -> DataFrame:
     """One row per column of each object, with its position, name and inferred type."""
-    columns = inferred_layouts(store).select("object_id", F.posexplode(F.arrays_zip("columns", "fits")).alias("col_pos", "col"))
+    each_column = F.posexplode(F.arrays_zip("columns", "fits")).alias("col_pos", "col")
+    columns = inferred_layouts(store).select("object_id", each_column)
     return columns.select(
         "object_id",
         "col_pos",

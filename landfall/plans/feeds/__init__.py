@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import feeds, messages, reconcile
+from landfall.functions.keys import ADDRESS
+from landfall.operators import feeds, messages, quarantine
 from landfall.plans.defaults import CLOCK, METERS, PAYMENTS
 from landfall.sinks.tables import save
 from landfall.sources.store import ObjectStore
@@ -20,12 +21,14 @@ def source_file_totals(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or run_folder(spark, "source_file_totals")
     store = ObjectStore.from_tables(spark, data_dir).feed("payments").files("csv")
     references = messages.references(read_table(spark, data_dir, "queue_messages"))
-    store = store.narrowed(reconcile.announced(store.objects, references))
+    store = store.fetch(references.select(*ADDRESS).distinct())
     written = save(feeds.consolidate(store, PAYMENTS, datetime.now(UTC)), f"{root}/payments")
     return feeds.control_totals(written, "amount", "currency")
 
 
-def feed_union_by_name(spark: SparkSession, data_dir: str, root: str | None = None, clock: datetime = CLOCK) -> DataFrame:
+def feed_union_by_name(
+    spark: SparkSession, data_dir: str, root: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
     """Write all meter files as one typed table, although their columns differ in order, case and number."""
     root = root or run_folder(spark, "feed_union_by_name")
     store = ObjectStore.from_tables(spark, data_dir).feed("meters").files("csv").narrowed()
@@ -36,7 +39,7 @@ def typed_load_quarantine(spark: SparkSession, data_dir: str, root: str | None =
     """Load each feed under its supplied schema, and return the quarantined lines that break it, with the reason."""
     root = root or run_folder(spark, "typed_load_quarantine")
     store = ObjectStore.from_tables(spark, data_dir).files("csv")
-    return feeds.load_declared_feeds(store, read_table(spark, data_dir, "feed_columns"), root, datetime.now(UTC))
+    return quarantine.load_declared_feeds(store, read_table(spark, data_dir, "feed_columns"), root, datetime.now(UTC))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

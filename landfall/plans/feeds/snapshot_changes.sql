@@ -11,7 +11,8 @@ WITH snapshots AS (
     SELECT s.object_id, sku, on_hand FROM snapshots s JOIN levels ON levels.object_id = previous_id
 )
 SELECT object_id, sku,
-       CASE WHEN earlier.sku IS NULL THEN 'insert' WHEN levels.sku IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+       CASE WHEN earlier.sku IS NULL THEN 'insert' WHEN levels.sku IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
        earlier.on_hand AS old_on_hand, levels.on_hand AS new_on_hand
 FROM earlier FULL JOIN levels USING (object_id, sku)
 WHERE change_kind <> 'update' OR old_on_hand IS DISTINCT FROM new_on_hand

@@ -13,6 +13,7 @@ from landfall.functions import keys
 from landfall.functions.keys import ADDRESS
 from landfall.functions.lineage import PROCESSING_TIMESTAMP, SOURCE_FILE
 from landfall.operators import ingest, manifests, messages, reconcile
+from landfall.operators.readers import AnythingAsCsv, ByExtension
 from landfall.plans.defaults import CLOCK, METERS
 from landfall.sinks.loads import measure_loads
 from landfall.sinks.tables import BATCH
@@ -55,7 +56,7 @@ def ingest_on_request(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "ingest_on_request")
     requests = checkpoint(messages.parse_requests(read_table(spark, data_dir, "load_requests")))
-    ledger = ingest.ingest_and_record(requests, store, root, ingest.AnythingAsCsv())
+    ledger = ingest.ingest_and_record(requests, store, root, AnythingAsCsv())
     is_loaded = F.col("status") == ingest.LOADED
     outcome = (
         F.when(F.col("object_key").isNull(), "invalid")
@@ -63,8 +64,8 @@ def ingest_on_request(spark: SparkSession, data_dir: str, root: str | None = Non
         .when(is_loaded, "success")
         .otherwise("failed")
     )
-    reply = F.when(is_loaded, F.format_string("File %s processed successfully", "object_key"))
-    return ledger.select("request_id", *ADDRESS, outcome.alias("outcome"), reply.alias("reply"), "row_count", "output_path")
+    reply = F.when(is_loaded, F.format_string("File %s processed successfully", "object_key")).alias("reply")
+    return ledger.select("request_id", *ADDRESS, outcome.alias("outcome"), reply, "row_count", "output_path")
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -79,7 +80,7 @@ def ingest_by_format(spark: SparkSession, data_dir: str, root: str | None = None
     """Load the whole store, picking the CSV, JSON or Parquet reader by extension and refusing other files."""
     store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "ingest_by_format")
     listed = store.objects.select(F.col("object_id").alias("listed_id"), *ADDRESS)
-    return ingest.ingest_and_record(listed, store, root, ingest.ByExtension()).select(
+    return ingest.ingest_and_record(listed, store, root, ByExtension()).select(
         F.col("listed_id").alias("object_id"),
         keys.file_format("object_key").alias("file_format"),
         "status",
@@ -125,7 +126,8 @@ def incremental_ingest(
     """
     store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "incremental_ingest")
     for cutoff in cutoffs:
-        ingest.ingest_new(store.where(F.col("modified_at") < cutoff) if cutoff else store, root)
+        listing = store.objects.where(F.col("modified_at") < cutoff) if cutoff else store.objects
+        ingest.ingest_new(listing, store, root)
     ledger = ingest.run_ledger(spark, root).read().where(F.col("status") == ingest.LOADED)
     runs = ledger.select("object_id", F.col(BATCH).cast("int").alias("run_no"), "source_file")
     return runs.join(measure_loads(ledger).select("object_id", "row_count"), "object_id", "left")

@@ -4,7 +4,8 @@ FROM (
     SELECT event_id, received_at, (n - 1)::INT AS record_pos,
            if(json_type(r, '$.s3.bucket.name') = 'VARCHAR', r ->> '$.s3.bucket.name', NULL) AS bucket_name,
            if(json_type(r, '$.s3.object.key') = 'VARCHAR', r ->> '$.s3.object.key', NULL) AS object_key,
-           if(json_type(r, '$.s3.object.size') LIKE '%BIGINT', try_cast(r ->> '$.s3.object.size' AS BIGINT), NULL) AS size,
+           if(json_type(r, '$.s3.object.size') LIKE '%BIGINT',
+              try_cast(r ->> '$.s3.object.size' AS BIGINT), NULL) AS size,
            if(json_type(r, '$.eventName') = 'VARCHAR', r ->> '$.eventName', NULL) AS event_name,
            if(json_type(r, '$.eventTime') = 'VARCHAR', r ->> '$.eventTime', NULL) AS text,
            if(regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'),

@@ -1,8 +1,9 @@
-"""The session settings that the library depends on."""
+"""The session settings that the library depends on, and those that suit it."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -14,6 +15,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These change no result. Most of them can only be set when a session starts.
+SUITABLE_SETTINGS = {
+    "spark.app.name": "landfall",
+    # Every micro-batch checkpoints a few small tables, which would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``REQUIRED_SETTINGS``. The readers and operators that need them call this themselves."""
@@ -22,6 +35,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``SUITABLE_SETTINGS``, overridden by ``settings``. The library works with any other too."""
+    return configure(SparkSession.builder.config(map={**SUITABLE_SETTINGS, **(settings or {})}).getOrCreate())
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

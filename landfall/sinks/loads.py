@@ -15,7 +15,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landfall.functions import csv, json, keys
 from landfall.sinks import parts
@@ -24,6 +23,7 @@ from landfall.sources.csv import column_types, inferred_layouts, layouts, outlin
 from landfall.sources.json import infer_paths, read_documents
 from landfall.sources.lines import content_text, is_content_line, is_data_line, lane_of
 from landfall.sources.store import ObjectStore
+from landfall.tasks import map_files, map_partitions, spread
 from landfall.workspace import checkpoint
 
 
@@ -39,10 +39,10 @@ def load_folder(root: str, *identity: str) -> Column:
 
 
 def _head(lane: Column, **details: Column) -> Column:
-    """What a task needs to know to write one part."""
+    """What a task needs to know to write one part, as JSON. A mostly null struct would be slow to pass to Arrow."""
     source_file = keys.file_name("object_key").alias("source_file")
     named = (value.alias(name) for name, value in details.items())
-    return F.struct("object_id", "output_path", source_file, lane.alias("lane"), *named).alias("head")
+    return F.to_json(F.struct("object_id", "output_path", source_file, lane.alias("lane"), *named)).alias("head")
 
 
 def _lines_by_part(lines: DataFrame, objects: DataFrame, is_row: Column, **details: Column) -> DataFrame:
@@ -52,7 +52,7 @@ def _lines_by_part(lines: DataFrame, objects: DataFrame, is_row: Column, **detai
         "object_id", lane.alias("lane"), "lane_start", "header_no", "header", _head(lane, **details)
     )
     # An explicit repartition is never split by adaptive execution, so a part stays within one task.
-    lines = lines.withColumn("lane", lane_of(line_no)).repartition("object_id", "lane")
+    lines = spread(lines.withColumn("lane", lane_of(line_no)), "object_id", "lane")
     opens_part = line_no.eqNullSafe(F.col("lane_start"))
     return (
         lines.join(heads.hint("shuffle_hash"), ["object_id", "lane"], "right")
@@ -74,7 +74,7 @@ def _write_fields(
     layout = F.struct(columns.alias("columns"), types.alias("types"))
     rows = _lines_by_part(lines, objects, is_row, layout=layout, column_count=F.size("columns"))
     rows = rows.select("head", csv.split_fields(F.col("text")).alias("content"))
-    return parts.run_in_tasks(rows, partial(parts.write_lines, csv_builder, clock), parts.RECEIPT)
+    return map_partitions(rows, partial(parts.write_lines, csv_builder, clock), parts.RECEIPT)
 
 
 def write_csv(store: ObjectStore, clock: datetime, legacy_times: bool = False) -> DataFrame:
@@ -96,7 +96,8 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
     Lines that are not JSON objects are kept in an extra column, ``_corrupt_record``.
     """
     objects = checkpoint(outlines(store))
-    schemas = infer_paths(read_documents(store, objects)).groupBy("object_id").agg(
+    paths = infer_paths(read_documents(store, objects))
+    schemas = paths.groupBy("object_id").agg(
         F.collect_list(F.struct("field_path", "data_type")).alias("paths"),
         F.count_if(F.size("field_path") == 1).cast("int").alias("width"),
     )
@@ -111,14 +112,14 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
     is_object = F.col("document").isNotNull() & json.opens_with(text, "{")
     content = F.struct(F.when(is_object, text).alias("text"), F.when(~is_object, text).alias("corrupt_line"))
     rows = json.with_document(rows, text).select("head", F.when(text.isNotNull(), content).alias("content"))
-    return parts.run_in_tasks(rows, partial(parts.write_lines, json_builder, clock), parts.RECEIPT)
+    return map_partitions(rows, partial(parts.write_lines, json_builder, clock), parts.RECEIPT)
 
 
 def write_parquet(store: ObjectStore, clock: datetime) -> DataFrame:
     """Read each object's bytes as a Parquet file, and write it with the schema that it has."""
-    files = store.objects.join(store.blobs, "object_id", "left")
-    files = files.select(_head(F.lit(0)), F.coalesce("raw_bytes", F.lit(b"")).alias("raw_bytes"))
-    return parts.run_in_tasks(files, partial(parts.write_parquet_blobs, clock), parts.RECEIPT)
+    files = spread(store.objects, "object_id").join(store.blobs.hint("merge"), "object_id", "left")
+    files = files.select(_head(F.lit(0)), "raw_bytes", "uri")
+    return map_files(files, partial(parts.write_parquet_blob, clock), parts.RECEIPT)
 
 
 def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -127,6 +128,7 @@ def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
     An outcome has the object's id and address, and either an ``error`` or the load's ``row_count``,
     ``column_count``, ``filled_cells``, ``schema`` and ``output_path``. A fault of the output store raises instead.
     """
+    receipts = spread(receipts, "object_id")
     totals = receipts.groupBy("object_id").agg(
         F.sum("row_count").alias("row_count"),
         F.max("column_count").alias("column_count"),
@@ -136,27 +138,21 @@ def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
         F.collect_list("part").alias("parts"),
     )
     loads = totals.join(objects.select("object_id", *keys.ADDRESS, "output_path"), "object_id")
-    loads = parts.run_in_tasks(loads, parts.settle_folders, loads.schema)
+    loads = map_files(loads, parts.settle_folder, loads.schema)
     results = ("row_count", "column_count", "filled_cells", "schema", "output_path")
     unless_failed = (F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in results)
     return checkpoint(loads.select("object_id", *keys.ADDRESS, *unless_failed, "error"))
 
 
-def _spread_files(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows that each stand for work on a file are tiny, so adaptive execution would merge them into one task."""
-    spark = rows.sparkSession
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), *by)
-
-
 def _with_parts(loads: DataFrame) -> DataFrame:
-    schema = StructType(list(loads.schema)).add("part", "string")
-    return parts.run_in_tasks(_spread_files(loads, "output_path"), parts.list_parts, schema)
+    return map_files(spread(loads, "output_path"), parts.list_parts, f"{loads.schema.toDDL()}, part string")
 
 
 def copy_loads(copies: DataFrame) -> None:
     """Give each ``copy_path`` the rows of its ``output_path``, one part per unit of work."""
-    files = _spread_files(copies.join(_with_parts(copies.select("output_path").distinct()), "output_path"), "copy_path", "part")
-    parts.run_in_tasks(files, parts.copy_parts, "part string").write.format("noop").mode("append").save()
+    files = copies.join(_with_parts(copies.select("output_path").distinct()), "output_path")
+    copied = map_files(spread(files, "copy_path", "part"), parts.copy_part, "part string")
+    copied.write.format("noop").mode("append").save()
 
 
 def measure_loads(loads: DataFrame) -> DataFrame:
@@ -164,10 +160,10 @@ def measure_loads(loads: DataFrame) -> DataFrame:
 
     Gives ``row_count`` and the least and greatest processing time, ``first_written`` and ``last_written``.
     """
-    files = _spread_files(_with_parts(loads.select("object_id", "output_path")), "output_path", "part")
+    files = spread(_with_parts(loads.select("object_id", "output_path")), "output_path", "part")
     schema = "object_id bigint, row_count bigint, first_written timestamp, last_written timestamp"
     return (
-        parts.run_in_tasks(files, parts.measure_parts, schema)
+        map_files(files, parts.measure_part, schema)
         .groupBy("object_id")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -6,52 +6,33 @@ the same file again, so a lost executor neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import json
 import re
 import shutil
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from landfall.functions.lineage import PROCESSING_TIMESTAMP
 from landfall.session import ship_with_tasks
 from landfall.sinks.columns import Builder, stamp, type_name
-from landfall.sinks.storage import Storage
 from landfall.sources.parquet import DamagedFile, decode
+from landfall.storage import Storage
+from landfall.tasks import Batches
 
 ship_with_tasks(__name__)
 
 ROW_GROUP_BYTES = 64 << 20
-RECEIPT = "object_id bigint, part string, row_count bigint, column_count int, filled_cells bigint, schema string, error string"
+RECEIPT = (
+    "object_id bigint, part string, row_count bigint, column_count int, filled_cells bigint, schema string, "
+    "error string"
+)
 _PART_NAME = re.compile(r"part-[0-9]{5}\.parquet")
-_RESULTS_PER_BATCH = 4096
-
-Batches = Iterator[pa.RecordBatch]
-Task = Callable[[Storage, Batches], Iterator[dict]]
-
-
-def run_in_tasks(rows: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
-    """Apply ``task`` to each partition of ``rows``. It yields its result rows as dictionaries."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Batches) -> Batches:
-        results = task(Storage(), batches)
-        while some := list(islice(results, _RESULTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -77,10 +58,12 @@ def _write_part(storage: Storage, head: dict, batches: Batches, clock: datetime)
 
     groups = _row_groups(map(count_and_stamp, batches))
     first = next(groups)
-    with storage.create(f"{head['output_path']}/{receipt['part']}") as stream:
-        with pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
-            for group in chain([first], groups):
-                writer.write_table(group)
+    with (
+        storage.create(f"{head['output_path']}/{receipt['part']}") as stream,
+        pq.ParquetWriter(stream, first.schema, store_schema=False) as writer,
+    ):
+        for group in chain([first], groups):
+            writer.write_table(group)
     return receipt
 
 
@@ -93,7 +76,7 @@ def write_lines(
         head = None
         for batch in batches:
             starts = pc.indices_nonzero(batch["head"].is_valid())
-            heads = [head, *batch["head"].take(starts).to_pylist()]
+            heads = [head, *map(json.loads, batch["head"].take(starts).to_pylist())]
             bounds, content = [0, *starts.to_pylist(), len(batch)], batch["content"]
             for head, start, end in zip(heads, bounds, bounds[1:]):
                 if start < end:
@@ -107,62 +90,59 @@ def write_lines(
             yield {"object_id": head["object_id"], "error": f"cannot be written as Parquet: {error}"}
 
 
-def write_parquet_blobs(clock: datetime, storage: Storage, batches: Batches) -> Iterator[dict]:
-    """Write rows of ``head`` and ``raw_bytes``, each a Parquet file that keeps its own schema."""
-    for batch in batches:
-        for head, content in zip(batch["head"].to_pylist(), batch["raw_bytes"]):
-            try:
-                rows = decode(content.as_buffer())
-                first = next(rows)
-            except DamagedFile as error:
-                yield {"object_id": head["object_id"], "error": str(error)}
-            else:
-                yield _write_part(storage, {**head, "column_count": first.num_columns}, chain([first], rows), clock)
+def write_parquet_blob(clock: datetime, storage: Storage, blob: dict) -> Iterator[dict]:
+    """Write a Parquet object, with the schema that it has, as the part that its ``head`` describes."""
+    head = json.loads(blob["head"])
+    try:
+        batches = decode(storage, blob)
+        first = next(batches)
+    except DamagedFile as error:
+        yield {"object_id": head["object_id"], "error": str(error)}
+    else:
+        yield _write_part(storage, {**head, "column_count": first.num_columns}, chain([first], batches), clock)
 
 
 def _parts_in(storage: Storage, folder: str) -> set[str]:
-    return {name for name, size in storage.file_sizes(folder).items() if size and _PART_NAME.fullmatch(name)}
+    return {file.base_name for file in storage.entries(folder) if file.size and _PART_NAME.fullmatch(file.base_name)}
 
 
-def settle_folders(storage: Storage, batches: Batches) -> Iterator[dict]:
-    """Make sure that each load's folder holds the rows of its ``parts`` and no others.
+def settle_folder(storage: Storage, load: dict) -> Iterator[dict]:
+    """Make sure that a load's folder holds the rows of its ``parts`` and no others.
 
     A load whose parts are missing gets an error. If the object has shrunk since an earlier load, that load's
     surplus parts are rewritten without rows, so readers that already listed them still find a file.
     """
-    for load in _rows(batches):
-        if load["error"] is None:
-            folder, written = load["output_path"], set(load["parts"])
-            found = _parts_in(storage, folder)
-            if written <= found:
-                for surplus in found - written:
-                    with storage.open(f"{folder}/{min(written)}") as part, storage.create(f"{folder}/{surplus}") as out:
-                        pq.write_table(pq.read_schema(part).empty_table(), out)
-            else:
-                load["error"] = f"output is missing: {min(written - found)}"
-        yield load
-
-
-def list_parts(storage: Storage, batches: Batches) -> Iterator[dict]:
-    """Repeat each row for every ``part`` in its ``output_path``."""
-    for load in _rows(batches):
-        for part in _parts_in(storage, load["output_path"]):
-            yield {**load, "part": part}
-
-
-def copy_parts(storage: Storage, batches: Batches) -> Iterator[dict]:
-    """Copy each ``part`` from ``output_path`` to ``copy_path``."""
-    for copy in _rows(batches):
-        with storage.open(f"{copy['output_path']}/{copy['part']}") as source:
-            with storage.create(f"{copy['copy_path']}/{copy['part']}") as target:
-                shutil.copyfileobj(source, target, 1 << 23)
-        yield copy
-
-
-def measure_parts(storage: Storage, batches: Batches) -> Iterator[dict]:
-    """Read each ``part`` back, and add its number of rows and the span of their processing times."""
-    for load in _rows(batches):
-        with storage.open(f"{load['output_path']}/{load['part']}") as part:
-            times = pq.ParquetFile(part).read([PROCESSING_TIMESTAMP], use_threads=False)[PROCESSING_TIMESTAMP]
-        span = pc.min_max(times)
-        yield {**load, "row_count": len(times), "first_written": span["min"].value, "last_written": span["max"].value}
+    if load["error"] is None:
+        folder, written = load["output_path"], set(load["parts"])
+        found = _parts_in(storage, folder)
+        if written <= found:
+            for surplus in found - written:
+                with storage.open(f"{folder}/{min(written)}") as part, storage.create(f"{folder}/{surplus}") as out:
+                    pq.write_table(pq.read_schema(part).empty_table(), out)
+        else:
+            load["error"] = f"output is missing: {min(written - found)}"
+    yield load
+
+
+def list_parts(storage: Storage, load: dict) -> Iterator[dict]:
+    """Repeat a load for every ``part`` in its ``output_path``."""
+    for part in _parts_in(storage, load["output_path"]):
+        yield {**load, "part": part}
+
+
+def copy_part(storage: Storage, copy: dict) -> Iterator[dict]:
+    """Copy a ``part`` from ``output_path`` to ``copy_path``."""
+    with (
+        storage.open(f"{copy['output_path']}/{copy['part']}") as source,
+        storage.create(f"{copy['copy_path']}/{copy['part']}") as target,
+    ):
+        shutil.copyfileobj(source, target, min(source.size(), 1 << 23))
+    yield copy
+
+
+def measure_part(storage: Storage, load: dict) -> Iterator[dict]:
+    """Read a ``part`` back, and add its number of rows and the span of their processing times."""
+    with storage.open(f"{load['output_path']}/{load['part']}") as part:
+        times = pq.ParquetFile(part).read([PROCESSING_TIMESTAMP], use_threads=False)[PROCESSING_TIMESTAMP]
+    span = pc.min_max(times)
+    yield {**load, "row_count": len(times), "first_written": span["min"].value, "last_written": span["max"].value}

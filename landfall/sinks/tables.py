@@ -11,17 +11,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from landfall.workspace import list_names
+from landfall.functions.names import column
+from landfall.workspace import escape_glob, list_names
 
 BATCH = "batch_no"
+FAN_IN = 16
 _COMPLETE = "_SUCCESS"
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the table at ``path``, replacing an earlier one, and return the stored rows."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @dataclass(frozen=True)
@@ -34,67 +38,86 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the table's columns of ``rows`` as one batch, and return the stored rows."""
-        folder = f"{self.path}/{BATCH}={batch_no}"
-        writer = rows.to(self._empty().schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return save(rows.to(StructType.fromDDL(self.schema)), self._folder(batch_no))
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the complete batches, in order. Only the newest one can be incomplete."""
         names = (name.partition("=") for name in list_names(self.spark, self.path))
         found = sorted(int(number) for label, _, number in names if label == BATCH)
-        if found and _COMPLETE not in list_names(self.spark, f"{self.path}/{BATCH}={found[-1]}"):
+        if found and _COMPLETE not in list_names(self.spark, self._folder(found[-1])):
             found.pop()
-        return [number for number in found if before is None or number < before]
+        return found
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those ``before`` one, each with its ``batch_no``."""
-        return self.read_batches(self.batches(before))
+    def read(self) -> DataFrame:
+        """The rows of all complete batches, each with its ``batch_no``."""
+        return self.read_batches(self.batches())
 
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_no``."""
         reader = self.spark.read.schema(f"{self.schema}, {BATCH} bigint")
         if not numbers:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{BATCH}={n}" for n in numbers))
+        return reader.option("basePath", self.path).parquet(*(escape_glob(self._folder(n)) for n in numbers))
+
+    def _folder(self, batch_no: int) -> str:
+        return f"{self.path}/{BATCH}={batch_no}"
+
+
+def _span(batch_no: int) -> int:
+    """How many batches, up to and including this one, its folder holds."""
+    span = 1
+    while (batch_no + 1) % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    return span
 
-    def _empty(self) -> DataFrame:
-        return self.read_batches([]).drop(BATCH)
+
+def _holding(first: int, last: int) -> list[int]:
+    """The batches whose folders together hold those from ``first`` to ``last``."""
+    return [] if last < first else [*_holding(first, last - _span(last)), last]
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table in which the rows that a batch has for a key replace that key's older rows.
+class HistoryTable:
+    """A table that every batch, counted from 0, both adds to and reads.
 
-    Most batches store only their changes, so their cost does not grow with the table. Every
-    ``snapshot_every``-th stores the whole table, which bounds both the folders that a reader merges and the
-    versions of any one key. With ``newest_by``, those columns decide what is older, ahead of the batch number.
+    Every ``FAN_IN``-th folder holds the last ``FAN_IN`` batches, every ``FAN_IN ** 2``-th the last ``FAN_IN ** 2``,
+    and so on. So however long a stream runs, a row is rewritten only a few times and a reader opens few folders.
     """
 
     log: BatchTable
-    keys: Sequence[str]
-    newest_by: Sequence[str] = ()
-    snapshot_every: int = 32
 
-    def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        """Merge ``changes``, which hold one version of each of their keys."""
-        if batch_no % self.snapshot_every == 0 and (earlier := self._live_batches(before=batch_no)):
-            stored = self.log.read_batches(earlier)
-            changes = changes.withColumn(BATCH, F.lit(batch_no)).select(stored.columns)
-            changes = self._newest(stored.unionByName(changes))
-        self.log.write(changes, batch_no)
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows of a batch."""
+        if absorbed := _holding(batch_no + 1 - _span(batch_no), batch_no - 1):
+            stored = self.log.read_batches(absorbed)
+            rows = self._merged(stored.union(rows.withColumn(BATCH, F.lit(batch_no)).to(stored.schema)))
+        self.log.write(rows, batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        live = self._live_batches(before)
+        live = self.live_batches(before)
         rows = self.log.read_batches(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop(BATCH)
+        return (self._merged(rows) if len(live) > 1 else rows).drop(BATCH)
+
+    def live_batches(self, before: int | None = None) -> list[int]:
+        """The batches whose folders ``read`` opens."""
+        return _holding(0, max(self.log.batches(), default=-1) if before is None else before - 1)
 
-    def _live_batches(self, before: int | None = None) -> list[int]:
-        numbers = self.log.batches(before)
-        snapshot = max((number for number in numbers if number % self.snapshot_every == 0), default=0)
-        return [number for number in numbers if number >= snapshot]
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+@dataclass(frozen=True)
+class KeyedTable(HistoryTable):
+    """A ``HistoryTable`` in which adding is an upsert. A batch has at most one row per key.
+
+    The row of the later batch wins. With ``newest_by``, those columns decide first.
+    """
+
+    keys: Sequence[str]
+    newest_by: Sequence[str] = ()
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, (*self.newest_by, BATCH)))
-        return versions.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest_first = (column(name).desc() for name in (*self.newest_by, BATCH))
+        versions = Window.partitionBy(*map(column, self.keys)).orderBy(*newest_first)
+        return rows.withColumn("_rank", F.row_number().over(versions)).where("_rank = 1").drop("_rank")

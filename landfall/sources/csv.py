@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import csv, keys, types
 from landfall.functions.evaluation import once
+from landfall.functions.names import column, quoted
 from landfall.sources.lines import is_data_line, join_lines, outline
 from landfall.sources.store import ObjectStore
 
@@ -67,18 +68,9 @@ def with_typed_cells(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(cells).withColumns(values).drop("fields", "positions")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column(name: str) -> Column:
-    """The column of exactly this name, whatever dots or backticks it holds."""
-    return F.col(_quoted(name))
-
-
 def schema_ddl(schema: Mapping[str, str]) -> str:
     """The DDL of the columns that reading under ``schema`` gives."""
-    return ", ".join(f"{_quoted(name)} {types.effective_type(data_type)}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {types.effective_type(data_type)}" for name, data_type in schema.items())
 
 
 def read_by_name(store: ObjectStore, schema: Mapping[str, str], *facts: Column | str) -> DataFrame:
@@ -150,3 +142,18 @@ def inferred_layouts(store: ObjectStore) -> DataFrame:
 def column_types(legacy_times: bool = False) -> Column:
     """The inferred type of each column of a row of ``inferred_layouts``."""
     return F.transform("fits", lambda fit: types.narrowest_type(fit["mask"], fit["digits"], legacy_times))
+
+
+def read_inferred(store: ObjectStore, legacy_times: bool = False) -> DataFrame:
+    """The rows of a store's only object, as a table with that object's own column names and inferred types."""
+    described = inferred_layouts(store).select("object_id", "header_no", "columns", column_types(legacy_times))
+    found = described.take(2)
+    if len(found) != 1:
+        raise ValueError("objects differ in their schemas, so a table takes a store of exactly one")
+    object_id, header_no, names, data_types = found[0]
+
+    lines = store.lines.where(F.col("object_id") == object_id).withColumn("header_no", F.lit(header_no))
+    fields = csv.split_fields(csv.without_carriage_return(F.col("line_text")))
+    rows = lines.where(is_data_line()).select(fields.alias("fields"))
+    cells = rows.select(*(csv.cell_at("fields", position).alias(f"_c{position}") for position in range(len(names))))
+    return cells.select(*map(types.parse_as, map(F.col, cells.columns), data_types)).toDF(*names)

@@ -13,8 +13,11 @@ from landfall.functions import csv
 from landfall.workspace import checkpoint_and_measure
 
 BLOCK_BITS = 17
-MAX_LANES = 1 << 16
+# A prime, so that blocks at regular distances still use all lanes.
+MAX_LANES = 65_521
 MAX_BROADCAST_BYTES = 64 << 20
+# What a task gives for an object that it reads: chunks of its text, or an error.
+CHUNK_SCHEMA = "object_id bigint, first_no bigint, chunk string, error string"
 
 
 def block_of(line_no: Column | str) -> Column:
@@ -27,6 +30,12 @@ def lane_of(line_no: Column | str) -> Column:
     return F.pmod(block_of(line_no), F.lit(MAX_LANES)).cast("int")
 
 
+def split_chunks(chunks: DataFrame) -> DataFrame:
+    """The lines of rows of ``object_id``, a ``chunk`` of whole lines, and the ``first_no`` to count them from."""
+    lines = chunks.select("object_id", "first_no", F.posexplode(F.split("chunk", "\n")).alias("offset", "line_text"))
+    return lines.select("object_id", (F.col("first_no") + F.col("offset")).alias("line_no"), "line_text")
+
+
 def outline(lines: DataFrame) -> DataFrame:
     """One row per object that has lines, found in one pass that shuffles a row per lane.
 

@@ -15,30 +15,32 @@ from pyspark.sql.types import StructType
 
 from landfall.session import ship_with_tasks
 from landfall.sources.store import ObjectStore
+from landfall.storage import Storage
+from landfall.tasks import Batches
 from landfall.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
-_BATCH_ROWS = 65_536
+BATCH_ROWS = 65_536
 
 
 class DamagedFile(ValueError):
     """The bytes are not an intact Parquet file."""
 
 
-def decode(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+def decode(storage: Storage, blob: dict) -> Iterator[pa.RecordBatch]:
     """A file's rows, in at least one batch. ``DamagedFile`` is raised before the first, never later."""
     try:
         file = pq.ParquetFile(
-            pa.BufferReader(content), coerce_int96_timestamp_unit="us", page_checksum_verification=True
+            storage.open_blob(blob), coerce_int96_timestamp_unit="us", page_checksum_verification=True
         )
         last, batch_count = pa.RecordBatch.from_pylist([], file.schema_arrow), 0
-        for last in file.iter_batches(_BATCH_ROWS, use_threads=False):
+        for last in file.iter_batches(BATCH_ROWS, use_threads=False):
             last.validate(full=True)
             batch_count += 1
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
         raise DamagedFile(f"damaged Parquet file: {error}") from error
-    yield from [last] if batch_count <= 1 else file.iter_batches(_BATCH_ROWS, use_threads=False)
+    yield from [last] if batch_count <= 1 else file.iter_batches(BATCH_ROWS, use_threads=False)
 
 
 def _conform(values: pa.Array, wanted: pa.DataType) -> pa.Array:
@@ -53,27 +55,27 @@ def _conform(values: pa.Array, wanted: pa.DataType) -> pa.Array:
         return pa.nulls(len(values), wanted)
 
 
-def _read(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row_type = schema.field("row").type
-
-    def pieces() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for object_id, content in zip(batch["object_id"], batch["raw_bytes"]):
-                try:
-                    for rows in decode(content.as_buffer()):
-                        row = _conform(rows.to_struct_array(), row_type)
-                        no_error = pa.nulls(len(row), pa.string())
-                        yield pa.record_batch([pa.repeat(object_id, len(row)), row, no_error], schema=schema)
-                except DamagedFile as error:
-                    yield pa.RecordBatch.from_pylist([{"object_id": object_id, "error": str(error)}], schema)
-
-    pending, pending_rows = [], 0
-    for piece in pieces():
-        pending.append(piece)
-        pending_rows += len(piece)
-        if pending_rows >= _BATCH_ROWS:
-            yield pa.concat_batches(pending)
-            pending, pending_rows = [], 0
+def _read_file(schema: pa.Schema, storage: Storage, blob: dict) -> Batches:
+    object_id = pa.scalar(blob["object_id"], pa.int64())
+    try:
+        for batch in decode(storage, blob):
+            rows = _conform(batch.to_struct_array(), schema.field("row").type)
+            no_error = pa.nulls(len(rows), pa.string())
+            yield pa.record_batch([pa.repeat(object_id, len(rows)), rows, no_error], schema=schema)
+    except DamagedFile as error:
+        yield pa.RecordBatch.from_pylist([{"object_id": object_id, "error": str(error)}], schema)
+
+
+def _read_files(schema: pa.Schema, batches: Batches) -> Batches:
+    storage, pending, pending_rows = Storage(), [], 0
+    for batch in batches:
+        for blob in batch.to_pylist():
+            for piece in _read_file(schema, storage, blob):
+                pending.append(piece)
+                pending_rows += len(piece)
+                if pending_rows >= BATCH_ROWS:
+                    yield pa.concat_batches(pending)
+                    pending, pending_rows = [], 0
     if pending:
         yield pa.concat_batches(pending)
 
@@ -84,7 +86,7 @@ def read_parquet(store: ObjectStore, schema: str) -> tuple[DataFrame, DataFrame]
     Returns the rows, each with its ``object_id``, and ``object_id`` and ``error`` of the damaged files.
     """
     result = StructType.fromDDL(f"object_id bigint, row struct<{schema}>, error string")
-    blobs = store.blobs.join(store.objects, "object_id", "left_semi")
-    decoded = checkpoint(blobs.mapInArrow(partial(_read, to_arrow_schema(result)), result))
+    blobs = store.blobs.join(store.objects, "object_id", "left_semi").select("object_id", "raw_bytes", "uri")
+    decoded = checkpoint(blobs.mapInArrow(partial(_read_files, to_arrow_schema(result)), result))
     is_damaged = F.col("error").isNotNull()
     return decoded.where(~is_damaged).select("object_id", "row.*"), decoded.where(is_damaged).drop("row")

@@ -2,31 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import keys
+from landfall.functions.content import binary_kind
 from landfall.sources.tables import read_table
 from landfall.workspace import checkpoint_and_measure
 
 MAX_BROADCAST_IDS = 4_000_000
 
 
+class Store(Protocol):
+    """Where the loaders get objects from: an ``ObjectStore`` of tables, or a ``FileStore`` of real files."""
+
+    def listing(self, buckets: Sequence[str], folder: str = "") -> DataFrame:
+        """Address, ``size_bytes`` and ``modified_at`` of every object in ``buckets``, or in one ``folder`` of each."""
+
+    def fetch(self, wanted: DataFrame) -> ObjectStore:
+        """The visible objects that ``wanted`` names. It has one row per address, whose columns they keep."""
+
+    def fetch_one(self, bucket: str, key: str) -> ObjectStore:
+        """The visible object with this address, if there is one."""
+
+
 @dataclass(frozen=True)
 class ObjectStore:
-    """``objects`` decides what the store holds. Readers ignore the lines and blobs of any other object."""
+    """``objects`` decides what the store holds. Readers ignore the lines and blobs of any other object.
+
+    A row of ``blobs`` has its ``binary_kind``, and either its ``raw_bytes`` or the ``uri`` at which they lie.
+    ``unreadable`` has the address and ``error`` of the files that were asked for but could not be fetched.
+    """
 
     objects: DataFrame
     lines: DataFrame
     blobs: DataFrame
+    unreadable: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ObjectStore:
         """The store whose tables lie in ``data_dir``."""
         names = ("stored_objects", "object_lines", "object_blobs")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        objects, lines, blobs = (read_table(spark, data_dir, name) for name in names)
+        details = {"binary_kind": binary_kind("raw_bytes"), "uri": F.lit(None).cast("string")}
+        return cls(objects, lines, blobs.withColumns(details))
 
     def where(self, condition: Column) -> ObjectStore:
         """The objects whose listing row meets a condition."""
@@ -44,23 +67,44 @@ class ObjectStore:
         """The objects under a top-level folder, in any bucket."""
         return self.where(keys.in_feed("object_key", name))
 
-    def narrowed(self, objects: DataFrame | None = None) -> ObjectStore:
-        """The store of ``objects`` (by default its own), with other content dropped as early as possible.
+    def listing(self, buckets: Sequence[str], folder: str = "") -> DataFrame:
+        """Address, ``size_bytes`` and ``modified_at`` of every object in ``buckets``, or in one ``folder`` of each."""
+        is_within = F.col("bucket_name").isin(*buckets) & F.col("object_key").startswith(folder_prefix(folder))
+        return self.objects.where(is_within).select(*keys.ADDRESS, "size_bytes", "modified_at")
+
+    def fetch(self, wanted: DataFrame) -> ObjectStore:
+        """The visible objects that ``wanted`` names. It has one row per address, whose columns they keep."""
+        return replace(self, objects=self.visible().objects.join(wanted, keys.ADDRESS)).narrowed()
 
-        This pays when they are a small part of the store. Their id range always reaches the file scans, and
-        up to ``MAX_BROADCAST_IDS`` ids are broadcast. Beyond that, the readers' own joins drop the rest.
+    def fetch_one(self, bucket: str, key: str) -> ObjectStore:
+        """The visible object with this address, if there is one."""
+        return self.visible().where((F.col("bucket_name") == bucket) & (F.col("object_key") == key)).narrowed()
+
+    def narrowed(self) -> ObjectStore:
+        """The same store, with the content of other objects dropped as early as possible.
+
+        This pays when its objects are a small part of the tables. Their id range always reaches the file scans,
+        and up to ``MAX_BROADCAST_IDS`` ids are broadcast. Beyond that, the readers' own joins drop the rest.
         """
         objects, ids = checkpoint_and_measure(
-            self.objects if objects is None else objects,
-            count=F.count("*"),
-            low=F.min("object_id"),
-            high=F.max("object_id"),
+            self.objects, count=F.count("*"), low=F.min("object_id"), high=F.max("object_id")
         )
 
         def narrow(content: DataFrame) -> DataFrame:
             content = content.where(F.col("object_id").between(ids["low"], ids["high"]))
             if ids["count"] > MAX_BROADCAST_IDS:
                 return content
-            return content.join(F.broadcast(objects.select("object_id")), "object_id", "left_semi")
+            return content.join(ids_of(objects, ids["count"]), "object_id", "left_semi")
+
+        return replace(self, objects=objects, lines=narrow(self.lines), blobs=narrow(self.blobs))
+
+
+def folder_prefix(folder: str) -> str:
+    """How the keys in a folder start. The empty folder is the whole bucket."""
+    return folder.removesuffix("/") + "/" if folder else ""
+
 
-        return ObjectStore(objects, narrow(self.lines), narrow(self.blobs))
+def ids_of(objects: DataFrame, count: int) -> DataFrame:
+    """The ids of ``objects`` for a join. They are broadcast if their measured ``count`` allows it."""
+    ids = objects.select("object_id")
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids

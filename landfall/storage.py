@@ -39,17 +39,25 @@ class Storage:
         filesystem, root = self._connections[origin]
         return filesystem, f"{root.rstrip('/')}/{path.lstrip('/')}"
 
-    def file_sizes(self, folder: str) -> dict[str, int]:
-        """The size of each file directly in a folder, by name. A missing folder has none."""
+    def info(self, uri: str) -> fs.FileInfo:
+        """What lies at a URI, if anything."""
+        filesystem, path = self.locate(uri)
+        return filesystem.get_file_info(path)
+
+    def entries(self, folder: str) -> list[fs.FileInfo]:
+        """The files and folders directly in a folder. A missing folder has none."""
         filesystem, path = self.locate(folder)
-        found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return {entry.base_name: entry.size for entry in found if entry.is_file}
+        return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
     def open(self, uri: str) -> pa.NativeFile:
         """Open a file for reading."""
         filesystem, path = self.locate(uri)
         return filesystem.open_input_file(path)
 
+    def open_blob(self, blob: dict) -> pa.NativeFile:
+        """Open a row of a store's ``blobs``, which has either the ``uri`` of its content or the ``raw_bytes``."""
+        return self.open(blob["uri"]) if blob["uri"] else pa.BufferReader(blob["raw_bytes"] or b"")
+
     @contextmanager
     def create(self, uri: str) -> Iterator[pa.NativeFile]:
         """Write a file so that it appears whole or not at all, even if several task attempts write it."""

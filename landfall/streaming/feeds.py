@@ -12,21 +12,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from landfall.functions import keys, times
 from landfall.functions.keys import ADDRESS
 from landfall.functions.lineage import PROCESSING_TIMESTAMP, SOURCE_FILE
+from landfall.functions.names import column
 from landfall.operators import messages
 from landfall.operators.deliveries import UPLOAD_ORDER
 from landfall.operators.feeds import consolidate, source_file
-from landfall.operators.reconcile import announced, announcements
+from landfall.operators.reconcile import announcements
 from landfall.operators.skew import running_sum, with_running
 from landfall.sinks.tables import BATCH
-from landfall.sources.csv import column, layouts, read_by_name, schema_ddl
+from landfall.sources.csv import layouts, read_by_name, schema_ddl
 from landfall.sources.store import ObjectStore
-from landfall.streaming.job import StreamJob
+from landfall.streaming.job import LISTING, StreamJob
 from landfall.streaming.listeners import StoreOpener
+from landfall.workspace import checkpoint
 
 
-def _all_references(queue: DataFrame) -> DataFrame:
-    """References with their redeliveries. The jobs that take these are not changed by repeats, so keep no state."""
-    return messages.explode_references(messages.parse_messages(queue)).select(*ADDRESS, "sent_at")
+def _csv_references(queue: DataFrame) -> DataFrame:
+    """References to CSV files, with redeliveries. The jobs that take these ignore repeats, so keep no state."""
+    references = messages.explode_references(messages.parse_messages(queue))
+    return references.where(keys.is_file("object_key", "csv")).select(*ADDRESS, "sent_at")
 
 
 class FeedUpsert(StreamJob):
@@ -49,16 +52,16 @@ class FeedUpsert(StreamJob):
         super().__init__(spark, root)
         self.open_store, self.feed, self.schema, self.key, self.version = open_store, feed, schema, key, version
         origin = f"object_id bigint, {SOURCE_FILE} string, modified_at timestamp, line_no bigint"
-        self.table = self.keyed_table("table", f"{schema_ddl(schema)}, {origin}", [key], [version, *UPLOAD_ORDER, "line_no"])
+        newest_by = [version, *UPLOAD_ORDER, "line_no"]
+        self.table = self.keyed_table("table", f"{schema_ddl(schema)}, {origin}", [key], newest_by)
 
     def writer(self, queue: DataFrame) -> DataStreamWriter:
-        of_feed = _all_references(queue).where(keys.in_feed("object_key", self.feed))
+        of_feed = _csv_references(queue).where(keys.in_feed("object_key", self.feed))
         return of_feed.writeStream.foreachBatch(self.process)
 
     def process(self, references: DataFrame, batch_no: int) -> None:
         """Merge the files that one micro-batch names."""
-        store = self.open_store().files("csv")
-        store = store.narrowed(announced(store.objects, self.take_in(references)))
+        store = self.open_store().fetch(self.take_in(references.select(*ADDRESS).distinct()))
         rows = read_by_name(store, self.schema, source_file(), "modified_at")
         ranking = dict.fromkeys([*self.table.newest_by, *rows.columns])
         newest = (
@@ -66,7 +69,7 @@ class FeedUpsert(StreamJob):
             .groupBy(column(self.key))
             .agg(F.max(F.struct(*map(column, ranking))).alias("newest"))
         )
-        self.table.upsert(newest.select("newest.*"), batch_no)
+        self.table.add(newest.select("newest.*"), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("modified_at", "line_no")
@@ -75,19 +78,24 @@ class FeedUpsert(StreamJob):
 class FolderIngest(StreamJob):
     """Appends each newly listed CSV file of a feed to one typed table. Takes the store's listing as a stream."""
 
-    def __init__(self, spark: SparkSession, root: str, open_store: StoreOpener, feed: str, schema: Mapping[str, str]) -> None:
+    inputs = (LISTING,)
+
+    def __init__(
+        self, spark: SparkSession, root: str, open_store: StoreOpener, feed: str, schema: Mapping[str, str]
+    ) -> None:
         super().__init__(spark, root)
         self.open_store, self.feed, self.schema = open_store, feed, schema
         lineage = f"{SOURCE_FILE} string, {PROCESSING_TIMESTAMP} timestamp"
-        self.table = self.batch_table("table", f"bucket_name string, object_key string, {schema_ddl(schema)}, {lineage}")
+        address = "bucket_name string, object_key string"
+        self.table = self.batch_table("table", f"{address}, {schema_ddl(schema)}, {lineage}")
 
     def writer(self, listing: DataFrame) -> DataStreamWriter:
         wanted = listing.where(keys.is_file("object_key", "csv") & keys.in_feed("object_key", self.feed))
-        return wanted.dropDuplicates(["object_id"]).writeStream.foreachBatch(self.process)
+        return wanted.distinct().writeStream.foreachBatch(self.process)
 
     def process(self, objects: DataFrame, batch_no: int) -> None:
         """Append the files of one micro-batch."""
-        store = self.open_store().narrowed(self.take_in(objects))
+        store = self.open_store().fetch(self.take_in(objects))
         self.table.write(consolidate(store, self.schema, datetime.now(UTC), *ADDRESS), batch_no)
 
     def result(self) -> DataFrame:
@@ -106,40 +114,44 @@ class SchemaRegistry(StreamJob):
         super().__init__(spark, root)
         self.open_store = open_store
         seen = "feed string, layout string, first_seen timestamp, last_seen timestamp"
-        self.sightings = self.batch_table("sightings", f"{seen}, object_id bigint")
+        self.counted = self.history_table("objects", "bucket_name string, object_key string, layout string")
         self.table = self.keyed_table("registry", f"{seen}, object_count bigint", self._LAYOUT)
 
     def writer(self, queue: DataFrame) -> DataStreamWriter:
-        return _all_references(queue).writeStream.foreachBatch(self.process)
+        return _csv_references(queue).writeStream.foreachBatch(self.process)
 
     def process(self, references: DataFrame, batch_no: int) -> None:
         """Merge the layouts of the files that one micro-batch names."""
-        store = self.open_store().files("csv")
-        store = store.narrowed(store.objects.join(self.take_in(announcements(references)), ADDRESS))
-        seen = self.sightings.write(self._sightings(store), batch_no)
-        known = self.sightings.read(before=batch_no).select("object_id", "layout", F.lit(0).alias("object_count"))
+        seen = self._sightings(self.open_store().fetch(self.take_in(announcements(references))))
         # An object adds to the count only in the first batch that sees it with this layout.
-        seen = seen.join(known.distinct(), ["object_id", "layout"], "left").fillna({"object_count": 1})
+        counted = self.counted.read(before=batch_no).withColumn("object_count", F.lit(0))
+        seen = checkpoint(seen.join(counted, [*ADDRESS, "layout"], "left").fillna({"object_count": 1}))
+        self.counted.add(seen.where(F.col("object_count") == 1), batch_no)
+
         stored = self.table.read(before=batch_no).join(seen.select(*self._LAYOUT).distinct(), self._LAYOUT, "left_semi")
-        merged = seen.drop("object_id").unionByName(stored).groupBy(*self._LAYOUT).agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("object_count").alias("object_count"),
+        merged = (
+            stored.unionByName(seen.drop(*ADDRESS))
+            .groupBy(*self._LAYOUT)
+            .agg(
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("object_count").alias("object_count"),
+            )
         )
-        self.table.upsert(merged, batch_no)
+        self.table.add(merged, batch_no)
 
     @staticmethod
     def _sightings(store: ObjectStore) -> DataFrame:
         return (
             layouts(store)
             .where(F.col("header").isNotNull())
-            .withColumn("layout", F.array_join("names", ","))
+            .select(*ADDRESS, "feed", F.array_join("names", ",").alias("layout"), "first_sent_at", "last_sent_at")
             .withColumnsRenamed({"first_sent_at": "first_seen", "last_sent_at": "last_seen"})
         )
 
     def result(self) -> DataFrame:
         """The registry. Versions are numbered on reading, since a late message can move a layout ahead of others."""
-        hour = times.slot("first_seen", times.HOUR)
-        numbered = with_running(self.table.read(), ["feed"], ["first_seen", "layout"], hour, older=running_sum(F.lit(1)))
+        order, hour = ["first_seen", "layout"], times.slot("first_seen", times.HOUR)
+        numbered = with_running(self.table.read(), ["feed"], order, hour, older=running_sum(F.lit(1)))
         version_no = (F.col("older") + 1).cast("int").alias("version_no")
         return numbered.select(*self._LAYOUT, version_no, "first_seen", "last_seen", "object_count")

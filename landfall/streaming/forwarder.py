@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.operators import events
-from landfall.sources.tables import stream_reader
-from landfall.streaming.job import StreamJob
+from landfall.sources.queues import parquet_queue
+from landfall.streaming.job import EVENTS, StreamJob
 
 _OUTBOX_SCHEMA = (
     "message_id string, sent_at timestamp, body string, "
@@ -31,6 +31,8 @@ class Forwarder(StreamJob):
     file sink.
     """
 
+    inputs = (EVENTS,)
+
     @property
     def outbox(self) -> str:
         """The folder that the messages are published to."""
@@ -50,8 +52,7 @@ class Forwarder(StreamJob):
 
     def published(self) -> DataFrame:
         """The published messages as a stream of ``message_id``, ``sent_at`` and ``body``."""
-        outbox = stream_reader(self.spark, _OUTBOX_SCHEMA).parquet(self.outbox)
-        return outbox.where(F.col("message_id").isNotNull()).drop("status")
+        return parquet_queue(self.spark, self.outbox)
 
     def result(self) -> DataFrame:
         outbox = self.spark.read.schema(_OUTBOX_SCHEMA).parquet(self.outbox)

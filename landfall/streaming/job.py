@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.session import configure
-from landfall.sinks.tables import BatchTable, KeyedTable, save
+from landfall.sinks.tables import BatchTable, HistoryTable, KeyedTable, save
+from landfall.workspace import escape_glob, shared_folder
+
+# The columns that a stream of each sort must have.
+QUEUE = ("message_id", "sent_at", "body")
+EVENTS = ("event_id", "received_at", "payload")
+LISTING = ("bucket_name", "object_key")
 
 # Repeats count once however late they come, so no watermark may expire state. It is kept on disk, and
 # only its changes are checkpointed. These apply unless the session has settings of its own.
@@ -42,9 +48,12 @@ class StreamJob(ABC):
     A job that is started on the same root again carries on where the last one stopped.
     """
 
+    inputs: Sequence[Sequence[str]] = (QUEUE,)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         if not root.strip("/ "):
             raise ValueError("a streaming job needs a root folder of its own")
+        shared_folder(spark)
         self.spark = configure(spark)
         self.root = root.rstrip("/")
 
@@ -58,8 +67,10 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for input ``every`` interval, such as '20 seconds', or stops when none is left."""
-        if not all(stream.isStreaming for stream in streams):
-            raise ValueError("a streaming job takes streaming DataFrames")
+        for stream, columns in zip(streams, self.inputs, strict=True):
+            if not (stream.isStreaming and set(columns) <= set(stream.columns)):
+                raise ValueError(f"expected a streaming DataFrame with the columns {', '.join(columns)}")
+        streams = [stream.select(*columns) for stream, columns in zip(streams, self.inputs)]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
         with _state_settings(self.spark):
@@ -74,6 +85,10 @@ class StreamJob(ABC):
         """A table under the job's root to which each micro-batch adds rows."""
         return BatchTable(self.spark, f"{self.root}/{name}", schema)
 
+    def history_table(self, name: str, schema: str) -> HistoryTable:
+        """A table under the job's root to which each micro-batch adds rows for later ones to look up."""
+        return HistoryTable(self.batch_table(name, schema))
+
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
         """A table under the job's root into which each micro-batch merges rows."""
         return KeyedTable(self.batch_table(name, schema), keys, newest_by)
@@ -85,4 +100,4 @@ class StreamJob(ABC):
         execution, which Spark turns off in the session of a stateful stream.
         """
         save(batch, f"{self.root}/inbox")
-        return self.spark.read.schema(batch.schema).parquet(f"{self.root}/inbox")
+        return self.spark.read.schema(batch.schema).parquet(escape_glob(f"{self.root}/inbox"))

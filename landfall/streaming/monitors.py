@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from landfall.functions import times
 from landfall.functions.keys import ADDRESS
 from landfall.operators import changes, messages, reconcile
 from landfall.operators.deliveries import SENDER
 from landfall.operators.events import event_records
 from landfall.operators.skew import lookup
-from landfall.sinks.tables import BatchTable
-from landfall.streaming.job import StreamJob
-from landfall.workspace import checkpoint
+from landfall.streaming.job import EVENTS, QUEUE, StreamJob
+from landfall.workspace import checkpoint, checkpoint_and_measure
 
 
-def _add_and_recall(history: BatchTable, rows: DataFrame, batch_no: int, group: Sequence[str]) -> DataFrame:
-    """Add ``rows`` to ``history``, and return all that it has for the groups which they touch."""
-    added, earlier = history.write(rows, batch_no), history.batches(before=batch_no)
-    if not earlier:
-        return added
-    recalled = lookup(history.read_batches(earlier), added.select(*group).distinct(), group, "left_semi")
-    return added.unionByName(checkpoint(recalled.select(added.columns)))
+def _recall(history: DataFrame, wanted: DataFrame, time_key: str) -> DataFrame:
+    """The rows of ``history`` with the keys in ``wanted``. The span of ``time_key`` lets the scan skip the rest."""
+    wanted, span = checkpoint_and_measure(wanted.distinct(), first=F.min(time_key), last=F.max(time_key))
+    recent = history.where(F.col(time_key).between(span["first"], span["last"]))
+    return checkpoint(lookup(recent, wanted, wanted.columns, "left_semi"))
 
 
 class ArrivalMonitor(StreamJob):
     """Keeps creations, removals and incoming bytes per bucket and hour of event time."""
 
+    inputs = (EVENTS,)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         schema = "bucket_name string, window_start timestamp, creations bigint, removals bigint, created_bytes bigint"
@@ -37,7 +37,7 @@ class ArrivalMonitor(StreamJob):
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         hours = changes.hourly_changes(event_records(events))
-        return hours.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return hours.writeStream.outputMode("update").foreachBatch(self.table.add)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -46,6 +46,8 @@ class ArrivalMonitor(StreamJob):
 class ObjectCatalog(StreamJob):
     """Keeps the latest state of every object that an event has named."""
 
+    inputs = (EVENTS,)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         state = "changed_at timestamp, is_deleted boolean, size_bytes bigint, change_count bigint"
@@ -53,7 +55,7 @@ class ObjectCatalog(StreamJob):
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         states = changes.latest_states(event_records(events))
-        return states.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return states.writeStream.outputMode("update").foreachBatch(self.table.add)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -63,28 +65,40 @@ class BurstTracker(StreamJob):
     """Keeps each folder's bursts of uploads, which end where it is quiet for more than ``pause``.
 
     A late upload can unite two bursts, which a session window cannot take back once it has emitted them. So
-    each micro-batch works out again the bursts of the folders that it touches, and replaces them.
+    the table has a row per folder and slot of time, with the burst that the slot belongs to. Each micro-batch
+    works out again only the bursts that lie next to its uploads, and replaces the rows of their slots.
     """
 
+    inputs = (EVENTS,)
+
     def __init__(self, spark: SparkSession, root: str, pause: timedelta) -> None:
         super().__init__(spark, root)
         self.pause = pause
-        sender = "bucket_name string, folder string"
-        slot = "slot bigint, object_key string, first_at timestamp, last_at timestamp, uploads bigint"
+        slot = "bucket_name string, folder string, slot bigint"
+        uploads = "object_key string, first_at timestamp, last_at timestamp, uploads bigint"
         burst = "burst_start timestamp, burst_end timestamp, uploads bigint, distinct_keys bigint"
-        self.slots = self.batch_table("slots", f"{sender}, {slot}")
-        self.table = self.keyed_table("bursts", f"{sender}, {burst}", SENDER)
+        self.uploads = self.history_table("uploads", f"{slot}, {uploads}")
+        self.table = self.keyed_table("bursts", f"{slot}, {burst}", [*SENDER, "slot"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return changes.uploads(event_records(events)).writeStream.foreachBatch(self.process)
 
     def process(self, uploads: DataFrame, batch_no: int) -> None:
         """Bring the bursts up to date with one micro-batch of uploads."""
-        slots = _add_and_recall(self.slots, changes.upload_slots(uploads, self.pause), batch_no, SENDER)
-        self.table.upsert(changes.bursts(slots, self.pause), batch_no)
+        slots = self.take_in(changes.upload_slots(uploads, self.pause))
+        self.uploads.add(slots, batch_no)
+        if batch_no > 0:
+            slots = slots.unionByName(self._uploads_of_adjacent_bursts(slots, batch_no))
+        self.table.add(changes.with_slots(changes.bursts(slots, self.pause), self.pause), batch_no)
+
+    def _uploads_of_adjacent_bursts(self, slots: DataFrame, batch_no: int) -> DataFrame:
+        nearby = slots.select(*SENDER, F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+        adjacent = _recall(self.table.read(before=batch_no), nearby, "slot").drop("slot").distinct()
+        covered = changes.with_slots(adjacent, self.pause).select(*SENDER, "slot")
+        return _recall(self.uploads.read(before=batch_no), covered, "slot")
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where(F.col("slot") == times.slot("burst_start", self.pause)).drop("slot")
 
 
 class ForwardAuditor(StreamJob):
@@ -94,12 +108,14 @@ class ForwardAuditor(StreamJob):
     needs a watermark to report the missing ones. Here a record is 'missing' until its notification turns up.
     """
 
+    inputs = (EVENTS, QUEUE)
+
     def __init__(self, spark: SparkSession, root: str, patience: timedelta) -> None:
         super().__init__(spark, root)
         self.patience = patience
         record = "event_id bigint, record_pos int"
-        change = "bucket_name string, object_key string, event_time timestamp"
-        self.sightings = self.batch_table("sightings", f"{change}, seen_at timestamp, {record}")
+        change = "bucket_name string, object_key string, event_time timestamp, event_hour bigint"
+        self.sightings = self.history_table("sightings", f"{change}, seen_at timestamp, {record}")
         verdict = f"{record}, match_count bigint, verdict string, delay_ms bigint"
         self.table = self.keyed_table("verdicts", verdict, ["event_id", "record_pos"])
 
@@ -109,8 +125,12 @@ class ForwardAuditor(StreamJob):
 
     def process(self, seen: DataFrame, batch_no: int) -> None:
         """Judge again the records of the changes that one micro-batch has seen."""
-        seen = _add_and_recall(self.sightings, seen, batch_no, reconcile.CHANGE)
-        self.table.upsert(reconcile.match_forwarded(seen, self.patience), batch_no)
+        seen = self.take_in(seen.withColumn("event_hour", times.slot("event_time", times.HOUR)))
+        self.sightings.add(seen, batch_no)
+        if batch_no > 0:
+            touched = seen.select(*reconcile.CHANGE, "event_hour")
+            seen = seen.unionByName(_recall(self.sightings.read(before=batch_no), touched, "event_hour"))
+        self.table.add(reconcile.match_forwarded(seen, self.patience), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read()

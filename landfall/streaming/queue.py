@@ -37,7 +37,7 @@ class DeadLetters(StreamJob):
         details = (F.first(name).alias(name) for name in ("sent_at", "reason", "bad_pos", "body"))
         rejects = messages.rejects(messages.parse_messages(queue))
         counted = rejects.groupBy("message_id").agg(F.count("*").alias("deliveries"), *details)
-        return counted.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return counted.writeStream.outputMode("update").foreachBatch(self.table.add)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 INVALID = object()
+MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TIME = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
 _MILLI_TIME = r".{10}T.{8}\.\d{3}(Z|[+-].{5})"
 
@@ -58,7 +59,7 @@ def string_at(value, *path):
 
 def as_read(lines):
     """Stored lines without byte-order mark and carriage returns."""
-    return [(line if n else line.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")).removesuffix("\r") for n, line in enumerate(lines)]
+    return [(line if n else line.removeprefix(MARK)).removesuffix("\r") for n, line in enumerate(lines)]
 
 
 def filled(lines):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import components
 from landfall.plans.sql import sql_for
-from landfall.sources import lines, store, tables
+from landfall.sources import archives, files, lines, parquet, store, tables
 from tests.support import brute
 
 _ARROW_TYPES = {
@@ -106,6 +106,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Shrink every size bound, so that small inputs take the ways of large ones. Also leave UTC."""
     session = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -117,13 +118,19 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(store, "MAX_BROADCAST_IDS", 0)
         patch.setattr(components, "MAX_FINAL_EDGES", 8)
         patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+        patch.setattr(archives, "CHUNK_BYTES", 50)
+        patch.setattr(files, "RANGE_BYTES", 61)
+        patch.setattr(parquet, "BATCH_ROWS", 2)
+        patch.setattr("landfall.sinks.tables.FAN_IN", 2)
         yield
 
 
 class Dataset:
     """Runs each job at most once, so that several tests can look at its result."""
 
-    def __init__(self, spark: SparkSession, folder: Path, conditions: Callable[[], AbstractContextManager] = nullcontext):
+    def __init__(
+        self, spark: SparkSession, folder: Path, conditions: Callable[[], AbstractContextManager] = nullcontext
+    ) -> None:
         self.spark, self.folder, self.conditions = spark, folder, conditions
         self._results: dict[Callable, pa.Table] = {}
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from landfall.plans.defaults import METERS, PARCELS, PAYMENTS, TICKETS
+from tests.support.brute import MARK
 from tests.support.datasets import add_file, at
 
-MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 BUCKETS = ["example-landing", "north", "North", "a b"]
 FEEDS = {
     "meters": {**METERS, "voltage": "int"},
@@ -48,7 +48,10 @@ ODD_CELLS = [
     *("", "", '""', " ", "n/a", " 1", "1 ", ".5", "5.", "1d", "NaN", "0x1F", "١", "t", '"7"', MARK + "1"),
     *("2025-02-30", "2025-3-4", "2025-03-04 24:00:00", "2025-03-04T05:06", 'a"b', "a\\b", '"open', '"a"b"', "a\rb"),
 ]
-NOTES = ['"one\ntwo"', '"say ""hi"", ok"', '"gap\n\n  \nend"', '"a,\n""\n,b"', '"""\n"""', 'mid"quote', '"\n","\n"', '"x"y']
+NOTES = [
+    *('"one\ntwo"', '"say ""hi"", ok"', '"gap\n\n  \nend"', '"a,\n""\n,b"', '"""\n"""'),
+    *('mid"quote', '"\n","\n"', '"x"y'),
+]
 FILE_NAMES = [
     *("day.csv", "day.CSV", "a.b.csv", "x (1).csv", "csv", "a+b 100%.csv", "{x}*[y]?#=.csv", "ミルケ.csv"),
     *("_tmp.csv", ".csv", "..a.csv", "a.", "notes.txt", "", 'q"\\.csv', "half%20coded.csv"),
@@ -67,6 +70,7 @@ ODD_BODIES = [
     *("{'bucket':'b','key':'k'}", '{"bucket":"b","key":"k"} x', '{"bucket":"b","key":"k"},1', '{"bucket":"b","key":'),
     *('{"bucket":"b","key":"k"}]', '{"Bucket":"b","Key":"k"}', '[{"bucket":"b","key":"k"}]'),
 ]
+OUTPUTS = ["part-0.parquet", "p.parquet", "_SUCCESS", ".p.parquet.crc", "_x.parquet", "t/_SUCCESS", "t/p.parquet"]
 ERRORS = ["no such path: {uri}", "read timed out after {n} s", "user {word} is refused", "task {n} ran out of memory"]
 
 
@@ -87,7 +91,8 @@ class _Maker:
 
     def time(self) -> datetime:
         """Few days and few offsets, so that ties and exact boundaries are common."""
-        day, minutes = self.pick([0, 1, 2, 7, 8, 14, 20, 21, 21, 27, 28]), self.pick([0, 0, 10, 15, 30, 60, 61, 150, -1])
+        day = self.pick([0, 1, 2, 7, 8, 14, 20, 21, 21, 27, 28])
+        minutes = self.pick([0, 0, 10, 15, 30, 60, 61, 150, -1])
         return at(days=day, minutes=minutes, microseconds=self.pick([0, 0, 0, 1, 999_999]))
 
     def roughen(self, lines: list[str]) -> list[str]:
@@ -118,7 +123,8 @@ class _Maker:
         return lines
 
     def store(self, feed: str, name: str, content: list[str] | bytes) -> None:
-        self.contents[self.pick(BUCKETS[:2] * 3 + BUCKETS), f"{feed}/{self.pick(['s1', 's1', 'zü 2/x'])}/{name}"] = content
+        bucket, sender = self.pick(BUCKETS[:2] * 3 + BUCKETS), self.pick(["s1", "s1", "zü 2/x"])
+        self.contents[bucket, f"{feed}/{sender}/{name}"] = content
 
     def fill_store(self) -> None:
         for feed, schema in FEEDS.items():
@@ -132,7 +138,8 @@ class _Maker:
             kinds = self.random.sample(list(CELLS), 7)
             self.store("inbox", name, self.roughen(self.csv_lines(dict(zip(kinds, kinds)), 0, 3)))
         for start in range(12):
-            self.store("inbox", f"step{start}.csv", [",".join(f"n{start + n}" for n in range(4)), f"{start}", f"{start + 1}"])
+            header = ",".join(f"n{start + n}" for n in range(4))
+            self.store("inbox", f"step{start}.csv", [header, f"{start}", f"{start + 1}"])
         for number in range(10):
             lines = self.random.choices(JSON_LINES[: self.pick([2, 5, None])], k=self.pick([0, 2, 12]))
             self.store(self.pick(["devices", "devices", "inbox"]), f"p{number}.json", self.roughen(lines))
@@ -218,8 +225,8 @@ class _Maker:
     def uri(self) -> str:
         bucket, key = self.pick(list(self.contents)[: self.pick([9, None])])
         folders = [f"s3://{bucket}/{key.split('/')[0]}/", f"s3://{bucket}/{key.rpartition('/')[0]}/"]
-        odd = [*folders, *folders, f"s3://{bucket}", f"s3://{bucket}/", f"s3:///{key}", f"a/b/{bucket}/{key}", "b/k", ""]
-        return self.pick(odd) if self.chance(0.25) else f"s3a://{bucket}/{key}"
+        odd = [f"s3://{bucket}", f"s3://{bucket}/", f"s3:///{key}", f"a/b/{bucket}/{key}", "b/k", ""]
+        return self.pick(folders * 2 + odd) if self.chance(0.25) else f"s3a://{bucket}/{key}"
 
     def log(self) -> tuple[list[tuple], list[tuple]]:
         lines, paths = [], {"lake/short", "lake/n/f", "lake/n/unlogged/part-0.parquet"}
@@ -227,25 +234,29 @@ class _Maker:
             clock, line_no = self.time(), -5
             for _ in range(50):
                 uri, folder = self.uri(), self.pick(["lake/n", *(f"lake/n/out{n}" for n in range(60))])
-                error = self.pick(ERRORS).format(uri=uri, n=self.random.randint(1, 99), word=self.pick("abcdefghij") * 3)
-                saved, failed = f"File processed and saved at: {folder}", f"Error processing file {uri.split('/', 3)[-1]}: {error}"
+                error = self.pick(ERRORS)
+                error = error.format(uri=uri, n=self.random.randint(1, 99), word=self.pick("abcdefghij") * 3)
+                saved = f"File processed and saved at: {folder}"
+                failed = f"Error processing file {uri.split('/', 3)[-1]}: {error}"
                 ending = self.pick([[saved], [saved], ["Waiting", saved, failed], [failed], ["x \tReading from y"], []])
                 for message in [f"Reading from {uri}", *ending]:
                     clock += timedelta(milliseconds=self.pick([0, 7, 1500, 20_000_000]))
-                    entry = f"[{clock:%Y-%m-%d %H:%M:%S},{clock.microsecond // 1000:03}] \tINFO \t7 \ta.py \tf() \t{message}"
+                    stamp = f"{clock:%Y-%m-%d %H:%M:%S},{clock.microsecond // 1000:03}"
+                    entry = f"[{stamp}] \tINFO \t7 \ta.py \tf() \t{message}"
                     broken = [entry[:30], entry.replace("-03-", "-13-", 1), entry.replace("() ", " ", 1)]
                     trace = ["\tat some.Reader.read(Reader:1)"] * self.pick([0, 0, 9]) if message == failed else []
                     for text in [self.pick(broken) if self.chance(0.05) else entry, *trace]:
                         line_no += self.pick([1, 1, 4])
                         lines.append((run_id, line_no, text))
-                names = ["part-0.parquet", "p.parquet", "_SUCCESS", ".p.parquet.crc", "_x.parquet", "t/_SUCCESS", "t/p.parquet"]
-                paths.update(f"{folder}/{name}" for name in names if self.chance(0.05))
+                paths.update(f"{folder}/{name}" for name in OUTPUTS if self.chance(0.05))
         return lines, [(path, self.random.randint(0, 99), self.time()) for path in sorted(paths)]
 
     def store_tables(self) -> dict[str, list[tuple]]:
         objects, lines, blobs = [], [(9999, 1, "unlisted"), (9999, 2, "content")], [(9998, b"unlisted")]
-        for object_id, (address, content) in zip(self.random.sample(range(-9, 900), len(self.contents)), self.contents.items()):
-            objects.append((object_id, *address, self.pick([-1, 0, 900, 60_000, 131_072, 131_073, 300_000]), self.time()))
+        ids = self.random.sample(range(-9, 900), len(self.contents))
+        for object_id, (address, content) in zip(ids, self.contents.items()):
+            size = self.pick([-1, 0, 900, 60_000, 131_072, 131_073, 300_000])
+            objects.append((object_id, *address, size, self.time()))
             if isinstance(content, bytes):
                 blobs.append((object_id, content))
                 content = self.pick([[], ["stray", "lines"]])
