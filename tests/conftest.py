@@ -5,8 +5,8 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from landfall.session import start_session
 from tests.support.datasets import Dataset, as_if_large
 from tests.support.oddities import write_odd_tables
 
@@ -14,25 +14,36 @@ from tests.support.oddities import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs are over before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.checkpoint.dir": str(scratch / "shared"),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample(spark) -> Dataset:
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_root) -> Dataset:
     """A month of ordinary traffic."""
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample(spark, data_root) -> Dataset:
+    """Enough traffic to learn from."""
+    return Dataset(spark, data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +55,10 @@ def oddities(spark, tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session", params=["sample", "oddities"])
 def dataset(request) -> Dataset:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def large_ways(spark):
+    """Makes one test's small inputs take the ways of large ones."""
+    with as_if_large(spark):
+        yield

@@ -42,6 +42,12 @@ def flat(key, bucket="b", **more) -> str:
     return json.dumps({"bucket": bucket, "key": key, **more})
 
 
+def event(*object_keys, bucket="b") -> str:
+    """A storage event with one record per key."""
+    stores = ({"bucket": {"name": bucket}, "object": {"key": key}} for key in object_keys)
+    return json.dumps({"Records": [{"eventTime": MARCH.isoformat(), "s3": s3} for s3 in stores]})
+
+
 def plain(value):
     """A value in a hashable form that is the same for all engines. Floats keep 12 digits."""
     if isinstance(value, datetime) and value.tzinfo:
@@ -86,6 +92,20 @@ def add_objects(folder: Path, contents: dict[str, list[str] | bytes], first_id:
     return str(folder)
 
 
+def put_files(base: Path, contents: dict[str, str | bytes]) -> str:
+    """Write real files into bucket 'b' of a file store. Returns its base as a string."""
+    for key, content in contents.items():
+        path = base / "b" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(base)
+
+
+def read_folder(path: str) -> pa.Table:
+    """The rows of all Parquet files under an output folder."""
+    return pq.read_table(path.removeprefix("file:"), partitioning=None)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

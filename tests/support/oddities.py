@@ -74,9 +74,9 @@ OUTPUTS = ["part-0.parquet", "p.parquet", "_SUCCESS", ".p.parquet.crc", "_x.parq
 ERRORS = ["no such path: {uri}", "read timed out after {n} s", "user {word} is refused", "task {n} ran out of memory"]
 
 
-def parquet_bytes(table: pa.Table) -> bytes:
+def parquet_bytes(table: pa.Table, row_group_size: int = 2) -> bytes:
     content = io.BytesIO()
-    pq.write_table(table, content)
+    pq.write_table(table, content, row_group_size)
     return content.getvalue()
 
 
