@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import ingest
+from landfall.operators.events import announce
 from landfall.operators.manifests import listed_addresses
 from landfall.operators.readers import AnythingAsCsv, ByExtension, CsvFiles
 from landfall.plans.catalog import all_jobs
@@ -34,6 +35,7 @@ READERS = {
     "by-extension": ByExtension(),
 }
 QUEUES = {"parquet": parquet_queue, "text": text_queue}
+_FILES_HELP = "s3a://, or a folder with one folder per bucket"
 
 
 def _spark(options: Namespace) -> SparkSession:
@@ -74,6 +76,14 @@ def listen_flat(options: Namespace) -> int:
     return _print_counts(_follow(job, QUEUES[options.queue_format](spark, options.queue), options.every))
 
 
+def watch(options: Namespace) -> int:
+    """Keep loading the files that appear in a bucket, without any messages."""
+    spark = _spark(options)
+    store = FileStore(spark, options.files)
+    job = Listener(spark, options.output, lambda: store, READERS[options.reader])
+    return _print_counts(_follow(job, announce(store.arrivals(options.bucket, options.folder)), options.every))
+
+
 def forward(options: Namespace) -> int:
     """Turn storage events into flat messages in OUTPUT/outbox."""
     spark = _spark(options)
@@ -138,7 +148,7 @@ def _parser() -> ArgumentParser:
     session, store, output, interval, queue = (ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     kinds = store.add_mutually_exclusive_group(required=True)
-    kinds.add_argument("--files", type=_filled, metavar="BASE", help="s3a://, or a folder with one folder per bucket")
+    kinds.add_argument("--files", type=_filled, metavar="BASE", help=_FILES_HELP)
     kinds.add_argument("--tables", type=_filled, metavar="DATA_DIR", help="a folder that holds the store as tables")
     output.add_argument("--output", type=_filled, required=True, help="the folder for data, ledger and progress")
     interval.add_argument("--every", metavar="INTERVAL", help="keep looking for input, such as every '20 seconds'")
@@ -159,6 +169,10 @@ def _parser() -> ArgumentParser:
     listener = command(listen, session, queue, store, output, interval, reader="csv-legacy-times")
     listener.add_argument("--keep-every-load", action="store_true", help="a folder per message, not per object")
     command(listen_flat, session, queue, store, output, interval)
+    watcher = command(watch, session, output, interval, reader="csv")
+    watcher.add_argument("--files", type=_filled, required=True, metavar="BASE", help=_FILES_HELP)
+    watcher.add_argument("bucket", type=_filled)
+    watcher.add_argument("--folder", default="", help="look only under this folder of the bucket")
     forwarder = command(forward, session, output, interval)
     forwarder.add_argument("--events", type=_filled, required=True, help="the folder in which events arrive")
     single = command(load, session, store, output)

@@ -11,18 +11,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?[0-9]++"
-_NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_INTEGER = r"[+-]?[0-9]+"
+_NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_DATE = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
-_LOCAL_TIME = rf"{_DATE}[ T]{_CLOCK}(?:\.[0-9]++)?"
 _SPELLINGS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "double": _NUMBER,
     "date": _DATE,
-    "timestamp": rf"{_LOCAL_TIME}{_ZONE}?|{_DATE}",
+    "timestamp": rf"{_DATE}(?:[ T]{_CLOCK}{_ZONE}?)?",
     "boolean": "(?i:true|false)",
 }
 _DECIMAL_TYPE = re.compile(r"decimal\(([0-9]+), ?([0-9]+)\)")
@@ -52,6 +51,17 @@ def effective_type(data_type: str) -> str:
     return data_type if _spelling(data_type) else "string"
 
 
+def as_instant(text: Column) -> Column:
+    """The value of a text that is known to be spelled like a timestamp, whatever the session's time zone."""
+    length = F.octet_length(text)
+    zoned = (
+        F.when(length == len("yyyy-MM-dd"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"), text)
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
+    return zoned.try_cast("timestamp")
+
+
 def parse_as(text: Column, data_type: str) -> Column:
     """The value of ``text`` as ``data_type``, or null if it doesn't fit.
 
@@ -61,14 +71,7 @@ def parse_as(text: Column, data_type: str) -> Column:
     spelling = _spelling(data_type)
     if spelling is None:
         return text
-    if data_type == "timestamp":
-        zoned = (
-            F.when(_spelled(text, _LOCAL_TIME), F.concat(text, F.lit("Z")))
-            .when(_spelled(text, _LOCAL_TIME + _ZONE), text)
-            .when(_spelled(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-        )
-        return zoned.try_cast("timestamp")
-    return F.when(_spelled(text, spelling), text.try_cast(data_type))
+    return F.when(_spelled(text, spelling), as_instant(text) if data_type == "timestamp" else text.try_cast(data_type))
 
 
 def convert(value: Column, stored_type: str, data_type: str) -> Column:
@@ -81,31 +84,41 @@ def convert(value: Column, stored_type: str, data_type: str) -> Column:
     return parse_as(text, data_type)
 
 
-def fit_mask(text: Column) -> Column:
-    """The bits of the types that a non-null text fits; 0 if it is only a string."""
-    length = F.octet_length(text)
+def _integer_mask(text: Column) -> Column:
+    wide = DECIMAL | DOUBLE
+    length, value = F.octet_length(text), text.try_cast(f"decimal({MAX_PRECISION},0)")
+    has_32_bits = F.shiftright(text.try_cast("bigint") + 2**31, 32) == 0
+    return (
+        F.when(length < 10, INT | BIGINT | wide)
+        .when(length < 19, F.when(has_32_bits, INT | BIGINT | wide).otherwise(BIGINT | wide))
+        .when(value.between(-(2**31), 2**31 - 1), INT | BIGINT | wide)
+        .when(value.between(-(2**63), 2**63 - 1), BIGINT | wide)
+        .otherwise(wide)
+    )
 
-    def by_range(value: Column) -> Column:
-        return (
-            F.when(value.between(-(2**31), 2**31 - 1), INT | BIGINT | DECIMAL | DOUBLE)
-            .when(value.between(-(2**63), 2**63 - 1), BIGINT | DECIMAL | DOUBLE)
-            .otherwise(DECIMAL | DOUBLE)
-        )
 
-    integer = F.when(length <= 18, by_range(text.try_cast("bigint"))).otherwise(
-        by_range(text.try_cast(f"decimal({MAX_PRECISION},0)"))
-    )
-    time = (
-        F.when(F.substring(text, 1, 10).try_cast("date").isNull(), 0)
-        .when(length == 10, DATE | TIMESTAMP)
+def _time_mask(text: Column) -> Column:
+    length = F.octet_length(text)
+    return (
+        F.when((F.substring(text, 9, 2) > "28") & F.substring(text, 1, 10).try_cast("date").isNull(), 0)
+        .when(length == len("yyyy-MM-dd"), DATE | TIMESTAMP)
+        .when(length < len("yyyy-MM-ddTHH:mm:ss.SSSZ"), TIMESTAMP)
         .when(_spelled(text, rf".{{10}}T.{{8}}\.[0-9]{{3}}{_ZONE}"), TIMESTAMP | MILLI_TIMESTAMP)
         .otherwise(TIMESTAMP)
     )
+
+
+def fit_mask(text: Column) -> Column:
+    """The bits of the types that a non-null text fits; 0 if it is only a string.
+
+    This runs for every cell, so cheap tests come first: a usual cell meets one pattern at most, and no cast.
+    """
+    is_boolean = (F.octet_length(text) <= len("false")) & F.lower(text).isin("true", "false")
     return (
-        F.when(text >= "A", F.when(_spelled(text, _SPELLINGS["boolean"]), BOOLEAN).otherwise(0))
-        .when(_spelled(text, _INTEGER), integer)
+        F.when(text >= "A", F.when(is_boolean, BOOLEAN).otherwise(0))
+        .when(text.contains("-") & _spelled(text, _SPELLINGS["timestamp"]), _time_mask(text))
+        .when(~text.contains(".") & _spelled(text, _INTEGER), _integer_mask(text))
         .when(_spelled(text, _NUMBER), DOUBLE)
-        .when(_spelled(text, _SPELLINGS["timestamp"]), time)
         .otherwise(0)
     )
 

@@ -16,7 +16,7 @@ UPLOAD_ORDER = ["modified_at", "object_id"]
 
 def _with_neighbour(objects: DataFrame, **neighbour) -> DataFrame:
     objects = objects.withColumn("folder", keys.folder("object_key"))
-    return with_running(objects, SENDER, UPLOAD_ORDER, times.slot("modified_at", times.MINUTE), **neighbour)
+    return with_running(objects, SENDER, UPLOAD_ORDER, **neighbour)
 
 
 def with_previous_delivery(objects: DataFrame, *columns: str) -> DataFrame:

@@ -100,6 +100,34 @@ def daily_throughput(tried: DataFrame, objects: DataFrame) -> DataFrame:
     return volumes.join(exact_percentiles(tried.where(is_saved), day, "duration_ms", p50_ms=50, p95_ms=95), day, "left")
 
 
+def freshness(tried: DataFrame, objects: DataFrame) -> DataFrame:
+    """Whether each object's current content has reached the output, and how many milliseconds after its upload.
+
+    ``state`` is 'fresh' if a load that began after the last upload was saved, 'stale' if only earlier ones were,
+    'failing' if none was, and 'untried' without attempts. ``redundant_loads`` saved the current content again.
+    """
+    is_saved = F.col("outcome") == SAVED
+    is_current = is_saved & (F.col("started_at") >= F.col("modified_at"))
+    state = (
+        F.when(F.bool_or(is_current), "fresh")
+        .when(F.bool_or(is_saved), "stale")
+        .when(F.count("outcome") > 0, "failing")
+        .otherwise("untried")
+    )
+    lag = times.millis_between("modified_at", "started_at") + F.col("duration_ms")
+    # An outer join could not split the attempts of a hot object, so the untried objects are added afterwards.
+    attempted = tried.join(objects, ADDRESS).select(*objects.columns, "outcome", "started_at", "duration_ms")
+    return (
+        attempted.unionByName(objects, allowMissingColumns=True)
+        .groupBy("object_id", *ADDRESS)
+        .agg(
+            state.alias("state"),
+            F.min(F.when(is_current, lag)).alias("lag_ms"),
+            F.greatest(F.count_if(is_current) - 1, F.lit(0)).alias("redundant_loads"),
+        )
+    )
+
+
 def retry_unsaved(tried: DataFrame, store: ObjectStore, root: str, clock: datetime | None = None) -> DataFrame:
     """Load again every object whose last attempt was not saved, and return the updated ledger.
 

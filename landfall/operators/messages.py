@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json
-from landfall.functions.evaluation import once
 from landfall.functions.types import parse_as
 from landfall.operators import events
 
@@ -27,7 +26,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``kind`` is 'flat' for an object with ``bucket`` and ``key``, else 'records' for one with ``Records``, else
     'unrecognized', or 'malformed' if it is not JSON. ``reference_count`` counts the objects that it names,
-    stopping at a record without bucket or key. ``reason`` is null unless the message can never be finished.
+    stopping at a record without bucket or key. ``reason`` is null unless the message can never be finished;
+    if a record is at fault, ``bad_pos`` is its position.
     """
     kind, records, count = F.col("kind"), F.col("records"), F.col("reference_count")
     classified = (
@@ -37,17 +37,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .otherwise(UNRECOGNIZED)
     )
     usable = F.coalesce(events.complete_count(records, events.BUCKET, events.KEY), (kind == FLAT).cast("int"))
+    is_cut_short = count < F.array_size(records)
     reason = (
         F.when(kind.isin(MALFORMED, UNRECOGNIZED), kind)
         .when((kind == RECORDS) & records.isNull(), "not_a_list")
-        .when(count < F.array_size(records), "incomplete_record")
+        .when(is_cut_short, "incomplete_record")
     )
+    is_object = (kind != MALFORMED) & json.opens_with(F.col("body"), "{")
     return (
         json.with_document(messages, "body")
         .withColumn("kind", classified)
         .withColumn("records", F.when(kind == RECORDS, json.array_at("document", events.RECORDS)))
         .withColumn("reference_count", usable)
-        .withColumns({"reason": reason, "is_object": (kind != MALFORMED) & json.opens_with(F.col("body"), "{")})
+        .withColumns({"reason": reason, "bad_pos": F.when(is_cut_short, count), "is_object": is_object})
     )
 
 
@@ -58,23 +60,23 @@ def with_flat_members(parsed: DataFrame) -> DataFrame:
     return decoded.withColumn("event_time", parse_as(F.col("event_time_text"), "timestamp"))
 
 
-def explode_references(parsed: DataFrame) -> DataFrame:
-    """One row per object that a parsed message names, at ``ref_pos``. Bucket and key may be null or empty."""
-    is_flat = F.col("kind") == FLAT
-    items = F.when(is_flat, F.array("document")).otherwise(F.slice("records", 1, F.col("reference_count")))
+def reference_list() -> Column:
+    """The ``bucket_name``, ``object_key`` and ``event_time`` text of each object that a parsed message names."""
 
-    def string_at(flat_path: str, record_path: str) -> Column:
-        return F.when(is_flat, json.string_at("item", flat_path)).otherwise(json.string_at("item", record_path))
+    def reference(item: Column | str, bucket_path: str, key_path: str) -> Column:
+        paths = {"bucket_name": bucket_path, "object_key": key_path, "event_time": events.EVENT_TIME}
+        return F.struct(*(json.string_at(item, path).alias(name) for name, path in paths.items()))
 
-    members = F.struct(
-        string_at(_BUCKET, events.BUCKET).alias("bucket_name"),
-        string_at(_KEY, events.KEY).alias("object_key"),
-        json.string_at("item", events.EVENT_TIME).alias("event_time"),
-    )
+    usable = F.slice("records", 1, F.col("reference_count"))
+    of_records = F.transform(usable, lambda record: reference(record, events.BUCKET, events.KEY))
+    return F.when(F.col("kind") == FLAT, F.array(reference("document", _BUCKET, _KEY))).otherwise(of_records)
+
+
+def explode_references(parsed: DataFrame) -> DataFrame:
+    """One row per object that a parsed message names, at ``ref_pos``. Bucket and key may be null or empty."""
     return (
-        parsed.select("message_id", "sent_at", "kind", F.posexplode(items).alias("ref_pos", "item"))
-        .withColumn("members", once(members))
-        .select("message_id", "sent_at", "ref_pos", "members.*")
+        parsed.select("message_id", "sent_at", F.posexplode(reference_list()).alias("ref_pos", "reference"))
+        .select("message_id", "sent_at", "ref_pos", "reference.*")
         .withColumn("event_time", parse_as(F.col("event_time"), "timestamp"))
     )
 
@@ -85,9 +87,8 @@ def references(messages: DataFrame) -> DataFrame:
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """The parsed messages that can never be finished, with ``reason`` and the ``bad_pos`` of the faulty record."""
-    bad_pos = F.when(F.col("reason") == "incomplete_record", F.col("reference_count"))
-    return parsed.where(F.col("reason").isNotNull()).withColumn("bad_pos", bad_pos)
+    """The parsed messages that can never be finished."""
+    return parsed.where(F.col("reason").isNotNull())
 
 
 def with_dispositions(parsed: DataFrame) -> DataFrame:

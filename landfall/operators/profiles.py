@@ -24,6 +24,8 @@ EXPECTED_CONTENT = {
 }
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
+# A double is sure to keep this many significant digits.
+DOUBLE_DIGITS = 15
 
 
 def _cells(store: ObjectStore, objects: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def _typed_cells(store: ObjectStore, objects: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "number": F.when(types.fits(mask, types.DOUBLE), cell.try_cast("double")),
-                "instant": F.when(types.fits(mask, types.TIMESTAMP), types.parse_as(cell, "timestamp")),
+                "instant": F.when(types.fits(mask, types.TIMESTAMP), types.as_instant(cell)),
                 "flag": F.when(types.fits(mask, types.BOOLEAN), cell.try_cast("boolean")),
             }
         )
@@ -101,6 +103,38 @@ def legacy_time_summary(store: ObjectStore) -> DataFrame:
     return summary.fillna({"data_type": "string", "stays_text": False}).drop("row_count", "header_field")
 
 
+def inference_losses(store: ObjectStore) -> DataFrame:
+    """The columns whose inferred type drops part of what was delivered, each with an ``example``.
+
+    ``lost_zeros`` counts numbers with leading zeros, which are usually codes. ``lost_digits`` counts the other
+    numbers that are too long for their double column. ``lost_offsets`` counts times with a zone other than UTC.
+    """
+    objects = checkpoint(layouts(store))
+    cell, cell_mask, mask = F.col("cell"), F.col("mask"), F.bit_and("mask")
+    is_number = types.fits(cell_mask, types.DOUBLE)
+    risk = (
+        F.when(is_number & (cell < "1") & cell.rlike(r"\A[+-]?0[0-9]"), "lost_zeros")
+        .when(is_number & cell.rlike(rf"\A[^1-9eE]*(?:[0-9]\.?){{{DOUBLE_DIGITS}}}[0.]*[1-9]"), "lost_digits")
+        .when(types.fits(cell_mask, types.TIMESTAMP) & cell.rlike(r"[+-](?!00:00)..:..\z"), "lost_offsets")
+    )
+    data_type = types.narrowest_type(mask, F.max(types.digit_count(cell)))
+    comes_true = {
+        "lost_zeros": types.fits(mask, types.DOUBLE),
+        "lost_digits": data_type == "double",
+        "lost_offsets": types.fits(mask, types.TIMESTAMP),
+    }
+    at_risk = {loss: F.when(F.col("risk") == loss, cell) for loss in comes_true}
+    summary = _per_column(
+        objects,
+        _typed_cells(store, objects).withColumn("risk", risk),
+        data_type.alias("data_type"),
+        F.count("*").alias("value_count"),
+        *(F.when(comes_true[loss], F.count(cells)).otherwise(0).alias(loss) for loss, cells in at_risk.items()),
+        F.least(*(F.when(comes_true[loss], F.min(cells)) for loss, cells in at_risk.items())).alias("example"),
+    )
+    return summary.where(F.col("example").isNotNull()).drop("row_count", "header_field")
+
+
 def raw_summary(store: ObjectStore) -> DataFrame:
     """Per column of each object, read without header or types: its rows, its values and the first of them."""
     objects = checkpoint(layouts(store))

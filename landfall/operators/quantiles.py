@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.skew import lookup, running_sum, with_running
+
+_BLOCK_BITS = 16
+
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Per key, the non-null ``value`` of rank ``ceil(percent / 100 * n)`` for each named percent.
 
-    Equal values are counted before the shuffle, so a key's task sorts its distinct values, not its rows.
+    Equal values are counted before the shuffle, and the distinct ones are ranked in blocks of bounded size.
     """
-    by_value = Window.partitionBy(*keys).orderBy(value)
-    whole_key = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .count()
-        .withColumns({"rank": F.sum("count").over(by_value), "total": F.sum("count").over(whole_key)})
-    )
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    ranked = with_running(counts, keys, [value], F.shiftright(value, _BLOCK_BITS), lesser=running_sum(F.col("count")))
+    ranked = lookup(ranked, counts.groupBy(*keys).agg(F.sum("count").alias("total")), keys)
+    ranked = ranked.withColumn("rank", F.col("lesser") + F.col("count"))
     return ranked.groupBy(*keys).agg(
         *(
             F.min(F.when(F.col("rank") * 100 >= F.col("total") * percent, F.col(value))).alias(name)

@@ -90,17 +90,18 @@ def match_forwarded(seen: DataFrame, patience: timedelta) -> DataFrame:
     """
     opens, notifies, closes = range(3)
     role, count = F.col("role"), F.col("match_count")
-    roles = F.when(F.col("event_id").isNull(), F.lit([notifies])).otherwise(F.lit([opens, closes]))
-    timeline = seen.withColumn("role", F.explode(roles)).withColumn(
+    is_queued = F.col("event_id").isNull()
+    queued = seen.where(is_queued).groupBy(*CHANGE, "seen_at").count().withColumn("role", F.lit(notifies))
+    marks = seen.where(~is_queued).withColumn("role", F.explode(F.lit([opens, closes])))
+    timeline = marks.unionByName(queued, allowMissingColumns=True).withColumn(
         "at", F.unix_micros("seen_at") + F.when(role == closes, times.micros(patience)).otherwise(0)
     )
     timeline = with_running(
         timeline,
         CHANGE,
-        ["at", "role"],
-        times.floor_div(F.col("at"), times.micros(times.MINUTE)),
+        ["at", "role", "event_id"],
         following=True,
-        later=running_sum((role == notifies).cast("int")),
+        later=running_sum(F.col("count")),
         next_at=running_min(F.when(role == notifies, F.col("at"))),
     )
     waits = (

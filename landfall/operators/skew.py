@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.session import configure
+from landfall.workspace import checkpoint
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,15 +52,16 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None = None,
     following: bool = False,
     **columns: Running,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come earlier in ``order``, or later if ``following``.
 
-    A window over the key alone would sort a hot key in one task. Here the windows cover one ``block`` each,
-    which must never decrease along ``order``, and only the blocks' totals meet per key. ``rows`` is read
-    twice, so checkpoint it first if it is costly.
+    A window over the key alone would sort a hot key in one task. Here the windows cover one block each, and only
+    the blocks' totals meet per key. Blocks are equally filled ranges of the data, so ``order`` should break all
+    ties. A ``block`` of bounded size that never decreases along ``order`` saves the shuffle that finds them.
+    ``rows`` is read twice, so checkpoint it first if it is costly.
     """
     direction = F.desc if following else F.asc
 
@@ -69,7 +71,10 @@ def with_running(
 
     block_keys = [*keys, "_block"]
     earlier_blocks, earlier_rows = before(keys, ["_block"]), before(block_keys, order)
-    rows = rows.withColumn("_block", block)
+    if block is None:
+        rows = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    else:
+        rows = rows.withColumn("_block", block)
     totals, carried, merged = [], [], {}
     for name, (value, aggregate, merge) in columns.items():
         totals.append(aggregate(value).alias(name))

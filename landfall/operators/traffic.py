@@ -32,12 +32,11 @@ def late_arrivals(references: DataFrame, tolerance: timedelta) -> DataFrame:
     """
     timed = checkpoint(references.where(keys.has_address() & F.col("event_time").isNotNull()))
     # Of those sent at the same moment, only older changes come first, and these can make nothing late.
-    order, minute = ["sent_at", "event_time"], times.slot("sent_at", times.MINUTE)
-    newest = running_max(F.col("event_time"))
-    late = with_running(timed, ["bucket_name"], order, minute, newest_seen=newest).where(
+    order, newest = ["sent_at", "event_time", "message_id"], running_max(F.col("event_time"))
+    late = with_running(timed, ["bucket_name"], order, newest_seen=newest).where(
         F.unix_micros("newest_seen") - F.unix_micros("event_time") > times.micros(tolerance)
     )
-    stale = with_running(timed, ADDRESS, order, minute, newer=newest).where("newer > event_time")
+    stale = with_running(timed, ADDRESS, order, newer=newest).where("newer > event_time")
     return late.join(stale.select("message_id", "ref_pos", "newer"), ["message_id", "ref_pos"], "left").select(
         "message_id",
         "ref_pos",

@@ -21,6 +21,11 @@ def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.daily_throughput(log_attempts(spark, data_dir), read_table(spark, data_dir, "stored_objects"))
 
 
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each CSV file whether its latest upload has been loaded, and how long that took."""
+    return logs.freshness(log_attempts(spark, data_dir), ObjectStore.from_tables(spark, data_dir).files("csv").objects)
+
+
 def output_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every load logged as saved really left files in its output folder."""
     return outputs.verify_outputs(log_attempts(spark, data_dir), read_table(spark, data_dir, "output_files"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.keys import ADDRESS
-from landfall.operators import events, manifests, messages, reconcile, traffic
+from landfall.operators import events, manifests, messages, reconcile, salvage, traffic
 from landfall.sinks.tables import save
 from landfall.sources.store import ObjectStore
 from landfall.sources.tables import read_table
@@ -73,6 +73,20 @@ def encoded_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.repair_encoded_keys(read_table(spark, data_dir, "stored_objects"), _references(spark, data_dir))
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find the stored objects that unusable messages meant, and announce them again in a form that listeners take.
+
+    The new messages become the table ``queue_messages`` in ``root``. The result has a row per address found.
+    """
+    root = root or run_folder(spark, "redrive_dead_letters")
+    objects = ObjectStore.from_tables(spark, data_dir).visible().objects
+    guesses = salvage.guess_references(messages.rejects(_parsed_messages(spark, data_dir)))
+    found = save(salvage.resolve(guesses, objects), f"{root}/found")
+    meant = objects.join(found.select("object_id").distinct(), "object_id")
+    save(events.announce(meant), f"{root}/queue_messages.parquet")
+    return found
+
+
 def stranded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the usable records that are never forwarded because an incomplete one stops their event."""
     records = events.event_records(read_table(spark, data_dir, "storage_events"))

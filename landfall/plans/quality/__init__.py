@@ -40,6 +40,11 @@ def csv_damage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.damage_audit(_csv_files(spark, data_dir))
 
 
+def inference_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns that lose leading zeros, digits or time zones to their inferred type."""
+    return profiles.inference_losses(_csv_files(spark, data_dir))
+
+
 def content_sniff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each file's real format and separator, and flag those whose extension picks the wrong reader."""
     return profiles.sniff(ObjectStore.from_tables(spark, data_dir).visible())

@@ -2,7 +2,7 @@
 
 Spark's Parquet writer takes one schema per job, and deliveries come in as many schemas as there are
 senders. So Spark splits the fields, infers the types and brings each lane of an object to one task, and
-that task writes the lane as one part file through Arrow. The lines are shuffled once.
+that task writes the lane as one part file through Arrow. The lines are read once and shuffled once.
 
 The ``write_*`` functions take a store whose objects have an ``output_path``. They are lazy and return a
 receipt per part; ``finish_loads`` turns receipts into one outcome per object.
@@ -10,6 +10,7 @@ receipt per part; ``finish_loads`` turns receipts into one outcome per object.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -22,6 +23,7 @@ from landfall.sinks.columns import csv_builder, json_builder
 from landfall.sources.csv import column_types, inferred_layouts, layouts, outlines
 from landfall.sources.json import infer_paths, read_documents
 from landfall.sources.lines import content_text, is_content_line, is_data_line, lane_of
+from landfall.sources.parquet import with_lanes
 from landfall.sources.store import ObjectStore
 from landfall.tasks import map_files, map_partitions, spread
 from landfall.workspace import checkpoint
@@ -45,17 +47,24 @@ def _head(lane: Column, **details: Column) -> Column:
     return F.to_json(F.struct("object_id", "output_path", source_file, lane.alias("lane"), *named)).alias("head")
 
 
+def _in_lanes(store: ObjectStore) -> ObjectStore:
+    """The store with each lane of its lines in one partition, which adaptive execution never splits.
+
+    Finding the headers, inferring the types and writing all read this one shuffle.
+    """
+    return replace(store, lines=spread(store.lines, "object_id", lane_of("line_no"), work_bytes=store.listed_bytes))
+
+
 def _lines_by_part(lines: DataFrame, objects: DataFrame, is_row: Column, **details: Column) -> DataFrame:
-    """The ``text`` of all rows, part by part in line order. Only the first line of a part carries its ``head``."""
+    """The ``text`` of the rows among lines ``_in_lanes``, in order. The first line of a part carries its ``head``."""
     lane, line_no = F.coalesce("lane", F.lit(0)), F.col("line_no")
     heads = objects.select("*", F.inline_outer("lanes")).select(
         "object_id", lane.alias("lane"), "lane_start", "header_no", "header", _head(lane, **details)
     )
-    # An explicit repartition is never split by adaptive execution, so a part stays within one task.
-    lines = spread(lines.withColumn("lane", lane_of(line_no)), "object_id", "lane")
     opens_part = line_no.eqNullSafe(F.col("lane_start"))
     return (
-        lines.join(heads.hint("shuffle_hash"), ["object_id", "lane"], "right")
+        lines.withColumn("lane", lane_of(line_no))
+        .join(heads.hint("shuffle_hash"), ["object_id", "lane"], "right")
         .select(
             "object_id",
             "lane",
@@ -79,12 +88,14 @@ def _write_fields(
 
 def write_csv(store: ObjectStore, clock: datetime, legacy_times: bool = False) -> DataFrame:
     """Read each object with its header and its own inferred types, and write it."""
+    store = _in_lanes(store)
     objects, types = inferred_layouts(store), column_types(legacy_times)
     return _write_fields(store.lines, objects, is_data_line(), F.col("columns"), types, clock)
 
 
 def write_raw_csv(store: ObjectStore, clock: datetime) -> DataFrame:
     """Read each object without header or types, as string columns ``_c0``, ``_c1``, ..., and write it."""
+    store = _in_lanes(store)
     columns = F.transform("columns", lambda _, position: csv.positional_name(position))
     types = F.array_repeat(F.lit("string"), F.size("columns"))
     return _write_fields(store.lines, layouts(store), is_content_line(), columns, types, clock)
@@ -102,7 +113,7 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
         F.count_if(F.size("field_path") == 1).cast("int").alias("width"),
     )
     rows = _lines_by_part(
-        store.lines,
+        _in_lanes(store).lines,
         objects.join(schemas, "object_id", "left"),
         is_content_line(),
         layout=F.coalesce("paths", F.array()),
@@ -117,8 +128,9 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
 
 def write_parquet(store: ObjectStore, clock: datetime) -> DataFrame:
     """Read each object's bytes as a Parquet file, and write it with the schema that it has."""
-    files = spread(store.objects, "object_id").join(store.blobs.hint("merge"), "object_id", "left")
-    files = files.select(_head(F.lit(0)), "raw_bytes", "uri")
+    files = with_lanes(store.objects.join(store.blobs.hint("merge"), "object_id", "left").fillna({"lane_count": 1}))
+    files = spread(files, "object_id", "lane", work_bytes=store.listed_bytes)
+    files = files.select(_head(F.col("lane")), "raw_bytes", "uri", "lane", "lane_count")
     return map_files(files, partial(parts.write_parquet_blob, clock), parts.RECEIPT)
 
 
@@ -128,17 +140,14 @@ def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
     An outcome has the object's id and address, and either an ``error`` or the load's ``row_count``,
     ``column_count``, ``filled_cells``, ``schema`` and ``output_path``. A fault of the output store raises instead.
     """
-    receipts = spread(receipts, "object_id")
-    totals = receipts.groupBy("object_id").agg(
-        F.sum("row_count").alias("row_count"),
-        F.max("column_count").alias("column_count"),
-        F.sum("filled_cells").alias("filled_cells"),
-        F.max("schema").alias("schema"),
-        F.max("error").alias("error"),
+    totals = spread(receipts, "object_id").groupBy("object_id")
+    totals = totals.agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "filled_cells")),
+        *(F.max(name).alias(name) for name in ("column_count", "schema", "output_path", "error")),
         F.collect_list("part").alias("parts"),
     )
-    loads = totals.join(objects.select("object_id", *keys.ADDRESS, "output_path"), "object_id")
-    loads = map_files(loads, parts.settle_folder, loads.schema)
+    addresses = objects.select("object_id", *keys.ADDRESS)
+    loads = map_files(totals, parts.settle_folder, totals.schema).join(addresses, "object_id")
     results = ("row_count", "column_count", "filled_cells", "schema", "output_path")
     unless_failed = (F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in results)
     return checkpoint(loads.select("object_id", *keys.ADDRESS, *unless_failed, "error"))

@@ -29,8 +29,8 @@ ship_with_tasks(__name__)
 
 ROW_GROUP_BYTES = 64 << 20
 RECEIPT = (
-    "object_id bigint, part string, row_count bigint, column_count int, filled_cells bigint, schema string, "
-    "error string"
+    "object_id bigint, output_path string, part string, row_count bigint, column_count int, filled_cells bigint, "
+    "schema string, error string"
 )
 _PART_NAME = re.compile(r"part-[0-9]{5}\.parquet")
 
@@ -91,15 +91,14 @@ def write_lines(
 
 
 def write_parquet_blob(clock: datetime, storage: Storage, blob: dict) -> Iterator[dict]:
-    """Write a Parquet object, with the schema that it has, as the part that its ``head`` describes."""
+    """Write a lane of a Parquet object, with the schema that it has, as the part that its ``head`` describes."""
     head = json.loads(blob["head"])
     try:
         batches = decode(storage, blob)
         first = next(batches)
+        yield _write_part(storage, {**head, "column_count": first.num_columns}, chain([first], batches), clock)
     except DamagedFile as error:
         yield {"object_id": head["object_id"], "error": str(error)}
-    else:
-        yield _write_part(storage, {**head, "column_count": first.num_columns}, chain([first], batches), clock)
 
 
 def _parts_in(storage: Storage, folder: str) -> set[str]:
@@ -109,14 +108,15 @@ def _parts_in(storage: Storage, folder: str) -> set[str]:
 def settle_folder(storage: Storage, load: dict) -> Iterator[dict]:
     """Make sure that a load's folder holds the rows of its ``parts`` and no others.
 
-    A load whose parts are missing gets an error. If the object has shrunk since an earlier load, that load's
-    surplus parts are rewritten without rows, so readers that already listed them still find a file.
+    A load whose parts are missing gets an error. Surplus parts are rewritten without rows, so that readers which
+    already listed them still find a file. They are left by an earlier load of an object that has since shrunk,
+    or by a load of which only some lanes succeeded.
     """
-    if load["error"] is None:
-        folder, written = load["output_path"], set(load["parts"])
+    if written := set(load["parts"]):
+        folder = load["output_path"]
         found = _parts_in(storage, folder)
         if written <= found:
-            for surplus in found - written:
+            for surplus in found if load["error"] else found - written:
                 with storage.open(f"{folder}/{min(written)}") as part, storage.create(f"{folder}/{surplus}") as out:
                     pq.write_table(pq.read_schema(part).empty_table(), out)
         else:

@@ -103,11 +103,10 @@ def _cell_kinds(lines: DataFrame) -> DataFrame:
     the headers first, and without moving a line. A position has a hundred kinds at the very most.
     """
     cell, mask, line_text = F.col("cell"), F.col("mask"), F.col("line_text")
-    fields = csv.split_fields(csv.without_carriage_return(line_text))
+    fields = F.when(~csv.is_blank(line_text), csv.split_fields(csv.without_carriage_return(line_text)))
     digits = F.least(types.digit_count(cell), F.lit(types.MAX_PRECISION + 1))
     return (
-        lines.where(~csv.is_blank(line_text))
-        .select("object_id", "line_no", F.posexplode(fields).alias("col_pos", "cell"))
+        lines.select("object_id", "line_no", F.posexplode(fields).alias("col_pos", "cell"))
         .withColumn("mask", F.when(cell != "", types.fit_mask(cell)))
         .withColumn("digits", F.when(types.fits(mask, types.DECIMAL), digits))
         .groupBy("object_id", "col_pos", "mask", "digits")

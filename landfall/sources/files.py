@@ -18,16 +18,17 @@ from landfall.functions import keys
 from landfall.functions.content import GZIP_MAGIC, binary_kind
 from landfall.functions.keys import ADDRESS
 from landfall.session import ship_with_tasks
-from landfall.sources.lines import CHUNK_SCHEMA, split_chunks
+from landfall.sources.lines import CHUNK_SCHEMA, MAX_LANES, split_chunks
 from landfall.sources.store import ObjectStore, folder_prefix
+from landfall.sources.tables import stream_reader
 from landfall.storage import Storage
 from landfall.tasks import map_files, spread
-from landfall.workspace import checkpoint, checkpoint_and_measure, qualified
+from landfall.workspace import checkpoint, checkpoint_and_measure, escape_glob, qualified
 
 ship_with_tasks(__name__)
 
 RANGE_BYTES = 8 << 20
-_TASK_BYTES = 128 << 20
+_RANGES_PER_LANE = 16
 _PROBE_BYTES = 4096
 _TEXT_FORMATS = ("csv", "json")
 _LISTING = "bucket_name string, object_key string, size_bytes bigint, modified_at timestamp"
@@ -35,6 +36,11 @@ _LISTING = "bucket_name string, object_key string, size_bytes bigint, modified_a
 _DETOUR = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
+def is_plain_address() -> Column:
+    """Whether the row's bucket and key can stand for a path as they are."""
+    return keys.has_address() & ~F.col("bucket_name").contains("/") & ~F.concat_ws("/", *ADDRESS).rlike(_DETOUR)
+
+
 def _list_folder(storage: Storage, folder: dict) -> Iterator[dict]:
     for entry in storage.entries(folder["uri"]):
         key = folder["object_key"] + entry.base_name + ("" if entry.is_file else "/")
@@ -104,6 +110,22 @@ class FileStore:
                 return reduce(DataFrame.union, levels)
             folders = entries.where(is_folder)
 
+    def arrivals(self, bucket: str, folder: str = "") -> DataFrame:
+        """A stream of the listing rows of files as they appear in a bucket, or in one ``folder`` of it.
+
+        Spark lists the folder for every micro-batch, and passes over empty and hidden files. That suits a landing
+        area; for a large bucket, use notifications or ``listing``.
+        """
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        reader = stream_reader(self.spark, schema).format("binaryFile").option("recursiveFileLookup", True)
+        start = qualified(self.spark, f"{self.base}{bucket}/").rstrip("/") + "/"
+        return reader.load(escape_glob(start + folder_prefix(folder))).select(
+            F.lit(bucket).alias("bucket_name"),
+            F.substr("path", F.lit(len(start) + 1)).alias("object_key"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+
     def fetch(self, wanted: DataFrame) -> ObjectStore:
         """The visible objects that ``wanted`` names. It has one row per address, whose columns they keep.
 
@@ -111,19 +133,25 @@ class FileStore:
         replaced meanwhile. Object ids hold for this result only. Line numbers count from 1, but jump ahead to the
         byte position after every ``RANGE_BYTES``.
         """
-        files, text_bytes = self._probed(wanted)
-        chunks = checkpoint(map_files(self._ranges(files, text_bytes), _read_range, CHUNK_SCHEMA))
+        files, listed_bytes = self._probed(wanted)
+        chunks = checkpoint(map_files(self._ranges(files, listed_bytes), _read_range, CHUNK_SCHEMA))
         faults = (rows.where(F.col("error").isNotNull()).select("object_id", "error") for rows in (files, chunks))
         errors = checkpoint(DataFrame.union(*faults).groupBy("object_id").agg(F.min("error").alias("error")))
 
         objects = files.drop("uri", "edges", "error")
+        lane_count = F.least(F.ceil(F.col("size_bytes") / (RANGE_BYTES * _RANGES_PER_LANE)), F.lit(MAX_LANES))
         blobs = files.where(F.col("edges").isNotNull()).select(
-            "object_id", F.lit(None).cast("binary").alias("raw_bytes"), binary_kind("edges").alias("binary_kind"), "uri"
+            "object_id",
+            F.lit(None).cast("binary").alias("raw_bytes"),
+            binary_kind("edges").alias("binary_kind"),
+            "uri",
+            lane_count.alias("lane_count"),
         )
         return ObjectStore(
             objects=objects.join(errors, "object_id", "left_anti"),
             lines=split_chunks(chunks),
             blobs=blobs,
+            listed_bytes=listed_bytes,
             unreadable=objects.join(errors, "object_id").select(*ADDRESS, "error"),
         )
 
@@ -139,22 +167,21 @@ class FileStore:
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(ADDRESS, "string"))))
 
     def _probed(self, wanted: DataFrame) -> tuple[DataFrame, int]:
-        """The wanted files that exist, each with a new ``object_id``, and the total size of the text files."""
-        path = F.concat_ws("/", *ADDRESS)
-        is_plain = keys.has_address() & ~F.col("bucket_name").contains("/") & ~path.rlike(_DETOUR)
-        files = wanted.drop("object_id", "size_bytes", "modified_at").where(is_plain & keys.is_visible("object_key"))
+        """The wanted files that exist, each with a new ``object_id``, and their total size."""
+        files = wanted.drop("object_id", "size_bytes", "modified_at")
+        files = files.where(is_plain_address() & keys.is_visible("object_key"))
         files = spread(files.withColumn("uri", self._uri()), "uri")
         schema = f"{files.schema.toDDL()}, size_bytes bigint, modified_at timestamp, edges binary, error string"
         files = files.withColumn("is_named_as_text", keys.file_format("object_key").isin(*_TEXT_FORMATS))
         files, size = checkpoint_and_measure(
             map_files(files, _probe, schema).withColumn("object_id", F.monotonically_increasing_id()),
-            text=F.sum(F.when(F.col("edges").isNull(), F.col("size_bytes"))),
+            total=F.sum("size_bytes"),
         )
-        return files, size["text"] or 0
+        return files, size["total"] or 0
 
     @staticmethod
-    def _ranges(files: DataFrame, text_bytes: int) -> DataFrame:
-        """The ``start`` and ``end`` of each range of each text file, in partitions of about ``_TASK_BYTES``."""
+    def _ranges(files: DataFrame, listed_bytes: int) -> DataFrame:
+        """The ``start`` and ``end`` of each range of each text file."""
         size = F.col("size_bytes")
         starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(RANGE_BYTES))).alias("start")
         ranges = (
@@ -162,4 +189,4 @@ class FileStore:
             .select("object_id", "uri", "size_bytes", "modified_at", starts)
             .withColumn("end", F.least(F.col("start") + RANGE_BYTES, size))
         )
-        return spread(ranges, "object_id", "start", at_least=text_bytes // _TASK_BYTES)
+        return spread(ranges, "object_id", "start", work_bytes=listed_bytes)

@@ -26,8 +26,8 @@ def block_of(line_no: Column | str) -> Column:
 
 
 def lane_of(line_no: Column | str) -> Column:
-    """The lane of a line, from 0 up to ``MAX_LANES``."""
-    return F.pmod(block_of(line_no), F.lit(MAX_LANES)).cast("int")
+    """The lane of a line, from 0 up to ``MAX_LANES``. It cannot be null, so joining on it adds no filter."""
+    return F.coalesce(F.pmod(block_of(line_no), F.lit(MAX_LANES)).cast("int"), F.lit(0))
 
 
 def split_chunks(chunks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,10 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.session import ship_with_tasks
-from landfall.sources.store import ObjectStore
+from landfall.sources.store import ObjectStore, ids_of
 from landfall.storage import Storage
-from landfall.tasks import Batches
-from landfall.workspace import checkpoint
+from landfall.tasks import Batches, spread
+from landfall.workspace import checkpoint_and_measure
 
 ship_with_tasks(__name__)
 
@@ -28,19 +29,23 @@ class DamagedFile(ValueError):
     """The bytes are not an intact Parquet file."""
 
 
-def decode(storage: Storage, blob: dict) -> Iterator[pa.RecordBatch]:
-    """A file's rows, in at least one batch. ``DamagedFile`` is raised before the first, never later."""
+def with_lanes(blobs: DataFrame) -> DataFrame:
+    """Repeat each row of a store's ``blobs`` for every ``lane``: a run of row groups that one task decodes."""
+    return blobs.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lane_count") - 1)))
+
+
+def decode(storage: Storage, blob: dict) -> Batches:
+    """The rows of one lane of a file, in at least one batch. Raises ``DamagedFile`` where the damage is."""
     try:
-        file = pq.ParquetFile(
-            storage.open_blob(blob), coerce_int96_timestamp_unit="us", page_checksum_verification=True
-        )
-        last, batch_count = pa.RecordBatch.from_pylist([], file.schema_arrow), 0
-        for last in file.iter_batches(BATCH_ROWS, use_threads=False):
-            last.validate(full=True)
-            batch_count += 1
+        with storage.open_blob(blob) as content:
+            file = pq.ParquetFile(content, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+            start, end = (file.num_row_groups * (blob["lane"] + step) // blob["lane_count"] for step in (0, 1))
+            batches = file.iter_batches(BATCH_ROWS, range(start, end), use_threads=False)
+            for batch in chain([next(batches, None) or pa.RecordBatch.from_pylist([], file.schema_arrow)], batches):
+                batch.validate(full=True)
+                yield batch
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
         raise DamagedFile(f"damaged Parquet file: {error}") from error
-    yield from [last] if batch_count <= 1 else file.iter_batches(BATCH_ROWS, use_threads=False)
 
 
 def _conform(values: pa.Array, wanted: pa.DataType) -> pa.Array:
@@ -86,7 +91,10 @@ def read_parquet(store: ObjectStore, schema: str) -> tuple[DataFrame, DataFrame]
     Returns the rows, each with its ``object_id``, and ``object_id`` and ``error`` of the damaged files.
     """
     result = StructType.fromDDL(f"object_id bigint, row struct<{schema}>, error string")
-    blobs = store.blobs.join(store.objects, "object_id", "left_semi").select("object_id", "raw_bytes", "uri")
-    decoded = checkpoint(blobs.mapInArrow(partial(_read_files, to_arrow_schema(result)), result))
-    is_damaged = F.col("error").isNotNull()
-    return decoded.where(~is_damaged).select("object_id", "row.*"), decoded.where(is_damaged).drop("row")
+    blobs = with_lanes(store.blobs.join(store.objects, "object_id", "left_semi"))
+    blobs = spread(blobs, "object_id", "lane", work_bytes=store.listed_bytes)
+    decoded = blobs.mapInArrow(partial(_read_files, to_arrow_schema(result)), result)
+    decoded, found = checkpoint_and_measure(decoded, errors=F.count("error"))
+    faults = decoded.where(F.col("error").isNotNull())
+    rows = decoded.join(ids_of(faults, found["errors"]), "object_id", "left_anti").select("object_id", "row.*")
+    return rows, faults.groupBy("object_id").agg(F.min("error").alias("error"))

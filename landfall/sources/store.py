@@ -34,13 +34,15 @@ class Store(Protocol):
 class ObjectStore:
     """``objects`` decides what the store holds. Readers ignore the lines and blobs of any other object.
 
-    A row of ``blobs`` has its ``binary_kind``, and either its ``raw_bytes`` or the ``uri`` at which they lie.
-    ``unreadable`` has the address and ``error`` of the files that were asked for but could not be fetched.
+    A row of ``blobs`` has its ``binary_kind``, either its ``raw_bytes`` or the ``uri`` at which they lie, and the
+    ``lane_count`` of tasks that may share them. A store that was fetched knows the ``listed_bytes`` of its objects,
+    and may have the address and ``error`` of files that were ``unreadable``.
     """
 
     objects: DataFrame
     lines: DataFrame
     blobs: DataFrame
+    listed_bytes: float = 0
     unreadable: DataFrame | None = None
 
     @classmethod
@@ -48,7 +50,7 @@ class ObjectStore:
         """The store whose tables lie in ``data_dir``."""
         names = ("stored_objects", "object_lines", "object_blobs")
         objects, lines, blobs = (read_table(spark, data_dir, name) for name in names)
-        details = {"binary_kind": binary_kind("raw_bytes"), "uri": F.lit(None).cast("string")}
+        details = {"binary_kind": binary_kind("raw_bytes"), "uri": F.lit(None).cast("string"), "lane_count": F.lit(1)}
         return cls(objects, lines, blobs.withColumns(details))
 
     def where(self, condition: Column) -> ObjectStore:
@@ -86,8 +88,9 @@ class ObjectStore:
         This pays when its objects are a small part of the tables. Their id range always reaches the file scans,
         and up to ``MAX_BROADCAST_IDS`` ids are broadcast. Beyond that, the readers' own joins drop the rest.
         """
+        size = F.sum(F.col("size_bytes").cast("double"))
         objects, ids = checkpoint_and_measure(
-            self.objects, count=F.count("*"), low=F.min("object_id"), high=F.max("object_id")
+            self.objects, count=F.count("*"), low=F.min("object_id"), high=F.max("object_id"), size=size
         )
 
         def narrow(content: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ class ObjectStore:
                 return content
             return content.join(ids_of(objects, ids["count"]), "object_id", "left_semi")
 
-        return replace(self, objects=objects, lines=narrow(self.lines), blobs=narrow(self.blobs))
+        return ObjectStore(objects, narrow(self.lines), narrow(self.blobs), ids["size"] or 0, self.unreadable)
 
 
 def folder_prefix(folder: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.functions import keys, times
+from landfall.functions import keys
 from landfall.functions.keys import ADDRESS
 from landfall.functions.lineage import PROCESSING_TIMESTAMP, SOURCE_FILE
 from landfall.functions.names import column
@@ -151,7 +151,6 @@ class SchemaRegistry(StreamJob):
 
     def result(self) -> DataFrame:
         """The registry. Versions are numbered on reading, since a late message can move a layout ahead of others."""
-        order, hour = ["first_seen", "layout"], times.slot("first_seen", times.HOUR)
-        numbered = with_running(self.table.read(), ["feed"], order, hour, older=running_sum(F.lit(1)))
+        numbered = with_running(self.table.read(), ["feed"], ["first_seen", "layout"], older=running_sum(F.lit(1)))
         version_no = (F.col("older") + 1).cast("int").alias("version_no")
         return numbered.select(*self._LAYOUT, version_no, "first_seen", "last_seen", "object_count")

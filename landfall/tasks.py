@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from landfall.storage import Storage
 
 ship_with_tasks(__name__)
 
+TASK_BYTES = 128 << 20
+_MAX_TASKS_PER_CORE = 64
 _RESULT_ROWS = 4096
 _RESULT_BYTES = 1 << 20
 
@@ -53,8 +55,12 @@ def map_files(files: DataFrame, work: Callable[[Storage, dict], Iterator[dict]],
     return map_partitions(files, task, schema)
 
 
-def spread(rows: DataFrame, *by: str, at_least: int = 1) -> DataFrame:
-    """Partition ``rows`` over all cores. They stand for more work than their size tells adaptive execution."""
+def spread(rows: DataFrame, *by: Column | str, work_bytes: float = 0) -> DataFrame:
+    """Partition ``rows`` over all cores. They stand for more work than their size tells adaptive execution.
+
+    There are more partitions than the session asks for if ``work_bytes`` would give each over ``TASK_BYTES``.
+    """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured, at_least), *by)
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(int(work_bytes // TASK_BYTES), cores * _MAX_TASKS_PER_CORE)
+    return rows.repartition(max(cores, configured, needed), *by)

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs are over before the optimising compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # As on a cluster, tasks cannot import the library from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
         }

@@ -33,6 +33,12 @@ def test_listening_to_a_folder_of_text_messages(command, places, tmp_path):
     assert read_folder(f"{tmp_path}/out/rejects")["body"].to_pylist() == ["{cut"]
 
 
+def test_watching_a_bucket_takes_each_file_once(command, places, tmp_path):
+    assert command("watch", *places, "b") == (0, {"loaded": 1, "rejected": 1})
+    put_files(tmp_path / "store", {"day=1/a+b 100% {x}.csv": "n\n1"})
+    assert command("watch", *places, "b") == (0, {"loaded": 2, "rejected": 1})
+
+
 def test_forwarding_to_the_flat_listener(command, places, tmp_path):
     add_file(tmp_path, "storage_events", [(1, at(), event("a.csv", "a.txt")), (2, at(), "{}")])
     events, forwarder = tmp_path / "storage_events.parquet", tmp_path / "forwarder"
