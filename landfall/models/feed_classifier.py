@@ -15,6 +15,7 @@ from landfall.operators.skew import lookup
 
 # Shapes are hashed to this many features, which bounds the rows of the model and of any one object.
 FEATURES = 1 << 18
+_WORDS = r'[a-z "\x80-\x{10FFFF}]+'
 _UNIT = 1_000_000
 _UNSEEN_SHARE = 1e-6
 # Cells of one file are far from independent, so a file counts as this many in the confidence.
@@ -23,7 +24,7 @@ _EFFECTIVE_CELLS = 5
 
 def shape_profiles(lines: DataFrame) -> DataFrame:
     """For each ``object_id`` and ``shape`` in the ``text`` of data lines: its ``share`` of the cells, in millionths."""
-    shapes = F.regexp_replace(F.translate("text", "012345678", "9" * 9), r'(?:[a-z "]|[^\x00-\x7F])++', "a")
+    shapes = F.regexp_replace(F.translate("text", "012345678", "9" * 9), _WORDS, "a")
     total = F.sum("count").over(Window.partitionBy("object_id"))
     return (
         lines.select("object_id", F.explode(F.split(shapes, ",")).alias("shape"))

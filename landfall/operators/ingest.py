@@ -43,12 +43,14 @@ def ingest(
     reader: Reader = CsvFiles(),
     clock: datetime | None = None,
     separate_by: Sequence[str] = (),
+    trusted: bool = False,
 ) -> DataFrame:
     """Load the objects that ``requests`` name by ``bucket_name`` and ``object_key``, each into its own folder.
 
     The data is written by the time this returns. The result is ``requests`` with the columns of
-    ``OUTCOME_SCHEMA``. ``status`` is 'rejected' if the address is empty or ``reader`` does not take the
-    extension, 'failed' if there is no such object or it cannot be read, and else 'loaded'.
+    ``OUTCOME_SCHEMA``. ``status`` is 'rejected' if ``reader`` does not take the extension, 'failed' if there is no
+    such object or it cannot be read, and else 'loaded'. An empty bucket or key is rejected too, unless the
+    addresses are ``trusted`` because they come from the store itself or from earlier loads.
 
     An object is read once, however many requests name it, and loading it again replaces its folder under
     ``root``. Requests that differ in the ``separate_by`` columns get a folder each instead of sharing one.
@@ -57,7 +59,7 @@ def ingest(
     clock = (clock or datetime.now(UTC)).astimezone(UTC)
     folder = loads.load_folder(qualified(requests.sparkSession, root), *separate_by)
     file_format = keys.file_format("object_key")
-    refusal = F.when(~keys.has_address(), "bucket or key is missing or empty").when(
+    refusal = F.when(~(keys.has_address() | trusted), "bucket or key is missing or empty").when(
         ~reader.accepts(file_format), F.concat(F.lit("unsupported format: "), file_format)
     )
 
@@ -83,14 +85,13 @@ def ingest(
 
 
 def ingest_and_record(
-    requests: DataFrame, store: Store, root: str, reader: Reader = CsvFiles(), clock: datetime | None = None
+    requests: DataFrame, store: Store, root: str, reader: Reader = CsvFiles(), trusted: bool = False
 ) -> DataFrame:
     """``ingest`` into ``<root>/data``, then write the outcomes to ``<root>/ledger`` and return that ledger.
 
     Running it again replaces both and doubles nothing.
     """
-    ledger = ingest(requests, store, f"{root}/data", reader, clock)
-    return save(ledger, f"{root}/ledger")
+    return save(ingest(requests, store, f"{root}/data", reader, trusted=trusted), f"{root}/ledger")
 
 
 def run_ledger(spark: SparkSession, root: str) -> BatchTable:
@@ -109,7 +110,7 @@ def ingest_new(listing: DataFrame, store: Store, root: str, reader: Reader = Csv
     done = ledger.read_batches(earlier_runs).where(F.col("status") == LOADED)
     files = listing.where(keys.is_visible("object_key") & reader.accepts(keys.file_format("object_key")))
     new, size = checkpoint_and_measure(files.select(*ADDRESS).join(done, ADDRESS, "left_anti"), files=F.count("*"))
-    outcomes = ingest(new, store, f"{root}/data", reader) if size["files"] else ledger.read_batches([])
+    outcomes = ingest(new, store, f"{root}/data", reader, trusted=True) if size["files"] else ledger.read_batches([])
     return ledger.write(outcomes, max(earlier_runs, default=0) + 1)
 
 

@@ -28,7 +28,6 @@ SAVED_PREFIX = "File processed and saved at: "
 FAILED_PREFIX = "Error processing file "
 
 # An entry has a time, level, source line, source file and function before its message.
-_SEPARATOR = " \t"
 _ENTRY = r"\A\[[0-9-]{10} [0-9:]{8},[0-9]{3}\] \t(?:[^\t]* \t){3}[^\t]*\(\) \t"
 
 _RETRY_LEDGER = (
@@ -39,10 +38,13 @@ _RETRY_LEDGER = (
 
 def with_entries(log: DataFrame) -> DataFrame:
     """Add each line's ``logged_at`` and ``message``. Both are null for stack traces and cut lines."""
-    line = F.col("line_text")
-    time_text = F.when(line.rlike(_ENTRY), F.overlay(F.substring(line, 2, 23), F.lit("."), 20))
-    return log.withColumn("logged_at", once(parse_as(time_text, "timestamp"))).withColumn(
-        "message", F.when(F.col("logged_at").isNotNull(), F.get(F.split(line, _SEPARATOR, 6), 5))
+    line, start = F.col("line_text"), F.col("entry_start")
+    logged_at = parse_as(F.overlay(F.substring(start, 2, 23), F.lit("."), 20), "timestamp")
+    return (
+        log.withColumn("entry_start", once(F.regexp_extract(line, _ENTRY, 0)))
+        .withColumn("logged_at", once(logged_at))
+        .withColumn("message", F.when(F.col("logged_at").isNotNull(), F.substr(line, F.length(start) + 1)))
+        .drop("entry_start")
     )
 
 
@@ -51,12 +53,10 @@ def attempts(log: DataFrame) -> DataFrame:
 
     The next start, success or failure in the same run decides the ``outcome``; ``end_no`` is its line.
     """
-    prefixes = "|".join((START_PREFIX, SAVED_PREFIX, FAILED_PREFIX))
-    markers = (
-        with_entries(log.where(F.col("line_text").rlike(rf"\t(?:{prefixes})")))
-        .where(F.col("message").rlike(rf"\A(?:{prefixes})"))
-        .drop("line_text")
-    )
+    line, prefixes = F.col("line_text"), "|".join((START_PREFIX, SAVED_PREFIX, FAILED_PREFIX))
+    may_be_marker = line.contains(START_PREFIX) | line.contains(SAVED_PREFIX) | line.contains(FAILED_PREFIX)
+    markers = with_entries(log.where(may_be_marker)).where(F.col("message").rlike(rf"\A(?:{prefixes})"))
+    markers = checkpoint(markers.drop("line_text"))
     next_marker = running_min(F.struct("line_no", "logged_at", "message"))
     markers = with_running(markers, ["run_id"], ["line_no"], block_of("line_no"), following=True, end=next_marker)
 
@@ -145,7 +145,7 @@ def retry_unsaved(tried: DataFrame, store: ObjectStore, root: str, clock: dateti
     logged = ledger.log.write(latest.withColumns({"last_outcome": outcome, "status": outcome, **logged}), 0)
 
     unsaved = logged.where(F.col("status") != SAVED).select(*ADDRESS, "last_outcome", "attempt_count")
-    retried = ingest(unsaved, store, f"{root}/data", AnythingAsCsv(), clock)
+    retried = ingest(unsaved, store, f"{root}/data", AnythingAsCsv(), clock, trusted=True)
     status = F.when(F.col("status") == LOADED, "recovered").otherwise(FAILED)
     ledger.add(retried.withColumns({"status": status, "attempt_count": F.col("attempt_count") + 1}), 1)
     return ledger.read()

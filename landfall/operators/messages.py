@@ -21,13 +21,23 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def _reference_list() -> Column:
+    def reference(item: Column | str, bucket_path: str, key_path: str) -> Column:
+        paths = {"bucket_name": bucket_path, "object_key": key_path, "event_time": events.EVENT_TIME}
+        return F.struct(*(json.string_at(item, path).alias(name) for name, path in paths.items()))
+
+    usable = F.slice("records", 1, F.col("reference_count"))
+    of_records = F.transform(usable, lambda record: reference(record, events.BUCKET, events.KEY))
+    return F.when(F.col("kind") == FLAT, F.array(reference("document", _BUCKET, _KEY))).otherwise(of_records)
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add what a listener needs to know about each ``body``.
 
     ``kind`` is 'flat' for an object with ``bucket`` and ``key``, else 'records' for one with ``Records``, else
-    'unrecognized', or 'malformed' if it is not JSON. ``reference_count`` counts the objects that it names,
-    stopping at a record without bucket or key. ``reason`` is null unless the message can never be finished;
-    if a record is at fault, ``bad_pos`` is its position.
+    'unrecognized', or 'malformed' if it is not JSON. ``references`` lists the objects that it names, stopping at a
+    record without bucket or key, and ``reference_count`` counts them. ``reason`` is null unless the message can
+    never be finished; if a record is at fault, ``bad_pos`` is its position.
     """
     kind, records, count = F.col("kind"), F.col("records"), F.col("reference_count")
     classified = (
@@ -50,6 +60,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .withColumn("records", F.when(kind == RECORDS, json.array_at("document", events.RECORDS)))
         .withColumn("reference_count", usable)
         .withColumns({"reason": reason, "bad_pos": F.when(is_cut_short, count), "is_object": is_object})
+        .withColumn("references", _reference_list())
     )
 
 
@@ -60,22 +71,12 @@ def with_flat_members(parsed: DataFrame) -> DataFrame:
     return decoded.withColumn("event_time", parse_as(F.col("event_time_text"), "timestamp"))
 
 
-def reference_list() -> Column:
-    """The ``bucket_name``, ``object_key`` and ``event_time`` text of each object that a parsed message names."""
-
-    def reference(item: Column | str, bucket_path: str, key_path: str) -> Column:
-        paths = {"bucket_name": bucket_path, "object_key": key_path, "event_time": events.EVENT_TIME}
-        return F.struct(*(json.string_at(item, path).alias(name) for name, path in paths.items()))
-
-    usable = F.slice("records", 1, F.col("reference_count"))
-    of_records = F.transform(usable, lambda record: reference(record, events.BUCKET, events.KEY))
-    return F.when(F.col("kind") == FLAT, F.array(reference("document", _BUCKET, _KEY))).otherwise(of_records)
-
-
 def explode_references(parsed: DataFrame) -> DataFrame:
     """One row per object that a parsed message names, at ``ref_pos``. Bucket and key may be null or empty."""
+    # For an inner explode, Spark would build each list two more times to see whether it is empty.
     return (
-        parsed.select("message_id", "sent_at", F.posexplode(reference_list()).alias("ref_pos", "reference"))
+        parsed.select("message_id", "sent_at", F.posexplode_outer("references").alias("ref_pos", "reference"))
+        .where(F.col("ref_pos").isNotNull())
         .select("message_id", "sent_at", "ref_pos", "reference.*")
         .withColumn("event_time", parse_as(F.col("event_time"), "timestamp"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import csv, keys, types
 from landfall.functions.lineage import with_lineage
+from landfall.sinks.columns import distinct_names
 from landfall.sinks.tables import save
 from landfall.sources.csv import data_lines, layouts
 from landfall.sources.store import ObjectStore
@@ -115,10 +116,10 @@ def load_declared_feeds(store: ObjectStore, feed_columns: DataFrame, root: str,
     checked = save(_checked_lines(store, declared), run_folder(spark, "checked-lines"), ["destination"])
 
     def write_feed(feed_no: int, feed: str) -> None:
-        placed = zip(declared.slot_of, declared.columns)
-        values = (F.col(slot).alias(column.col_name) for slot, column in placed if column.feed == feed)
-        rows = checked.where(F.col("destination") == feed_no).select(*values, "_file_name")
-        save(with_lineage(rows, F.col("_file_name"), clock).drop("_file_name"), feed_table_path(root, feed))
+        names = {slot: one.col_name for slot, one in zip(declared.slot_of, declared.columns) if one.feed == feed}
+        values = (F.col(slot).alias(name) for slot, name in zip(names, distinct_names(list(names.values()))))
+        rows = checked.where(F.col("destination") == feed_no).select(*values, checked["_file_name"])
+        save(with_lineage(rows, checked["_file_name"], clock).drop(checked["_file_name"]), feed_table_path(root, feed))
 
     bad_lines = checked.where(F.col("destination") == _QUARANTINE).select(
         "object_id",

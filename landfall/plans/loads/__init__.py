@@ -80,7 +80,7 @@ def ingest_by_format(spark: SparkSession, data_dir: str, root: str | None = None
     """Load the whole store, picking the CSV, JSON or Parquet reader by extension and refusing other files."""
     store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "ingest_by_format")
     listed = store.objects.select(F.col("object_id").alias("listed_id"), *ADDRESS)
-    return ingest.ingest_and_record(listed, store, root, ByExtension()).select(
+    return ingest.ingest_and_record(listed, store, root, ByExtension(), trusted=True).select(
         F.col("listed_id").alias("object_id"),
         keys.file_format("object_key").alias("file_format"),
         "status",
@@ -95,7 +95,8 @@ def backfill_unannounced(spark: SparkSession, data_dir: str, root: str | None =
     store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "backfill_unannounced")
     references = messages.references(read_table(spark, data_dir, "queue_messages"))
     missed = checkpoint(reconcile.unannounced(store.files("csv").objects, references).select(*ADDRESS))
-    return ingest.ingest_and_record(missed, store, root).select("object_id", *ADDRESS, "row_count", "output_path")
+    ledger = ingest.ingest_and_record(missed, store, root, trusted=True)
+    return ledger.select("object_id", *ADDRESS, "row_count", "output_path")
 
 
 def parquet_sink(
@@ -111,9 +112,9 @@ def parquet_sink(
     A reload replaces the object's own folder and leaves all others alone.
     """
     store, root = ObjectStore.from_tables(spark, data_dir).files("csv"), root or run_folder(spark, "parquet_sink")
-    loaded = ingest.ingest(store.objects.select(*ADDRESS), store, root, clock=clock)
+    loaded = ingest.ingest(store.objects.select(*ADDRESS), store, root, clock=clock, trusted=True)
     changed = store.objects.where(F.col("modified_at") >= reload_since)
-    ingest.ingest(changed.select(*ADDRESS), store, root, clock=reload_clock)
+    ingest.ingest(changed.select(*ADDRESS), store, root, clock=reload_clock, trusted=True)
     return measure_loads(loaded.where(F.col("status") == ingest.LOADED)).where(F.col("row_count") > 0)
 
 

@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot partitions of a join even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Typing a dozen columns makes a fused method too large for the JVM to compile. Spark then splits it instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These change no result. Most of them can only be set when a session starts.
@@ -22,6 +24,9 @@ SUITABLE_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let all streams and micro-batches share their generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

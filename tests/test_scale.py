@@ -36,7 +36,7 @@ TINY_PARTITIONS = {
 def plan_of(capsys):
     def explain(rows) -> str:
         rows.explain()
-        return capsys.readouterr().out
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
     return explain
 
@@ -84,12 +84,16 @@ def test_a_load_reads_and_shuffles_its_lines_once_and_splits_a_large_object(spar
     store = replace(store, objects=store.objects.withColumn("output_path", loads.load_folder(f"{tmp_path}/out")))
     receipts = loads.write_csv(store.narrowed(), CLOCK)
     assert max(receipt.row_count for receipt in receipts.collect()) < 30
-    assert plan_of(receipts).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    assert plan_of(receipts).count("FileScan") == 1
 
     # Tasks that run again, as they do after an executor is lost, write the same files.
     assert receipts.agg(F.sum("row_count")).first()[0] == read_folder(f"{tmp_path}/out").num_rows == 101
 
 
+def test_attempts_come_from_stored_markers_without_parsing_the_log_again(spark, sample, plan_of):
+    assert "FileScan" not in plan_of(history.log_attempts(spark, str(sample.folder)))
+
+
 def test_more_work_gets_more_tasks(spark):
     assert tasks.spread(spark.range(1), "id", work_bytes=60 * tasks.TASK_BYTES).rdd.getNumPartitions() >= 60
 
