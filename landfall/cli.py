@@ -8,6 +8,8 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, date, datetime
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,13 @@ READERS = {
     "by-extension": ByExtension(),
 }
 QUEUES = {"parquet": parquet_queue, "text": text_queue}
+# How the value of a job's parameter is read, by the type of its default.
+_PARSERS = {
+    **{kind: kind for kind in (str, int, float, Fraction)},
+    dict: json.loads,
+    date: date.fromisoformat,
+    datetime: lambda text: (time := datetime.fromisoformat(text)).replace(tzinfo=time.tzinfo or UTC),
+}
 _FILES_HELP = "s3a://, or a folder with one folder per bucket"
 
 
@@ -111,12 +120,27 @@ def sweep(options: Namespace) -> int:
     return _print_counts(ingest.ingest_new(listing, store, options.output, READERS[options.reader]))
 
 
+def _job_arguments(job: Callable[..., DataFrame], options: Namespace) -> dict:
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    parsers = {name: _PARSERS[type(default)] for name, default in defaults.items() if type(default) in _PARSERS}
+    if options.root and "root" not in defaults:
+        raise SystemExit(f"{options.job} writes nothing, so it takes no --root")
+    arguments = {"root": options.root} if options.root else {}
+    for name, text in options.set:
+        if name not in parsers:
+            raise SystemExit(f"{options.job} has no parameter {name}; it has: {', '.join(parsers) or 'none'}")
+        try:
+            arguments[name] = parsers[name](text)
+        except ValueError as error:
+            raise SystemExit(f"bad value for {name}: {error}") from None
+    return arguments
+
+
 def run(options: Namespace) -> int:
     """Run a ready-made job over the input tables."""
     job = all_jobs()[options.job]
-    if options.root and "root" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes nothing, so it takes no --root")
-    result = job(_spark(options), options.data_dir, **({"root": options.root} if options.root else {}))
+    arguments = _job_arguments(job, options)
+    result = job(_spark(options), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -186,6 +210,7 @@ def _parser() -> ArgumentParser:
     runner.add_argument("job", choices=all_jobs(), metavar="job")
     runner.add_argument("data_dir", type=_filled)
     runner.add_argument("--root", help="where the job keeps its output and progress; default: a new folder")
+    runner.add_argument("--set", type=_setting, action="append", default=[], help="a job parameter, as NAME=VALUE")
     runner.add_argument("--save", metavar="PATH", help="write the result to this new Parquet table, not the screen")
     command(jobs)
     return parser

@@ -6,12 +6,15 @@ pairs are ever compared:
 1. Objects with equal name sets count as one layout.
 2. Linked layouts must meet on a name that is among the rarest of both (positional prefix filtering;
    Xiao, Wang, Lin and Yu, WWW 2008).
-3. Where layouts meet, each is first compared with one leader only. Then only pairs that these links
-   have not already connected are compared, so a crowd of similar layouts costs one comparison each.
+3. Where layouts meet, each is compared with one leader only. That connects a crowd of similar layouts.
+4. While many layouts still meet strangers, to which they are not connected, they must also meet on their
+   next rarest shared name. That splits the meetings, and step 3 is repeated.
+5. The strangers that are left are compared.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +24,13 @@ from landfall.operators.components import connected_components, with_component
 from landfall.operators.skew import lookup
 from landfall.sources.csv import layouts
 from landfall.sources.store import ObjectStore
-from landfall.workspace import checkpoint
+from landfall.tasks import spread
+from landfall.workspace import checkpoint, checkpoint_and_measure
 
-_MEETING = ["name", "size", "partner_size"]
+# Meetings are split until no layout meets more strangers in one, or until splitting no longer helps.
+MAX_STRANGERS = 250
+_SALTS = 16
+_MEETING = ["signature", "size", "partner_size"]
 
 
 def _suffices(shared: Column, total_size: Column, overlap: Fraction) -> Column:
@@ -31,17 +38,35 @@ def _suffices(shared: Column, total_size: Column, overlap: Fraction) -> Column:
     return shared * overlap.denominator >= (total_size - shared) * overlap.numerator
 
 
-def _offers(name_sets: DataFrame, overlap: Fraction) -> DataFrame:
-    """Each ``name`` that can be the rarest one which a ``layout`` shares with a linked layout of ``partner_size``."""
+def _ranked_names(name_sets: DataFrame) -> DataFrame:
+    """Each ``name`` that a ``layout`` shares with others, with its ``rank`` there, from 1 for the commonest."""
     names = name_sets.select("layout", F.size("names").alias("size"), F.explode("names").alias("name"))
     shared_names = names.groupBy("name").agg(F.count("*").alias("holders"), F.collect_set("size").alias("sizes"))
-    commonest_first = Window.partitionBy("layout").orderBy(F.desc("holders"), "name")
+    rank = F.row_number().over(Window.partitionBy("layout").orderBy(F.desc("holders"), "name"))
+    return lookup(names, shared_names.where("holders > 1"), ["name"], "inner").withColumn("rank", rank)
+
+
+def _can_link(rarer_shared: int, overlap: Fraction) -> Column:
+    """Whether a link is still possible if the name at ``rank`` is shared, and only so many rarer ones."""
+    most_shared = F.least(F.col("rank") + rarer_shared, "partner_size")
+    return _suffices(most_shared, F.col("size") + F.col("partner_size"), overlap)
+
+
+def _first_offers(ranked: DataFrame, overlap: Fraction) -> DataFrame:
+    """A ``signature`` for each name that can be the rarest which a layout shares with one of ``partner_size``."""
+    offers = ranked.withColumn("partner_size", F.explode("sizes")).where(_can_link(0, overlap))
+    return offers.withColumn("signature", F.xxhash64("name")).select(*_MEETING, "layout", "rank")
+
+
+def _next_offers(offers: DataFrame, ranked: DataFrame, signed: int, overlap: Fraction) -> DataFrame:
+    """Extend signatures of ``signed`` names by each name that can be the next rarest shared one."""
     return (
-        lookup(names, shared_names.where("holders > 1"), ["name"], "inner")
-        .withColumn("most_shared", F.row_number().over(commonest_first))
-        .withColumn("partner_size", F.explode("sizes"))
-        .where(_suffices(F.least("most_shared", "partner_size"), F.col("size") + F.col("partner_size"), overlap))
-        .select(*_MEETING, "layout")
+        offers.where("rank > 1")
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("rank") - 1)))
+        .where(_can_link(signed, overlap))
+        .join(ranked.select("layout", "rank", "name"), ["layout", "rank"])
+        .withColumn("signature", F.xxhash64("signature", "name"))
+        .select(*_MEETING, "layout", "rank")
     )
 
 
@@ -59,20 +84,52 @@ def _linked(pairs: DataFrame, name_sets: DataFrame, overlap: Fraction) -> DataFr
     return pairs.where(_suffices(shared, F.size("a_names") + F.size("b_names"), overlap)).select("a", "b")
 
 
-def _families(name_sets: DataFrame, overlap: Fraction) -> DataFrame:
-    """Label the layouts that have links with their ``component``."""
-    offers = checkpoint(_offers(name_sets, overlap))
+def _leader_pairs(offers: DataFrame) -> DataFrame:
     leaders = _as_partner(offers).groupBy(*_MEETING).agg(F.min("layout").alias("partner"))
-    crowds = connected_components(_linked(lookup(offers, leaders, _MEETING, "inner"), name_sets, overlap))
+    return lookup(offers, leaders, _MEETING, "inner")
+
 
-    offers = with_component(offers, "layout", crowds)
-    partners = _as_partner(offers).withColumnsRenamed({"layout": "partner", "component": "other"})
-    strangers = (
-        offers.join(partners.drop("partner").distinct(), _MEETING)
+def _among_strangers(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """The offers that meet layouts of another ``component``, with the number of these ``strangers``."""
+    offers = with_component(offers, "layout", labels)
+    relatives = _as_partner(offers).groupBy(*_MEETING, "component").agg(F.count("*").alias("relatives"))
+    partners = relatives.groupBy(*_MEETING).agg(F.sum("relatives").alias("partners"))
+    return (
+        lookup(lookup(offers, partners, _MEETING, "inner"), relatives, [*_MEETING, "component"])
+        .select(*offers.columns, (F.col("partners") - F.coalesce("relatives", F.lit(0))).alias("strangers"))
+        .where("strangers > 0")
+    )
+
+
+def _stranger_pairs(offers: DataFrame) -> DataFrame:
+    partners = _as_partner(offers).select(*_MEETING, "layout", "component").toDF(*_MEETING, "partner", "other")
+    partners = partners.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = [*_MEETING, "salt"]
+    return (
+        spread(offers.withColumn("salt", F.pmod(F.hash("layout"), F.lit(_SALTS))), *salted)
+        .join(partners.drop("partner").distinct(), salted)
         .where(F.col("component") < F.col("other"))
-        .join(partners, [*_MEETING, "other"])
+        .join(partners, [*salted, "other"])
     )
-    return connected_components(_linked(strangers, name_sets, overlap).union(crowds))
+
+
+def _families(name_sets: DataFrame, overlap: Fraction) -> DataFrame:
+    """Label the layouts that have links with their ``component``."""
+    ranked = _ranked_names(name_sets)
+    offers = checkpoint(_first_offers(ranked, overlap))
+    labels = connected_components(_linked(_leader_pairs(offers), name_sets, overlap))
+    signed, earlier_total = 1, math.inf
+    while True:
+        offers, strangers = checkpoint_and_measure(
+            _among_strangers(offers, labels), most=F.max("strangers"), total=F.sum("strangers")
+        )
+        if strangers["total"] is None:
+            return labels
+        if strangers["most"] <= MAX_STRANGERS or strangers["total"] >= earlier_total:
+            return connected_components(_linked(_stranger_pairs(offers), name_sets, overlap).union(labels))
+        offers = checkpoint(_next_offers(offers, ranked, signed, overlap))
+        labels = connected_components(_linked(_leader_pairs(offers), name_sets, overlap).union(labels))
+        signed, earlier_total = signed + 1, strangers["total"]
 
 
 def header_families(store: ObjectStore, overlap: Fraction) -> DataFrame:

@@ -54,7 +54,8 @@ def snapshot_diffs(store: ObjectStore, key: str, value: str, value_type: str) ->
     snapshots = layouts(store).where(F.col("row_count") > 0)
     snapshots = snapshots.select(*keys.ADDRESS, *UPLOAD_ORDER, "header_no", "lanes", positions_of(schema))
     snapshots = with_next_delivery(checkpoint(snapshots))
-    rows = with_typed_cells(data_lines(store, snapshots, "positions", F.col("next.object_id").alias("next_id")), schema)
+    lines = data_lines(store, snapshots, "positions", F.col("next.object_id").alias("next_id"))
+    rows = with_typed_cells(lines.select("object_id", "next_id", "line_no", "fields", "positions"), schema)
     entries = rows.where(column(key).isNotNull()).select(
         column(key), column(value), "line_no", F.posexplode(F.array("object_id", "next_id")).alias("age", "object_id")
     )
@@ -87,3 +88,17 @@ def compact(store: ObjectStore, schema: Mapping[str, str], time_column: str, pat
     day = F.coalesce(times.utc_date(column(time_column)).cast("string"), F.lit("unknown"))
     rows = distinct.select(*map(column, schema), "first.object_id", f"first.{SOURCE_FILE}", "deliveries")
     return save(rows.withColumn("day", day).hint("rebalance", "day"), path, ["day"])
+
+
+def describe_days(table: DataFrame, amount: str) -> DataFrame:
+    """Per ``day`` of a table from ``compact``: rows kept and dropped, their sources, the total amount and its files."""
+    per_source = table.groupBy("day", "object_id", F.col("_metadata.file_name").alias("file")).agg(
+        F.count("*").alias("kept"), F.sum("deliveries").alias("delivered"), F.sum(column(amount)).alias("amount")
+    )
+    return per_source.groupBy("day").agg(
+        F.sum("kept").alias("rows_kept"),
+        F.sum(F.col("delivered") - F.col("kept")).alias("rows_dropped"),
+        F.count_distinct("object_id").alias("source_objects"),
+        F.sum("amount").alias(f"total_{amount}"),
+        F.count_distinct("file").cast("int").alias("file_count"),
+    )

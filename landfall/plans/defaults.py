@@ -13,6 +13,7 @@ METERS = {
     "kwh": "double",
     "estimated": "boolean",
 }
+METERS_WITH_VOLTAGE = {**METERS, "voltage": "int"}
 PARCELS = {
     "parcel_id": "bigint",
     "depot": "string",

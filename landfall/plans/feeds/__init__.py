@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 
 from landfall.functions.keys import ADDRESS
 from landfall.operators import feeds, messages, quarantine
-from landfall.plans.defaults import CLOCK, METERS, PAYMENTS
+from landfall.plans.defaults import CLOCK, METERS, METERS_WITH_VOLTAGE, PAYMENTS
 from landfall.sinks.tables import save
 from landfall.sources.store import ObjectStore
 from landfall.sources.tables import read_table
 from landfall.workspace import run_folder
 
 
+def _csv_files(spark: SparkSession, data_dir: str, feed: str) -> ObjectStore:
+    return ObjectStore.from_tables(spark, data_dir).feed(feed).files("csv").narrowed()
+
+
 def source_file_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the announced payment files, and take control totals per source file and currency from the output."""
     root = root or run_folder(spark, "source_file_totals")
@@ -27,12 +32,16 @@ def source_file_totals(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def feed_union_by_name(
-    spark: SparkSession, data_dir: str, root: str | None = None, clock: datetime = CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    feed: str = "meters",
+    schema: Mapping[str, str] = METERS_WITH_VOLTAGE,
+    clock: datetime = CLOCK,
 ) -> DataFrame:
-    """Write all meter files as one typed table, although their columns differ in order, case and number."""
+    """Write all files of a feed as one typed table, although their columns differ in order, case and number."""
     root = root or run_folder(spark, "feed_union_by_name")
-    store = ObjectStore.from_tables(spark, data_dir).feed("meters").files("csv").narrowed()
-    return save(feeds.consolidate(store, {**METERS, "voltage": "int"}, clock), f"{root}/meters")
+    return save(feeds.consolidate(_csv_files(spark, data_dir, feed), schema, clock), f"{root}/table")
 
 
 def typed_load_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -42,24 +51,20 @@ def typed_load_quarantine(spark: SparkSession, data_dir: str, root: str | None =
     return quarantine.load_declared_feeds(store, read_table(spark, data_dir, "feed_columns"), root, datetime.now(UTC))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each sender's successive stock snapshots into the inserts, updates and deletes between them."""
-    store = ObjectStore.from_tables(spark, data_dir).feed("stock").files("csv").narrowed()
-    return feeds.snapshot_diffs(store, "sku", "on_hand", "int")
+def snapshot_changes(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str = "stock",
+    key: str = "sku",
+    value: str = "on_hand",
+    value_type: str = "int",
+) -> DataFrame:
+    """Turn each sender's successive full snapshots into the inserts, updates and deletes between them."""
+    return feeds.snapshot_diffs(_csv_files(spark, data_dir, feed), key, value, value_type)
 
 
 def compact_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compact the meter files into one table by day, without rows delivered twice, and describe each day."""
     root = root or run_folder(spark, "compact_loads")
-    store = ObjectStore.from_tables(spark, data_dir).feed("meters").files("csv").narrowed()
-    table = feeds.compact(store, METERS, "read_at", f"{root}/meters")
-    per_source = table.groupBy("day", "object_id", F.col("_metadata.file_name").alias("file")).agg(
-        F.count("*").alias("kept"), F.sum("deliveries").alias("delivered"), F.sum("kwh").alias("kwh")
-    )
-    return per_source.groupBy(F.col("day").alias("read_day")).agg(
-        F.sum("kept").alias("rows_kept"),
-        F.sum(F.col("delivered") - F.col("kept")).alias("rows_dropped"),
-        F.count_distinct("object_id").alias("source_objects"),
-        F.sum("kwh").alias("total_kwh"),
-        F.count_distinct("file").cast("int").alias("file_count"),
-    )
+    table = feeds.compact(_csv_files(spark, data_dir, "meters"), METERS, "read_at", f"{root}/meters")
+    return feeds.describe_days(table, "kwh").withColumnRenamed("day", "read_day")

@@ -63,9 +63,12 @@ def positions_of(schema: Mapping[str, str]) -> Column:
 
 def with_typed_cells(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Replace ``fields`` and ``positions`` by the columns of ``schema``, a mapping of name to type."""
-    cells = {name: csv.cell_at("fields", F.get("positions", index)) for index, name in enumerate(schema)}
+    kept = [name for name in rows.columns if name not in ("fields", "positions")]
+    if taken := sorted(set(map(str.lower, schema)).intersection(kept)):
+        raise ValueError(f"the schema cannot have columns called {', '.join(taken)}: they tell a row's origin")
+    cells = (csv.cell_at("fields", F.get("positions", index)).alias(name) for index, name in enumerate(schema))
     values = {name: types.parse_as(column(name), data_type) for name, data_type in schema.items()}
-    return rows.withColumns(cells).withColumns(values).drop("fields", "positions")
+    return rows.select(*kept, *cells).withColumns(values)
 
 
 def schema_ddl(schema: Mapping[str, str]) -> str:

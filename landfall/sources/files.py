@@ -23,7 +23,7 @@ from landfall.sources.store import ObjectStore, folder_prefix
 from landfall.sources.tables import stream_reader
 from landfall.storage import Storage
 from landfall.tasks import map_files, spread
-from landfall.workspace import checkpoint, checkpoint_and_measure, escape_glob, qualified
+from landfall.workspace import checkpoint, checkpoint_and_measure, escape_glob, qualified, run_folder
 
 ship_with_tasks(__name__)
 
@@ -98,7 +98,8 @@ class FileStore:
     def listing(self, buckets: Sequence[str], folder: str = "") -> DataFrame:
         """Address, ``size_bytes`` and ``modified_at`` of every file in ``buckets``, or in one ``folder`` of each.
 
-        Tasks list the folders, one level of depth at a time.
+        Tasks list the folders, one level of depth at a time. The result is a written table, so that Spark knows its
+        size; it would otherwise take it to be as small as the list of buckets, and broadcast it.
         """
         is_folder = F.col("object_key").endswith("/")
         folders, levels = self._addresses([(bucket, folder_prefix(folder)) for bucket in set(buckets)]), []
@@ -107,8 +108,11 @@ class FileStore:
             entries, found = checkpoint_and_measure(entries, folders=F.count_if(is_folder))
             levels.append(entries.where(~is_folder))
             if not found["folders"]:
-                return reduce(DataFrame.union, levels)
+                break
             folders = entries.where(is_folder)
+        path = run_folder(self.spark, "listing")
+        reduce(DataFrame.union, levels).write.parquet(path)
+        return self.spark.read.schema(_LISTING).parquet(escape_glob(path))
 
     def arrivals(self, bucket: str, folder: str = "") -> DataFrame:
         """A stream of the listing rows of files as they appear in a bucket, or in one ``folder`` of it.

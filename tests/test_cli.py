@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from landfall.cli import main
 from landfall.plans.catalog import all_jobs
-from tests.support.datasets import add_file, at, event, flat, put_files, read_folder
+from landfall.sources.tables import SCHEMAS
+from tests.support.datasets import add_file, add_objects, at, event, flat, put_files, read_folder, rows_of
 
 
 @pytest.fixture
@@ -63,6 +66,18 @@ def test_running_a_ready_made_job(command, sample, tmp_path):
     assert read_folder(f"{tmp_path}/result").num_rows == len(sample.objects)
 
 
+def test_a_jobs_parameters_can_be_set(command, tmp_path):
+    data_dir = add_objects(tmp_path, {"own/a.csv": ["fields,text", "7,x"]})
+    values = ("--set=feed=own", '--set=schema={"text": "string", "fields": "int"}', "--set=clock=2025-03-01")
+    assert command("run", "feed_union_by_name", data_dir, *values, "--save", tmp_path / "result") == (0, None)
+    assert rows_of(read_folder(f"{tmp_path}/result")) == [(1, "x", 7, at(), "a.csv")]
+
+
+def test_the_documentation_lists_every_job():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == [*SCHEMAS, *all_jobs()]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert list(dict(line.split(None, 1) for line in capsys.readouterr().out.splitlines())) == list(all_jobs())
@@ -75,6 +90,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         ["load", "--files", "store", "--output", " ", "b", "a.csv"],
         ["run", "key_parts", "data", "--conf", "no value"],
         ["run", "key_parts", "data", "--root", "out"],
+        ["run", "key_parts", "data", "--set", "feed=meters"],
+        ["run", "delivery_gaps", "data", "--set", "today=soon"],
     ],
 )
 def test_bad_settings_stop_a_command_before_it_starts(arguments):

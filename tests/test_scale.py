@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import replace
+from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -136,3 +138,16 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, large_ways):
     edges += zip(nodes[180:190], nodes[190:])
     found = connected_components(spark.createDataFrame(pa.table(list(zip(*edges)), names=["a", "b"])))
     assert dict(rows_of(found)) == brute.components(edges)
+
+
+@pytest.mark.parametrize("max_strangers", [5, 10_000])
+def test_families_are_exact_when_many_headers_draw_on_few_names(spark, tmp_path, monkeypatch, max_strangers):
+    monkeypatch.setattr("landfall.operators.families.MAX_STRANGERS", max_strangers)
+    random = Random(2)
+    headers = {n: set(random.sample(ascii_lowercase, random.randint(1, 9))) for n in range(1, 400)}
+    data_dir = add_objects(tmp_path, {f"{n}.csv": [",".join(names)] for n, names in headers.items()})
+    pairs = combinations(headers.items(), 2)
+    families = brute.components((a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 3 * len(one | other))
+    assert len(set(families.values())) > 20
+    found = dict(rows_of(quality.schema_families(spark, data_dir), "object_id", "family_id"))
+    assert found == {n: families.get(n, n) for n in headers}
