@@ -25,7 +25,7 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
 
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether a JSON text starts with the given character, which tells the type of a valid one."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+    return F.btrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
 def member(document: Column | str, path: str) -> Column:

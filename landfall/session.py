@@ -40,9 +40,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def missing_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` that the session has not set. On one machine, a shuffle partition per core is one too."""
+    if spark.sparkContext.master.startswith("local"):
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``SUITABLE_SETTINGS``, overridden by ``settings``. The library works with any other too."""
-    return configure(SparkSession.builder.config(map={**SUITABLE_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = SparkSession.builder.config(map={**SUITABLE_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in missing_settings(spark, {}).items():
+        spark.conf.set(name, value)
+    return configure(spark)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from landfall.session import configure
+from landfall.session import configure, missing_settings
 from landfall.sinks.tables import BatchTable, HistoryTable, KeyedTable, save
 from landfall.workspace import escape_glob, shared_folder
 
@@ -32,9 +32,9 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    unset = missing_settings(spark, STATE_SETTINGS)
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

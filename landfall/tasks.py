@@ -58,9 +58,9 @@ def map_files(files: DataFrame, work: Callable[[Storage, dict], Iterator[dict]],
 def spread(rows: DataFrame, *by: Column | str, work_bytes: float = 0) -> DataFrame:
     """Partition ``rows`` over all cores. They stand for more work than their size tells adaptive execution.
 
-    There are more partitions than the session asks for if ``work_bytes`` would give each over ``TASK_BYTES``.
+    Given the ``work_bytes`` that they stand for, each partition gets about ``TASK_BYTES`` at most.
     """
     spark = rows.sparkSession
-    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(int(work_bytes // TASK_BYTES), cores * _MAX_TASKS_PER_CORE)
-    return rows.repartition(max(cores, configured, needed), *by)
+    cores = spark.sparkContext.defaultParallelism
+    most = max(cores * _MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(cores, min(int(work_bytes // TASK_BYTES), most)), *by)
