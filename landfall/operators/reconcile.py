@@ -20,14 +20,10 @@ CHANGE = [*ADDRESS, "event_time"]
 
 def announcements(references: DataFrame) -> DataFrame:
     """One row per announced address, with how often and when it was announced."""
-    return (
-        references.where(keys.has_address())
-        .groupBy(*ADDRESS)
-        .agg(
-            F.count("*").alias("reference_count"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
+    return references.groupBy(*ADDRESS).agg(
+        F.count("*").alias("reference_count"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
     )
 
 
@@ -40,7 +36,7 @@ def reconcile(objects: DataFrame, references: DataFrame) -> DataFrame:
     """One row per address on either side, whose ``finding`` is 'matched', 'unannounced' or 'missing'."""
     count = F.col("reference_count")
     finding = F.when(count.isNull(), "unannounced").when(F.col("object_id").isNull(), "missing").otherwise("matched")
-    return objects.join(announcements(references), ADDRESS, "full").select(
+    return objects.join(announcements(references.where(keys.has_address())), ADDRESS, "full").select(
         *ADDRESS,
         finding.alias("finding"),
         "object_id",
@@ -52,7 +48,8 @@ def reconcile(objects: DataFrame, references: DataFrame) -> DataFrame:
 
 def repair_encoded_keys(objects: DataFrame, references: DataFrame) -> DataFrame:
     """The announced addresses that look form-encoded and name no object, with the object they name once decoded."""
-    broken = announcements(references.where(F.col("object_key").rlike("[+%]"))).join(objects, ADDRESS, "left_anti")
+    looks_encoded = keys.has_address() & F.col("object_key").rlike("[+%]")
+    broken = announcements(references.where(looks_encoded)).join(objects, ADDRESS, "left_anti")
     return (
         broken.withColumn("decoded_key", keys.form_decode(F.col("object_key")))
         .join(objects.withColumnRenamed("object_key", "decoded_key"), ["bucket_name", "decoded_key"], "left")

@@ -21,7 +21,7 @@ import pyarrow.parquet as pq
 from landfall.functions.lineage import PROCESSING_TIMESTAMP
 from landfall.session import ship_with_tasks
 from landfall.sinks.columns import Builder, stamp, type_name
-from landfall.sources.parquet import DamagedFile, decode
+from landfall.sources.parquet import decode
 from landfall.storage import Storage
 from landfall.tasks import Batches
 
@@ -32,6 +32,8 @@ RECEIPT = (
     "object_id bigint, output_path string, part string, row_count bigint, column_count int, filled_cells bigint, "
     "schema string, error string"
 )
+# These fail one object. An OSError is a fault of the output store, and fails the task.
+_BAD_CONTENT = (ValueError, NotImplementedError, RecursionError)
 _PART_NAME = re.compile(r"part-[0-9]{5}\.parquet")
 
 
@@ -86,7 +88,7 @@ def write_lines(
         try:
             build = make_builder(head["layout"])
             yield _write_part(storage, head, (build(content) for _, content in of_part), clock)
-        except (ValueError, NotImplementedError, RecursionError) as error:
+        except _BAD_CONTENT as error:
             yield {"object_id": head["object_id"], "error": f"cannot be written as Parquet: {error}"}
 
 
@@ -97,7 +99,7 @@ def write_parquet_blob(clock: datetime, storage: Storage, blob: dict) -> Iterato
         batches = decode(storage, blob)
         first = next(batches)
         yield _write_part(storage, {**head, "column_count": first.num_columns}, chain([first], batches), clock)
-    except DamagedFile as error:
+    except _BAD_CONTENT as error:
         yield {"object_id": head["object_id"], "error": str(error)}
 
 

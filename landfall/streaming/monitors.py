@@ -124,7 +124,7 @@ class ForwardAuditor(StreamJob):
         return seen.writeStream.foreachBatch(self.process)
 
     def process(self, seen: DataFrame, batch_no: int) -> None:
-        """Judge again the records of the changes that one micro-batch has seen."""
+        """Match again the records of the changes that one micro-batch has seen."""
         seen = self.take_in(seen.withColumn("event_hour", times.slot("event_time", times.HOUR)))
         self.sightings.add(seen, batch_no)
         if batch_no > 0:

@@ -87,13 +87,15 @@ def test_a_bad_file_does_not_stop_the_others(spark, tmp_path):
 def test_the_extension_picks_the_reader(spark, tmp_path, large_ways):
     trips = parquet_bytes(pa.table({"trip_id": range(50)}), row_group_size=7)
     files = {"a.CSV": "a\n1", "a.json": '{"b":1,"a":{"x":[1]}}\n{"b":2.5}', "a.parquet": trips, "a.txt": "a"}
-    put_files(tmp_path / "store", {**files, "cut.parquet": trips[:-9], "late.parquet": trips[:900] + bytes(99) + trips[999:]})
-    outcomes = load(spark, tmp_path, [*files, "cut.parquet", "late.parquet"], ByExtension())
+    damaged = {"cut.parquet": trips[:-9], "late.parquet": trips[:900] + bytes(99) + trips[999:]}
+    put_files(tmp_path / "store", files | damaged)
+    outcomes = load(spark, tmp_path, files | damaged, ByExtension())
     assert payload(outcomes["a.CSV"]) == [("a",), ("1",)]
     assert payload(outcomes["a.json"]) == [(((1,),), 1.0), (None, 2.5)]
     assert outcomes["a.json"]["schema"] == "struct<a:struct<x:array<bigint>>,b:double>"
     assert payload(outcomes["a.parquet"]) == [(n,) for n in range(50)]
-    assert [outcomes[key]["status"] for key in ("a.txt", "cut.parquet", "late.parquet")] == ["rejected", *["failed"] * 2]
+    assert [outcomes[key]["status"] for key in ("a.txt", *damaged)] == ["rejected", "failed", "failed"]
+    assert read_folder(str(next((tmp_path / "out").glob("*/*-late")))).num_rows == 0
 
 
 def test_loading_a_file_that_has_shrunk_leaves_none_of_its_old_rows(spark, tmp_path, large_ways):

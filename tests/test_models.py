@@ -1,4 +1,4 @@
-"""The learned jobs, judged on rows that they were not trained on."""
+"""The learned jobs, scored on rows that they were not trained on."""
 
 from __future__ import annotations
 

@@ -38,7 +38,8 @@ def crash_at_write(patch, table: str, batch: int, afterwards: bool) -> None:
 @pytest.mark.parametrize("after_the_ledger", [False, True])
 def test_a_crashed_listener_neither_loses_nor_doubles_a_load(spark, tmp_path, monkeypatch, after_the_ledger):
     data_dir = add_objects(tmp_path, {"a.csv": ["n", "1", "2"], "x/a.csv": ["n", "3"]})
-    listener = Listener(spark, f"{tmp_path}/out", partial(ObjectStore.from_tables, spark, data_dir), keep_every_load=True)
+    open_store = partial(ObjectStore.from_tables, spark, data_dir)
+    listener = Listener(spark, f"{tmp_path}/out", open_store, keep_every_load=True)
 
     def deliver(**bodies):
         add_file(tmp_path, "queue_messages", [(message_id, at(), body) for message_id, body in bodies.items()])
@@ -90,7 +91,9 @@ def test_an_announcement_is_recognised_a_year_later(spark, tmp_path):
     assert rows_of(announcements) == [("b", "a.csv", at(), None, None)]
 
 
-@pytest.mark.parametrize("job", [streams.stream_ingest, streams.forward_and_ingest, streams.stream_dedupe_notifications])
+@pytest.mark.parametrize(
+    "job", [streams.stream_ingest, streams.forward_and_ingest, streams.stream_dedupe_notifications]
+)
 def test_a_job_without_input_has_an_empty_result(spark, tmp_path, job):
     for name in ("queue_messages", "storage_events"):
         (tmp_path / f"{name}.parquet").mkdir()

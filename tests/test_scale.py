@@ -147,7 +147,8 @@ def test_families_are_exact_when_many_headers_draw_on_few_names(spark, tmp_path,
     headers = {n: set(random.sample(ascii_lowercase, random.randint(1, 9))) for n in range(1, 400)}
     data_dir = add_objects(tmp_path, {f"{n}.csv": [",".join(names)] for n, names in headers.items()})
     pairs = combinations(headers.items(), 2)
-    families = brute.components((a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 3 * len(one | other))
+    links = [(a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 3 * len(one | other)]
+    families = brute.components(links)
     assert len(set(families.values())) > 20
     found = dict(rows_of(quality.schema_families(spark, data_dir), "object_id", "family_id"))
     assert found == {n: families.get(n, n) for n in headers}
