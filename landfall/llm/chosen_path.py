@@ -13,13 +13,14 @@ Pairs never leave a task. Each step passes on at most one edge per document that
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import GOLDEN, Values, as_binary, as_lists, bytes_of, connect, group_offsets, mix
@@ -39,9 +40,9 @@ ship_with_tasks(__name__)
 TOKENS = 128
 # Tokens that a path takes from the root before its node is first counted.
 ROOT_STEPS = 4
-# A node with more members than this has that many branches of that many further tokens.
+# A node with more members than this branches, and each branch takes that many further tokens.
 LEAF_SIZE = 1024
-BRANCHES, BRANCH_STEPS = 2, 2
+BRANCH_STEPS = 2
 # Up to this many ids, 16 MB with a label each, are sent to the texts. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -55,7 +56,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    miss: float = 1e-5
+    miss: float = 1e-4
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 60 <= self.percent <= 100 or not 0 < self.miss < 1:
@@ -69,18 +70,20 @@ class Similarity:
     @property
     def branches(self) -> int:
         """Branches per large node, so that a pair at the threshold stays together in more than one on average."""
-        return max(BRANCHES, int(np.ceil(1.25 / (self.percent / 100) ** BRANCH_STEPS)))
+        return math.ceil(1.25 / (self.percent / 100) ** BRANCH_STEPS)
 
     @property
     def trees(self) -> int:
-        """The number of trees that uses up the other half of ``miss``, however deep the nodes have to branch."""
-        least = self.least_agreement
-        chances = np.array(binomial(TOKENS, self.percent / 100))[least:]
-        agreement = np.arange(least, TOKENS + 1) / TOKENS
-        survival = np.ones_like(agreement)
+        """The number of trees that uses up the other half of ``miss``.
+
+        It allows for the chance in how far a pair's sketches agree, and for the share of pairs at the threshold that
+        endless branching would part.
+        """
+        least, survival = self.least_agreement, 1.0
         for _ in range(64):
-            survival = 1 - (1 - agreement**BRANCH_STEPS * survival) ** self.branches
-        lost = 1 - agreement**ROOT_STEPS * survival
+            survival = 1 - (1 - (self.percent / 100) ** BRANCH_STEPS * survival) ** self.branches
+        chances = np.array(binomial(TOKENS, self.percent / 100))[least:]
+        lost = 1 - (np.arange(least, TOKENS + 1) / TOKENS) ** ROOT_STEPS * survival
         return next(trees for trees in count(1) if chances @ lost**trees <= self.miss / 2)
 
 
@@ -225,8 +228,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     def among(ids: DataFrame, how: str) -> DataFrame:
         ids = _few_or_many(ids.select("doc_id"))
-        same: Column = docs["doc_id"] == ids["doc_id"]
-        return docs.join(ids, same, how)
+        return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
     single = among(exceptions, "left_anti")
     if not seen["repeated"]:
