@@ -56,7 +56,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    miss: float = 1e-4
+    miss: float = 1e-5
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 60 <= self.percent <= 100 or not 0 < self.miss < 1:

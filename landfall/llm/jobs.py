@@ -57,7 +57,8 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near-duplicates, at a similarity of 85% on three-word shingles."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), Similarity(words=3, percent=85))
+    similarity = Similarity(words=3, percent=85, miss=1e-6)
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), similarity)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

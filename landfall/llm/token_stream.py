@@ -7,6 +7,7 @@ its own. That task reads its range in *segments* of whole documents.
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -37,7 +38,11 @@ MAX_RANGES = 1 << 19
 # A segment holds the documents that start within this many tokens.
 SEGMENT_TOKENS = 9 << 19
 _SLICE_BYTES = 4 << 20
-_CHUNKS_PER_CALL = 64
+# Latin, Greek or Cyrillic letters, which are letters in every version of Unicode, perhaps after a space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary spells a byte as its Latin-1 character. Those that do not print are numbered from U+0100.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -83,21 +88,20 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_buffer(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        # A byte-level token is spelled with one character for each of its bytes.
-        self._token_bytes = np.zeros(self.size, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.size = max(self.tokenizer.get_vocab().values()) + 1
         chunked = _is_plain_byte_level(json.loads(source))
         self._chunks = ChunkEncoder(self._encode_chunks, id_type_for(self.size)) if chunked else None
 
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
-        ids: list[int] = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = [chunks[start : start + _CHUNKS_PER_CALL]]
-            ids += self.tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
-        tokens, chunk_offsets = np.array(ids), bytes_of(pa.array(chunks, pa.large_string()))[1]
-        return tokens, np.searchsorted(offsets_of(self._token_bytes[tokens]), chunk_offsets)
+        """A plain word needs no more splitting, which takes the library longer than merging it does."""
+        merge, ids, offsets = self.tokenizer.model.tokenize, [], [0]
+        for chunk in chunks:
+            if _PLAIN_WORD.fullmatch(chunk):
+                ids += [token.id for token in merge(codecs.charmap_decode(chunk.encode(), None, _BYTE_ALPHABET)[0])]
+            else:
+                ids += self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return np.array(ids), np.array(offsets)
 
     def encode(self, texts: Values) -> Ragged:
         """The ids of the texts, end to end. A null text has none."""
