@@ -1,9 +1,9 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
 Three models predict each id. Order 0 has the frequency of every id so far. Orders 1 and 2 each name the id that has
-lately followed the last one or two ids, with a confidence. An id's probability is the weighted sum of the three, and
-the weights are learnt from how often each order was right at the same confidences. Every block starts from nothing,
-so it can be read alone.
+lately followed the last one or two ids, with a record of its last three tries. An id's probability is the weighted sum
+of the three, and the weights are learnt from how often each order was right with the same records. Every block starts
+from nothing, so it can be read alone.
 
 A block is cut into lanes of equal length. The lanes advance in step and share the models, and each has a range coder of
 its own, so that one array operation codes thousands of ids.
@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 MAX_VOCABULARY = 1 << 19
 _MAGIC = b"LFT1"
 _HEADER = "<4sIIQI"
-_MAX_LANES, _LEAST_STEPS = 4096, 512
+_MAX_LANES, _LEAST_STEPS = 8192, 512
 # Order-0 frequencies sum to 2**20 and the weights to 2**10, so probabilities have 30 bits.
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 10
 _PRECISION = _FREQUENCY_BITS + _WEIGHT_BITS
@@ -38,92 +38,84 @@ _ORDER_2_SLOTS = 1 << 18
 # Frequencies and weights are renewed after 1, 2, 4, ... steps, and from then on this often.
 _RENEWAL_STEPS = 128
 _WORD = np.uint64(1 << 32)
-# A guess's confidence runs from 0 to 7. These are the next ones after a miss, then those after a hit.
-_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 3, 4, 5, 5, 4, 5, 5, 6, 6, 6, 7, 7])
 
 
 class DamagedBlock(ValueError):
     """The bytes are not those of a block as it was written."""
 
 
-class _Guesses:
-    """For each context, the id that is expected next. A miss at no confidence replaces it."""
-
-    def __init__(self, slots: int) -> None:
-        self._table = np.zeros(slots, np.int32)
-
-    def look_up(self, slots: np.ndarray) -> None:
-        entries = self._table.take(slots).astype(np.int64)
-        self._slots, self.ids, self.confidence = slots, entries >> 3, entries & 7
-
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        guess = self.ids + (self.confidence == 0) * (ids - self.ids)
-        # Where lanes share a slot, the last lane's entry stays.
-        self._table[self._slots] = (guess << 3 | _NEXT_CONFIDENCE.take(self.confidence + 8 * hit)).astype(np.int32)
-
-
 class _Mixture:
-    """The distribution of each lane's next id, in integers, so that writer and reader agree on every machine."""
+    """The distribution of each lane's next id, in integers, so that writer and reader agree on every machine.
+
+    Arrays with two rows belong to orders 1 and 2.
+    """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
-        self._first, self._second = _Guesses(vocabulary), _Guesses(_ORDER_2_SLOTS)
+        # For each context: the id that is expected next, and in three bits whether it was right the last three times.
+        self._table = np.zeros(_ORDER_2_SLOTS + vocabulary, np.int32)
+        self._slots = np.zeros((2, lanes), np.int64)
         self._counts = np.zeros(vocabulary, np.int64)
-        # By both confidences and whether the guesses agree: how often neither, order 1, order 2 or both were right.
-        self._outcomes = np.zeros((128, 4), np.int64)
-        self._last = np.zeros(lanes, np.int64)
-        self._steps = 0
+        # By both records and whether the guesses agree: how often neither, order 1, order 2 or both were right.
+        self._outcomes = np.zeros(128 * 4, np.int64)
+        self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
+        self._last, self._steps = np.zeros(lanes, np.int32), 0
         self._renew()
         self._predict(self._last)
 
     def _renew(self) -> None:
+        for totals, seen in zip((self._counts, self._outcomes), zip(*self._uncounted)):
+            totals += np.bincount(np.concatenate(seen), minlength=len(totals))
+        self._uncounted.clear()
+
         total, counts = 1 << _FREQUENCY_BITS, 32 * self._counts + 1
-        self._frequency = 1 + counts * (total - len(counts)) // counts.sum()
+        self._frequency = (1 + counts * (total - len(counts)) // counts.sum()).astype(np.int32)
         self._frequency[counts.argmax()] += total - self._frequency.sum()
-        self._below = np.cumsum(self._frequency) - self._frequency
+        self._below = np.cumsum(self._frequency, dtype=np.int32) - self._frequency
         self._id_at: np.ndarray | None = None
 
-        neither, first, second, both = self._outcomes.T
+        neither, first, second, both = self._outcomes.reshape(-1, 4).T
         votes = np.stack([2 * neither + 4, 2 * first + both + 1, 2 * second + both + 1])
-        weights = votes * ((1 << _WEIGHT_BITS) - 1) // votes.sum(axis=0)
-        self._weights = ((1 << _WEIGHT_BITS) - weights[1] - weights[2], *(weights[1:] << _FREQUENCY_BITS))
+        weights = votes[1:] * ((1 << _WEIGHT_BITS) - 1) // votes.sum(axis=0)
+        self._masses_by_state = (weights << _FREQUENCY_BITS).astype(np.int32)
 
     def _predict(self, last: np.ndarray) -> None:
-        first, second = self._first, self._second
-        first.look_up(last)
-        second.look_up((self._last * 40_503 + last) & (_ORDER_2_SLOTS - 1))
-        self._last = last
-        self._state = first.confidence + 8 * second.confidence + 64 * (first.ids == second.ids)
-        self._weight, self._first_mass, self._second_mass = (table.take(self._state) for table in self._weights)
+        self._slots[0], self._slots[1] = last + _ORDER_2_SLOTS, (self._last * 40_503 + last) & (_ORDER_2_SLOTS - 1)
+        entries = self._table.take(self._slots)
+        self._last, self._guesses, self._records = last, entries >> 3, entries & 7
+        agree = (self._guesses[0] == self._guesses[1]).astype(np.int32)
+        self._state = self._records[0] + 8 * self._records[1] + 64 * agree
+        self._masses = self._masses_by_state.take(self._state, axis=1)
+        self._weight = (1 << _PRECISION) - self._masses[0] - self._masses[1] >> _FREQUENCY_BITS
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``. Without the two guesses' masses, order 0 alone is left."""
         if self._id_at is None:
             ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
             self._id_at = np.repeat(ids, self._frequency)
-        first, second = self._first.ids, self._second.ids
-        first_start = self._weight * self._below.take(first) + self._second_mass * (second < first)
-        second_start = self._weight * self._below.take(second) + self._first_mass * (first <= second)
-        passed = np.minimum(np.maximum(points - first_start, 0), self._first_mass)
-        passed += np.minimum(np.maximum(points - second_start, 0), self._second_mass)
-        return self._id_at.take((points - passed) // self._weight).astype(np.int64)
+        beyond = points - self._weight * self._below.take(self._guesses)
+        in_order = self._guesses[0] <= self._guesses[1]
+        beyond[0] -= self._masses[1] * ~in_order
+        beyond[1] -= self._masses[0] * in_order
+        passed = np.minimum(np.maximum(beyond, 0), self._masses)
+        return self._id_at.take(((points - passed[0] - passed[1]) / self._weight).astype(np.int64)).astype(np.int32)
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the intervals of ``ids``. The models then learn them and move on."""
-        first, second = self._first.ids, self._second.ids
-        first_hit, second_hit = (first == ids).astype(np.int64), (second == ids).astype(np.int64)
-        start = self._weight * self._below.take(ids)
-        start += self._first_mass * (first < ids) + self._second_mass * (second < ids)
-        size = self._weight * self._frequency.take(ids) + self._first_mass * first_hit + self._second_mass * second_hit
-
-        np.add.at(self._counts, ids, 1)
-        np.add.at(self._outcomes.reshape(-1), 4 * self._state + first_hit + 2 * second_hit, 1)
-        self._first.learn(ids, first_hit)
-        self._second.learn(ids, second_hit)
+        places, errors = ids.astype(np.int64), ids - self._guesses
+        hits = (errors == 0).astype(np.int32)
+        before, own = self._masses * (errors > 0), self._masses * hits
+        start = self._weight * self._below.take(places) + before[0] + before[1]
+        size = self._weight * self._frequency.take(places) + own[0] + own[1]
+
+        # A guess that was never right lately is replaced. Where lanes share a context, the last lane's entry stays.
+        guesses = self._guesses + errors * (self._records == 0)
+        self._table[self._slots] = 8 * guesses + 4 * hits + (self._records >> 1)
+        self._uncounted.append((places, 4 * self._state + hits[0] + 2 * hits[1]))
         self._steps += 1
         if self._steps % _RENEWAL_STEPS == 0 or self._steps.bit_count() == 1:
             self._renew()
         self._predict(ids)
-        return start.view(np.uint64), size.view(np.uint64)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
 
 class _Encoders:
@@ -193,7 +185,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     by_step = np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
     mixture, encoders = _Mixture(vocabulary, lanes), _Encoders(lanes, len(by_step))
     for step in by_step:
-        encoders.narrow(*mixture.advance(step.astype(np.int64)))
+        encoders.narrow(*mixture.advance(step.astype(np.int32)))
     header = struct.pack(_HEADER, _MAGIC, vocabulary, lanes, len(ids), zlib.crc32(ids.astype("<u4")))
     content = header + encoders.finish()
     return content + zlib.crc32(content).to_bytes(4, "little")
