@@ -61,6 +61,7 @@ SPELLINGS = {
     "signalling": "signaling",
     "sublicence": "sub license",
     "sublicense": "sub license",
+    "unlicence": "unlicense",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",

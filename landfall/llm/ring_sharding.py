@@ -47,7 +47,7 @@ class Ring:
 
     @property
     def size(self) -> int:
-        """The number of nodes, and of arcs."""
+        """The number of nodes. There is one more arc, since the one that passes the origin counts as two."""
         return self.shards * self.virtual_nodes
 
     @property
@@ -74,7 +74,7 @@ class Ring:
         owners = [shard for _, shard in self.nodes()]
         capacities, loads = self.capacities(sum(count for _, count in counts)), [0] * self.shards
         for turn, count in counts:
-            node, placed = turn, 0
+            node, placed = turn % (self.size + 1), 0
             while placed < count:
                 shard = owners[node % self.size]
                 if taken := min(count - placed, capacities[shard] - loads[shard]):
@@ -92,9 +92,10 @@ def _with_turns(rows: DataFrame, ring: Ring) -> DataFrame:
     rows = rows.withColumns({"arc": F.lit(0), "ring": _constant((position for position, _ in ring.nodes()), "long")})
     for bit in reversed(range(ring.size.bit_length())):
         further = F.col("arc") + (1 << bit)
-        rows = rows.withColumn("arc", F.when(F.get("ring", further - 1) < rows["point"], further).otherwise(rows["arc"]))
+        passed = F.get("ring", further - 1) < F.col("point")
+        rows = rows.withColumn("arc", F.when(passed, further).otherwise(F.col("arc")))
     lap = F.pmod(F.xxhash64("point"), F.lit(MAX_LAPS)) * ring.laps / MAX_LAPS
-    return rows.withColumn("turn", F.floor(lap) * ring.size + F.col("arc") % ring.size).drop("arc", "ring")
+    return rows.withColumn("turn", F.floor(lap) * (ring.size + 1) + F.col("arc")).drop("arc", "ring")
 
 
 def assign_shards(rows: DataFrame, ring: Ring, key: Column | str, tie_break: Column | str) -> DataFrame:
