@@ -4,8 +4,8 @@ Each category has a logistic model. It sees which of its cues a text holds, and
 before it. In training those probabilities come from models that never saw the row, since a later model would
 otherwise learn to trust them more than it can when scoring.
 
-Cues are words and word beginnings. They count once each and are not divided by the text's length, so a few abusive
-words weigh as much in a long text as in a short one.
+Cues are words and word beginnings. A cue's strength grows with the logarithm of its count and is not divided by the
+text's length, so a few abusive words weigh as much in a long text as in a short one.
 
 Spark reads the texts, counts the cues and scores the corpus. Only the fit itself runs in the Spark application's own
 process, on a matrix of at most ``max_rows`` labelled documents by ``max_cues`` chosen cues.
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from landfall.llm.arrays import (
     GOLDEN,
     LOW_BYTES,
     Values,
-    as_lists,
+    as_binary,
     bytes_of,
     eight_bytes,
     hash_spans,
@@ -53,6 +54,8 @@ _BUCKET_TEXT_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 19
 _SIEVE_BITS = 18
 _UNLABELLED = -1
+# Strengths are kept in a byte, in steps of this size.
+_STRENGTH_STEP = 1 / 8
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:
@@ -78,17 +81,23 @@ def _cues(texts: Values) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(cues)
 
 
-def _known_cues(texts: Values, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a place in the sorted ``vocabulary``, in that order."""
+class Held(NamedTuple):
+    """Which rows hold which places of a vocabulary, and with how many steps of strength."""
+
+    rows: np.ndarray
+    cues: np.ndarray
+    steps: np.ndarray
+
+
+def _known_cues(texts: Values, vocabulary: np.ndarray) -> Held:
     rows, cues = _cues(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[vocabulary >> 64 - _SIEVE_BITS] = True
     likely = np.flatnonzero(sieve[(cues >> 64 - _SIEVE_BITS).view(np.int64)])
     places = np.searchsorted(vocabulary[:-1], cues[likely])
     known = vocabulary[places] == cues[likely]
-    pairs = rows[likely[known]].astype(np.int64) << 32 | places[known]
-    pairs, _ = distinct_per_row(pairs, np.array([0, len(pairs)]))
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, counts = np.unique(rows[likely[known]].astype(np.int64) << 32 | places[known], return_counts=True)
+    return Held(pairs >> 32, pairs & 0xFFFFFFFF, np.rint((1 + np.log(counts)) / _STRENGTH_STEP).astype(np.uint8))
 
 
 @dataclass(frozen=True)
@@ -99,9 +108,9 @@ class Link:
     earlier_weights: np.ndarray
     bias: float
 
-    def probabilities(self, rows: np.ndarray, cues: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """The category's probability for each row of ``earlier``, which holds the cues paired with it."""
-        evidence = np.bincount(rows, self.cue_weights[cues], len(earlier))
+    def probabilities(self, held: Held, earlier: np.ndarray) -> np.ndarray:
+        """The category's probability for each row of ``earlier``."""
+        evidence = np.bincount(held.rows, self.cue_weights[held.cues] * held.steps * _STRENGTH_STEP, len(earlier))
         return sigmoid(evidence + earlier @ self.earlier_weights + self.bias)
 
 
@@ -116,9 +125,9 @@ class Chain:
     def _score(self, texts: pa.Array) -> pa.Array:
         scores = np.zeros((len(texts), len(self.links)))
         for start, stop in portions(bytes_of(texts)[1], _SLICE_BYTES):
-            rows, cues = _known_cues(texts[start:stop], self.vocabulary)
+            held = _known_cues(texts[start:stop], self.vocabulary)
             for place, link in enumerate(self.links):
-                scores[start:stop, place] = link.probabilities(rows, cues, scores[start:stop, :place])
+                scores[start:stop, place] = link.probabilities(held, scores[start:stop, :place])
         return pa.StructArray.from_arrays(list(scores.T.copy()), self.categories)
 
     def probabilities(self, text: Column | str = "text") -> Column:
@@ -151,9 +160,10 @@ class _Sample:
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct texts with their ``labels``, picked by a hash of the id."""
+    """At most ``max_rows`` documents with their ``labels``, picked by a hash of the id."""
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).dropna()
-    marks = [F.coalesce(F.max((labels[name].cast("double") > 0).cast("int")), F.lit(_UNLABELLED)) for name in categories]
+    positive = ((labels[name].cast("double") > 0).cast("int") for name in categories)
+    marks = [F.coalesce(F.max(label), F.lit(_UNLABELLED)) for label in positive]
     marked = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array(*marks).alias("labels"))
     marked = marked.where(F.array_max("labels") > _UNLABELLED).join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -204,17 +214,19 @@ def _choose_cues(texts: DataFrame, text_bytes: int, sample: _Sample, max_cues: i
     return rated.withColumn("rank", rank).where(F.col("rank") <= max_cues).toArrow().sort_by("cue")
 
 
-def _held_cues(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """A bit for each cue of the vocabulary, in a row for each text in the order of their ids."""
+def _strengths(texts: DataFrame, ids: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """The steps of strength of each cue of the vocabulary, in a row for each of the sorted ``ids``."""
 
-    def mark(docs: pa.RecordBatch) -> dict:
-        held = np.zeros((len(docs), len(vocabulary) + 1), bool)
-        held[_known_cues(docs["text"], vocabulary)] = True
-        bits = np.packbits(held, axis=1).view(np.int8)
-        return {"doc_id": docs["doc_id"], "bits": as_lists(bits.ravel(), np.arange(len(docs) + 1) * bits.shape[1])}
+    def measure(docs: pa.RecordBatch) -> dict:
+        held, steps = _known_cues(docs["text"], vocabulary), np.zeros((len(docs), len(vocabulary)), np.uint8)
+        steps[held.rows, held.cues] = held.steps
+        return {"doc_id": docs["doc_id"], "steps": as_binary(steps.ravel(), np.arange(len(docs) + 1) * len(vocabulary))}
 
-    marked = map_texts(texts, mark, "doc_id long, bits array<tinyint>").toArrow().sort_by("doc_id")
-    return items_of(marked["bits"])[0].view(np.uint8).reshape(-1, len(vocabulary) // 8 + 1)
+    matrix = np.zeros((len(ids), len(vocabulary)), np.uint8)
+    for batch in map_texts(texts, measure, "doc_id long, steps binary").toArrow().to_batches():
+        rows = np.searchsorted(ids, batch["doc_id"].to_numpy())
+        matrix[rows] = bytes_of(batch["steps"])[0].reshape(len(rows), len(vocabulary))
+    return matrix
 
 
 def train_chain(
@@ -239,15 +251,15 @@ def train_chain(
     sample = _Sample(marks["doc_id"].to_numpy(), items_of(marks["labels"])[0].reshape(-1, len(categories)), folds)
     chosen = _choose_cues(texts, size["bytes"] or 0, sample, max_cues)
     vocabulary, places = np.unique(chosen["cue"].to_numpy().view(np.uint64), return_inverse=True)
-    bits = _held_cues(texts, vocabulary)
+    steps = _strengths(texts, sample.ids, vocabulary)
 
     links, out_of_fold = [], np.zeros(sample.labels.shape, np.float32)
     for model, (place, held_out) in enumerate(sample.models()):
         own = chosen["model"].to_numpy() == model
         cues, scale = places[own], np.abs(chosen["log_odds"].to_numpy()[own])
         # Scaling cues by their log odds lets the telling ones take large weights at a small penalty.
-        inputs = np.empty((len(bits), len(cues) + place), np.float32)
-        np.multiply(bits[:, cues >> 3] & (128 >> (cues & 7)).astype(np.uint8) > 0, scale, inputs[:, : len(cues)])
+        inputs = np.empty((len(steps), len(cues) + place), np.float32)
+        np.multiply(steps.take(cues, axis=1), scale * _STRENGTH_STEP, out=inputs[:, : len(cues)])
         inputs[:, len(cues) :] = out_of_fold[:, :place]
         targets = sample.targets(place, held_out)
         weights, bias = fit_logistic(inputs, targets == 1, targets != _UNLABELLED)
