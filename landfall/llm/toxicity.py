@@ -4,8 +4,8 @@ Each category has a logistic model. It sees which of its cues a text holds, and
 before it. In training those probabilities come from models that never saw the row, since a later model would
 otherwise learn to trust them more than it can when scoring.
 
-Cues are words and word beginnings. A cue's strength grows with the logarithm of its count and is not divided by the
-text's length, so a few abusive words weigh as much in a long text as in a short one.
+Cues are words and word beginnings. A cue's strength grows with the logarithm of its count. In a very short text the
+count is scaled up, but in a long one it is never scaled down, so abuse cannot be buried under harmless pages.
 
 Spark reads the texts, counts the cues and scores the corpus. Only the fit itself runs in the Spark application's own
 process, on a matrix of at most ``max_rows`` labelled documents by ``max_cues`` chosen cues.
@@ -50,6 +50,8 @@ ship_with_tasks(__name__)
 STEM_BYTES = (4, 5, 6, 7)
 # The G statistic from which a cue depends on a category at the 0.001 level.
 LEAST_EVIDENCE = 10.83
+# Counts in a shorter text are scaled up to this length.
+SHORT_TEXT_BYTES = 1000
 _BUCKET_TEXT_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 19
 _SIEVE_BITS = 18
@@ -97,6 +99,7 @@ def _known_cues(texts: Values, vocabulary: np.ndarray) -> Held:
     places = np.searchsorted(vocabulary[:-1], cues[likely])
     known = vocabulary[places] == cues[likely]
     pairs, counts = np.unique(rows[likely[known]].astype(np.int64) << 32 | places[known], return_counts=True)
+    counts = counts * np.maximum(1, SHORT_TEXT_BYTES / np.diff(bytes_of(texts)[1])[pairs >> 32])
     return Held(pairs >> 32, pairs & 0xFFFFFFFF, np.rint((1 + np.log(counts)) / _STRENGTH_STEP).astype(np.uint8))
 
 
