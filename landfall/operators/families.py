@@ -9,19 +9,21 @@ pairs are ever compared:
 3. Where layouts meet, each is compared with one leader only. That connects a crowd of similar layouts.
 4. While many layouts still meet strangers, to which they are not connected, they must also meet on their
    next rarest shared name. That splits the meetings, and step 3 is repeated.
-5. The strangers that are left are compared.
+5. Headers that draw on few names have no rare ones. For them, the names are dealt into one more group than two linked
+   layouts can differ in, so that they must agree on a whole group (Arasu, Ganti and Kaushik, VLDB 2006).
+6. Of all these ways to meet, the one with the fewest strangers is taken. Strangers are compared where they meet, so
+   only links are shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components, with_component
-from landfall.operators.skew import lookup
+from landfall.operators.skew import lookup, running_sum, with_running
 from landfall.sources.csv import layouts
 from landfall.sources.store import ObjectStore
 from landfall.tasks import spread
@@ -70,6 +72,21 @@ def _next_offers(offers: DataFrame, ranked: DataFrame, signed: int, overlap: Fra
     )
 
 
+def _group_offers(offers: DataFrame, name_sets: DataFrame, overlap: Fraction) -> DataFrame:
+    """For the layouts and partner sizes of ``offers``, a ``signature`` of the names that they have in each group."""
+    sizes = offers.select("layout", "size", "partner_size").distinct()
+    names = name_sets.join(sizes, "layout", "left_semi").select("layout", F.explode("names").alias("name"))
+    # Dealing the names in the order of their frequency makes the groups equally telling.
+    numbers = with_running(names.groupBy("name").count(), [], ["count", "name"], number=running_sum(F.lit(1)))
+    own = F.sort_array(F.collect_list("number")).alias("own")
+    numbered = lookup(names, numbers, ["name"]).groupBy("layout").agg(own)
+    differences = (F.col("size") + F.col("partner_size")) * (overlap.denominator - overlap.numerator)
+    groups = F.floor(differences / (overlap.denominator + overlap.numerator)) + 1
+    offers = sizes.join(numbered, "layout").withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    signature = F.xxhash64("group", F.filter("own", lambda number: number % groups == F.col("group")))
+    return offers.withColumn("signature", signature).select(*_MEETING, "layout")
+
+
 def _as_partner(offers: DataFrame) -> DataFrame:
     """Offers as the other side sees them."""
     return offers.withColumns({"size": F.col("partner_size"), "partner_size": F.col("size")})
@@ -101,35 +118,50 @@ def _among_strangers(offers: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _stranger_pairs(offers: DataFrame) -> DataFrame:
-    partners = _as_partner(offers).select(*_MEETING, "layout", "component").toDF(*_MEETING, "partner", "other")
-    partners = partners.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+def _stranger_links(offers: DataFrame, name_sets: DataFrame, overlap: Fraction) -> DataFrame:
+    """An edge between the components of every two strangers that meet and are linked."""
+    offers = offers.join(name_sets.select("layout", "names"), "layout")
+    partners = _as_partner(offers).select(*_MEETING, "component", "names").toDF(*_MEETING, "other", "other_names")
     salted = [*_MEETING, "salt"]
+    partners = partners.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    # Relatives need not meet. So the component with the most members in a meeting only waits for the others there.
+    hosts = offers.groupBy("signature", "component").count().groupBy("signature")
+    hosts = hosts.agg(F.max_by("component", F.struct("count", "component")).alias("host"))
+    guests = lookup(offers, hosts, ["signature"]).where("component <> host")
+    guests = spread(guests.withColumn("salt", F.pmod(F.hash("layout"), F.lit(_SALTS))), *salted)
+    shared = F.size(F.array_intersect("names", "other_names"))
     return (
-        spread(offers.withColumn("salt", F.pmod(F.hash("layout"), F.lit(_SALTS))), *salted)
-        .join(partners.drop("partner").distinct(), salted)
-        .where(F.col("component") < F.col("other"))
-        .join(partners, [*salted, "other"])
+        guests.join(partners, salted)
+        .where("other = host OR component < other")
+        .where(_suffices(shared, F.col("size") + F.col("partner_size"), overlap))
+        .select(F.col("component").alias("a"), F.col("other").alias("b"))
     )
 
 
+def _measured(offers: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
+    offers = _among_strangers(offers, labels)
+    return checkpoint_and_measure(offers, most=F.max("strangers"), total=F.coalesce(F.sum("strangers"), F.lit(0)))
+
+
 def _families(name_sets: DataFrame, overlap: Fraction) -> DataFrame:
     """Label the layouts that have links with their ``component``."""
     ranked = _ranked_names(name_sets)
     offers = checkpoint(_first_offers(ranked, overlap))
     labels = connected_components(_linked(_leader_pairs(offers), name_sets, overlap))
-    signed, earlier_total = 1, math.inf
-    while True:
-        offers, strangers = checkpoint_and_measure(
-            _among_strangers(offers, labels), most=F.max("strangers"), total=F.sum("strangers")
-        )
-        if strangers["total"] is None:
-            return labels
-        if strangers["most"] <= MAX_STRANGERS or strangers["total"] >= earlier_total:
-            return connected_components(_linked(_stranger_pairs(offers), name_sets, overlap).union(labels))
-        offers = checkpoint(_next_offers(offers, ranked, signed, overlap))
-        labels = connected_components(_linked(_leader_pairs(offers), name_sets, overlap).union(labels))
-        signed, earlier_total = signed + 1, strangers["total"]
+    (offers, strangers), signed = _measured(offers, labels), 1
+    while strangers["total"] and strangers["most"] > MAX_STRANGERS:
+        finer = checkpoint(_next_offers(offers, ranked, signed, overlap))
+        labels = connected_components(_linked(_leader_pairs(finer), name_sets, overlap).union(labels))
+        finer, fewer = _measured(finer, labels)
+        if fewer["total"] >= strangers["total"]:
+            break
+        offers, strangers, signed = finer, fewer, signed + 1
+    if not strangers["total"]:
+        return labels
+    if strangers["total"] > MAX_STRANGERS * name_sets.count():
+        by_groups, fewer = _measured(checkpoint(_group_offers(offers, name_sets, overlap)), labels)
+        offers = by_groups if fewer["total"] < strangers["total"] else offers
+    return connected_components(_stranger_links(offers, name_sets, overlap).union(labels))
 
 
 def header_families(store: ObjectStore, overlap: Fraction) -> DataFrame:
