@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GZIP_MAGIC = b"\x1f\x8b"
 PARQUET_MAGIC = b"PAR1"
+# The magic numbers of gzip, bzip2, zip, Zstandard, xz, PNG and JPEG.
+BINARY_START = re.compile(rb"\x1f\x8b|BZh[1-9]1AY&SY|PK\x03\x04|\x28\xb5\x2f\xfd|\xfd7zXZ\x00|\x89PNG|\xff\xd8\xff")
 # Field separators by name, in the order that breaks ties.
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 

@@ -10,6 +10,9 @@ BYTE_ORDER_MARK = "\ufeff"
 # Matched against a line with a comma put in front. The group is the inside of a closed quoted field,
 # or all that is left after a quote that never closes, or an unquoted field.
 _FIELD = r'(?s),(?:"(?=.*?"(?:,|\z)))?+((?<=").*?(?="(?:,|\z))|".*|[^,]*+)'
+# The same where a backslash escapes the next character. Here the group keeps a closed field's quotes.
+_ESCAPED_QUOTED = r'"(?:[^"\\]++|\\.|"(?!,|\z))*+"'
+_ESCAPED_FIELD = rf'(?s),({_ESCAPED_QUOTED}|".*|[^,]*+)'
 _REGULAR_FIELD = r'(?:"[^"]*+"|[^",]*+)'
 
 
@@ -37,6 +40,17 @@ def split_fields(text: Column) -> Column:
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
 
 
+def split_escaped_fields(text: Column) -> Column:
+    """``split_fields`` in the dialect of Spark's CSV source: within quotes, a backslash escapes a quote or itself."""
+
+    def unquote(field: Column) -> Column:
+        is_closed = field.rlike(rf"(?s)\A{_ESCAPED_QUOTED}\z")
+        return F.when(is_closed, F.regexp_replace(field, r'\\(["\\])|\A"|"\z', "$1")).otherwise(field)
+
+    escaped = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_ESCAPED_FIELD), 1)
+    return F.when(text.contains("\\"), F.transform(escaped, unquote)).otherwise(split_fields(text))
+
+
 def cell_at(fields: Column | str, position: Column | int) -> Column:
     """The field at a position, or null if it is empty or the line has no such field."""
     return F.nullif(F.get(fields, position), F.lit(""))

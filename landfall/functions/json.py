@@ -15,6 +15,9 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the
     first element of an array that ends with the text's own hash. It was one whole value only if that
     hash comes back as the second element.
+
+    The parser has limits, as RFC 8259 allows: 1,000 digits in a number, just under 1,000 levels of nesting, and
+    50,000 characters in a name. A text beyond them counts as no JSON.
     """
     configure(rows.sparkSession)
     seal = F.xxhash64(text)

@@ -26,6 +26,7 @@ EXPECTED_CONTENT = {
 SKETCH_BITS = 14
 # A double is sure to keep this many significant digits.
 DOUBLE_DIGITS = 15
+_POSITION = ["object_id", "col_pos"]
 
 
 def _cells(store: ObjectStore, objects: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ def _per_column(objects: DataFrame, cells: DataFrame, *aggregates: Column) -> Da
     columns = objects.select(
         "object_id", "row_count", F.posexplode(F.arrays_zip("columns", "header_fields")).alias("col_pos", "col")
     ).withColumns({"col_name": F.col("col.columns"), "header_field": F.col("col.header_fields")})
-    position = ["object_id", "col_pos"]
-    return columns.drop("col").join(cells.groupBy(*position).agg(*aggregates), position, "left")
+    return columns.drop("col").join(cells.groupBy(*_POSITION).agg(*aggregates), _POSITION, "left")
 
 
 def _typed_cells(store: ObjectStore, objects: DataFrame) -> DataFrame:
@@ -82,6 +82,21 @@ def typed_summary(store: ObjectStore) -> DataFrame:
     return summary.fillna({"data_type": "string", "value_count": 0}).drop("row_count", "col_name", "header_field")
 
 
+def _cells_of(store: ObjectStore, objects: DataFrame, columns: DataFrame, fact: str) -> DataFrame:
+    """The non-null cells of just those ``columns`` that have a ``fact``, each with it.
+
+    Spark sorts the input of an aggregate of texts. So a first pass over all cells aggregates numbers, and this one
+    fetches the few cells whose text matters.
+    """
+    wanted = columns.dropna(subset=fact).groupBy("object_id").agg(F.collect_list(F.struct("col_pos", fact)).alias("of"))
+    lines = data_lines(store, objects.join(wanted, "object_id"), "of").select("object_id", "fields", F.inline("of"))
+    return lines.withColumn("cell", csv.cell_at("fields", F.col("col_pos"))).dropna(subset="cell").drop("fields")
+
+
+def _day_written() -> Column:
+    return F.substring("cell", 1, 10).try_cast("date")
+
+
 def legacy_time_summary(store: ObjectStore) -> DataFrame:
     """Per column of each object: its type when only times with milliseconds and a zone are parsed.
 
@@ -98,9 +113,13 @@ def legacy_time_summary(store: ObjectStore) -> DataFrame:
         stays_text.alias("stays_text"),
         F.when(is_parsed, F.min("instant")).alias("min_time"),
         F.when(is_parsed, F.max("instant")).alias("max_time"),
-        F.when(stays_text, F.min("cell")).alias("min_text"),
+        F.when(stays_text, F.min(F.when(F.col("instant").isNotNull(), _day_written()))).alias("first_day"),
     )
-    return summary.fillna({"data_type": "string", "stays_text": False}).drop("row_count", "header_field")
+    summary = checkpoint(summary.fillna({"data_type": "string", "stays_text": False}))
+    # The least text is one of the first day, so only those are compared as texts.
+    candidates = _cells_of(store, objects, summary, "first_day").where(_day_written() == F.col("first_day"))
+    least = candidates.groupBy(*_POSITION).agg(F.min("cell").alias("min_text"))
+    return summary.join(least, _POSITION, "left").drop("row_count", "header_field", "first_day")
 
 
 def inference_losses(store: ObjectStore) -> DataFrame:
@@ -130,9 +149,12 @@ def inference_losses(store: ObjectStore) -> DataFrame:
         data_type.alias("data_type"),
         F.count("*").alias("value_count"),
         *(F.when(comes_true[loss], F.count(cells)).otherwise(0).alias(loss) for loss, cells in at_risk.items()),
-        F.least(*(F.when(comes_true[loss], F.min(cells)) for loss, cells in at_risk.items())).alias("example"),
     )
-    return summary.where(F.col("example").isNotNull()).drop("row_count", "header_field")
+    losses = F.array_compact(F.array(*(F.when(F.col(loss) > 0, loss) for loss in comes_true)))
+    summary = checkpoint(summary.withColumn("losses", losses).where(F.size("losses") > 0))
+    lost = _cells_of(store, objects, summary, "losses").withColumn("mask", types.fit_mask(cell))
+    examples = lost.where(F.array_contains("losses", risk)).groupBy(*_POSITION).agg(F.min(cell).alias("example"))
+    return summary.join(examples, _POSITION).drop("row_count", "header_field", "losses")
 
 
 def raw_summary(store: ObjectStore) -> DataFrame:
@@ -166,7 +188,7 @@ def damage_audit(store: ObjectStore) -> DataFrame:
         "header_no",
         "lanes",
         F.array_min("lanes.lane_start").alias("first_no"),
-        F.array_size(csv.split_fields(F.col("header"))).alias("width"),
+        F.array_size(store.split_fields(F.col("header"))).alias("width"),
     )
     is_long = F.array_size(fields) > width
     surplus = F.array_remove(F.slice(fields, width + 1, F.array_size(fields)), "")
@@ -175,7 +197,7 @@ def damage_audit(store: ObjectStore) -> DataFrame:
         join_lines(store.lines, objects)
         .withColumn("text", F.when(is_data_line(), csv.without_carriage_return(line_text)))
         .withColumn("is_irregular", csv.is_irregular(F.col("text")))
-        .withColumn("fields", F.when(~F.col("is_irregular"), csv.split_fields(F.col("text"))))
+        .withColumn("fields", F.when(~F.col("is_irregular"), store.split_fields(F.col("text"))))
         .groupBy("object_id")
         .agg(
             F.count("text").alias("data_lines"),

@@ -13,7 +13,7 @@ from landfall.models import arrivals
 from landfall.models.feed_classifier import FeedClassifier, shape_profiles
 from landfall.models.load_time import LoadTimeModel
 from landfall.operators import logs
-from landfall.operators.quarantine import Declarations
+from landfall.operators.skew import lookup
 from landfall.sources.csv import data_lines, outlines
 from landfall.sources.store import ObjectStore
 from landfall.sources.tables import read_table
@@ -38,10 +38,11 @@ def load_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTO
 def feed_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:
     """Predict from its rows alone the feed of each later or unfiled CSV file, to route misfiled uploads."""
     store = ObjectStore.from_tables(spark, data_dir).files("csv")
-    is_labelled = F.col("feed").isin(Declarations(read_table(spark, data_dir, "feed_columns")).feeds)
+    feeds = read_table(spark, data_dir, "feed_columns").groupBy("feed").agg(F.count("*").alias("declared"))
+    is_labelled = F.col("declared").isNotNull()
     is_example = is_labelled & (F.col("modified_at") < cutoff)
-    objects = outlines(store).where(F.col("row_count") > 0)
-    objects = checkpoint(objects.select("object_id", "feed", "modified_at", "header_no", "lanes"))
+    objects = lookup(outlines(store).where(F.col("row_count") > 0), feeds, ["feed"])
+    objects = checkpoint(objects.select("object_id", "feed", "declared", "modified_at", "header_no", "lanes"))
     profiles = checkpoint(shape_profiles(data_lines(store, objects)))
     model = FeedClassifier.fit(profiles, objects.where(is_example).select("object_id", "feed"))
     others = objects.where(~is_example).select("object_id", F.when(is_labelled, F.col("feed")).alias("known_feed"))

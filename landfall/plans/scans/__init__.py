@@ -35,7 +35,7 @@ def file_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the inferred schema of every CSV file, one row per column."""
-    return schemas.csv_schemas(ObjectStore.from_tables(spark, data_dir).files("csv"))
+    return schemas.csv_schemas(ObjectStore.from_tables(spark, data_dir).files("csv").narrowed())
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import keys
+from landfall.functions import csv, keys
 from landfall.functions.content import binary_kind
 from landfall.sources.tables import read_table
 from landfall.workspace import checkpoint_and_measure
@@ -36,7 +36,8 @@ class ObjectStore:
 
     A row of ``blobs`` has its ``binary_kind``, either its ``raw_bytes`` or the ``uri`` at which they lie, and the
     ``lane_count`` of tasks that may share them. A store that was fetched knows the ``listed_bytes`` of its objects,
-    and may have the address and ``error`` of files that were ``unreadable``.
+    and may have the address and ``error`` of files that were ``unreadable``. ``split_fields`` is its CSV dialect.
+    ``scanned_lanes`` are the lines with a ``lane`` each, if every lane comes out of one task whole and in order.
     """
 
     objects: DataFrame
@@ -44,6 +45,8 @@ class ObjectStore:
     blobs: DataFrame
     listed_bytes: float = 0
     unreadable: DataFrame | None = None
+    split_fields: Callable[[Column], Column] = csv.split_fields
+    scanned_lanes: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ObjectStore:
@@ -99,7 +102,14 @@ class ObjectStore:
                 return content
             return content.join(ids_of(objects, ids["count"]), "object_id", "left_semi")
 
-        return ObjectStore(objects, narrow(self.lines), narrow(self.blobs), ids["size"] or 0, self.unreadable)
+        return replace(
+            self,
+            objects=objects,
+            lines=narrow(self.lines),
+            blobs=narrow(self.blobs),
+            listed_bytes=ids["size"] or 0,
+            scanned_lanes=None if self.scanned_lanes is None else narrow(self.scanned_lanes),
+        )
 
 
 def folder_prefix(folder: str) -> str:
