@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import keys, times
-from landfall.operators.skew import running_max, running_min, with_running
+from landfall.operators.skew import running_max, running_min, running_sum, with_running
+from landfall.workspace import checkpoint
 
 SENDER = ["bucket_name", "folder"]
 UPLOAD_ORDER = ["modified_at", "object_id"]
+TOO_SMALL, TOO_LARGE = "too_small", "too_large"
+# A sender's usual volume is unknown until it has made this many deliveries.
+LEAST_HISTORY = 3
 
 
 def _with_neighbour(objects: DataFrame, **neighbour) -> DataFrame:
@@ -49,3 +53,25 @@ def missed_deliveries(objects: DataFrame, today: date) -> DataFrame:
         .where(F.col("gap_days") > F.col("usual_days"))
         .drop("pauses")
     )
+
+
+def judge_volumes(files: DataFrame, history: int, factor: int) -> DataFrame:
+    """Add ``usual_rows`` and a ``verdict`` on each file's ``row_count``.
+
+    ``usual_rows`` is the lower median over the sender's ``history`` deliveries before it. A file is 'too_small' or
+    'too_large' if it is off by more than ``factor``, 'unjudged' if the usual count is unknown or 0, and else 'normal'.
+    Each delivery hands its count to the next ones, so no task sorts all the files of a sender.
+    """
+    files, slot = checkpoint(_with_neighbour(files, place=running_sum(F.lit(1)))), [*SENDER, "place"]
+    later_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + history)).alias("place")
+    recent = files.select(*SENDER, later_places, "row_count").groupBy(*slot)
+    median = F.get(F.sort_array(F.collect_list("row_count")), ((F.count("*") - 1) / 2).cast("int"))
+    usual_rows = recent.agg(F.when(F.count("*") >= LEAST_HISTORY, median).alias("usual_rows"))
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(F.coalesce(usual, F.lit(0)) == 0, "unjudged")
+        .when(factor * rows < usual, TOO_SMALL)
+        .when(rows > factor * usual, TOO_LARGE)
+        .otherwise("normal")
+    )
+    return files.join(usual_rows, slot, "left").withColumn("verdict", verdict).drop("place")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -22,7 +22,7 @@ from landfall.sinks.tables import BatchTable, save
 from landfall.sources.archives import as_text
 from landfall.sources.csv import read_inferred
 from landfall.sources.store import Store
-from landfall.workspace import checkpoint, checkpoint_and_measure, qualified
+from landfall.workspace import checkpoint, checkpoint_and_measure, list_names, qualified
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def ingest(
     clock: datetime | None = None,
     separate_by: Sequence[str] = (),
     trusted: bool = False,
+    keep_uploads: bool = False,
 ) -> DataFrame:
     """Load the objects that ``requests`` name by ``bucket_name`` and ``object_key``, each into its own folder.
 
@@ -52,8 +53,10 @@ def ingest(
     such object or it cannot be read, and else 'loaded'. An empty bucket or key is rejected too, unless the
     addresses are ``trusted`` because they come from the store itself or from earlier loads.
 
-    An object is read once, however many requests name it, and loading it again replaces its folder under
-    ``root``. Requests that differ in the ``separate_by`` columns get a folder each instead of sharing one.
+    An object is read once, however many requests name it. Each upload of it, told by its time and size, has a folder
+    under ``root``. A load that succeeds replaces the object's earlier rows, and one that fails leaves them alone. With
+    ``keep_uploads``, earlier uploads keep their rows, and an upload that is loaded already is not written again.
+    Requests that differ in the ``separate_by`` columns get a folder each instead of sharing one.
     ``requests`` is read twice, so store it first if it is costly.
     """
     clock = (clock or datetime.now(UTC)).astimezone(UTC)
@@ -64,14 +67,21 @@ def ingest(
     )
 
     chosen = store.fetch(requests.where(refusal.isNull()).groupBy(*ADDRESS).agg(F.min(folder).alias("output_path")))
-    outcomes = loads.finish_loads(chosen.objects, reader.write(chosen, clock))
-    if chosen.unreadable is not None:
-        outcomes = outcomes.unionByName(chosen.unreadable, allowMissingColumns=True)
+    uploads = chosen.objects.withColumn("output_path", F.concat_ws("/", "output_path", loads.upload_name()))
+    settled = [] if chosen.unreadable is None else [chosen.unreadable]
+    if keep_uploads and list_names(requests.sparkSession, root):
+        settled.append(loads.earlier_loads(uploads))
+        chosen = replace(chosen, objects=uploads.join(settled[-1], "object_id", "left_anti")).narrowed()
+    else:
+        chosen = replace(chosen, objects=uploads)
+    outcomes = loads.finish_loads(chosen.objects, reader.write(chosen, clock), keep_uploads)
+    for known in settled:
+        outcomes = outcomes.unionByName(known, allowMissingColumns=True)
 
     is_loaded = F.col("output_path").isNotNull()
     ledger = requests.join(outcomes, ADDRESS, "left")
     if separate_by:
-        ledger = checkpoint(ledger.withColumn("copy_path", F.when(is_loaded, folder)))
+        ledger = checkpoint(ledger.withColumn("copy_path", F.concat(folder, F.lit("/"), keys.file_name("output_path"))))
         loads.copy_loads(ledger.where("copy_path <> output_path").select("output_path", "copy_path"))
         ledger = ledger.drop("output_path").withColumnRenamed("copy_path", "output_path")
     return ledger.withColumns(

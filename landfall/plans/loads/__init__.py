@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from landfall.functions import keys
 from landfall.functions.keys import ADDRESS
 from landfall.functions.lineage import PROCESSING_TIMESTAMP, SOURCE_FILE
-from landfall.operators import ingest, manifests, messages, reconcile
+from landfall.operators import deliveries, ingest, manifests, messages, reconcile
 from landfall.operators.readers import AnythingAsCsv, ByExtension
 from landfall.plans.defaults import CLOCK, METERS
 from landfall.sinks.loads import measure_loads
-from landfall.sinks.tables import BATCH
-from landfall.sources.csv import schema_ddl, select_by_name
+from landfall.sinks.tables import BATCH, save
+from landfall.sources.csv import outlines, schema_ddl, select_by_name
 from landfall.sources.store import ObjectStore
 from landfall.sources.tables import read_table
 from landfall.workspace import checkpoint, escape_glob, run_folder
@@ -109,13 +109,35 @@ def parquet_sink(
 ) -> DataFrame:
     """Load all CSV files, reload those changed since ``reload_since``, and describe what the output then holds.
 
-    A reload replaces the object's own folder and leaves all others alone.
+    A reload replaces the object's own rows and leaves all others alone. Both loads are recorded in ``<root>/ledger``,
+    and a file that could not be written has a row of nulls.
     """
     store, root = ObjectStore.from_tables(spark, data_dir).files("csv"), root or run_folder(spark, "parquet_sink")
-    loaded = ingest.ingest(store.objects.select(*ADDRESS), store, root, clock=clock, trusted=True)
-    changed = store.objects.where(F.col("modified_at") >= reload_since)
-    ingest.ingest(changed.select(*ADDRESS), store, root, clock=reload_clock, trusted=True)
-    return measure_loads(loaded.where(F.col("status") == ingest.LOADED)).where(F.col("row_count") > 0)
+    ledger, changed = ingest.run_ledger(spark, root), store.objects.where(F.col("modified_at") >= reload_since)
+    for run_no, (objects, now) in enumerate([(store.objects, clock), (changed, reload_clock)], 1):
+        ledger.write(ingest.ingest(objects.select(*ADDRESS), store, f"{root}/data", clock=now, trusted=True), run_no)
+    folders = ledger.read().groupBy("object_id").agg(F.max("output_path").alias("output_path"))
+    written = measure_loads(folders.dropna()).where(F.col("row_count") > 0)
+    return written.unionByName(folders.where("output_path IS NULL").select("object_id"), allowMissingColumns=True)
+
+
+def delivery_volume_gate(
+    spark: SparkSession, data_dir: str, root: str | None = None, history: int = 7, factor: int = 4
+) -> DataFrame:
+    """Publish each CSV file unless its row count is far from its sender's recent ones.
+
+    The files that are held back are listed in ``<root>/held``. The result has the rows of each file in the output.
+    """
+    store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "delivery_volume_gate")
+    files = checkpoint(outlines(store.files("csv")).select("object_id", *ADDRESS, "modified_at", "row_count"))
+    judged = checkpoint(deliveries.judge_volumes(files, history, factor))
+    is_held = F.col("verdict").isin(deliveries.TOO_SMALL, deliveries.TOO_LARGE)
+    save(judged.where(is_held), f"{root}/held")
+    ledger = ingest.ingest_and_record(judged.where(~is_held).select(*ADDRESS), store, root, trusted=True)
+    published = measure_loads(ledger.where(F.col("status") == ingest.LOADED))
+    published = published.select("object_id", F.col("row_count").alias("published_rows"))
+    verdicts = judged.select("object_id", "row_count", "usual_rows", "verdict")
+    return verdicts.join(published, "object_id", "left").fillna({"published_rows": 0})
 
 
 def incremental_ingest(
@@ -123,12 +145,14 @@ def incremental_ingest(
 ) -> DataFrame:
     """Load on a schedule: each run takes the CSV files uploaded before its cutoff that the ledger lacks.
 
-    A cutoff of None takes all. The result is the ledger, with the rows that each file has in the output.
+    A cutoff of None takes all. The result is the ledger, with the rows that each file has in the output. A file that
+    no run could load has nulls.
     """
     store, root = ObjectStore.from_tables(spark, data_dir), root or run_folder(spark, "incremental_ingest")
     for cutoff in cutoffs:
         listing = store.objects.where(F.col("modified_at") < cutoff) if cutoff else store.objects
         ingest.ingest_new(listing, store, root)
-    ledger = ingest.run_ledger(spark, root).read().where(F.col("status") == ingest.LOADED)
-    runs = ledger.select("object_id", F.col(BATCH).cast("int").alias("run_no"), "source_file")
-    return runs.join(measure_loads(ledger).select("object_id", "row_count"), "object_id", "left")
+    ledger, is_loaded = ingest.run_ledger(spark, root).read(), F.col("status") == ingest.LOADED
+    run_no = F.min(F.when(is_loaded, F.col(BATCH))).cast("int").alias("run_no")
+    runs = ledger.groupBy("object_id").agg(run_no, F.max("source_file").alias("source_file"))
+    return runs.join(measure_loads(ledger.where(is_loaded)).select("object_id", "row_count"), "object_id", "left")

@@ -10,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.json import ParseOptions, ReadOptions, read_json
 
 from landfall.functions.lineage import PROCESSING_TIMESTAMP, SOURCE_FILE
 from landfall.session import ship_with_tasks
@@ -109,6 +110,22 @@ def _json_value(value: Any, wanted: pa.DataType) -> Any:
     return float(str(value)) if pa.types.is_floating(wanted) else value
 
 
+def _with_distinct_names(arrow_type: pa.DataType) -> pa.DataType:
+    """A JSON column's type with ``distinct_names`` at every depth."""
+    if pa.types.is_struct(arrow_type):
+        return pa.struct(zip(distinct_names(arrow_type.names), (_with_distinct_names(one.type) for one in arrow_type)))
+    return pa.list_(_with_distinct_names(arrow_type.value_type)) if pa.types.is_list(arrow_type) else arrow_type
+
+
+def _parse_uniform(texts: pa.Array, row_type: pa.StructType) -> list[pa.Array]:
+    """Parse lines with Arrow's reader. It raises on a column of mixed sorts, and on a name that an object repeats."""
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.fill_null("{}")), "\n")[0].as_buffer()
+    reading = ReadOptions(use_threads=False, block_size=lines.size + 1)
+    table = read_json(pa.BufferReader(lines), reading, ParseOptions(explicit_schema=pa.schema(row_type)))
+    table.validate(full=True)
+    return [table[name].combine_chunks() for name in row_type.names]
+
+
 def json_builder(paths: list[dict]) -> Builder:
     """Turns pairs of ``text`` and ``corrupt_line`` into the nested columns that ``paths`` describe."""
     tree: dict[tuple, dict] = {}
@@ -129,8 +146,12 @@ def json_builder(paths: list[dict]) -> Builder:
             return pa.array([_json_value(value, field.type) for value in values], field.type)
 
     def build(rows: pa.StructArray) -> pa.RecordBatch:
-        documents = [json.loads(text or "{}") for text in rows.field("text").to_pylist()]
-        columns = [column(documents, field) for field in row_type]
+        try:
+            columns = _parse_uniform(rows.field("text"), row_type)
+        except pa.ArrowException:
+            documents = [json.loads(text or "{}") for text in rows.field("text").to_pylist()]
+            columns = [column(documents, field) for field in row_type]
+        columns = [values.view(_with_distinct_names(values.type)) for values in columns]
         batch = pa.RecordBatch.from_arrays([*columns, rows.field("corrupt_line")], [*row_type.names, CORRUPT_RECORD])
         return batch if has_corrupt_lines else batch.remove_column(len(columns))
 

@@ -2,7 +2,8 @@
 
 Spark's Parquet writer takes one schema per job, and deliveries come in as many schemas as there are
 senders. So Spark splits the fields, infers the types and brings each lane of an object to one task, and
-that task writes the lane as one part file through Arrow. The lines are read once and shuffled once.
+that task writes the lane as one part file through Arrow. The splits of real files are written as they are
+scanned. The lines of a table are in no order, so they are shuffled once.
 
 The ``write_*`` functions take a store whose objects have an ``output_path``. They are lazy and return a
 receipt per part; ``finish_loads`` turns receipts into one outcome per object.
@@ -22,15 +23,18 @@ from landfall.sinks import parts
 from landfall.sinks.columns import csv_builder, json_builder
 from landfall.sources.csv import column_types, inferred_layouts, layouts, outlines
 from landfall.sources.json import infer_paths, read_documents
-from landfall.sources.lines import content_text, is_content_line, is_data_line, lane_of
-from landfall.sources.parquet import with_lanes
+from landfall.sources.lines import content_text, is_content_line, is_data_line, with_filled_lanes
+from landfall.sources.parquet import read_blobs, with_lanes
 from landfall.sources.store import ObjectStore
 from landfall.tasks import map_files, map_partitions, spread
-from landfall.workspace import checkpoint
+from landfall.workspace import checkpoint, checkpoint_and_measure
+
+# The heads of scanned lanes are broadcast up to this size. Beyond it, the lines are shuffled to them.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def load_folder(root: str, *identity: str) -> Column:
-    """A load's folder under ``root``, named by a digest of its bucket, key and further ``identity`` columns.
+    """An object's folder under ``root``, named by a digest of its bucket, key and further ``identity`` columns.
 
     Equal file names never collide, and no character of a key can lead out of the root. The digest's first
     digits spread the folders over subfolders; the stem is appended for people who browse them.
@@ -40,6 +44,11 @@ def load_folder(root: str, *identity: str) -> Column:
     return F.concat(F.lit(f"{root}/"), F.regexp_replace(digest, "(..)(.{30}).*", "$1/$2-"), label)
 
 
+def upload_name() -> Column:
+    """The name of a listed upload's folder within that of its object. Another upload has another time or size."""
+    return F.concat_ws("-", F.lit("upload"), F.unix_micros("modified_at"), "size_bytes")
+
+
 def _head(lane: Column, **details: Column) -> Column:
     """What a task needs to know to write one part, as JSON. A mostly null struct would be slow to pass to Arrow."""
     source_file = keys.file_name("object_key").alias("source_file")
@@ -50,39 +59,37 @@ def _head(lane: Column, **details: Column) -> Column:
 def _in_lanes(store: ObjectStore) -> ObjectStore:
     """The store with each lane of its lines in one partition, which adaptive execution never splits.
 
-    Finding the headers, inferring the types and writing all read this one shuffle.
+    Where that takes a shuffle, finding the headers, inferring the types and writing all read this one.
     """
-    return replace(store, lines=spread(store.lines, "object_id", lane_of("line_no"), work_bytes=store.listed_bytes))
+    if store.scanned_lanes is not None:
+        return replace(store, lines=store.scanned_lanes)
+    lines = spread(with_filled_lanes(store.lines), "object_id", "lane", work_bytes=store.listed_bytes)
+    return replace(store, lines=lines)
 
 
-def _lines_by_part(lines: DataFrame, objects: DataFrame, is_row: Column, **details: Column) -> DataFrame:
+def _lines_by_part(store: ObjectStore, objects: DataFrame, is_row: Column, **details: Column) -> DataFrame:
     """The ``text`` of the rows among lines ``_in_lanes``, in order. The first line of a part carries its ``head``."""
     lane, line_no = F.coalesce("lane", F.lit(0)), F.col("line_no")
     heads = objects.select("*", F.inline_outer("lanes")).select(
         "object_id", lane.alias("lane"), "lane_start", "header_no", "header", _head(lane, **details)
     )
-    opens_part = line_no.eqNullSafe(F.col("lane_start"))
-    return (
-        lines.withColumn("lane", lane_of(line_no))
-        .join(heads.hint("shuffle_hash"), ["object_id", "lane"], "right")
-        .select(
-            "object_id",
-            "lane",
-            line_no,
-            F.when(opens_part, F.col("head")).alias("head"),
-            F.when(is_row, content_text()).alias("text"),
-        )
-        .sortWithinPartitions("object_id", "lane", "line_no")
-        .select("head", "text")
-    )
+    head = F.when(line_no.eqNullSafe(F.col("lane_start")), F.col("head")).alias("head")
+    text, part = F.when(is_row, content_text()).alias("text"), ["object_id", "lane"]
+    if store.scanned_lanes is not None:
+        heads, size = checkpoint_and_measure(heads, bytes=F.sum(F.octet_length(F.concat_ws("", "head", "header"))))
+        if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+            without_lines = heads.where("lane_start IS NULL").select("head", F.lit(None).cast("string"))
+            return store.lines.join(F.broadcast(heads), part).select(head, text).union(without_lines)
+    rows = store.lines.join(heads.hint("shuffle_hash"), part, "right").select(*part, line_no, head, text)
+    return rows.sortWithinPartitions(*part, "line_no").select("head", "text")
 
 
 def _write_fields(
-    lines: DataFrame, objects: DataFrame, is_row: Column, columns: Column, types: Column, clock: datetime
+    store: ObjectStore, objects: DataFrame, is_row: Column, columns: Column, types: Column, clock: datetime
 ) -> DataFrame:
     layout = F.struct(columns.alias("columns"), types.alias("types"))
-    rows = _lines_by_part(lines, objects, is_row, layout=layout, column_count=F.size("columns"))
-    rows = rows.select("head", csv.split_fields(F.col("text")).alias("content"))
+    rows = _lines_by_part(store, objects, is_row, layout=layout, column_count=F.size("columns"))
+    rows = rows.select("head", store.split_fields(F.col("text")).alias("content"))
     return map_partitions(rows, partial(parts.write_lines, csv_builder, clock), parts.RECEIPT)
 
 
@@ -90,7 +97,7 @@ def write_csv(store: ObjectStore, clock: datetime, legacy_times: bool = False) -
     """Read each object with its header and its own inferred types, and write it."""
     store = _in_lanes(store)
     objects, types = inferred_layouts(store), column_types(legacy_times)
-    return _write_fields(store.lines, objects, is_data_line(), F.col("columns"), types, clock)
+    return _write_fields(store, objects, is_data_line(), F.col("columns"), types, clock)
 
 
 def write_raw_csv(store: ObjectStore, clock: datetime) -> DataFrame:
@@ -98,7 +105,7 @@ def write_raw_csv(store: ObjectStore, clock: datetime) -> DataFrame:
     store = _in_lanes(store)
     columns = F.transform("columns", lambda _, position: csv.positional_name(position))
     types = F.array_repeat(F.lit("string"), F.size("columns"))
-    return _write_fields(store.lines, layouts(store), is_content_line(), columns, types, clock)
+    return _write_fields(store, layouts(store), is_content_line(), columns, types, clock)
 
 
 def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
@@ -106,15 +113,15 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
 
     Lines that are not JSON objects are kept in an extra column, ``_corrupt_record``.
     """
-    objects = checkpoint(outlines(store))
-    paths = infer_paths(read_documents(store, objects))
+    paths = infer_paths(read_documents(store, outlines(store)))
     schemas = paths.groupBy("object_id").agg(
         F.collect_list(F.struct("field_path", "data_type")).alias("paths"),
         F.count_if(F.size("field_path") == 1).cast("int").alias("width"),
     )
+    store = _in_lanes(store)
     rows = _lines_by_part(
-        _in_lanes(store).lines,
-        objects.join(schemas, "object_id", "left"),
+        store,
+        outlines(store).join(schemas, "object_id", "left"),
         is_content_line(),
         layout=F.coalesce("paths", F.array()),
         column_count=F.coalesce("width", F.lit(0)),
@@ -134,11 +141,19 @@ def write_parquet(store: ObjectStore, clock: datetime) -> DataFrame:
     return map_files(files, partial(parts.write_parquet_blob, clock), parts.RECEIPT)
 
 
-def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
+def earlier_loads(objects: DataFrame) -> DataFrame:
+    """The outcomes, as ``finish_loads`` gave them, of those ``objects`` whose ``output_path`` holds a whole load."""
+    folders = spread(objects.select("object_id", *keys.ADDRESS, "output_path"), "object_id")
+    schema = f"{folders.schema.toDDL()}, row_count bigint, column_count int, filled_cells bigint, schema string"
+    return checkpoint(map_files(folders, parts.read_summary, schema))
+
+
+def finish_loads(objects: DataFrame, receipts: DataFrame, keep_uploads: bool = True) -> DataFrame:
     """Run the writes, check every folder against its receipts, and give one outcome per object.
 
     An outcome has the object's id and address, and either an ``error`` or the load's ``row_count``,
     ``column_count``, ``filled_cells``, ``schema`` and ``output_path``. A fault of the output store raises instead.
+    Without ``keep_uploads``, a load that succeeds takes the rows out of the folders of its object's other uploads.
     """
     totals = spread(receipts, "object_id").groupBy("object_id")
     totals = totals.agg(
@@ -146,9 +161,10 @@ def finish_loads(objects: DataFrame, receipts: DataFrame) -> DataFrame:
         *(F.max(name).alias(name) for name in ("column_count", "schema", "output_path", "error")),
         F.collect_list("part").alias("parts"),
     )
-    addresses = objects.select("object_id", *keys.ADDRESS)
-    loads = map_files(totals, parts.settle_folder, totals.schema).join(addresses, "object_id")
-    results = ("row_count", "column_count", "filled_cells", "schema", "output_path")
+    source = ["source_uri", "size_bytes", "modified_at"] if "source_uri" in objects.columns else []
+    loads = totals.join(objects.select("object_id", *keys.ADDRESS, *source), "object_id")
+    loads = map_files(loads, partial(parts.settle_folder, keep_uploads=keep_uploads), loads.schema)
+    results = (*parts.SUMMARY_FIELDS, "output_path")
     unless_failed = (F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in results)
     return checkpoint(loads.select("object_id", *keys.ADDRESS, *unless_failed, "error"))
 
@@ -164,19 +180,30 @@ def copy_loads(copies: DataFrame) -> None:
     copied.write.format("noop").mode("append").save()
 
 
-def measure_loads(loads: DataFrame) -> DataFrame:
+def measure_loads(loads: DataFrame, cells: bool = False) -> DataFrame:
     """Read the folders in ``output_path`` back, and describe what they hold for each ``object_id``.
 
-    Gives ``row_count`` and the least and greatest processing time, ``first_written`` and ``last_written``.
+    Gives ``row_count`` and the least and greatest processing time, ``first_written`` and ``last_written``. With
+    ``cells``, all columns are read to count the ``filled_cells`` outside the lineage columns too.
     """
     files = spread(_with_parts(loads.select("object_id", "output_path")), "output_path", "part")
-    schema = "object_id bigint, row_count bigint, first_written timestamp, last_written timestamp"
+    schema = "object_id bigint, row_count bigint, filled_cells bigint, first_written timestamp, last_written timestamp"
     return (
-        map_files(files, parts.measure_part, schema)
+        map_files(files, partial(parts.measure_part, cells=cells), schema)
         .groupBy("object_id")
         .agg(
-            F.sum("row_count").alias("row_count"),
+            *(F.sum(name).alias(name) for name in (("row_count", "filled_cells") if cells else ("row_count",))),
             F.min("first_written").alias("first_written"),
             F.max("last_written").alias("last_written"),
         )
     )
+
+
+def read_loads(loads: DataFrame, schema: str) -> DataFrame:
+    """The rows in the folders ``output_path``, each with its ``object_id``, under one ``schema`` given as DDL."""
+    files = _with_parts(loads.select("object_id", "output_path"))
+    blobs = files.withColumns({"uri": F.concat_ws("/", "output_path", "part"), "lane_count": F.lit(1)})
+    rows, damaged = read_blobs(blobs, schema)
+    if fault := damaged.first():
+        raise OSError(f"the load of object {fault.object_id} cannot be read: {fault.error}")
+    return rows

@@ -2,6 +2,9 @@
 
 A part's name and content depend only on its object's lines. A task that is retried, or runs twice, writes
 the same file again, so a lost executor neither loses nor doubles rows.
+
+Each upload of an object has a folder of its own, so writing one never touches the load of another. The folder gets
+its summary only once all parts are there.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from landfall.functions.lineage import PROCESSING_TIMESTAMP
+from landfall.functions.lineage import PROCESSING_TIMESTAMP, SOURCE_FILE
 from landfall.session import ship_with_tasks
 from landfall.sinks.columns import Builder, stamp, type_name
 from landfall.sources.parquet import decode
@@ -32,9 +35,11 @@ RECEIPT = (
     "object_id bigint, output_path string, part string, row_count bigint, column_count int, filled_cells bigint, "
     "schema string, error string"
 )
+SUMMARY = "_LOADED.json"
+SUMMARY_FIELDS = ("row_count", "column_count", "filled_cells", "schema")
 # These fail one object. An OSError is a fault of the output store, and fails the task.
 _BAD_CONTENT = (ValueError, NotImplementedError, RecursionError)
-_PART_NAME = re.compile(r"part-[0-9]{5}\.parquet")
+_PART_NAME = re.compile(r"part-[0-9]{5,}\.parquet")
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -107,22 +112,61 @@ def _parts_in(storage: Storage, folder: str) -> set[str]:
     return {file.base_name for file in storage.entries(folder) if file.size and _PART_NAME.fullmatch(file.base_name)}
 
 
-def settle_folder(storage: Storage, load: dict) -> Iterator[dict]:
-    """Make sure that a load's folder holds the rows of its ``parts`` and no others.
+def read_summary(storage: Storage, load: dict) -> Iterator[dict]:
+    """The load with the figures of the whole load that its ``output_path`` holds already, if it holds one."""
+    path = f"{load['output_path']}/{SUMMARY}"
+    if storage.info(path).size:
+        with storage.open(path) as summary:
+            yield {**load, **json.load(summary)}
+
+
+def _write_summary(storage: Storage, folder: str, content: str) -> None:
+    with storage.create(f"{folder}/{SUMMARY}") as summary:
+        summary.write(content.encode())
+
+
+def _take_rows_out(storage: Storage, folder: str, names: set[str]) -> None:
+    """Rewrite parts without rows, so that readers which already listed them still find a file."""
+    for name in names:
+        with storage.open(f"{folder}/{name}") as part:
+            file = pq.ParquetFile(part)
+        if file.metadata.num_rows:
+            with storage.create(f"{folder}/{name}") as out:
+                pq.write_table(file.schema_arrow.empty_table(), out)
+
+
+def _source_has_changed(storage: Storage, load: dict) -> bool:
+    info = load.get("source_uri") and storage.info(load["source_uri"])
+    return bool(info) and (info.size, info.mtime) != (load["size_bytes"], load["modified_at"])
+
+
+def settle_folder(storage: Storage, load: dict, keep_uploads: bool = True) -> Iterator[dict]:
+    """Make sure that a load's folder holds all the rows of its upload or none.
 
-    A load whose parts are missing gets an error. Surplus parts are rewritten without rows, so that readers which
-    already listed them still find a file. They are left by an earlier load of an object that has since shrunk,
-    or by a load of which only some lanes succeeded.
+    A load gets an error if one of its ``parts`` is missing, or if its file was replaced while it was read. A load with
+    an error takes back the parts that it wrote, unless an earlier load of the same upload had completed them.
     """
-    if written := set(load["parts"]):
-        folder = load["output_path"]
-        found = _parts_in(storage, folder)
-        if written <= found:
-            for surplus in found if load["error"] else found - written:
-                with storage.open(f"{folder}/{min(written)}") as part, storage.create(f"{folder}/{surplus}") as out:
-                    pq.write_table(pq.read_schema(part).empty_table(), out)
-        else:
-            load["error"] = f"output is missing: {min(written - found)}"
+    if not (written := set(load["parts"])):
+        yield load
+        return
+    folder = load["output_path"]
+    found = _parts_in(storage, folder)
+    if not written <= found:
+        load["error"] = f"output is missing: {min(written - found)}"
+    elif _source_has_changed(storage, load):
+        load["error"] = "the file changed while it was being read"
+
+    if not load["error"]:
+        _take_rows_out(storage, folder, found - written)
+        _write_summary(storage, folder, json.dumps({name: load[name] for name in SUMMARY_FIELDS}))
+        parent, _, own = folder.rpartition("/")
+        for upload in [] if keep_uploads else storage.entries(parent):
+            if upload.base_name != own and not upload.is_file:
+                other = f"{parent}/{upload.base_name}"
+                _write_summary(storage, other, "")
+                _take_rows_out(storage, other, _parts_in(storage, other))
+    elif not any(read_summary(storage, load)):
+        _take_rows_out(storage, folder, found)
     yield load
 
 
@@ -138,13 +182,23 @@ def copy_part(storage: Storage, copy: dict) -> Iterator[dict]:
         storage.open(f"{copy['output_path']}/{copy['part']}") as source,
         storage.create(f"{copy['copy_path']}/{copy['part']}") as target,
     ):
-        shutil.copyfileobj(source, target, min(source.size(), 1 << 23))
+        shutil.copyfileobj(source, target, 1 << 23)
     yield copy
 
 
-def measure_part(storage: Storage, load: dict) -> Iterator[dict]:
-    """Read a ``part`` back, and add its number of rows and the span of their processing times."""
+def measure_part(storage: Storage, load: dict, cells: bool) -> Iterator[dict]:
+    """Read a ``part`` back. Counts each row group's rows, and if asked its filled ``cells``."""
+    lineage = [PROCESSING_TIMESTAMP, SOURCE_FILE]
     with storage.open(f"{load['output_path']}/{load['part']}") as part:
-        times = pq.ParquetFile(part).read([PROCESSING_TIMESTAMP], use_threads=False)[PROCESSING_TIMESTAMP]
-    span = pc.min_max(times)
-    yield {**load, "row_count": len(times), "first_written": span["min"].value, "last_written": span["max"].value}
+        file = pq.ParquetFile(part)
+        for group in range(file.num_row_groups or 1):
+            groups = range(file.num_row_groups)[group : group + 1]
+            rows = file.read_row_groups(groups, None if cells else lineage, use_threads=False)
+            span = pc.min_max(rows[PROCESSING_TIMESTAMP])
+            yield {
+                **load,
+                "row_count": len(rows),
+                "filled_cells": sum(len(values) - values.null_count for values in rows.drop_columns(lineage).columns),
+                "first_written": span["min"].value,
+                "last_written": span["max"].value,
+            }

@@ -33,14 +33,15 @@ def with_column_names(objects: DataFrame, header_fields: Column) -> DataFrame:
 
 def outlines(store: ObjectStore) -> DataFrame:
     """Every object's listing row with its ``feed`` and its outline. Without lines, ``row_count`` is 0."""
-    return store.objects.join(outline(store.lines), "object_id", "left").withColumns(
+    are_shuffled = "lane" in store.lines.columns and store.scanned_lanes is None
+    return store.objects.join(outline(store.lines, are_shuffled), "object_id", "left").withColumns(
         {"feed": keys.feed("object_key"), "row_count": F.coalesce("row_count", F.lit(0))}
     )
 
 
 def layouts(store: ObjectStore) -> DataFrame:
     """``outlines`` with the column names. An object without a header has no columns."""
-    return with_column_names(outlines(store), csv.split_fields(F.col("header")))
+    return with_column_names(outlines(store), store.split_fields(F.col("header")))
 
 
 def data_lines(store: ObjectStore, objects: DataFrame, *facts: Column | str) -> DataFrame:
@@ -52,7 +53,7 @@ def data_lines(store: ObjectStore, objects: DataFrame, *facts: Column | str) ->
     return (
         lines.where(is_data_line())
         .withColumn("text", csv.without_carriage_return(F.col("line_text")))
-        .withColumn("fields", csv.split_fields(F.col("text")))
+        .withColumn("fields", store.split_fields(F.col("text")))
     )
 
 
@@ -99,17 +100,17 @@ def select_by_name(table: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return table.select(*(convert(name, wanted).alias(name) for name, wanted in schema.items()))
 
 
-def _cell_kinds(lines: DataFrame) -> DataFrame:
+def _cell_kinds(store: ObjectStore) -> DataFrame:
     """Per object and position, the ``kinds`` of cell that occur, each with the last line that has it.
 
     A kind counts for a column's type if it occurs after the header. So types are inferred without knowing
     the headers first, and without moving a line. A position has a hundred kinds at the very most.
     """
     cell, mask, line_text = F.col("cell"), F.col("mask"), F.col("line_text")
-    fields = F.when(~csv.is_blank(line_text), csv.split_fields(csv.without_carriage_return(line_text)))
+    fields = F.when(~csv.is_blank(line_text), store.split_fields(csv.without_carriage_return(line_text)))
     digits = F.least(types.digit_count(cell), F.lit(types.MAX_PRECISION + 1))
     return (
-        lines.select("object_id", "line_no", F.posexplode(fields).alias("col_pos", "cell"))
+        store.lines.select("object_id", "line_no", F.posexplode(fields).alias("col_pos", "cell"))
         .withColumn("mask", F.when(cell != "", types.fit_mask(cell)))
         .withColumn("digits", F.when(types.fits(mask, types.DECIMAL), digits))
         .groupBy("object_id", "col_pos", "mask", "digits")
@@ -132,13 +133,12 @@ def inferred_layouts(store: ObjectStore) -> DataFrame:
 
     unknown = F.lit(None).cast("int")
     no_cells = F.struct(unknown.alias("mask"), unknown.alias("digits"))
-    kinds = F.slice(F.coalesce("kinds", F.array()), 1, F.size("columns"))
-    return (
-        layouts(store)
-        .join(_cell_kinds(store.lines), "object_id", "left")
-        .withColumn("fits", F.transform(kinds, lambda of_column: F.aggregate(of_column, no_cells, add)))
-        .drop("kinds")
-    )
+
+    def fit_at(_: Column, position: Column) -> Column:
+        return F.coalesce(F.aggregate(F.get("kinds", position), no_cells, add), no_cells)
+
+    objects = layouts(store).join(_cell_kinds(store), "object_id", "left")
+    return objects.withColumn("fits", F.transform("columns", fit_at)).drop("kinds")
 
 
 def column_types(legacy_times: bool = False) -> Column:
@@ -155,7 +155,7 @@ def read_inferred(store: ObjectStore, legacy_times: bool = False) -> DataFrame:
     object_id, header_no, names, data_types = found[0]
 
     lines = store.lines.where(F.col("object_id") == object_id).withColumn("header_no", F.lit(header_no))
-    fields = csv.split_fields(csv.without_carriage_return(F.col("line_text")))
+    fields = store.split_fields(csv.without_carriage_return(F.col("line_text")))
     rows = lines.where(is_data_line()).select(fields.alias("fields"))
     cells = rows.select(*(csv.cell_at("fields", position).alias(f"_c{position}") for position in range(len(names))))
     return cells.select(*map(types.parse_as, map(F.col, cells.columns), data_types)).toDF(*names)

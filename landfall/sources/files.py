@@ -1,7 +1,7 @@
 """A store of real files, on S3, GCS, HDFS or a mounted file system.
 
-Tasks open the files that a table of addresses names, so no list of paths is ever collected, and a listener
-never lists a bucket. A text file is read in ranges of bytes, by as many tasks as its size calls for.
+Tasks look up the files that a table of addresses names, so a listener never lists a bucket, and a missing or damaged
+file fails alone. Spark's own file source then reads those that hold text.
 """
 
 from __future__ import annotations
@@ -14,23 +14,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import keys
-from landfall.functions.content import GZIP_MAGIC, binary_kind
+from landfall.functions import csv, keys
+from landfall.functions.content import BINARY_START, PARQUET_MAGIC, binary_kind
 from landfall.functions.keys import ADDRESS
 from landfall.session import ship_with_tasks
-from landfall.sources.lines import CHUNK_SCHEMA, MAX_LANES, split_chunks
+from landfall.sources.archives import CHECKED_CODECS, damage_in
+from landfall.sources.lines import MAX_LANES
 from landfall.sources.store import ObjectStore, folder_prefix
 from landfall.sources.tables import stream_reader
+from landfall.sources.text_files import file_id, read_text_files
 from landfall.storage import Storage
 from landfall.tasks import map_files, spread
-from landfall.workspace import checkpoint, checkpoint_and_measure, escape_glob, qualified, run_folder
+from landfall.workspace import checkpoint_and_measure, escape_glob, qualified, run_folder
 
 ship_with_tasks(__name__)
 
-RANGE_BYTES = 8 << 20
-_RANGES_PER_LANE = 16
-_PROBE_BYTES = 4096
-_TEXT_FORMATS = ("csv", "json")
+# A task decodes about this much of a Parquet file.
+LANE_BYTES = 128 << 20
 _LISTING = "bucket_name string, object_key string, size_bytes bigint, modified_at timestamp"
 # A file system would resolve an empty segment, '.' or '..' to another file, perhaps outside the store.
 _DETOUR = r"(?:\A|/)\.{0,2}(?:/|\z)"
@@ -48,43 +48,25 @@ def _list_folder(storage: Storage, folder: dict) -> Iterator[dict]:
 
 
 def _probe(storage: Storage, file: dict) -> Iterator[dict]:
-    """Add the file's size and time and, if it is binary, its ``edges``: the first and the last four bytes."""
+    """Add the file's size and time, and the ``edges`` of a binary format: the first and the last four bytes."""
+    uri = file["source_uri"]
     try:
-        info = storage.info(file["uri"])
+        info = storage.info(uri)
         if not info.is_file:
             return
         file.update(size_bytes=info.size, modified_at=info.mtime)
-        if not file["is_named_as_text"]:
-            with storage.open(file["uri"]) as stream:
-                start = stream.read(_PROBE_BYTES)
-                if start.startswith(GZIP_MAGIC) or b"\0" in start:
-                    file["edges"] = start[:4] + stream.read_at(4, max(info.size - 4, 0))
+        with storage.open(uri) as stream:
+            if (ending := uri.rpartition(".")[2]) in CHECKED_CODECS:
+                file["error"] = damage_in(stream, ending)
+            else:
+                start, _, end = stream.read(16), stream.seek(-4, io.SEEK_END), stream.read(4)
+                if BINARY_START.match(start) or start[:4] == end == PARQUET_MAGIC or ending.lower() == "parquet":
+                    file["edges"] = start[:4] + end
     except (OSError, pa.ArrowException) as error:
         file["error"] = str(error)
     yield file
 
 
-def _read_range(storage: Storage, piece: dict) -> Iterator[dict]:
-    """The lines that start from byte ``start`` up to ``end``. Bytes that are not UTF-8 become U+FFFD."""
-    try:
-        with storage.open(piece["uri"]) as file:
-            stream = io.BufferedReader(file, 1 << 16)
-            if piece["start"]:
-                stream.seek(piece["start"] - 1)
-                stream.readline(piece["end"] - piece["start"] + 1)
-            chunk = stream.read(max(piece["end"] - stream.tell(), 0))
-            if chunk and not chunk.endswith(b"\n"):
-                chunk += stream.readline()
-        info = storage.info(piece["uri"])
-    except (OSError, pa.ArrowException) as error:
-        yield {**piece, "error": str(error)}
-        return
-    if (info.size, info.mtime) != (piece["size_bytes"], piece["modified_at"]):
-        yield {**piece, "error": "the file changed while it was being read"}
-    elif chunk:
-        yield {**piece, "first_no": piece["start"] + 1, "chunk": chunk.removesuffix(b"\n").decode(errors="replace")}
-
-
 class FileStore:
     """The store whose object ``(bucket, key)`` is the file ``<base>/<bucket>/<key>``.
 
@@ -133,30 +115,33 @@ class FileStore:
     def fetch(self, wanted: DataFrame) -> ObjectStore:
         """The visible objects that ``wanted`` names. It has one row per address, whose columns they keep.
 
-        Text is read once and checkpointed, so that all later passes see the same lines even if the file is
-        replaced meanwhile. Object ids hold for this result only. Line numbers count from 1, but jump ahead to the
-        byte position after every ``RANGE_BYTES``.
+        Compressed text counts as text, and a backslash escapes a quote in it, as in Spark's CSV source. An object's id
+        depends on its address alone. The paths of the text files pass through this process, since Spark's readers
+        take them as arguments, so fetch a very large listing in portions.
         """
         files, listed_bytes = self._probed(wanted)
-        chunks = checkpoint(map_files(self._ranges(files, listed_bytes), _read_range, CHUNK_SCHEMA))
-        faults = (rows.where(F.col("error").isNotNull()).select("object_id", "error") for rows in (files, chunks))
-        errors = checkpoint(DataFrame.union(*faults).groupBy("object_id").agg(F.min("error").alias("error")))
-
-        objects = files.drop("uri", "edges", "error")
-        lane_count = F.least(F.ceil(F.col("size_bytes") / (RANGE_BYTES * _RANGES_PER_LANE)), F.lit(MAX_LANES))
-        blobs = files.where(F.col("edges").isNotNull()).select(
+        is_sound, is_blob = F.col("error").isNull(), F.col("edges").isNotNull()
+        paths = files.where(is_sound & ~is_blob & (F.col("size_bytes") > 0)).select("source_uri")
+        texts = read_text_files(self.spark, paths.toArrow()["source_uri"].to_pylist())
+        errors = files.where(~is_sound).select("object_id", "error").union(texts.others)
+
+        objects = files.drop("edges", "error")
+        lane_count = F.least(F.floor(F.col("size_bytes") / LANE_BYTES) + 1, F.lit(MAX_LANES))
+        blobs = files.where(is_blob).select(
             "object_id",
             F.lit(None).cast("binary").alias("raw_bytes"),
             binary_kind("edges").alias("binary_kind"),
-            "uri",
+            F.col("source_uri").alias("uri"),
             lane_count.alias("lane_count"),
         )
         return ObjectStore(
             objects=objects.join(errors, "object_id", "left_anti"),
-            lines=split_chunks(chunks),
+            lines=texts.lines,
             blobs=blobs,
             listed_bytes=listed_bytes,
             unreadable=objects.join(errors, "object_id").select(*ADDRESS, "error"),
+            split_fields=csv.split_escaped_fields,
+            scanned_lanes=texts.scanned_lanes,
         )
 
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:
@@ -171,26 +156,14 @@ class FileStore:
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(ADDRESS, "string"))))
 
     def _probed(self, wanted: DataFrame) -> tuple[DataFrame, int]:
-        """The wanted files that exist, each with a new ``object_id``, and their total size."""
+        """The wanted files that exist, each with its ``object_id`` and ``source_uri``, and their total size."""
         files = wanted.drop("object_id", "size_bytes", "modified_at")
         files = files.where(is_plain_address() & keys.is_visible("object_key"))
-        files = spread(files.withColumn("uri", self._uri()), "uri")
+        files = spread(files.withColumn("source_uri", self._uri()), "source_uri")
         schema = f"{files.schema.toDDL()}, size_bytes bigint, modified_at timestamp, edges binary, error string"
-        files = files.withColumn("is_named_as_text", keys.file_format("object_key").isin(*_TEXT_FORMATS))
-        files, size = checkpoint_and_measure(
-            map_files(files, _probe, schema).withColumn("object_id", F.monotonically_increasing_id()),
-            total=F.sum("size_bytes"),
+        is_misnamed = F.col("edges").isNotNull() & keys.file_format("object_key").isin("csv", "json")
+        files = map_files(files, _probe, schema).withColumns(
+            {"object_id": file_id("source_uri"), "error": F.coalesce("error", F.when(is_misnamed, "not a text object"))}
         )
+        files, size = checkpoint_and_measure(files, total=F.sum("size_bytes"))
         return files, size["total"] or 0
-
-    @staticmethod
-    def _ranges(files: DataFrame, listed_bytes: int) -> DataFrame:
-        """The ``start`` and ``end`` of each range of each text file."""
-        size = F.col("size_bytes")
-        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(RANGE_BYTES))).alias("start")
-        ranges = (
-            files.where(F.col("edges").isNull() & F.col("error").isNull() & (size > 0))
-            .select("object_id", "uri", "size_bytes", "modified_at", starts)
-            .withColumn("end", F.least(F.col("start") + RANGE_BYTES, size))
-        )
-        return spread(ranges, "object_id", "start", work_bytes=listed_bytes)

@@ -27,6 +27,14 @@ _TYPE_OF_SORTS = {
     _SORTS[float]: "double",
     _SORTS[int] | _SORTS[float]: "double",
 }
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# In valid JSON: all up to the next string value or number, and then that value. Names and over-long integers stay.
+_NEXT_VALUE = (
+    rf'\G((?:[^"0-9-]++|"{_STRING_BODY}"\s*+:|-?[0-9]{{19,}}+(?![.eE]))*+)'
+    rf'(?:(?<quote>"){_STRING_BODY}"|-?[0-9]++(?:(?<point>[.eE])[-+0-9eE]++)?)'
+)
+# Every string becomes "11", every integer 11, and every other number 1.1 or 1e1.
+_STAND_IN = "$1${quote}1${point}1${quote}"
 _PATHS_DDL = "array<struct<field_path: array<string>, sort: int>>"
 _PATHS_TYPE = pa.list_(pa.struct({"field_path": pa.list_(pa.string()), "sort": pa.int32()}))
 
@@ -54,8 +62,8 @@ def _paths(value: Any, path: tuple) -> Iterator[tuple[tuple, int]]:
             yield from _paths(element, (*path, None))
 
 
-def _paths_of_samples(samples: pa.Array) -> pa.Array:
-    documents = (loads(text) if text else "" for text in samples.to_pylist())
+def _paths_of_skeletons(skeletons: pa.Array) -> pa.Array:
+    documents = (loads(text) if text else "" for text in skeletons.to_pylist())
     return pa.array([list(set(_paths(document, ()))) for document in documents], _PATHS_TYPE)
 
 
@@ -63,19 +71,15 @@ def infer_paths(documents: DataFrame) -> DataFrame:
     """One row per object and ``field_path``, with its ``data_type`` and ``value_count``.
 
     A null within a path stands for the elements of an array. The empty path is the line itself, whose type
-    is 'struct' unless the object has corrupt lines. Values of mixed sorts give 'string'. Lines are grouped
-    by shape first, so only one line per object and shape is taken apart.
+    is 'struct' unless the object has corrupt lines. Values of mixed sorts give 'string'. Every line counts.
+    Lines that differ only in their values have one skeleton, which is taken apart once.
     """
-    # The precision of each number would make almost every shape unique. Quoted member names are kept.
-    shape = F.regexp_replace(F.schema_of_variant("document"), r"(`[^`]*+`)|\([0-9]++,[0-9]++\)", "$1")
-    shapes = documents.groupBy("object_id", shape.alias("shape")).agg(
-        F.count("*").alias("line_count"),
-        F.any_value(F.when(F.col("document").isNotNull(), F.col("text"))).alias("sample"),
-    )
-    paths_of = F.arrow_udf(_paths_of_samples, _PATHS_DDL)
+    skeleton = F.when(F.col("document").isNotNull(), F.regexp_replace("text", _NEXT_VALUE, _STAND_IN))
+    shapes = documents.groupBy("object_id", skeleton.alias("skeleton")).agg(F.count("*").alias("line_count"))
+    paths_of = F.arrow_udf(_paths_of_skeletons, _PATHS_DDL)
     type_of = F.create_map(*(F.lit(item) for pair in _TYPE_OF_SORTS.items() for item in pair))
     return (
-        shapes.select("object_id", "line_count", F.inline(paths_of("sample")))
+        shapes.select("object_id", "line_count", F.inline(paths_of("skeleton")))
         .groupBy("object_id", "field_path")
         .agg(
             F.coalesce(F.try_element_at(type_of, F.bit_or("sort")), F.lit("string")).alias("data_type"),

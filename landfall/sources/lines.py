@@ -1,7 +1,8 @@
 """Relates the lines of text objects to what is known about each object as a whole.
 
 One object may hold a third of all lines, so lines are never shuffled by object alone. They are cut into
-blocks of consecutive line numbers, and an object's blocks are dealt out over a bounded number of lanes.
+blocks of consecutive line numbers, and an object's blocks are dealt out over a bounded number of lanes. Readers
+give each block a lane of its own. Writers first count the blocks' lines, and let sparse blocks share one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ BLOCK_BITS = 17
 # A prime, so that blocks at regular distances still use all lanes.
 MAX_LANES = 65_521
 MAX_BROADCAST_BYTES = 64 << 20
+# What a row of numbers about a block or lane takes of a broadcast.
+_ROW_BYTES = 32
 # What a task gives for an object that it reads: chunks of its text, or an error.
 CHUNK_SCHEMA = "object_id bigint, first_no bigint, chunk string, error string"
 
@@ -30,35 +33,59 @@ def lane_of(line_no: Column | str) -> Column:
     return F.coalesce(F.pmod(block_of(line_no), F.lit(MAX_LANES)).cast("int"), F.lit(0))
 
 
+def with_filled_lanes(lines: DataFrame) -> DataFrame:
+    """Add a ``lane`` to ``lines``. An object gets one for every 2**BLOCK_BITS lines, whatever their numbers."""
+    lines, block = lines.withColumn("block", block_of("line_no")), ["object_id", "block"]
+    last_place = F.sum("count").over(Window.partitionBy("object_id").orderBy("block")) - 1
+    later_lanes = lines.groupBy(*block).count().select(*block, lane_of(last_place).alias("lane")).where("lane > 0")
+    later_lanes, size = checkpoint_and_measure(later_lanes, blocks=F.count("*"))
+    is_small = size["blocks"] * _ROW_BYTES <= MAX_BROADCAST_BYTES
+    lines = lines.join(later_lanes.hint("broadcast" if is_small else "shuffle_hash"), block, "left")
+    return lines.withColumn("lane", F.coalesce("lane", F.lit(0))).drop("block")
+
+
+def _with_first_texts(lanes: DataFrame, lines: DataFrame, are_shuffled: bool) -> DataFrame:
+    """Add the ``line_text`` of each lane's line ``filled_no``. An aggregate of texts would sort all lines."""
+    if are_shuffled:
+        # A plain equality would become a key of the join, and the lines would be shuffled again.
+        is_first = F.col("line_no").bitwiseXOR(F.col("filled_no")).eqNullSafe(0)
+        texts = lines.withColumnsRenamed({"object_id": "text_id", "lane": "text_lane"})
+        same_lane = (F.col("object_id") == F.col("text_id")) & (F.col("lane") == F.col("text_lane"))
+        return texts.join(lanes.hint("shuffle_hash"), same_lane & is_first, "right").select(*lanes.columns, "line_text")
+    lanes, size = checkpoint_and_measure(lanes, lanes=F.count("*"))
+    wanted = lanes.hint("broadcast" if size["lanes"] * _ROW_BYTES <= MAX_BROADCAST_BYTES else "shuffle_hash")
+    found = lines.drop("lane").withColumnRenamed("line_no", "filled_no").join(wanted, ["object_id", "filled_no"])
+    return lanes.where("filled_no IS NULL").unionByName(found.distinct(), allowMissingColumns=True)
+
+
 def split_chunks(chunks: DataFrame) -> DataFrame:
     """The lines of rows of ``object_id``, a ``chunk`` of whole lines, and the ``first_no`` to count them from."""
     lines = chunks.select("object_id", "first_no", F.posexplode(F.split("chunk", "\n")).alias("offset", "line_text"))
     return lines.select("object_id", (F.col("first_no") + F.col("offset")).alias("line_no"), "line_text")
 
 
-def outline(lines: DataFrame) -> DataFrame:
-    """One row per object that has lines, found in one pass that shuffles a row per lane.
+def outline(lines: DataFrame, are_shuffled: bool = False) -> DataFrame:
+    """One row per object that has lines. Only a row per lane is shuffled or sorted.
 
     ``header`` is the first non-blank line, without byte-order mark and CR, and ``header_no`` its number; both
     are null if all lines are blank. ``row_count`` counts the later non-blank lines. ``lanes`` lists each
-    ``lane`` in use with the number of its first line, ``lane_start``.
+    ``lane`` in use with the number of its first line, ``lane_start``. The lines may bring a ``lane`` along; if they
+    ``are_shuffled`` by it, their headers are fetched without a job of their own.
     """
     line_no, line_text = F.col("line_no"), F.col("line_text")
     filled_no = F.when(~csv.is_blank(line_text), line_no)
     # A line with only a byte-order mark is blank if it is the object's first, which is not yet known.
     is_bare_mark = line_text.startswith(csv.BYTE_ORDER_MARK) & csv.is_blank(F.substr(line_text, F.lit(2)))
-    lanes = lines.groupBy(
-        "object_id", lane_of(line_no).alias("lane"), F.when(is_bare_mark, line_no).alias("bare_mark_no")
-    ).agg(
+    lane = "lane" if "lane" in lines.columns else lane_of(line_no).alias("lane")
+    lanes = lines.groupBy("object_id", lane, F.when(is_bare_mark, line_no).alias("bare_mark_no")).agg(
         F.min(line_no).alias("first_no"),
         F.min(filled_no).alias("filled_no"),
-        F.min_by(line_text, filled_no).alias("line_text"),
         F.count(filled_no).alias("filled"),
     )
 
     by_lane = Window.partitionBy("object_id").orderBy("lane")
     first_no = F.min("first_no")
-    lanes = lanes.select(
+    lanes = _with_first_texts(lanes, lines, are_shuffled).select(
         "*",
         first_no.over(by_lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("start"),
         first_no.over(by_lane.rangeBetween(Window.currentRow, Window.currentRow)).alias("lane_start"),

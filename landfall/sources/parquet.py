@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from landfall.session import ship_with_tasks
 from landfall.sources.store import ObjectStore, ids_of
-from landfall.storage import Storage
+from landfall.storage import Storage, storage_settings
 from landfall.tasks import Batches, spread
 from landfall.workspace import checkpoint_and_measure
 
@@ -33,6 +34,18 @@ def with_lanes(blobs: DataFrame) -> DataFrame:
     return blobs.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lane_count") - 1)))
 
 
+def _with_instants(field: pa.Field, physical_types: Iterator[str]) -> pa.Field:
+    """``field`` with its INT96 leaves as instants. Spark writes timestamps so, and Arrow reads them without a zone."""
+    children = [_with_instants(field.type.field(place), physical_types) for place in range(field.type.num_fields)]
+    if not children:
+        return field.with_type(pa.timestamp("us", "UTC")) if next(physical_types, None) == "INT96" else field
+    if pa.types.is_map(field.type):
+        return field.with_type(pa.map_(*children[0].type))
+    if pa.types.is_list(field.type):
+        return field.with_type(pa.list_(children[0]))
+    return field.with_type(pa.struct(children)) if pa.types.is_struct(field.type) else field
+
+
 def decode(storage: Storage, blob: dict) -> Batches:
     """The rows of one lane of a file, in at least one batch. Raises ``DamagedFile`` where the damage is."""
     try:
@@ -40,22 +53,30 @@ def decode(storage: Storage, blob: dict) -> Batches:
             file = pq.ParquetFile(content, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
             start, end = (file.num_row_groups * (blob["lane"] + step) // blob["lane_count"] for step in (0, 1))
             batches = file.iter_batches(BATCH_ROWS, range(start, end), use_threads=False)
-            for batch in chain([next(batches, None) or pa.RecordBatch.from_pylist([], file.schema_arrow)], batches):
+            physical_types = (leaf.physical_type for leaf in file.schema)
+            schema = pa.schema([_with_instants(field, physical_types) for field in file.schema_arrow])
+            for batch in chain([next(batches, None) or pa.RecordBatch.from_pylist([], schema)], batches):
                 batch.validate(full=True)
-                yield batch
+                yield batch if batch.schema.equals(schema) else batch.cast(schema)
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
         raise DamagedFile(f"damaged Parquet file: {error}") from error
 
 
 def _conform(values: pa.Array, wanted: pa.DataType) -> pa.Array:
-    """``values`` as the wanted type. Struct fields match by name, and what is absent or unusable is null."""
+    """``values`` as the wanted type. Struct fields match by name. A value that is absent or does not fit is null."""
     if pa.types.is_struct(wanted) and pa.types.is_struct(values.type):
         found = {field.name: child for field, child in zip(values.type, values.flatten())}
         children = [_conform(found.get(field.name, pa.nulls(len(values))), field.type) for field in wanted]
         return pa.StructArray.from_arrays(children, fields=list(wanted), mask=values.is_null())
     try:
         return values.cast(options=pc.CastOptions(wanted, allow_time_truncate=True))
-    except pa.ArrowException:
+    except pa.ArrowInvalid:
+        if middle := len(values) // 2:
+            # A slice of a list would still be cast with the items of all rows, so each half is copied.
+            halves = (pa.concat_arrays([half]) for half in (values[:middle], values[middle:]))
+            return pa.concat_arrays([_conform(half, wanted) for half in halves])
+        return pa.nulls(len(values), wanted)
+    except (pa.ArrowNotImplementedError, pa.ArrowTypeError):
         return pa.nulls(len(values), wanted)
 
 
@@ -70,8 +91,8 @@ def _read_file(schema: pa.Schema, storage: Storage, blob: dict) -> Batches:
         yield pa.RecordBatch.from_pylist([{"object_id": object_id, "error": str(error)}], schema)
 
 
-def _read_files(schema: pa.Schema, batches: Batches) -> Batches:
-    storage, pending, pending_rows = Storage(), [], 0
+def _read_files(schema: pa.Schema, settings: dict[str, str], batches: Batches) -> Batches:
+    storage, pending, pending_rows = Storage(settings), [], 0
     for batch in batches:
         for blob in batch.to_pylist():
             for piece in _read_file(schema, storage, blob):
@@ -89,10 +110,15 @@ def read_parquet(store: ObjectStore, schema: str) -> tuple[DataFrame, DataFrame]
 
     Returns the rows, each with its ``object_id``, and ``object_id`` and ``error`` of the damaged files.
     """
+    return read_blobs(store.blobs.join(store.objects, "object_id", "left_semi"), schema, store.listed_bytes)
+
+
+def read_blobs(blobs: DataFrame, schema: str, total_bytes: float = 0) -> tuple[DataFrame, DataFrame]:
+    """``read_parquet`` for any rows that are shaped like a store's ``blobs``."""
     result = StructType.fromDDL(f"object_id bigint, row struct<{schema}>, error string")
-    blobs = with_lanes(store.blobs.join(store.objects, "object_id", "left_semi"))
-    blobs = spread(blobs, "object_id", "lane", work_bytes=store.listed_bytes)
-    decoded = blobs.mapInArrow(partial(_read_files, to_arrow_schema(result)), result)
+    blobs = spread(with_lanes(blobs), "object_id", "uri", "lane", work_bytes=total_bytes)
+    read = partial(_read_files, to_arrow_schema(result), storage_settings(blobs.sparkSession))
+    decoded = blobs.mapInArrow(read, result)
     decoded, found = checkpoint_and_measure(decoded, errors=F.count("error"))
     faults = decoded.where(F.col("error").isNotNull())
     rows = decoded.join(ids_of(faults, found["errors"]), "object_id", "left_anti").select("object_id", "row.*")

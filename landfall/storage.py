@@ -1,31 +1,139 @@
-"""File access from within tasks."""
+"""File access from within tasks, under the storage settings of the session that planned them."""
 
 from __future__ import annotations
 
+import errno
+import io
 import posixpath
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
+from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from landfall.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Result = TypeVar("Result")
+
+# The seconds to wait before each further try of a read that failed on its way.
+RETRY_PAUSES = (0.2, 1, 5)
 # Hadoop's names for schemes that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Stores in which an object appears whole, and only once its upload is complete.
 _ATOMIC_UPLOADS = {"s3", "gcs"}
+# The settings under fs.s3a that tell where a bucket is and who asks, with the options of Arrow that they become.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_S3_SWITCHES = ("path.style.access", "connection.ssl.enabled", "aws.credentials.provider")
+_SETTINGS = (
+    rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join([*_S3_OPTIONS, *_S3_SWITCHES])})$"
+    r"|^fs\.viewfs\.mounttable\..+\.link\.|^dfs\.(nameservices|ha\.namenodes|namenode\.rpc-address|client\.failover)"
+)
+# Faults that trying again does not mend. They belong to one object.
+_LASTING = (errno.ENOENT, errno.ENOTDIR, errno.EISDIR, errno.EACCES, errno.EPERM, errno.ENAMETOOLONG, errno.ELOOP)
+
+
+class StoreUnavailable(Exception):
+    """A read failed on its way again and again. That says nothing about the object, so it fails the task."""
+
+
+def storage_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's Hadoop settings that ``Storage`` follows."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(_SETTINGS))
+
+
+def s3_options(settings: Mapping[str, str], bucket: str) -> dict:
+    """The options with which Arrow reaches a bucket as S3A would. Settings for the bucket precede general ones."""
+
+    def setting(name: str) -> str:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}", settings.get(f"fs.s3a.{name}", "")).strip()
+
+    options: dict = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+    if "endpoint_override" in options:
+        options["force_virtual_addressing"] = setting("path.style.access").lower() != "true"
+    if setting("connection.ssl.enabled").lower() == "false":
+        options["scheme"] = "http"
+    if setting("aws.credentials.provider").endswith("AnonymousAWSCredentialsProvider"):
+        options["anonymous"] = True
+    return options
+
+
+def _patiently(read: Callable[[], Result]) -> Result:
+    pauses = iter(RETRY_PAUSES)
+    while True:
+        try:
+            return read()
+        except OSError as error:
+            if error.errno in _LASTING or isinstance(error, FileNotFoundError) or "ACCESS_DENIED" in str(error):
+                raise
+            if (pause := next(pauses, None)) is None:
+                raise StoreUnavailable(str(error)) from error
+            time.sleep(pause)
+
+
+class _PatientFile(io.RawIOBase):
+    """A file whose reads are tried again. A decoder's own ``OSError`` therefore always means bad content."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max(0, offset + (0, self._position, self._size)[whence])
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(0, self._size - self._position)
+        size = left if size < 0 else min(size, left)
+        content = _patiently(lambda: self._file.read_at(size, self._position)) if size else b""
+        self._position += len(content)
+        return content
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
 
 
 class Storage:
     """Resolves URIs as Spark spells them, connecting to each file system once."""
 
-    def __init__(self) -> None:
+    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
+        self._settings = dict(settings or {})
         self._connections: dict[str, tuple[fs.FileSystem, str]] = {"": (fs.LocalFileSystem(), "")}
 
+    def _mounted(self, table: str, path: str) -> str:
+        """Where a path of a ViewFs mount table leads."""
+        prefix = f"fs.viewfs.mounttable.{table or 'default'}.link."
+        for name, target in self._settings.items():
+            if name.startswith(prefix) and f"/{path}/".startswith(point := name.removeprefix(prefix).rstrip("/") + "/"):
+                return f"{target.rstrip('/')}/{path[len(point) - 1 :]}"
+        raise FileNotFoundError(f"nothing is mounted at viewfs://{table}/{path}")
+
+    def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        if scheme == "s3" and (options := s3_options(self._settings, authority)):
+            return fs.S3FileSystem(**options), authority
+        if scheme == "hdfs":
+            host = f"hdfs://{authority}" if authority else "default"
+            return fs.HadoopFileSystem(host, 0, extra_conf=self._settings), ""
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}")
+
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a URI and the path within it. As in Hadoop, the path is not percent-decoded."""
         if uri.startswith(("/", "file:")):
@@ -33,28 +141,30 @@ class Storage:
         else:
             scheme, _, rest = uri.partition("://")
             authority, _, path = rest.partition("/")
-            origin = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}"
-        if origin not in self._connections:
-            self._connections[origin] = fs.FileSystem.from_uri(origin)
+            if scheme == "viewfs":
+                return self.locate(self._mounted(authority, path))
+            origin = f"{scheme}://{authority}"
+            if origin not in self._connections:
+                self._connections[origin] = self._connect(_ARROW_SCHEMES.get(scheme, scheme), authority)
         filesystem, root = self._connections[origin]
         return filesystem, f"{root.rstrip('/')}/{path.lstrip('/')}"
 
+    def _ask(self, uri: str, question: Callable[[fs.FileSystem, str], Result]) -> Result:
+        return _patiently(lambda: question(*self.locate(uri)))
+
     def info(self, uri: str) -> fs.FileInfo:
         """What lies at a URI, if anything."""
-        filesystem, path = self.locate(uri)
-        return filesystem.get_file_info(path)
+        return self._ask(uri, fs.FileSystem.get_file_info)
 
     def entries(self, folder: str) -> list[fs.FileInfo]:
         """The files and folders directly in a folder. A missing folder has none."""
-        filesystem, path = self.locate(folder)
-        return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return self._ask(folder, lambda store, path: store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
 
-    def open(self, uri: str) -> pa.NativeFile:
+    def open(self, uri: str) -> BinaryIO:
         """Open a file for reading."""
-        filesystem, path = self.locate(uri)
-        return filesystem.open_input_file(path)
+        return self._ask(uri, lambda store, path: _PatientFile(store.open_input_file(path)))
 
-    def open_blob(self, blob: dict) -> pa.NativeFile:
+    def open_blob(self, blob: dict) -> BinaryIO:
         """Open a row of a store's ``blobs``, which has either the ``uri`` of its content or the ``raw_bytes``."""
         return self.open(blob["uri"]) if blob["uri"] else pa.BufferReader(blob["raw_bytes"] or b"")
 
@@ -62,20 +172,20 @@ class Storage:
     def create(self, uri: str) -> Iterator[pa.NativeFile]:
         """Write a file so that it appears whole or not at all, even if several task attempts write it."""
         filesystem, path = self.locate(uri)
-        folder, name = posixpath.split(path)
         if filesystem.type_name in _ATOMIC_UPLOADS:
             content = pa.BufferOutputStream()
             yield content
             with filesystem.open_output_stream(path, compression=None) as stream:
                 stream.write(content.getvalue())
             return
-        draft = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        folder = posixpath.dirname(path)
+        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         filesystem.create_dir(folder)
         try:
             with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
                 yield stream
+            filesystem.move(draft, path)
         except BaseException:
             with suppress(OSError):
                 filesystem.delete_file(draft)
             raise
-        filesystem.move(draft, path)

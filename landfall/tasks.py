@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.session import ship_with_tasks
-from landfall.storage import Storage
+from landfall.storage import Storage, storage_settings
 
 ship_with_tasks(__name__)
 
@@ -31,11 +31,11 @@ def map_partitions(
 ) -> DataFrame:
     """Apply ``task`` to each partition of ``rows``. It yields its result rows as dictionaries."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, settings = to_arrow_schema(schema), storage_settings(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         pending, pending_bytes = [], 0
-        for result in task(Storage(), batches):
+        for result in task(Storage(settings), batches):
             pending.append(result)
             pending_bytes += sum(len(value) for value in result.values() if isinstance(value, str | bytes))
             if len(pending) == _RESULT_ROWS or pending_bytes >= _RESULT_BYTES:

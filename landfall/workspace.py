@@ -33,7 +33,7 @@ def escape_glob(path: str) -> str:
 
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:

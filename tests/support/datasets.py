@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import components
 from landfall.plans.sql import sql_for
-from landfall.sources import archives, files, lines, parquet, store, tables
+from landfall.sources import archives, files, lines, parquet, store, tables, text_files
 from tests.support import brute
 
 _ARROW_TYPES = {
@@ -139,7 +139,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(components, "MAX_FINAL_EDGES", 8)
         patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
         patch.setattr(archives, "CHUNK_BYTES", 50)
-        patch.setattr(files, "RANGE_BYTES", 61)
+        patch.setattr(files, "LANE_BYTES", 976)
+        patch.setattr(text_files, "PATHS_PER_SCAN", 5)
         patch.setattr(parquet, "BATCH_ROWS", 2)
         patch.setattr("landfall.sinks.tables.FAN_IN", 2)
         yield

@@ -145,6 +145,8 @@ class _Maker:
             self.store(self.pick(["devices", "devices", "inbox"]), f"p{number}.json", self.roughen(lines))
         self.contents["example-landing", "meters/archive/readings_history.csv"] = self.csv_lines(METERS, 0, 150)
         self.contents["north", "loose.csv"] = ["a,a,a0", "1,2,3"]
+        self.contents["north", "meters/marked/first.csv"] = ["name,a,b", "1,2,3"]
+        self.contents["north", "meters/marked/second.csv"] = [f'{MARK}"name,",a,b', "1,2"]
         self.contents["north", "/meters//empty.csv"] = []
         self.contents["", "inbox/no bucket.csv"] = ["huge", "1e999"]
         self.contents["north", "tickets/open.csv"] = ['"ticket_id","no', 'te",note', '1,,"never', "", "closed", " "]

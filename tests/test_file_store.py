@@ -17,7 +17,7 @@ from landfall.sinks.parts import settle_folder
 from landfall.sources.files import FileStore
 from landfall.storage import Storage
 from tests.support import brute
-from tests.support.datasets import assert_same_rows, put_files, read_folder, rows_of
+from tests.support.datasets import assert_same_rows, put_files, read_folder, rows_of, settings
 from tests.support.oddities import parquet_bytes
 
 CLOCK = datetime(2024, 1, 1, tzinfo=UTC)
@@ -28,6 +28,9 @@ USUAL_FILES = {
     "header only.csv": "a,b",
     "windows.csv": f"{brute.MARK}a,b\r\n1,2\r\n",
     "quoted.csv": 'id,text\n1,"x, y"\n2,""\n3, padded \n',
+    "escaped.csv": 'text,n\n"say \\"hi\\", ok",2\n"back\\\\",3\n"a\\b",4\nun\\quoted,5\n"\\"",6\n',
+    "old mac.csv": "a,b\r1,2\r3,4\r",
+    "marked.csv": f'{brute.MARK}"name,",a,b\n1,2\n',
     "numbers.csv": "i,z,l,w,d,b,e\n1,007,3000000000,123456789012345678901,1.5,true,\n-2,010,4,5,2,FALSE,\n",
     "times.csv": "d,t,z,s\n2024-01-02,2024-01-02 03:04:05,2024-01-02T03:04:05.123+01:00,1/2/2024\n",
 }
@@ -54,22 +57,28 @@ def test_one_job_for_all_files_writes_what_a_spark_read_of_each_gives(spark, tmp
         assert rows_of(written) == rows_of(expected)
 
 
-def test_ranges_of_bytes_neither_lose_nor_double_a_line(spark, tmp_path, large_ways):
+@pytest.mark.parametrize("without_broadcast", [None, "sources.text_files", "sinks.loads"])
+def test_splits_of_files_neither_lose_nor_double_a_line(spark, tmp_path, large_ways, monkeypatch, without_broadcast):
+    if without_broadcast:
+        monkeypatch.setattr(f"landfall.{without_broadcast}.MAX_BROADCAST_BYTES", 0)
     files = {
         f"{width}.csv": "n,text\n" + "\n".join(f"{n},{'ü' * (n * width % 90)}" for n in range(40)) + "\n" * (width % 3)
         for width in range(12)
     }
     put_files(tmp_path / "store", files)
-    for key, outcome in load(spark, tmp_path, files).items():
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        outcomes = load(spark, tmp_path, files)
+    for key, outcome in outcomes.items():
         assert_same_rows(payload(outcome), brute.typed_table(files[key].split("\n"))[2])
 
 
 def test_keys_are_taken_literally_and_cannot_leave_the_store(spark, tmp_path):
-    odd_keys = ["a+b 100%.csv", "{x}*[y]?#=:.csv", "half%20coded.csv", "ミルケ/x.csv"]
+    odd_keys = ["a+b 100%.csv", "{x}*[y]?#=:.csv", "half%20coded.csv", "ミルケ/x.csv", "[1].csv", "a=1/1:2.csv"]
     put_files(tmp_path / "store", dict.fromkeys([*odd_keys, "_hidden.csv", "../outside.csv", "dir.csv/x.csv"], "a\n1"))
     unreachable = ["*.csv", "half coded.csv", "_hidden.csv", "../outside.csv", "dir.csv", "dir.csv//x.csv", "gone.csv"]
     outcomes = load(spark, tmp_path, [*odd_keys, *unreachable])
     assert [outcomes[key]["source_file"] for key in odd_keys] == list(map(brute.file_name, odd_keys))
+    assert all(payload(outcomes[key]) == [(1,)] for key in odd_keys)
     assert {outcomes[key]["error"] for key in unreachable} == {NOT_FOUND}
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landfall import tasks
+from landfall.operators import families
 from landfall.operators.components import connected_components
 from landfall.operators.quantiles import exact_percentiles
 from landfall.operators.skew import lookup, running_max, running_sum, with_running
@@ -22,9 +23,10 @@ from landfall.plans import history, listings, notifications, quality, scans
 from landfall.plans.defaults import CLOCK, METERS
 from landfall.sinks import loads
 from landfall.sources.csv import read_by_name
+from landfall.sources.files import FileStore
 from landfall.sources.store import ObjectStore
 from tests.support import brute
-from tests.support.datasets import add_objects, assert_same_rows, read_folder, rows_of, settings
+from tests.support.datasets import add_objects, assert_same_rows, put_files, read_folder, rows_of, settings
 
 TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,6 +45,24 @@ def plan_of(capsys):
     return explain
 
 
+def inputs_of(plan) -> list:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return [plan.executedPlan()]
+    if plan.nodeName().endswith("QueryStage"):
+        return [plan.plan()]
+    return [plan.children().apply(place) for place in range(plan.children().size())]
+
+
+def rows_from(plan) -> int:
+    counted = plan.metrics().get("numOutputRows")
+    return counted.get().value() if counted.isDefined() else sum(map(rows_from, inputs_of(plan)))
+
+
+def largest_sort(plan) -> int:
+    """The most rows that any sort took in a plan that has run."""
+    return max([rows_from(plan) if plan.nodeName() == "Sort" else 0, *map(largest_sort, inputs_of(plan))])
+
+
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task of the last stage gives."""
     tasks_of_rows = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -80,7 +100,7 @@ def test_lines_meet_their_headers_in_place_or_else_by_lane(spark, sample, plan_o
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(object_id#\w+, lane#", plan)
 
 
-def test_a_load_reads_and_shuffles_its_lines_once_and_splits_a_large_object(spark, tmp_path, large_ways, plan_of):
+def test_a_load_shuffles_its_lines_once_and_splits_a_large_object(spark, tmp_path, large_ways, plan_of):
     data_dir = add_objects(tmp_path, {"large.csv": ["n", *map(str, range(100))], "small.csv": ["n", "1"]})
     store = ObjectStore.from_tables(spark, data_dir)
     store = replace(store, objects=store.objects.withColumn("output_path", loads.load_folder(f"{tmp_path}/out")))
@@ -92,6 +112,26 @@ def test_a_load_reads_and_shuffles_its_lines_once_and_splits_a_large_object(spar
     assert receipts.agg(F.sum("row_count")).first()[0] == read_folder(f"{tmp_path}/out").num_rows == 101
 
 
+def test_real_files_go_from_scan_to_writer_without_a_shuffle_or_a_copy(spark, tmp_path, plan_of):
+    store = FileStore(spark, put_files(tmp_path, {"a.csv": "n\n1"})).fetch_one("b", "a.csv")
+    store = replace(store, objects=store.objects.withColumn("output_path", F.lit(f"{tmp_path}/out")))
+    plan = plan_of(loads.write_csv(store, CLOCK))
+    assert "FileScan text" in plan and not re.search("Exchange hashpartitioning|Sort ", plan)
+
+
+@pytest.mark.parametrize(
+    "job", [scans.schema_report, scans.csv_scan_inferred, scans.csv_scan_legacy_time, quality.inference_loss_audit]
+)
+def test_no_step_of_a_scan_sorts_all_lines_or_cells(spark, tmp_path, monkeypatch, job):
+    lines = ["day,code", "1999-01-01,007", *(f"{year}-01-01,{year}" for year in range(2000, 3000))]
+    steps, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    result = job(spark, add_objects(tmp_path, {"a.csv": lines}))
+    assert result.collect()
+    assert 0 < max(largest_sort(rows._jdf.queryExecution().executedPlan()) for rows in [*steps, result]) < 10
+
+
 def test_attempts_come_from_stored_markers_without_parsing_the_log_again(spark, sample, plan_of):
     assert "FileScan" not in plan_of(history.log_attempts(spark, str(sample.folder)))
 
@@ -152,3 +192,23 @@ def test_families_are_exact_when_many_headers_draw_on_few_names(spark, tmp_path,
     assert len(set(families.values())) > 20
     found = dict(rows_of(quality.schema_families(spark, data_dir), "object_id", "family_id"))
     assert found == {n: families.get(n, n) for n in headers}
+
+
+def test_headers_without_rare_names_meet_fewer_strangers_than_there_are_pairs(spark, tmp_path, monkeypatch):
+    random, names = Random(4), [f"name{n}" for n in range(80)]
+    headers = {n: random.sample(names, 30) for n in range(1, 961)}
+    # With 23 names in common two of these are linked, and with 22 they are not.
+    for n in range(1, 41):
+        headers[960 + n] = headers[n][: 22 + n % 2] + random.sample(sorted({*names} - {*headers[n]}), 8 - n % 2)
+    meetings, compare = [], families._stranger_links
+
+    def counting(offers, *others):
+        meetings.append(offers.agg(F.sum("strangers")).first()[0] // 2)
+        return compare(offers, *others)
+
+    monkeypatch.setattr(families, "_stranger_links", counting)
+    data_dir = add_objects(tmp_path, {f"{n}.csv": [",".join(header)] for n, header in headers.items()})
+    found = dict(rows_of(quality.schema_families(spark, data_dir), "object_id", "family_id"))
+    expected = brute.components([(a, b) for a, b in combinations(headers, 2) if len({*headers[a], *headers[b]}) <= 37])
+    assert found == {n: expected.get(n, n) for n in headers}
+    assert 0 < sum(meetings) < math.comb(len(headers), 2)
