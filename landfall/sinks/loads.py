@@ -46,7 +46,7 @@ def load_folder(root: str, *identity: str) -> Column:
 
 def upload_name() -> Column:
     """The name of a listed upload's folder within that of its object. Another upload has another time or size."""
-    return F.concat_ws("-", F.lit("upload"), F.unix_micros("modified_at"), "size_bytes")
+    return F.concat_ws("-", F.lit(parts.UPLOAD), F.unix_micros("modified_at"), "size_bytes")
 
 
 def _head(lane: Column, **details: Column) -> Column:

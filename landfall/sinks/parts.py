@@ -35,6 +35,7 @@ RECEIPT = (
     "object_id bigint, output_path string, part string, row_count bigint, column_count int, filled_cells bigint, "
     "schema string, error string"
 )
+UPLOAD = "upload"
 SUMMARY = "_LOADED.json"
 SUMMARY_FIELDS = ("row_count", "column_count", "filled_cells", "schema")
 # These fail one object. An OSError is a fault of the output store, and fails the task.
@@ -161,7 +162,7 @@ def settle_folder(storage: Storage, load: dict, keep_uploads: bool = True) -> It
         _write_summary(storage, folder, json.dumps({name: load[name] for name in SUMMARY_FIELDS}))
         parent, _, own = folder.rpartition("/")
         for upload in [] if keep_uploads else storage.entries(parent):
-            if upload.base_name != own and not upload.is_file:
+            if upload.base_name != own and upload.base_name.startswith(UPLOAD):
                 other = f"{parent}/{upload.base_name}"
                 _write_summary(storage, other, "")
                 _take_rows_out(storage, other, _parts_in(storage, other))

@@ -67,7 +67,8 @@ def test_a_body_beyond_the_limits_of_the_parser_is_kept_and_a_marked_header_load
     extras = {"digits": f'"x":{"1" * 1001}', "depth": f'"x":{"[" * 1000}{"]" * 1000}', "name": f'"{"x" * 50_001}":1'}
     beyond = {name: f'{{"bucket":"b","key":"a.csv",{extra}}}' for name, extra in extras.items()}
     data_dir = add_objects(tmp_path, {"a.csv": [f'{MARK}"name,",a,b', "1,2"]})
-    add_file(tmp_path, "queue_messages", [(name, at(), body) for name, body in {**beyond, "ok": event("a.csv")}.items()])
+    bodies = {**beyond, "ok": event("a.csv")}
+    add_file(tmp_path, "queue_messages", [(name, at(), body) for name, body in bodies.items()])
     listener = Listener(spark, f"{tmp_path}/out", partial(ObjectStore.from_tables, spark, data_dir))
     ledger = listener.run(stream_table(spark, data_dir, "queue_messages"))
     assert rows_of(ledger, "message_id", "schema") == [("ok", "struct<name,:int,a:int,b:string>")]
