@@ -21,10 +21,24 @@ Results = Iterator[dict]
 Schema = StructType | str
 Built = TypeVar("Built")
 
+# A batch of texts is held several times over on its way to Python, so it should be far smaller than Spark's default.
+BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 # Spark makes no file split smaller than this, so a smaller share of the input per core leaves cores idle.
 _LEAST_SPLIT_BYTES = 4 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply ``BATCH_BYTES``, unless the session has a setting of its own."""
+    for name, value in BATCH_BYTES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
+def release_memory() -> None:
+    """Hand what a worker has freed back to the system. It would otherwise keep its peak through all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _schemas(rows: DataFrame, schema: Schema) -> tuple[StructType, pa.Schema]:
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
@@ -44,10 +58,12 @@ def _typed(results: Results, schema: pa.Schema) -> Batches:
                 values = values.combine_chunks()
             arrays.append(values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type))
         yield pa.record_batch(arrays, schema=schema)
+    release_memory()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Results], schema: Schema) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
+    use_small_batches(rows.sparkSession)
     schema, arrow_schema = _schemas(rows, schema)
     return rows.mapInArrow(lambda batches: _typed(work(batches), arrow_schema), schema)
 
