@@ -22,7 +22,7 @@ from landfall.sinks.columns import distinct_names
 from landfall.sinks.tables import save
 from landfall.sources.csv import data_lines, layouts
 from landfall.sources.store import ObjectStore
-from landfall.workspace import run_folder
+from landfall.workspace import scratch_folder
 
 MAX_DECLARED_COLUMNS = 100_000
 _CONCURRENT_WRITES = 8
@@ -113,8 +113,11 @@ def load_declared_feeds(store: ObjectStore, feed_columns: DataFrame, root: str,
     table's write reads only its own. Returns the quarantine.
     """
     spark, declared = feed_columns.sparkSession, Declarations(feed_columns)
-    checked = save(_checked_lines(store, declared), run_folder(spark, "checked-lines"), ["destination"])
+    with scratch_folder(spark, "checked-lines") as folder:
+        return _write_tables(save(_checked_lines(store, declared), folder, ["destination"]), declared, root, clock)
 
+
+def _write_tables(checked: DataFrame, declared: Declarations, root: str, clock: datetime) -> DataFrame:
     def write_feed(feed_no: int, feed: str) -> None:
         names = {slot: one.col_name for slot, one in zip(declared.slot_of, declared.columns) if one.feed == feed}
         values = (F.col(slot).alias(name) for slot, name in zip(names, distinct_names(list(names.values()))))
@@ -130,7 +133,7 @@ def load_declared_feeds(store: ObjectStore, feed_columns: DataFrame, root: str,
         "line_text",
     )
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        in_thread = inheritable_thread_target(spark)
+        in_thread = inheritable_thread_target(checked.sparkSession)
         writes = [pool.submit(in_thread(write_feed), *feed) for feed in enumerate(declared.feeds)]
         quarantine = save(bad_lines, f"{root}/quarantine")
         for write in writes:
