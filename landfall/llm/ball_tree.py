@@ -155,7 +155,7 @@ def _stored(rows: DataFrame, key: str) -> tuple[DataFrame, dict]:
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, exclude_self: bool = True) -> DataFrame:
-    """For each query its ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """For each query its ``k`` best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries have a ``query_id``, candidates a ``vec_id``, and both an integer ``vector``. The score is the exact inner
     product, held to the 64-bit range, and ties go to the smaller id. With ``exclude_self`` a query does not find its

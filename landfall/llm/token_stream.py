@@ -38,6 +38,7 @@ MAX_RANGES = 1 << 19
 # A segment holds the documents that start within this many tokens.
 SEGMENT_TOKENS = 9 << 19
 _SLICE_BYTES = 4 << 20
+_PLACE = np.dtype([("key", np.int64), ("tie", np.int64)])
 # Latin, Greek or Cyrillic letters, which are letters in every version of Unicode, perhaps after a space.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
 # A byte-level vocabulary spells a byte as its Latin-1 character. Those that do not print are numbered from U+0100.
@@ -123,18 +124,25 @@ class Segment(NamedTuple):
     offsets: np.ndarray
 
 
-def _sort_key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("key")
+def _place() -> list[Column]:
+    """What orders the rows. With the text's hash, even those that share an id or have none can fill many ranges."""
+    doc_id = F.col("doc_id").cast("long")
+    tie = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.when(doc_id.isNull(), 1 << 62).otherwise(0)
+    return [F.coalesce(doc_id, F.lit(np.iinfo(np.int64).max)).alias("key"), tie.alias("tie")]
+
+
+def _places(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in _PLACE.names]).view(_PLACE)[:, 0]
 
 
 def _range_borders(docs: DataFrame) -> np.ndarray:
-    """The first id of every range but the first."""
+    """The first place of every range but the first."""
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16).alias("size")
-    sizes, seen = checkpoint_and_measure(docs.groupBy(_sort_key()).agg(size), total=F.sum("size"))
+    sizes, seen = checkpoint_and_measure(docs.groupBy(_place()).agg(size), total=F.sum("size"))
     step = max(RANGE_BYTES, (seen["total"] or 0) // MAX_RANGES + 1)
-    placed = with_running(sizes, [], ["key"], before=running_sum(F.col("size")))
-    firsts = placed.groupBy(F.expr(f"before DIV {step}")).agg(F.min("key").alias("key"))
-    return np.sort(firsts.toArrow()["key"].to_numpy())[1:]
+    placed = with_running(sizes, [], _PLACE.names, before=running_sum(F.col("size")))
+    opens_range = F.expr(f"before > 0 AND (before + size) DIV {step} > before DIV {step}")
+    return np.sort(_places(placed.where(opens_range).toArrow()))
 
 
 def _segments(batches: Batches, id_type: np.dtype) -> Iterator[Segment]:
@@ -180,12 +188,12 @@ class TokenStream:
         def tokenise(docs: pa.RecordBatch) -> dict:
             ids, offsets = encoder().encode(docs["text"])
             ended = as_binary(np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets)))
-            ranges = np.searchsorted(borders.value, docs["key"].to_numpy(), "right")
-            return {"range": ranges, "doc_id": docs["doc_id"], "ids": ended}
+            ranges = np.searchsorted(borders.value, _places(docs), "right")
+            return {"range": ranges, "doc_id": docs["doc_id"], "tie": docs["tie"], "ids": ended}
 
-        texts = on_all_cores(self._docs).select("doc_id", _sort_key(), F.make_valid_utf8("text").alias("text"))
-        tokens = map_texts(texts, tokenise, "range int, doc_id long, ids binary", _SLICE_BYTES)
+        texts = on_all_cores(self._docs).select("doc_id", *_place(), F.make_valid_utf8("text").alias("text"))
+        tokens = map_texts(texts, tokenise, "range int, doc_id long, tie long, ids binary", _SLICE_BYTES)
         ranges = tokens.repartitionById(len(borders.value) + 1, "range")
         segments = partial(_segments, id_type=id_type)
-        ordered = ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "ids")
+        ordered = ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie")
         return map_batches(ordered, lambda batches: work(segments(batches)), schema)

@@ -138,6 +138,14 @@ def test_odd_rows_lie_in_the_files_in_order(spark, byte_tokenizer, library_ids,
     assert [doc_id for block in blocks for doc_id in block] == doc_ids
 
 
+def test_rows_without_an_id_are_spread_over_ranges(spark, byte_tokenizer, library_ids, many_ranges):
+    texts = [prose(random.Random(seed), 100) for seed in range(200)]
+    pieces = pack(TokenStream(table(spark, ((None, text) for text in texts)), byte_tokenizer, 0))
+    sequences, lengths = zip(*tuples(pieces, "sequence_id", "length"))
+    assert len({sequence >> 32 for sequence in sequences}) > 4
+    assert sum(lengths) == sum(len(library_ids(text)) + 1 for text in texts)
+
+
 def test_no_documents_give_no_pieces_and_no_blocks(spark, byte_tokenizer, tmp_path):
     stream = TokenStream(table(spark, []), byte_tokenizer, 0)
     write_tokens(stream, str(tmp_path / "tokens"))
