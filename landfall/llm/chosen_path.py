@@ -26,25 +26,25 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import GOLDEN, Values, as_binary, as_lists, bytes_of, connect, group_offsets, mix
 from landfall.llm.chance import binomial, least_successes
 from landfall.llm.set_overlap import confirm_links
+from landfall.llm.sizing import broadcast_if_small, store, store_and_measure
 from landfall.llm.stages import Results, map_batches, map_small_groups, map_texts, on_all_cores
 from landfall.llm.words import shingle_sets
 from landfall.operators.components import connected_components, with_component
 from landfall.operators.skew import lookup
 from landfall.session import ship_with_tasks
 from landfall.tasks import Batches
-from landfall.workspace import checkpoint, checkpoint_and_measure
+from landfall.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
 # Minwise tokens in a sketch, of 16 bits each.
 TOKENS = 128
+_SKETCHED_ROW_BYTES = 2 * TOKENS + 32
 # Tokens that a path takes from the root before its node is first counted.
 ROOT_STEPS = 4
 # A node with more members than this branches, and each branch takes that many further tokens.
 LEAF_SIZE = 1024
 BRANCH_STEPS = 2
-# Up to this many ids, 16 MB with a label each, are sent to the texts. More are joined by a shuffle.
-MAX_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -150,10 +150,14 @@ def _thin_out(members: DataFrame, sketches: DataFrame, radius: int) -> tuple[Dat
     Sketch distance is a metric, so whatever lies within ``radius`` of a member that leaves lies within twice that of
     the pivot. Tying all of those to the pivot loses no pair.
     """
-    members = lookup(members.join(sketches, "doc_id"), sketches.toDF("pivot", "pivot_sketch"), ["pivot"], "inner")
-    members = checkpoint(map_batches(members, _distances_to_pivots, "node long, doc_id long, pivot long, distance int"))
+    members = store(members.join(sketches, "doc_id"), _SKETCHED_ROW_BYTES)
+    pivot = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", "node")).alias("pivot")
+    pivots = members.groupBy("node").agg(pivot).select("node", "pivot.*").toDF("node", "pivot", "pivot_sketch")
+    members = members.join(broadcast_if_small(store(pivots, _SKETCHED_ROW_BYTES), _SKETCHED_ROW_BYTES), "node")
+    members = store(map_batches(members, _distances_to_pivots, "node long, doc_id long, pivot long, distance int"))
     near = F.col("distance") <= radius
-    members = lookup(members, members.groupBy("node").agg((F.avg(near.cast("int")) > 0.5).alias("dense")), ["node"])
+    nodes = store(members.groupBy("node").agg((F.avg(near.cast("int")) > 0.5).alias("dense")))
+    members = members.join(broadcast_if_small(nodes), "node")
     tied = members.where(F.col("dense") & (F.col("distance") <= 2 * radius))
     return tied.select("pivot", "doc_id").toDF("a", "b"), members.where(~(F.col("dense") & near))
 
@@ -163,24 +167,20 @@ def _candidate_edges(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     compare = partial(_compare_leaves, least_agreement=similarity.least_agreement)
     members = _branch(sketches.withColumn("node", F.lit(0)), similarity.trees, ROOT_STEPS)
     small = F.col("size") <= LEAF_SIZE
-    edges = []
+    leaves, edges = [], []
     while True:
         # Most nodes have one member. They are dropped by their count, before any sketch is moved.
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members, seen = checkpoint_and_measure(lookup(members, sizes, ["node"], "inner"), large=F.count_if(~small))
-        leaves = members.where(small).join(sketches, "doc_id").drop("size")
-        edges.append(map_small_groups(leaves, "node", compare, "a long, b long"))
+        members, seen = store_and_measure(lookup(members, sizes, ["node"], "inner"), large=F.count_if(~small))
+        leaves.append(members.where(small).drop("size"))
         if not seen["large"]:
-            return reduce(DataFrame.union, edges)
-        large = members.where(~small)
-        pivots = large.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("pivot"))
-        tied, rest = _thin_out(lookup(large, pivots, ["node"]), sketches, TOKENS - similarity.least_agreement)
+            break
+        tied, rest = _thin_out(members.where(~small), sketches, TOKENS - similarity.least_agreement)
         edges.append(tied)
-        members = _branch(rest.join(sketches, "doc_id"), similarity.branches, BRANCH_STEPS)
-
-
-def _few_or_many(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+        rest = store(rest.select("node", "doc_id").join(sketches, "doc_id"), _SKETCHED_ROW_BYTES)
+        members = _branch(rest, similarity.branches, BRANCH_STEPS)
+    sketched_leaves = reduce(DataFrame.union, leaves).join(sketches, "doc_id")
+    return store(reduce(DataFrame.union, edges, map_small_groups(sketched_leaves, "node", compare, "a long, b long")))
 
 
 def _with_shingles(docs: pa.RecordBatch, words: int) -> dict:
@@ -203,11 +203,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     digest = ["digest_high", "digest_low"]
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = linkable.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"))
-    firsts = checkpoint(firsts)
+    firsts = store(firsts, _SKETCHED_ROW_BYTES + 16 * similarity.trees)
     copies = lookup(linkable.select("doc_id", *digest), firsts.drop("sketch"), digest).select("first", "doc_id")
 
     families = connected_components(_candidate_edges(firsts.selectExpr("first AS doc_id", "sketch"), similarity))
-    suspects = texts.join(_few_or_many(families.toDF("doc_id", "family")), "doc_id")
+    suspects = texts.join(broadcast_if_small(families.toDF("doc_id", "family")), "doc_id")
     schema = "doc_id long, family long, shingles array<long>"
     suspects = map_texts(suspects, partial(_with_shingles, words=similarity.words), schema)
     components = connected_components(confirm_links(suspects, similarity.percent).union(copies))
@@ -224,10 +224,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classes = near_duplicate_classes(docs, similarity).where("doc_id IS NOT NULL")
     exceptions = classes.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
-    exceptions, seen = checkpoint_and_measure(exceptions, repeated=F.count_if("kept"))
+    exceptions, seen = store_and_measure(exceptions, repeated=F.count_if("kept"))
 
     def among(ids: DataFrame, how: str) -> DataFrame:
-        ids = _few_or_many(ids.select("doc_id"))
+        ids = broadcast_if_small(ids.select("doc_id"))
         return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
     single = among(exceptions, "left_anti")

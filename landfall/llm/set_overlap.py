@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import connect, group_offsets, items_of
+from landfall.llm.sizing import broadcast_if_small, store, store_and_measure
 from landfall.llm.stages import map_small_groups
 from landfall.operators.components import connected_components, with_component
-from landfall.operators.skew import lookup
 from landfall.session import ship_with_tasks
-from landfall.workspace import checkpoint, checkpoint_and_measure
 
 ship_with_tasks(__name__)
 
@@ -83,6 +82,10 @@ def _count_parts(members: DataFrame, name: str = "parts") -> DataFrame:
     return members.groupBy("family").agg(F.ceil(F.sum(share)).cast("int").alias(name))
 
 
+def _row_bytes() -> Column:
+    return 8 * F.size("shingles").cast("long") + 64
+
+
 def _own_part(parts: str) -> Column:
     return F.pmod("member", parts).cast("int")
 
@@ -103,21 +106,24 @@ def _without_loners(members: DataFrame, percent: int) -> DataFrame:
 
 def _confirm_in_parts(members: DataFrame, percent: int) -> DataFrame:
     members = members.withColumn("member", F.xxhash64("doc_id", "shingles")).dropDuplicates(["doc_id", "member"])
-    members = checkpoint(_without_loners(members, percent))
+    members = store(_without_loners(members, percent), _row_bytes())
     typical = members.groupBy("family").agg(F.min_by("member", F.struct("private", "member")).alias("typical"))
-    families = checkpoint(_count_parts(members).join(typical, "family"))
-    members = lookup(members, families, ["family"]).withColumn("part", _own_part("parts"))
+    families = store(_count_parts(members).join(typical, "family"))
+    members = members.join(broadcast_if_small(families), "family").withColumn("part", _own_part("parts"))
     typicals = members.where("member = typical")
     with_typical = members.union(typicals.withColumn("part", _every_part("parts")))
-    links = checkpoint(_compare(with_typical, percent, "family", "part"))
+    links = store(_compare(with_typical, percent, "family", "part"))
 
     components = connected_components(links)
-    cores = with_component(typicals.select("doc_id"), "doc_id", components).select("component")
-    strays = checkpoint(lookup(with_component(members, "doc_id", components), cores, ["component"], "left_anti"))
-    stray_parts = checkpoint(_count_parts(strays.where("parts > 1"), "stray_parts"))
-    strays = lookup(strays, stray_parts, ["family"], "inner").withColumn("stray_part", _own_part("stray_parts"))
-    strays = strays.withColumn("part", _every_part("parts")).drop("component")
-    others = lookup(members, stray_parts, ["family"], "inner").withColumn("stray_part", _every_part("stray_parts"))
+    cores = store(with_component(typicals.select("doc_id"), "doc_id", components).select("component"))
+    strays = with_component(members, "doc_id", components).join(broadcast_if_small(cores), "component", "left_anti")
+    strays, seen = store_and_measure(strays.where("parts > 1").drop("component"), _row_bytes(), strays=F.count("*"))
+    if not seen["strays"]:
+        return links
+    stray_parts = broadcast_if_small(store(_count_parts(strays, "stray_parts")))
+    strays = strays.join(stray_parts, "family").withColumn("stray_part", _own_part("stray_parts"))
+    strays = strays.withColumn("part", _every_part("parts"))
+    others = members.join(stray_parts, "family").withColumn("stray_part", _every_part("stray_parts"))
     return links.union(_compare(strays.unionByName(others), percent, "family", "part", "stray_part"))
 
 
@@ -126,10 +132,11 @@ def confirm_links(members: DataFrame, percent: int) -> DataFrame:
 
     Two members are linked if their ``shingles`` have a Jaccard similarity of ``percent`` or more.
     """
-    members = checkpoint(members.where(F.size("shingles") > 0))
+    members = store(members.where(F.size("shingles") > 0), _row_bytes())
     large = _count_parts(members).where("parts > 1").select("family")
-    large, seen = checkpoint_and_measure(large, families=F.count("*"))
+    large, seen = store_and_measure(large, families=F.count("*"))
     if not seen["families"]:
         return _compare(members, percent, "family")
-    whole = _compare(lookup(members, large, ["family"], "left_anti"), percent, "family")
-    return whole.union(_confirm_in_parts(lookup(members, large, ["family"], "left_semi"), percent))
+    large = broadcast_if_small(large)
+    whole = _compare(members.join(large, "family", "left_anti"), percent, "family")
+    return whole.union(_confirm_in_parts(members.join(large, "family", "left_semi"), percent))

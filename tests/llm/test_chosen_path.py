@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landfall.llm import chosen_path, jobs, set_overlap
+from landfall.llm import chosen_path, jobs, set_overlap, sizing
 from landfall.llm.chosen_path import Similarity, drop_near_duplicates, near_duplicate_classes
 from landfall.llm.words import shingle_sets
 from tests.llm.support import (
@@ -45,9 +45,10 @@ def test_the_sample_has_the_classes_that_all_pairs_give(spark, corpus_dir, corpu
     assert tuples(jobs.near_duplicate_documents(spark, corpus_dir)) == by_all_pairs(corpus, 3, 85)
 
 
-def test_crowds_chains_and_odd_texts_lose_no_link_in_small_nodes_and_parts(spark, monkeypatch):
+@pytest.mark.parametrize("max_broadcast", [0, 1 << 20])
+def test_crowds_chains_and_odd_texts_lose_no_link_in_small_nodes_and_parts(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(chosen_path, "LEAF_SIZE", 24)
-    monkeypatch.setattr(chosen_path, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", max_broadcast)
     monkeypatch.setattr(set_overlap, "PART_MEMBERS", 16)
     chance = random.Random(1)
     base, template, long = prose(chance, 120), prose(chance, 70), prose(chance, 30_000)
