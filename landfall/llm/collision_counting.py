@@ -7,8 +7,8 @@ cosine computed. The count that is enough follows from the target recall.
 Counting is spread over tasks in three ways:
 
 - Equal vectors are counted once and take part as one, with a weight.
-- A large label is divided into cells by random hyperplanes, in as many independent rounds as the recall needs. A pair
-  counts in the first round in which it shares a cell.
+- A large label is divided into cells by random hyperplanes, in as many independent trials as the recall needs. A pair
+  counts in the first trial in which it shares a cell.
 - A cell that is too large for a task, such as a dense cluster, is dealt into parts, and a task takes two parts.
 
 A task returns a count and an edge for each vector, never the pairs.
@@ -39,7 +39,7 @@ ship_with_tasks(__name__)
 LINES = 32
 # A window reaches this many times the greatest distance of a link to each side.
 WINDOW_REACH = 1.5
-# Up to this many distinct vectors, counting over a whole label costs less than the rounds that dividing it takes.
+# Up to this many distinct vectors, counting over a whole label costs less than the trials that dividing it takes.
 UNDIVIDED_VECTORS = 1 << 15
 # The vectors in a part of a cell, on average.
 PART_VECTORS = 2048
@@ -72,7 +72,7 @@ class Closeness:
         """The collisions that make a candidate. The number uses up half of ``miss``."""
         return least_successes(LINES, math.erf(WINDOW_REACH / math.sqrt(2)), self.miss / 2)
 
-    def rounds(self, planes: int) -> int:
+    def trials(self, planes: int) -> int:
         """How often a label is divided by this many hyperplanes, to use up the other half."""
         together = (1 - math.acos(self.cosine) / math.pi) ** planes
         return math.ceil(math.log(self.miss / 2) / math.log1p(-together)) if planes else 1
@@ -81,15 +81,15 @@ class Closeness:
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimension, count))
 
     def assign_cells(self, batches: Batches) -> Results:
-        """Add each vector's ``cells``: for every round, on which sides of that round's ``planes`` it lies."""
+        """Add each vector's ``cells``: for every trial, on which sides of that trial's ``planes`` it lies."""
         for batch in batches:
             kinds = np.column_stack([batch["planes"].to_numpy(), batch["dimension"].to_numpy()])
             for planes, dimension in np.unique(kinds, axis=0).tolist():
-                rows, rounds = batch.filter((kinds == (planes, dimension)).all(axis=1)), self.rounds(planes)
-                sides = _matrix(rows["vector"]) @ self._directions(0, dimension, rounds * planes) > 0
-                cells = sides.reshape(len(rows), rounds, planes) @ (1 << np.arange(planes))
+                rows, trials = batch.filter((kinds == (planes, dimension)).all(axis=1)), self.trials(planes)
+                sides = _matrix(rows["vector"]) @ self._directions(0, dimension, trials * planes) > 0
+                cells = sides.reshape(len(rows), trials, planes) @ (1 << np.arange(planes))
                 columns = dict(zip(rows.column_names, rows.columns))
-                yield {**columns, "cells": as_lists(cells.ravel(), np.arange(len(rows) + 1) * rounds)}
+                yield {**columns, "cells": as_lists(cells.ravel(), np.arange(len(rows) + 1) * trials)}
 
     def _windows(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For unit vectors, on each line: the others' ranks, and the first rank and size of each query's window."""
@@ -107,9 +107,9 @@ class Closeness:
     def link_tile(self, tile: pa.Table) -> Results:
         """For the vectors of a tile that have links in it: their number, and a ``root`` that they lead to."""
         vectors, weights, part = _matrix(tile["vector"]), tile["weight"].to_numpy(), tile["part"].to_numpy()
-        low, high, turn = (tile[name][0].as_py() for name in ("low", "high", "round"))
+        low, high, trial = (tile[name][0].as_py() for name in ("low", "high", "trial"))
         queries, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        earlier_cells = items_of(tile["cells"])[0].reshape(len(tile), -1).T[:turn]
+        earlier_cells = items_of(tile["cells"])[0].reshape(len(tile), -1).T[:trial]
         norms = np.linalg.norm(vectors, axis=1)
         units = vectors / norms[:, None]
         ranks, firsts, sizes = self._windows(units[queries], units[others])
@@ -137,7 +137,7 @@ class Closeness:
 
 
 def _tiles(distinct: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each vector once for every tile that it is in: two parts, ``low`` and ``high``, of a cell in a round."""
+    """Each vector once for every tile that it is in: two parts, ``low`` and ``high``, of a cell in a trial."""
     size = F.count("*")
     planes = F.when(size > UNDIVIDED_VECTORS, F.ceil(F.log2(size / PART_VECTORS))).otherwise(0)
     groups = distinct.groupBy("label", "dimension").agg(F.min("first").alias("group"), planes.alias("planes"))
@@ -145,8 +145,8 @@ def _tiles(distinct: DataFrame, closeness: Closeness) -> DataFrame:
     schema = grouped.select("first", "weight", "vector", "group", F.array("first").alias("cells")).schema
     placed = checkpoint(map_batches(grouped, closeness.assign_cells, schema))
 
-    cell = ["group", "round", "cell"]
-    placed = placed.select("*", F.posexplode("cells").alias("round", "cell"))
+    cell = ["group", "trial", "cell"]
+    placed = placed.select("*", F.posexplode("cells").alias("trial", "cell"))
     parts = placed.groupBy(*cell).count().where("count > 1")
     placed = lookup(placed, parts.select(*cell, F.ceil(F.col("count") / PART_VECTORS).alias("parts")), cell, "inner")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
@@ -165,17 +165,20 @@ def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closene
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
     usable = rows["label"].isNotNull() & is_finite(rows["vector"]) & F.exists("vector", lambda value: value != 0)
-    vectors = one_row_per_id(rows.where(usable), "vec_id")
-    distinct = vectors.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("weight"))
+    # Equal vectors are told by a digest of 128 bits, so that the results find their ids without moving any vector.
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2)}
+    vectors = checkpoint(one_row_per_id(rows.where(usable), "vec_id").withColumns(digest))
+    shared = (F.first(name).alias(name) for name in ("label", "vector"))
+    distinct = vectors.groupBy(*digest).agg(F.min("vec_id").alias("first"), F.count("*").alias("weight"), *shared)
     distinct = checkpoint(distinct.withColumn("dimension", F.size("vector")))
 
-    tile = ["group", "round", "cell", "low", "high"]
+    tile = ["group", "trial", "cell", "low", "high"]
     found = map_groups(_tiles(distinct, closeness), tile, closeness.link_tile, "first long, links long, root long")
     found = checkpoint(found)
     components = connected_components(found.select("first", "root").toDF("a", "b"))
     totals = found.groupBy("first").agg(F.sum("links").alias("links"))
-    facts = with_component(distinct.join(totals, "first", "left"), "first", components)
-    facts = lookup(vectors, facts, ["label", "vector"]).select("vec_id", "weight", "links", "component")
+    facts = with_component(distinct.drop("label", "vector").join(totals, "first", "left"), "first", components)
+    facts = lookup(vectors, facts, list(digest)).select("vec_id", "weight", "links", "component")
 
     component = F.coalesce("component", "vec_id")
     return lookup(rows.select("vec_id"), facts, ["vec_id"]).select(
