@@ -50,7 +50,7 @@ ship_with_tasks(__name__)
 STEM_BYTES = (4, 5, 6, 7)
 # The G statistic from which a cue depends on a category at the 0.001 level.
 LEAST_EVIDENCE = 10.83
-# Counts in a shorter text are scaled up to this length.
+# Counts in a shorter text are scaled up to this length, or to the training texts' mean length if that is less.
 SHORT_TEXT_BYTES = 1000
 _BUCKET_TEXT_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 19
@@ -91,7 +91,7 @@ class Held(NamedTuple):
     steps: np.ndarray
 
 
-def _known_cues(texts: Values, vocabulary: np.ndarray) -> Held:
+def _known_cues(texts: Values, vocabulary: np.ndarray, short_bytes: float) -> Held:
     rows, cues = _cues(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[vocabulary >> 64 - _SIEVE_BITS] = True
@@ -99,7 +99,7 @@ def _known_cues(texts: Values, vocabulary: np.ndarray) -> Held:
     places = np.searchsorted(vocabulary[:-1], cues[likely])
     known = vocabulary[places] == cues[likely]
     pairs, counts = np.unique(rows[likely[known]].astype(np.int64) << 32 | places[known], return_counts=True)
-    counts = counts * np.maximum(1, SHORT_TEXT_BYTES / np.diff(bytes_of(texts)[1])[pairs >> 32])
+    counts = counts * np.maximum(1, short_bytes / np.diff(bytes_of(texts)[1])[pairs >> 32])
     return Held(pairs >> 32, pairs & 0xFFFFFFFF, np.rint((1 + np.log(counts)) / _STRENGTH_STEP).astype(np.uint8))
 
 
@@ -123,12 +123,13 @@ class Chain:
 
     categories: tuple[str, ...]
     vocabulary: np.ndarray
+    short_bytes: float
     links: tuple[Link, ...]
 
     def _score(self, texts: pa.Array) -> pa.Array:
         scores = np.zeros((len(texts), len(self.links)))
         for start, stop in portions(bytes_of(texts)[1], _SLICE_BYTES):
-            held = _known_cues(texts[start:stop], self.vocabulary)
+            held = _known_cues(texts[start:stop], self.vocabulary, self.short_bytes)
             for place, link in enumerate(self.links):
                 scores[start:stop, place] = link.probabilities(held, scores[start:stop, :place])
         return pa.StructArray.from_arrays(list(scores.T.copy()), self.categories)
@@ -217,11 +218,12 @@ def _choose_cues(texts: DataFrame, text_bytes: int, sample: _Sample, max_cues: i
     return rated.withColumn("rank", rank).where(F.col("rank") <= max_cues).toArrow().sort_by("cue")
 
 
-def _strengths(texts: DataFrame, ids: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+def _strengths(texts: DataFrame, ids: np.ndarray, vocabulary: np.ndarray, short_bytes: float) -> np.ndarray:
     """The steps of strength of each cue of the vocabulary, in a row for each of the sorted ``ids``."""
 
     def measure(docs: pa.RecordBatch) -> dict:
-        held, steps = _known_cues(docs["text"], vocabulary), np.zeros((len(docs), len(vocabulary)), np.uint8)
+        held = _known_cues(docs["text"], vocabulary, short_bytes)
+        steps = np.zeros((len(docs), len(vocabulary)), np.uint8)
         steps[held.rows, held.cues] = held.steps
         return {"doc_id": docs["doc_id"], "steps": as_binary(steps.ravel(), np.arange(len(docs) + 1) * len(vocabulary))}
 
@@ -254,7 +256,8 @@ def train_chain(
     sample = _Sample(marks["doc_id"].to_numpy(), items_of(marks["labels"])[0].reshape(-1, len(categories)), folds)
     chosen = _choose_cues(texts, size["bytes"] or 0, sample, max_cues)
     vocabulary, places = np.unique(chosen["cue"].to_numpy().view(np.uint64), return_inverse=True)
-    steps = _strengths(texts, sample.ids, vocabulary)
+    short_bytes = min(SHORT_TEXT_BYTES, (size["bytes"] or 0) / max(len(sample.ids), 1))
+    steps = _strengths(texts, sample.ids, vocabulary, short_bytes)
 
     links, out_of_fold = [], np.zeros(sample.labels.shape, np.float32)
     for model, (place, held_out) in enumerate(sample.models()):
@@ -272,7 +275,7 @@ def train_chain(
         else:
             unseen = sample.fold == held_out
             out_of_fold[unseen, place] = sigmoid(inputs @ weights.astype(np.float32) + bias)[unseen]
-    return Chain(tuple(categories), vocabulary, tuple(links))
+    return Chain(tuple(categories), vocabulary, short_bytes, tuple(links))
 
 
 def score_documents(docs: DataFrame, chain: Chain, reject: Sequence[str], threshold: float = 0.5) -> DataFrame:
