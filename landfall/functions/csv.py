@@ -11,8 +11,10 @@ BYTE_ORDER_MARK = "\ufeff"
 # or all that is left after a quote that never closes, or an unquoted field.
 _FIELD = r'(?s),(?:"(?=.*?"(?:,|\z)))?+((?<=").*?(?="(?:,|\z))|".*|[^,]*+)'
 # The same where a backslash escapes the next character. Here the group keeps a closed field's quotes.
-_ESCAPED_QUOTED = r'"(?:[^"\\]++|\\.|"(?!,|\z))*+"'
-_ESCAPED_FIELD = rf'(?s),({_ESCAPED_QUOTED}|".*|[^,]*+)'
+_ESCAPED_FIELD = r'(?s),("(?:[^"\\]++|\\.|"(?!,|\z))*+"|".*|[^,]*+)'
+# In such fields, one to a line: a stretch of a closed field up to its next escape, or else up to its closing quote.
+_OPENING_QUOTE = r'(?<![^\n])"(?=(?:[^"\\\n]++|\\[^\n]|"(?=[^\n]))*+")'
+_STRETCH = rf'(?:{_OPENING_QUOTE}|\G(?!\A))((?:[^"\\\n]++|\\[^"\\\n]|"(?=[^\n]))*+)(?:\\(["\\])|")'
 _REGULAR_FIELD = r'(?:"[^"]*+"|[^",]*+)'
 
 
@@ -41,14 +43,13 @@ def split_fields(text: Column) -> Column:
 
 
 def split_escaped_fields(text: Column) -> Column:
-    """``split_fields`` in the dialect of Spark's CSV source: within quotes, a backslash escapes a quote or itself."""
+    """``split_fields`` in the dialect of Spark's CSV source: within quotes, a backslash escapes a quote or itself.
 
-    def unquote(field: Column) -> Column:
-        is_closed = field.rlike(rf"(?s)\A{_ESCAPED_QUOTED}\z")
-        return F.when(is_closed, F.regexp_replace(field, r'\\(["\\])|\A"|"\z', "$1")).otherwise(field)
-
-    escaped = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_ESCAPED_FIELD), 1)
-    return F.when(text.contains("\\"), F.transform(escaped, unquote)).otherwise(split_fields(text))
+    The fields are unquoted as one text, since a function on each would keep Spark from compiling the whole stage.
+    """
+    fields = F.array_join(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_ESCAPED_FIELD), 1), "\n")
+    unquoted = F.split(F.regexp_replace(fields, _STRETCH, "$1$2"), "\n")
+    return F.when(text.contains("\\"), unquoted).otherwise(split_fields(text))
 
 
 def cell_at(fields: Column | str, position: Column | int) -> Column:
