@@ -4,6 +4,9 @@ A normalised text starts as single characters. An agenda holds every two neighbo
 the pair with the highest score is merged first, the leftmost on a tie. No merge reaches across two bytes that are
 neighbours in no piece, so texts are cut there into chunks, and a worker merges each distinct chunk once.
 
+User-defined symbols are taken whole, the longest first, and never merge. A character that is no piece gives the pieces
+of its bytes. If the vocabulary has none, each run of such characters gives one unknown id.
+
 The sentencepiece library reads the model file and normalises the texts. It also checks every batch: it must give the
 same ids for each newly merged chunk, and the same ids and decoding for the batch's first whole text. A vocabulary that
 does not work by merges alone therefore raises an error and gives no wrong ids.
@@ -11,6 +14,7 @@ does not work by merges alone therefore raises an error and gives no wrong ids.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
@@ -24,6 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from landfall.llm.arrays import Ragged, Values, as_lists, bytes_of, items_of, offsets_of, portions
 from landfall.llm.chunks import ChunkEncoder, id_type_for
+from landfall.llm.piece_types import user_defined_symbols
 from landfall.llm.stages import Results, map_batches, map_texts, on_all_cores, once_per_worker
 from landfall.session import ship_with_tasks
 from landfall.tasks import Batches
@@ -65,8 +70,17 @@ def merge_symbols(text: str, priorities: Mapping[str, float]) -> list[str]:
     return list(filter(None, symbols))
 
 
+def _without_repeats_of(token: int, ids: np.ndarray, offsets: np.ndarray) -> Ragged:
+    """Rows of ids in which each run of ``token`` is cut to its first."""
+    repeats = np.zeros(len(ids) + 1, bool)
+    repeats[1:-1] = (ids[1:] == token) & (ids[:-1] == token)
+    repeats[offsets] = False
+    kept = np.flatnonzero(~repeats[:-1])
+    return ids[kept], np.searchsorted(kept, offsets)
+
+
 class PieceModel:
-    """The vocabulary in the bytes of a model file. It needs a piece for every byte to fall back on."""
+    """The vocabulary in the bytes of a model file."""
 
     def __init__(self, source: bytes) -> None:
         self._library = library = SentencePieceProcessor(model_proto=source)
@@ -80,26 +94,38 @@ class PieceModel:
                 spellings[token] = library.decode([token]).encode()
             elif not library.is_control(token):
                 self._ids[piece], spellings[token] = token, piece.replace(SPACE, " ").encode()
-        if len(self._byte_ids) != 256:
-            raise ValueError("the vocabulary has no byte fallback")
+        whole = sorted(user_defined_symbols(source), key=len, reverse=True)
+        self._whole_symbol = re.compile(f"({'|'.join(map(re.escape, whole))})") if whole else None
         self._priorities = {piece: -library.get_score(token) for piece, token in self._ids.items()}
         self._chunks = ChunkEncoder(self._encode_chunks, id_type_for(len(pieces)))
 
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
-        self._may_cut[tuple(zip(*{pair for piece in self._ids for pair in pairwise(piece.encode())}))] = False
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            self._may_cut[pair] = False
 
         self._spellings = pa.array(spellings, pa.large_binary())
-        has_dummy_prefix = library.normalize("a").startswith(SPACE)
-        self._sheds_space = [has_dummy_prefix and piece.startswith(SPACE) for piece in pieces]
+        self._trims = library.normalize("a ") == library.normalize("a")
+        sheds = self._trims or library.normalize("a").startswith(SPACE)
+        self._sheds_space = [sheds and piece.startswith(SPACE) for piece in pieces]
+
+    def _symbols(self, chunk: str) -> list[str]:
+        if not self._whole_symbol:
+            return merge_symbols(chunk, self._priorities)
+        symbols = []
+        for place, part in enumerate(self._whole_symbol.split(chunk)):
+            symbols += [part] if place % 2 else merge_symbols(part, self._priorities)
+        return symbols
 
     def _merge(self, chunk: str) -> list[int]:
         ids = []
-        for symbol in merge_symbols(chunk, self._priorities):
+        for symbol in self._symbols(chunk):
             if symbol in self._ids:
                 ids.append(self._ids[symbol])
-            else:
+            elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in symbol.encode())
+            elif ids[-1:] != [self._library.unk_id()]:
+                ids.append(self._library.unk_id())
         return ids
 
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
@@ -119,20 +145,30 @@ class PieceModel:
         data, offsets = bytes_of(pa.array(map(self._library.normalize, texts), pa.large_binary()))
         may_cut = self._may_cut.reshape(-1)[data[:-1].astype(np.uint16) << 8 | data[1:]]
         ids, offsets = self._chunks.encode(data, offsets, may_cut)
+        if not self._byte_ids:
+            ids, offsets = _without_repeats_of(self._library.unk_id(), ids, offsets)
         if ids[: offsets[1]].tolist() != self._library.encode(texts[0]):
             raise LibraryMismatch("the ids of a text's chunks are not those of the whole text")
         return ids, offsets
 
+    def _text_start(self, ids: np.ndarray, places: np.ndarray, start: int, stop: int) -> int:
+        """Skip the first piece's space. A vocabulary that trims does so again for as long as nothing is spelled."""
+        while start < stop:
+            piece = places.searchsorted(places.dtype.type(start), "right") - 1
+            start += self._sheds_space[ids[piece]]
+            if not self._trims or start < places[piece + 1]:
+                break
+        return start
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts of one or more rows of ids. Each byte that is no part of a character gives U+FFFD."""
         data, places = bytes_of(self._spellings.take(ids))
         content, starts = data.tobytes(), places[offsets]
         # A control piece spells nothing, but the bytes on its two sides do not join into a character.
         silent = places[np.flatnonzero(places[1:] == places[:-1])]
-        first_spelled = np.searchsorted(places, starts[:-1], "right") - 1
         texts = []
-        for start, stop, first in zip(starts.tolist(), starts[1:].tolist(), first_spelled.tolist()):
-            start += start < stop and self._sheds_space[ids[first]]
+        for start, stop in pairwise(starts.tolist()):
+            start = self._text_start(ids, places, start, stop)
             breaks = silent[slice(*np.searchsorted(silent, (start, stop)))].tolist() if len(silent) else []
             texts.append("".join(_as_text(content[one:other]) for one, other in pairwise([start, *breaks, stop])))
         if texts[0] != self._library.decode(ids[: offsets[1]].tolist()):
