@@ -5,11 +5,14 @@ copyright lines and equivalent spellings make no difference. Any other word does
 the original.
 
 A document is looked up entire, and so is each of its paragraphs and lines, which finds a notice within other text.
+Where a line opens like a known text, the run of whole lines that has that text's length is looked up too. That finds
+a licence of several paragraphs at the top of a source file, however it is wrapped.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,10 @@ from landfall.workspace import checkpoint_and_measure
 
 # Up to this many known digests, about 20 MB, are broadcast. More are joined by a shuffle of the digests alone.
 MAX_BROADCAST_DIGESTS = 200_000
+# The words that make the opening of a text.
+OPENING_WORDS = 4
+# Openings are sifted by this many bits of their hash before any text is copied, which bounds the sieve of any catalog.
+_SIEVE_BITS = 16
 
 # Word beginnings, each with the spelling that stands for it: the equivalent words of the SPDX matching guidelines.
 SPELLINGS = {
@@ -97,11 +104,76 @@ def _joined(lines: Column) -> Column:
     return F.array_join(F.array_remove(lines, ""), " ")
 
 
-def _known_digests(known: DataFrame) -> tuple[DataFrame, int]:
-    texts = _with_canonical_lines(known.select("license", "text").dropna())
-    digests = texts.groupBy(F.sha2(_joined(F.col("lines")), 256).alias("digest")).agg(F.min("license").alias("license"))
-    digests, size = checkpoint_and_measure(digests, count=F.count("*"))
-    return digests.where(F.col("digest") != F.sha2(F.lit(""), 256)), size["count"]
+def _opening(text: Column) -> Column:
+    return F.substring_index(text, " ", OPENING_WORDS)
+
+
+def _sieve_place(opening: Column) -> Column:
+    return F.pmod(F.hash(opening), F.lit(1 << _SIEVE_BITS))
+
+
+class _Catalog(NamedTuple):
+    """Known ``texts`` by their digest, their ``size`` in rows, the ``longest`` length, and the openings' ``sieve``."""
+
+    texts: DataFrame
+    size: int
+    longest: int
+    sieve: list[int]
+
+    @classmethod
+    def of(cls, known: DataFrame) -> _Catalog:
+        rows, text = _with_canonical_lines(known.select("license", "text").dropna()), F.col("text")
+        rows = rows.groupBy(_joined(F.col("lines")).alias("text")).agg(F.min("license").alias("license"))
+        rows = rows.select(
+            "license",
+            F.sha2(text, 256).alias("digest"),
+            F.length(text).alias("length"),
+            F.sha2(_opening(text), 256).alias("opening"),
+            _sieve_place(_opening(text)).alias("place"),
+        )
+        rows, seen = checkpoint_and_measure(
+            rows, size=F.count("*"), longest=F.max("length"), sieve=F.collect_set("place")
+        )
+        return cls(rows.where("length > 0"), seen["size"], seen["longest"] or 0, sorted(seen["sieve"]))
+
+    def look_up(self, units: DataFrame, key: str, value: str) -> DataFrame:
+        """``units`` with each ``value`` of the texts whose ``key`` is their ``digest``, or else with null."""
+        known = self.texts.select(F.col(key).alias("digest"), value).distinct()
+        if self.size <= MAX_BROADCAST_DIGESTS:
+            return units.join(F.broadcast(known), "digest", "left")
+        return lookup(units, known, ["digest"])
+
+
+def _unit(text: Column, onward: Column | None = None) -> Column:
+    return F.struct(F.sha2(text, 256).alias("digest"), F.lit(onward).cast("string").alias("onward"))
+
+
+def _openings(lines: Column, catalog: _Catalog) -> Column:
+    """A unit for each of the filled ``lines`` that may open a known text, with enough of the text ``onward``."""
+
+    def at(_: Column, place: Column) -> Column:
+        opening = _opening(F.concat_ws(" ", *(F.get(lines, place + step) for step in range(OPENING_WORDS))))
+        onward = F.array_join(F.slice(lines, place + 1, catalog.longest // 2 + 1), "\n")
+        unit = _unit(opening, F.substring(onward, 1, catalog.longest + 1))
+        return F.when(_sieve_place(opening).isin(catalog.sieve), unit)
+
+    return F.array_compact(F.transform(lines, at))
+
+
+def _digests(docs: DataFrame, catalog: _Catalog) -> DataFrame:
+    """Rows of ``doc_id``, its ``canonical_sha256``, and the ``digest`` of each stretch that may be a known text."""
+    texts, filled = _with_canonical_lines(docs).withColumn("filled", F.array_remove("lines", "")), F.col("filled")
+    paragraphs = F.transform(F.split(F.array_join("lines", "\n"), "\n\n+"), lambda part: F.trim(_swap(part, "\n", " ")))
+    paragraphs = F.when(F.array_contains("lines", ""), paragraphs).otherwise(F.array())
+    wholes = F.transform(F.concat(F.array(F.array_join(filled, " ")), paragraphs, filled), lambda text: _unit(text))
+    units = texts.select("doc_id", F.concat(wholes, _openings(filled, catalog)).alias("units"))
+    units = units.withColumn("canonical_sha256", F.col("units")[0]["digest"])
+    units = catalog.look_up(units.select("doc_id", "canonical_sha256", F.inline_outer("units")), "opening", "length")
+
+    ends_a_line = F.substr("onward", F.col("length") + 1, F.lit(1)).isin("", "\n")
+    run = F.when(ends_a_line, F.sha2(_swap(F.left("onward", "length"), "\n", " "), 256))
+    digests = units.select("doc_id", "canonical_sha256", F.nvl2("onward", run, "digest").alias("digest"))
+    return digests.where("digest IS NOT NULL")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -109,21 +181,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``known`` has rows of ``license`` and ``text``, by default those of ``license_catalog``. If several have the same
     canonical text, the least name counts. ``whole_text_license`` is the one that the entire document equals, or null.
-    ``licenses`` lists in order all that the document, a paragraph or a line equals. A null text is empty, and a text
-    without words equals nothing. Rows with the same id, or none, and the same canonical text give one row. Other
-    columns are ignored.
+    ``licenses`` lists in order all that the document, a paragraph or a line equals, and all of ``OPENING_WORDS`` words
+    or more that any run of whole lines equals. A null text is empty, and a text without words equals nothing. Rows
+    with the same id, or none, and the same canonical text give one row. Other columns are ignored.
     """
-    digests, count = _known_digests(known_licenses(docs.sparkSession) if known is None else known)
-    texts = _with_canonical_lines(on_all_cores(docs.select("doc_id", "text")))
-    paragraphs = F.transform(F.split(F.array_join("lines", "\n"), "\n\n+"), lambda part: F.trim(_swap(part, "\n", " ")))
-    paragraphs = F.when(F.array_contains("lines", ""), paragraphs).otherwise(F.array())
-    units = F.concat(F.array(_joined(F.col("lines"))), paragraphs, F.col("lines"))
-    units = texts.select("doc_id", F.transform(units, lambda unit: F.sha2(unit, 256)).alias("digests"))
-    units = units.withColumn("canonical_sha256", F.col("digests")[0])
-    units = units.select("doc_id", "canonical_sha256", F.explode_outer("digests").alias("digest"))
-
-    few = count <= MAX_BROADCAST_DIGESTS
-    matched = units.join(F.broadcast(digests), "digest", "left") if few else lookup(units, digests, ["digest"])
+    catalog = _Catalog.of(known_licenses(docs.sparkSession) if known is None else known)
+    matched = catalog.look_up(_digests(on_all_cores(docs.select("doc_id", "text")), catalog), "digest", "license")
     is_whole = F.col("digest") == F.col("canonical_sha256")
     documents = matched.where(is_whole | F.col("license").isNotNull()).groupBy("doc_id", "canonical_sha256")
     return documents.agg(

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 from hashlib import sha256
+from itertools import combinations
+
+import pytest
 
 from landfall.llm import jobs, licenses
 from landfall.llm.license_catalog import NO_LICENSE, TEXTS
@@ -65,5 +69,44 @@ def test_lines_and_paragraphs_are_looked_up_in_a_catalog_of_any_size(spark, monk
     assert (0, sha256(b"share freely").hexdigest()) in tuples(found, "doc_id", "canonical_sha256")
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_a_file(spark):
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in TEXTS.glob("*.txt")}
+    cases = [(f"#include <a.h>\n{restyled(text)}\nint main() {{}}", [name]) for name, text in texts.items()]
+    cases += [
+        (f"{restyled(texts['MIT'])}\n{restyled(texts['ISC'])}", ["ISC", "MIT"]),
+        (f"code\n{texts['MIT'].replace('free of charge', 'for a fee')}\ncode", []),
+        (f"code\n{texts['MIT'].rstrip()} Except on Sundays.\ncode", []),
+        (f"code\n{texts['MIT'][:-200]}", []),
+    ]
+    found = scan_licenses(table(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found, "doc_id", "licenses") == in_order(enumerate(names for _, names in cases))
+
+
+@pytest.mark.parametrize("broadcast_digests", [0, 1000])
+def test_every_run_of_whole_lines_is_found(spark, monkeypatch, broadcast_digests):
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", broadcast_digests)
+    chance = random.Random(1)
+
+    def words(least: int, most: int) -> list[str]:
+        return chance.choices(["no", "né"], k=chance.randint(least, most))
+
+    def names_in(text: str) -> list[str]:
+        lines = text.split("\n")
+        runs = {" ".join(" ".join(lines[start:stop]).split()) for start, stop in combinations(range(len(lines) + 1), 2)}
+        return sorted(runs & known)
+
+    # These licences are made up for the test, and each is named by its text.
+    known = {" ".join(words(licenses.OPENING_WORDS, 8)) for _ in range(20)}
+    texts = ["".join(word + chance.choice([" ", " ", "\n", "\n\n"]) for word in words(0, 30)) for _ in range(200)]
+    catalog = table(spark, zip(known, known), "license string, text string")
+    found = scan_licenses(table(spark, enumerate(texts)), catalog)
+    assert tuples(found, "doc_id", "licenses") == in_order(enumerate(map(names_in, texts)))
+
+
+def test_an_empty_catalog_finds_nothing(spark):
+    found = scan_licenses(table(spark, [(1, "All rights reserved.")]), table(spark, [], "license string, text string"))
+    assert tuples(found, "doc_id", "licenses") == [(1, [])]
+
+
 def test_no_documents_have_no_licenses(spark):
     assert tuples(scan_licenses(table(spark, []))) == []
