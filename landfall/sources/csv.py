@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landfall.functions import csv, keys, types
 from landfall.functions.evaluation import once
 from landfall.functions.names import column, quoted
-from landfall.sources.lines import is_data_line, join_lines, outline
+from landfall.sources.lines import is_data_line, join_lines, outline, outline_of
 from landfall.sources.store import ObjectStore
 
 
@@ -33,8 +33,10 @@ def with_column_names(objects: DataFrame, header_fields: Column) -> DataFrame:
 
 def outlines(store: ObjectStore) -> DataFrame:
     """Every object's listing row with its ``feed`` and its outline. Without lines, ``row_count`` is 0."""
-    are_shuffled = "lane" in store.lines.columns and store.scanned_lanes is None
-    return store.objects.join(outline(store.lines, are_shuffled), "object_id", "left").withColumns(
+    in_lanes = "lane" in store.lines.columns
+    as_scanned = in_lanes and store.scanned_lanes is not None
+    found = outline_of(store.scanned_tallies) if as_scanned else outline(store.lines, are_shuffled=in_lanes)
+    return store.objects.join(found, "object_id", "left").withColumns(
         {"feed": keys.feed("object_key"), "row_count": F.coalesce("row_count", F.lit(0))}
     )
 

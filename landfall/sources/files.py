@@ -142,6 +142,7 @@ class FileStore:
             unreadable=objects.join(errors, "object_id").select(*ADDRESS, "error"),
             split_fields=csv.split_escaped_fields,
             scanned_lanes=texts.scanned_lanes,
+            scanned_tallies=texts.scanned_tallies,
         )
 
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:

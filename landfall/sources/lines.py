@@ -7,6 +7,8 @@ give each block a lane of its own. Writers first count the blocks' lines, and le
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,20 +74,32 @@ def outline(lines: DataFrame, are_shuffled: bool = False) -> DataFrame:
     ``lane`` in use with the number of its first line, ``lane_start``. The lines may bring a ``lane`` along; if they
     ``are_shuffled`` by it, their headers are fetched without a job of their own.
     """
+    lane = "lane" if "lane" in lines.columns else lane_of("line_no").alias("lane")
+    return outline_of(_with_first_texts(tally(lines, ["object_id", lane]), lines, are_shuffled))
+
+
+def tally(lines: DataFrame, lane: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """Per lane: its ``first_no``, the first ``filled_no`` and the count of ``filled`` lines, and ``measures``.
+
+    A line with only a byte-order mark is blank if it is the object's first, which is not yet known. So it has a row
+    of its own, with its ``bare_mark_no``.
+    """
     line_no, line_text = F.col("line_no"), F.col("line_text")
-    filled_no = F.when(~csv.is_blank(line_text), line_no)
-    # A line with only a byte-order mark is blank if it is the object's first, which is not yet known.
     is_bare_mark = line_text.startswith(csv.BYTE_ORDER_MARK) & csv.is_blank(F.substr(line_text, F.lit(2)))
-    lane = "lane" if "lane" in lines.columns else lane_of(line_no).alias("lane")
-    lanes = lines.groupBy("object_id", lane, F.when(is_bare_mark, line_no).alias("bare_mark_no")).agg(
+    lines = lines.withColumn("filled_no", F.when(~csv.is_blank(line_text), line_no))
+    return lines.groupBy(*lane, F.when(is_bare_mark, line_no).alias("bare_mark_no")).agg(
         F.min(line_no).alias("first_no"),
-        F.min(filled_no).alias("filled_no"),
-        F.count(filled_no).alias("filled"),
+        F.min("filled_no").alias("filled_no"),
+        F.count("filled_no").alias("filled"),
+        *measures,
     )
 
+
+def outline_of(tallies: DataFrame) -> DataFrame:
+    """The ``outline`` from a ``tally`` by ``object_id`` and ``lane``, with the ``line_text`` of each ``filled_no``."""
     by_lane = Window.partitionBy("object_id").orderBy("lane")
-    first_no = F.min("first_no")
-    lanes = _with_first_texts(lanes, lines, are_shuffled).select(
+    first_no, line_text = F.min("first_no"), F.col("line_text")
+    lanes = tallies.select(
         "*",
         first_no.over(by_lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("start"),
         first_no.over(by_lane.rangeBetween(Window.currentRow, Window.currentRow)).alias("lane_start"),

@@ -38,6 +38,7 @@ class ObjectStore:
     ``lane_count`` of tasks that may share them. A store that was fetched knows the ``listed_bytes`` of its objects,
     and may have the address and ``error`` of files that were ``unreadable``. ``split_fields`` is its CSV dialect.
     ``scanned_lanes`` are the lines with a ``lane`` each, if every lane comes out of one task whole and in order.
+    ``scanned_tallies`` then has what the first scan learnt of these lanes, so that their headers need no other.
     """
 
     objects: DataFrame
@@ -47,6 +48,7 @@ class ObjectStore:
     unreadable: DataFrame | None = None
     split_fields: Callable[[Column], Column] = csv.split_fields
     scanned_lanes: DataFrame | None = None
+    scanned_tallies: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ObjectStore:

@@ -1,6 +1,7 @@
 """Reads real text files with Spark's own file source: under the session's settings, with any codec and line end.
 
-A first pass looks at all of every file, to tell text from other content. No line is stored or shuffled here.
+A first pass looks at all of every file, to tell text from other content, count its lines and find its header. Only a
+split's first line that is not blank is stored or shuffled here.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.sources.lines import tally
 from landfall.workspace import checkpoint_and_measure, escape_glob
 
 PATHS_PER_SCAN = 10_000
@@ -25,6 +27,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # Text has no control characters but a few, and none beside bytes that are not UTF-8.
 MAX_CONTROL_SHARE = 0.3
 _CONTROLS = r"[\x00-\x08\x0E-\x19\x1C-\x1F]"
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
 # Codecs whose files only Spark can open, so that their damage shows only in its scan.
 _UNCHECKED_ENDINGS = (".lz4", ".snappy", ".zst", ".zstd")
 _FAILED_FILE = re.compile(r"Encountered error while reading file (\S+)\. ")
@@ -39,11 +42,12 @@ _ROW_IN_TASK = (1 << 33) - 1
 class TextFiles(NamedTuple):
     """The ``lines`` of the files that hold text, and the ``object_id`` and ``error`` of the ``others``.
 
-    ``scanned_lanes`` is as in an ``ObjectStore``.
+    ``scanned_lanes`` and ``scanned_tallies`` are as in an ``ObjectStore``.
     """
 
     lines: DataFrame
     scanned_lanes: DataFrame | None
+    scanned_tallies: DataFrame
     others: DataFrame
 
 
@@ -74,27 +78,43 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _inspect(lines: DataFrame) -> tuple[DataFrame, int]:
-    """For each split with lines: its ``lane``, and its file's id, ``first`` line and whether it ``is_binary``."""
+    """A ``tally`` of each split with its ``lane``, and its file's id, ``first`` line and whether it ``is_binary``.
+
+    Of a split's rows, the one with its first line ``opens`` it.
+    """
     text = F.col("line_text")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.sum(F.when(text.rlike(_CONTROLS), F.regexp_count(text, F.lit(_CONTROLS))).otherwise(0)).alias("controls"),
+    is_unusual = ~text.rlike(_PRINTABLE_ASCII)
+    splits = tally(
+        lines,
+        _SPLIT,
+        F.min_by(text, "filled_no").alias("line_text"),
+        F.sum(F.when(is_unusual, F.regexp_count(text, F.lit(_CONTROLS))).otherwise(0)).alias("controls"),
         F.sum(F.octet_length(text)).alias("bytes"),
-        F.bool_and(F.is_valid_utf8(text)).alias("is_utf8"),
-        F.min("line_no").alias("first"),
+        # With a set among the aggregates Spark hashes the splits. It would otherwise sort all lines to keep one text.
+        F.size(F.collect_set(F.when(~F.is_valid_utf8(text), True))).alias("not_utf8"),
     )
     file = Window.partitionBy("file_path")
-    allowed = F.when(F.bool_and("is_utf8").over(file), MAX_CONTROL_SHARE * F.sum("bytes").over(file)).otherwise(0)
-    splits = splits.select(
-        *_SPLIT,
-        (F.row_number().over(file.orderBy("file_block_start")) - 1).alias("lane"),
-        file_id(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))).alias("object_id"),
-        F.min("first").over(file).alias("first"),
-        (F.sum("controls").over(file) > allowed).alias("is_binary"),
+    in_order = file.orderBy("file_block_start")
+    allowed = F.when(F.max("not_utf8").over(file) == 0, MAX_CONTROL_SHARE * F.sum("bytes").over(file)).otherwise(0)
+    splits = splits.withColumns(
+        {
+            "lane": F.dense_rank().over(in_order) - 1,
+            "opens": F.col("first_no") == F.min("first_no").over(Window.partitionBy(*_SPLIT)),
+            "object_id": file_id(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))),
+            "first": F.min("first_no").over(file),
+            "is_binary": F.sum("controls").over(file) > allowed,
+        }
     )
-    splits, size = checkpoint_and_measure(splits, bytes=F.sum(F.octet_length("file_path") + 48))
+    splits, size = checkpoint_and_measure(splits, bytes=F.sum(F.when(F.col("opens"), F.octet_length("file_path") + 48)))
     return splits, size["bytes"] or 0
 
 
+def _as_read(rows: DataFrame, *line_numbers: str) -> DataFrame:
+    """Rows with a valid ``line_text``, and with ``line_numbers`` that count from their file's ``first`` line."""
+    counted = {name: F.col(name) - F.col("first") + 1 for name in line_numbers}
+    return rows.withColumns({**counted, "line_text": F.make_valid_utf8("line_text")})
+
+
 def read_text_files(spark: SparkSession, paths: Sequence[str]) -> TextFiles:
     """Read the files at ``paths``, which are taken literally.
 
@@ -113,15 +133,13 @@ def read_text_files(spark: SparkSession, paths: Sequence[str]) -> TextFiles:
                 raise
             damaged += culprits
 
-    others = splits.where("is_binary AND lane = 0").select("object_id", F.lit("not a text object").alias("error"))
+    others = splits.where("is_binary AND opens AND lane = 0").selectExpr("object_id", "'not a text object' AS error")
     if damaged:
         archives = spark.createDataFrame(pa.table({"uri": damaged}))
         others = others.union(archives.select(file_id("uri"), F.lit("damaged archive")))
     texts, stay_in_place = splits.where("NOT is_binary"), split_bytes <= MAX_BROADCAST_BYTES
-    lines = lines.join(F.broadcast(texts) if stay_in_place else texts, _SPLIT).select(
-        "object_id",
-        (F.col("line_no") - F.col("first") + 1).alias("line_no"),
-        F.make_valid_utf8("line_text").alias("line_text"),
-        "lane",
-    )
-    return TextFiles(lines.drop("lane"), lines if stay_in_place else None, others)
+    lanes = texts.where("opens").select(*_SPLIT, "object_id", "lane", "first")
+    lines = lines.join(F.broadcast(lanes) if stay_in_place else lanes, _SPLIT)
+    lines = _as_read(lines, "line_no").select("object_id", "line_no", "line_text", "lane")
+    tallies = _as_read(texts, "bare_mark_no", "first_no", "filled_no")
+    return TextFiles(lines.drop("lane"), lines if stay_in_place else None, tallies, others)

@@ -119,6 +119,24 @@ def test_real_files_go_from_scan_to_writer_without_a_shuffle_or_a_copy(spark, tm
     assert "FileScan text" in plan and not re.search("Exchange hashpartitioning|Sort ", plan)
 
 
+def test_a_real_file_is_scanned_three_times_and_never_sorted(spark, tmp_path, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    store = FileStore(spark, put_files(tmp_path, {"a.csv": f'\n \nn,m\n1,"é,"\n{brute.MARK}\n{brute.MARK} \n2,\n'}))
+    store = store.fetch_one("b", "a.csv")
+    store = replace(store, objects=store.objects.withColumn("output_path", F.lit(f"{tmp_path}/out")))
+    outcome = loads.finish_loads(store.objects, loads.write_csv(store, CLOCK))
+    assert rows_of(outcome, "row_count", "filled_cells", "schema") == [(4, 5, "struct<n:string,m:string>")]
+    assert sum(plan.count("FileScan text") for plan in plans) == 3
+    assert "SortAggregate" not in next(plan for plan in plans if "FileScan text" in plan)
+
+
 @pytest.mark.parametrize(
     "job", [scans.schema_report, scans.csv_scan_inferred, scans.csv_scan_legacy_time, quality.inference_loss_audit]
 )
