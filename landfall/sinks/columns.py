@@ -18,6 +18,8 @@ from landfall.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 CORRUPT_RECORD = "_corrupt_record"
+# A byte that no UTF-8 text has.
+SEPARATOR = b"\xff"
 _INSTANT = pa.timestamp("us", "UTC")
 _SCALAR_TYPES = {
     "int": pa.int32(),
@@ -71,10 +73,11 @@ def _typed(cells: pa.Array, data_type: str) -> pa.Array:
 
 
 def csv_builder(layout: dict) -> Builder:
-    """Turns lists of fields into the ``layout``'s ``columns`` and ``types``, padding short rows with nulls."""
+    """Turns lines of separated fields into the ``layout``'s ``columns`` and ``types``, padding them with nulls."""
 
-    def build(rows: pa.ListArray) -> pa.RecordBatch:
-        fields, offsets = rows.flatten(), rows.offsets.to_numpy()
+    def build(lines: pa.BinaryArray) -> pa.RecordBatch:
+        rows = pc.split_pattern(lines, SEPARATOR)
+        fields, offsets = rows.flatten().cast(pa.string()), rows.offsets.to_numpy()
         offsets = offsets - offsets[0]
         is_empty = np.append(pc.binary_length(fields).to_numpy() == 0, True)
         index = offsets[:-1] + np.arange(len(layout["columns"]), dtype=offsets.dtype)[:, None]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import csv, json, keys
 from landfall.sinks import parts
-from landfall.sinks.columns import csv_builder, json_builder
+from landfall.sinks.columns import SEPARATOR, csv_builder, json_builder
 from landfall.sources.csv import column_types, inferred_layouts, layouts, outlines
 from landfall.sources.json import infer_paths, read_documents
 from landfall.sources.lines import content_text, is_content_line, is_data_line, with_filled_lanes
@@ -84,12 +84,20 @@ def _lines_by_part(store: ObjectStore, objects: DataFrame, is_row: Column, **det
     return rows.sortWithinPartitions(*part, "line_no").select("head", "text")
 
 
+def _separated_fields(store: ObjectStore, text: Column) -> Column:
+    """A line's fields as bytes with ``SEPARATOR`` between them. Nested values are far slower to pass to Arrow."""
+    separator = F.lit(SEPARATOR).cast("string")
+    unquoted = F.call_function("array_join", store.split_fields(text), separator)
+    plain = F.replace(F.make_valid_utf8(text), F.lit(","), separator)
+    return F.when(text.contains('"'), unquoted).otherwise(plain).cast("binary")
+
+
 def _write_fields(
     store: ObjectStore, objects: DataFrame, is_row: Column, columns: Column, types: Column, clock: datetime
 ) -> DataFrame:
     layout = F.struct(columns.alias("columns"), types.alias("types"))
     rows = _lines_by_part(store, objects, is_row, layout=layout, column_count=F.size("columns"))
-    rows = rows.select("head", store.split_fields(F.col("text")).alias("content"))
+    rows = rows.select("head", _separated_fields(store, F.col("text")).alias("content"))
     return map_partitions(rows, partial(parts.write_lines, csv_builder, clock), parts.RECEIPT)
 
 
