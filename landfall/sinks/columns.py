@@ -129,8 +129,13 @@ def _parse_uniform(texts: pa.Array, row_type: pa.StructType) -> list[pa.Array]:
     return [table[name].combine_chunks() for name in row_type.names]
 
 
+def _null_where(mask: np.ndarray, values: pa.Array) -> pa.Array:
+    """``values`` with nulls under ``mask``. Arrow's ``if_else`` with a null garbles a slice of a binary array."""
+    return values.take(pa.array(np.arange(len(values)), mask=mask))
+
+
 def json_builder(paths: list[dict]) -> Builder:
-    """Turns pairs of ``text`` and ``corrupt_line`` into the nested columns that ``paths`` describe."""
+    """Turns lines into the nested columns that ``paths`` describe. A corrupt line has ``SEPARATOR`` put in front."""
     tree: dict[tuple, dict] = {}
     has_corrupt_lines = False
     for entry in paths:
@@ -148,14 +153,17 @@ def json_builder(paths: list[dict]) -> Builder:
         except (pa.ArrowException, OverflowError, UnicodeEncodeError):
             return pa.array([_json_value(value, field.type) for value in values], field.type)
 
-    def build(rows: pa.StructArray) -> pa.RecordBatch:
+    def build(lines: pa.BinaryArray) -> pa.RecordBatch:
+        is_corrupt = pc.starts_with(lines, SEPARATOR).to_numpy(zero_copy_only=False)
+        texts = _null_where(is_corrupt, lines).cast(pa.string())
+        corrupt = pc.binary_replace_slice(_null_where(~is_corrupt, lines), 0, 1, b"").cast(pa.string())
         try:
-            columns = _parse_uniform(rows.field("text"), row_type)
+            columns = _parse_uniform(texts, row_type)
         except pa.ArrowException:
-            documents = [json.loads(text or "{}") for text in rows.field("text").to_pylist()]
+            documents = [json.loads(text or "{}") for text in texts.to_pylist()]
             columns = [column(documents, field) for field in row_type]
         columns = [values.view(_with_distinct_names(values.type)) for values in columns]
-        batch = pa.RecordBatch.from_arrays([*columns, rows.field("corrupt_line")], [*row_type.names, CORRUPT_RECORD])
+        batch = pa.RecordBatch.from_arrays([*columns, corrupt], [*row_type.names, CORRUPT_RECORD])
         return batch if has_corrupt_lines else batch.remove_column(len(columns))
 
     return build

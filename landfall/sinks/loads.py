@@ -121,7 +121,8 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
 
     Lines that are not JSON objects are kept in an extra column, ``_corrupt_record``.
     """
-    paths = infer_paths(read_documents(store, outlines(store)))
+    unshuffled = store if store.scanned_lanes is None else _in_lanes(store)
+    paths = infer_paths(read_documents(unshuffled, outlines(unshuffled)))
     schemas = paths.groupBy("object_id").agg(
         F.collect_list(F.struct("field_path", "data_type")).alias("paths"),
         F.count_if(F.size("field_path") == 1).cast("int").alias("width"),
@@ -136,8 +137,8 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
     )
     text = F.col("text")
     is_object = F.col("document").isNotNull() & json.opens_with(text, "{")
-    content = F.struct(F.when(is_object, text).alias("text"), F.when(~is_object, text).alias("corrupt_line"))
-    rows = json.with_document(rows, text).select("head", F.when(text.isNotNull(), content).alias("content"))
+    content = F.when(is_object, text.cast("binary")).otherwise(F.concat(F.lit(SEPARATOR), text.cast("binary")))
+    rows = json.with_document(rows, text).select("head", content.alias("content"))
     return map_partitions(rows, partial(parts.write_lines, json_builder, clock), parts.RECEIPT)
 
 

@@ -35,6 +35,11 @@ def lane_of(line_no: Column | str) -> Column:
     return F.coalesce(F.pmod(block_of(line_no), F.lit(MAX_LANES)).cast("int"), F.lit(0))
 
 
+def _lane_in(lines: DataFrame) -> Column:
+    """The ``lane`` that the lines bring along, or else the one that their numbers give."""
+    return F.col("lane") if "lane" in lines.columns else lane_of("line_no").alias("lane")
+
+
 def with_filled_lanes(lines: DataFrame) -> DataFrame:
     """Add a ``lane`` to ``lines``. An object gets one for every 2**BLOCK_BITS lines, whatever their numbers."""
     lines, block = lines.withColumn("block", block_of("line_no")), ["object_id", "block"]
@@ -74,8 +79,7 @@ def outline(lines: DataFrame, are_shuffled: bool = False) -> DataFrame:
     ``lane`` in use with the number of its first line, ``lane_start``. The lines may bring a ``lane`` along; if they
     ``are_shuffled`` by it, their headers are fetched without a job of their own.
     """
-    lane = "lane" if "lane" in lines.columns else lane_of("line_no").alias("lane")
-    return outline_of(_with_first_texts(tally(lines, ["object_id", lane]), lines, are_shuffled))
+    return outline_of(_with_first_texts(tally(lines, ["object_id", _lane_in(lines)]), lines, are_shuffled))
 
 
 def tally(lines: DataFrame, lane: Sequence[Column | str], *measures: Column) -> DataFrame:
@@ -126,7 +130,7 @@ def join_lines(lines: DataFrame, facts: DataFrame) -> DataFrame:
     if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
         return lines.join(F.broadcast(facts.drop("lanes")), "object_id")
     by_lane = facts.withColumn("lane", F.explode("lanes.lane")).drop("lanes").hint("shuffle_hash")
-    return lines.withColumn("lane", lane_of("line_no")).join(by_lane, ["object_id", "lane"]).drop("lane")
+    return lines.withColumn("lane", _lane_in(lines)).join(by_lane, ["object_id", "lane"]).drop("lane")
 
 
 def is_content_line() -> Column:

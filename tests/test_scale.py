@@ -230,3 +230,14 @@ def test_headers_without_rare_names_meet_fewer_strangers_than_there_are_pairs(sp
     expected = brute.components([(a, b) for a, b in combinations(headers, 2) if len({*headers[a], *headers[b]}) <= 37])
     assert found == {n: expected.get(n, n) for n in headers}
     assert 0 < sum(meetings) < math.comb(len(headers), 2)
+
+
+def test_a_json_file_of_many_splits_gets_the_members_of_all_of_them(spark, tmp_path, large_ways):
+    lines = ["", *(f'{{"n": {number}}}' for number in range(60)), "cut é {", '{"late": {"é": true}}']
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128"}):
+        store = FileStore(spark, put_files(tmp_path, {"a.json": "\n".join(lines)})).fetch_one("b", "a.json")
+        store = replace(store, objects=store.objects.withColumn("output_path", F.lit(f"{tmp_path}/out")))
+        loads.finish_loads(store.objects, loads.write_json(store, CLOCK))
+    assert len(list((tmp_path / "out").glob("part-*"))) > 3
+    expected = [*((number, None, None) for number in range(60)), (None, None, "cut é {"), (None, (True,), None)]
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/out"), "n", "late", "_corrupt_record"), expected)
