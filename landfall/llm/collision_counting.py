@@ -4,12 +4,14 @@ Unit vectors are projected on many random lines and sorted along each. A vector
 is centred on it. Close vectors collide on most lines, others on few, and only pairs with enough collisions have their
 cosine computed. The count that is enough follows from the target recall.
 
-Counting is spread over tasks in three ways:
+Counting is spread over tasks in four ways:
 
 - Equal vectors are counted once and take part as one, with a weight.
+- Vectors within half the threshold's angle of a dense cluster's centre form a *core*. Any two of them are linked, so
+  their links follow from the core's weight, and they are only counted against vectors outside it.
 - A large label is divided into cells by random hyperplanes, in as many independent trials as the recall needs. A pair
   counts in the first trial in which it shares a cell.
-- A cell that is too large for a task, such as a dense cluster, is dealt into parts, and a task takes two parts.
+- A cell that is too large for a task is dealt into parts, and a task takes two parts.
 
 A task returns a count and an edge for each vector, never the pairs.
 """
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import Values, as_lists, connect, items_of
+from landfall.llm.arrays import Values, as_lists, connect, items_of, positions
 from landfall.llm.chance import least_successes
 from landfall.llm.stages import Results, map_batches, map_groups
 from landfall.llm.vectors import is_finite, one_row_per_id
@@ -43,6 +45,10 @@ WINDOW_REACH = 1.5
 UNDIVIDED_VECTORS = 1 << 15
 # The vectors in a part of a cell, on average.
 PART_VECTORS = 2048
+# In a label that fills more than a part, dense clusters are sought among about this many vectors. They have at least
+# that many of them. Which clusters are found changes the work, never the links.
+SAMPLE_VECTORS = 512
+_DENSE_SAMPLES = 16
 _QUERIES_AT_ONCE = 64
 
 
@@ -52,6 +58,10 @@ def _matrix(vectors: Values) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class Closeness:
     """Vectors are linked if their cosine is ``cosine`` or more.
@@ -80,15 +90,37 @@ class Closeness:
     def _directions(self, purpose: int, dimension: int, count: int) -> np.ndarray:
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimension, count))
 
+    def find_centres(self, sample: pa.Table) -> Results:
+        """The ``centres`` of the dense clusters in a sample of one ``group``, end to end, with the largest last."""
+        units = _units(_matrix(sample.sort_by("first")["vector"]))
+        close, centres = units @ units.T >= self.cosine, []
+        while len(cluster := np.flatnonzero(close[close.sum(axis=1).argmax()])) >= _DENSE_SAMPLES:
+            centres.insert(0, units[cluster].mean(axis=0))
+            close[:, cluster] = False
+        if centres:
+            yield {"group": sample["group"][:1], "centres": [_units(np.array(centres)).ravel()]}
+
+    def _cores(self, vectors: np.ndarray, centres: Values) -> np.ndarray:
+        """For each vector the last of its own ``centres`` in whose core it lies, counted from 1, or else 0."""
+        components, offsets = items_of(centres)
+        counts, cores = np.diff(offsets) // vectors.shape[1], np.zeros(len(vectors), np.int64)
+        row = np.repeat(np.arange(len(vectors)), counts)
+        cosines = np.einsum("ij,ij->i", _units(vectors)[row], components.reshape(-1, vectors.shape[1]))
+        # The margin is far more than rounding can take from a cosine.
+        inside = cosines >= math.sqrt((1 + self.cosine) / 2) + 1e-9
+        np.maximum.at(cores, row[inside], positions(1, counts)[inside])
+        return cores
+
     def assign_cells(self, batches: Batches) -> Results:
-        """Add each vector's ``cells``: for every trial, on which sides of that trial's ``planes`` it lies."""
+        """Add each vector's ``core``, and its ``cells``: on which sides of each trial's ``planes`` it lies."""
         for batch in batches:
             kinds = np.column_stack([batch["planes"].to_numpy(), batch["dimension"].to_numpy()])
             for planes, dimension in np.unique(kinds, axis=0).tolist():
                 rows, trials = batch.filter((kinds == (planes, dimension)).all(axis=1)), self.trials(planes)
-                sides = _matrix(rows["vector"]) @ self._directions(0, dimension, trials * planes) > 0
+                vectors = _matrix(rows["vector"])
+                sides = vectors @ self._directions(0, dimension, trials * planes) > 0
                 cells = sides.reshape(len(rows), trials, planes) @ (1 << np.arange(planes))
-                columns = dict(zip(rows.column_names, rows.columns))
+                columns = dict(zip(rows.column_names, rows.columns), core=self._cores(vectors, rows["centres"]))
                 yield {**columns, "cells": as_lists(cells.ravel(), np.arange(len(rows) + 1) * trials)}
 
     def _windows(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +142,7 @@ class Closeness:
         low, high, trial = (tile[name][0].as_py() for name in ("low", "high", "trial"))
         queries, others = np.flatnonzero(part == low), np.flatnonzero(part == high)
         earlier_cells = items_of(tile["cells"])[0].reshape(len(tile), -1).T[:trial]
-        norms = np.linalg.norm(vectors, axis=1)
+        cores, norms = tile["core"].to_numpy(), np.linalg.norm(vectors, axis=1)
         units = vectors / norms[:, None]
         ranks, firsts, sizes = self._windows(units[queries], units[others])
 
@@ -126,6 +158,7 @@ class Closeness:
             left, right = queries[some][rows], others[skipped:][columns]
             cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
             linked = candidate[np.ix_(rows, columns)] & (cosines >= self.cosine)
+            linked &= (cores[left, None] != cores[right]) | (cores[right] == 0)
             for cells in earlier_cells:
                 linked &= cells[left, None] != cells[right]
             links[left] += linked @ weights[right]
@@ -136,24 +169,51 @@ class Closeness:
         yield {"first": ids[found], "links": links[found], "root": ids[roots[found]]}
 
 
-def _tiles(distinct: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each vector once for every tile that it is in: two parts, ``low`` and ``high``, of a cell in a trial."""
-    size = F.count("*")
+def _placed(distinct: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each vector with the ``group`` of its label and length, and with its ``core`` and ``cells`` in that."""
+    size, kind = F.col("size"), ["label", "dimension"]
     planes = F.when(size > UNDIVIDED_VECTORS, F.ceil(F.log2(size / PART_VECTORS))).otherwise(0)
-    groups = distinct.groupBy("label", "dimension").agg(F.min("first").alias("group"), planes.alias("planes"))
-    grouped = lookup(distinct, groups, ["label", "dimension"]).drop("label")
-    schema = grouped.select("first", "weight", "vector", "group", F.array("first").alias("cells")).schema
-    placed = checkpoint(map_batches(grouped, closeness.assign_cells, schema))
+    groups = distinct.groupBy(*kind).agg(F.min("first").alias("group"), F.count("*").alias("size"))
+    sample = lookup(distinct, groups.where(size > PART_VECTORS), kind, "inner")
+    sample = sample.where(F.pmod(F.xxhash64("first"), size) < SAMPLE_VECTORS).select("group", "first", "vector")
+    centres = map_groups(sample, ["group"], closeness.find_centres, "group long, centres array<double>")
+    groups = groups.withColumn("planes", planes).join(centres, "group", "left")
+    grouped = lookup(distinct, groups, kind).drop("label")
+    added = F.lit(0).alias("core"), F.array("first").alias("cells")
+    schema = grouped.select("first", "weight", "vector", "group", *added).schema
+    return checkpoint(map_batches(grouped, closeness.assign_cells, schema))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each vector once for every tile that it is in: two parts, ``low`` and ``high``, of a cell in a trial.
 
-    cell = ["group", "trial", "cell"]
+    The largest core of a cell has parts of its own, after the ``loose`` ones. No two of those make a tile.
+    """
+    cell, core = ["group", "trial", "cell"], F.col("core")
     placed = placed.select("*", F.posexplode("cells").alias("trial", "cell"))
-    parts = placed.groupBy(*cell).count().where("count > 1")
-    placed = lookup(placed, parts.select(*cell, F.ceil(F.col("count") / PART_VECTORS).alias("parts")), cell, "inner")
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    largest = F.max(F.when(core > 0, F.struct("count", "core"))).alias("largest")
+    cells = placed.groupBy(*cell, "core").count().groupBy(*cell).agg(F.sum("count").alias("size"), largest)
+    in_core = F.coalesce("largest.count", F.lit(0))
+    parts = cells.where(F.col("size") > F.greatest(in_core, F.lit(1))).select(
+        *cell,
+        F.col("largest.core").alias("largest"),
+        F.ceil((F.col("size") - in_core) / PART_VECTORS).alias("loose"),
+        F.ceil(in_core / PART_VECTORS).alias("dense"),
+    )
+    is_dense, dealt, loose = core == F.col("largest"), F.xxhash64("first"), F.col("loose")
+    part = F.when(is_dense, loose + F.pmod(dealt, "dense")).otherwise(F.pmod(dealt, loose))
+    partners = F.when(is_dense, loose).otherwise(loose + F.col("dense"))
+    placed = lookup(placed, parts, cell, "inner").withColumn("part", part)
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     return placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
 
 
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    members = placed.where("core > 0").select("group", "core", "first", "weight")
+    cores = members.groupBy("group", "core").agg(F.sum("weight").alias("total"), F.min("first").alias("root"))
+    return lookup(members, cores, ["group", "core"]).selectExpr("first", "total - weight AS links", "root")
+
+
 def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -172,9 +232,9 @@ def near_duplicate_vectors(embeddings: DataFrame, closeness: Closeness = Closene
     distinct = vectors.groupBy(*digest).agg(F.min("vec_id").alias("first"), F.count("*").alias("weight"), *shared)
     distinct = checkpoint(distinct.withColumn("dimension", F.size("vector")))
 
-    tile = ["group", "trial", "cell", "low", "high"]
-    found = map_groups(_tiles(distinct, closeness), tile, closeness.link_tile, "first long, links long, root long")
-    found = checkpoint(found)
+    placed, tile = _placed(distinct, closeness), ["group", "trial", "cell", "low", "high"]
+    found = map_groups(_tiles(placed), tile, closeness.link_tile, "first long, links long, root long")
+    found = checkpoint(found.union(_links_within_cores(placed)))
     components = connected_components(found.select("first", "root").toDF("a", "b"))
     totals = found.groupBy("first").agg(F.sum("links").alias("links"))
     facts = with_component(distinct.drop("label", "vector").join(totals, "first", "left"), "first", components)

@@ -46,6 +46,28 @@ def test_links_at_the_threshold_in_clusters_and_in_chains_are_all_counted_once(s
     assert tuples(found) == in_order((one, degree[one], least[one], least[one] == one) for one in ids)
 
 
+@pytest.mark.parametrize("undivided", [1 << 15, 50])
+def test_cores_of_near_copies_are_counted_exactly_and_never_meet_themselves(spark, monkeypatch, undivided):
+    monkeypatch.setattr(collision_counting, "UNDIVIDED_VECTORS", undivided)
+    monkeypatch.setattr(collision_counting, "PART_VECTORS", 200)
+    make_tiles, tiles = collision_counting._tiles, []
+    monkeypatch.setattr(collision_counting, "_tiles", lambda placed: tiles.append(make_tiles(placed)) or tiles[0])
+    chance = np.random.default_rng(2)
+    vectors = list(chance.normal(size=(60, 32)))
+    vectors += [turned(chance, vectors[0], cosine) for cosine in chance.uniform(0.975, 0.996, 100)]
+    vectors += [turned(chance, vectors[1], 0.999) for _ in range(150)]
+    others = len(vectors)
+    vectors += [turned(chance, vectors[0], 0.998) for _ in range(1500)]
+    vectors += [vectors[-1]] * 20
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, linked = range(len(vectors)), units @ units.T >= 0.98
+    degree, least = linked.sum(axis=1) - 1, least_reachable(ids, np.argwhere(np.triu(linked, 1)).tolist())
+    found = near_duplicate_vectors(table(spark, zip(ids, vectors, [0] * len(ids)), EMBEDDINGS))
+    assert tuples(found) == in_order((one, degree[one], least[one], least[one] == one) for one in ids)
+    tiles_per_trial = tiles[0].where(F.col("first") >= others).groupBy("first", "trial").count()
+    assert tiles_per_trial.agg(F.max("count")).first()[0] <= math.ceil(others / 200)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2 + [[1.0, 2.0, 0.0]]
     alone = [(vec_id, vector, 1) for vec_id, vector in enumerate(odd, 10)] + [(8, [1, 2], None), (9, [1, 2], None)]
