@@ -2,7 +2,8 @@
 
 Candidates are dealt into shards and queries into blocks, and a task searches one shard for one block. No vector in a
 ball scores more than ``query . centre + |query| * radius``. Balls are opened in the order of that bound, each only for
-the queries whose current kth score it reaches.
+the queries whose current kth score it reaches. Of equal vectors only the few with the least ids enter the tree, since the
+others lose every tie.
 
 The shards are searched in waves, each eight times as large as the last. After a wave, every query's kth score so far
 is shared with all later tasks. They prune with it from their first ball on, and return only what can still rank.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import Values, items_of
+from landfall.llm.arrays import Values, items_of, mix
 from landfall.llm.stages import Results, map_cogroups
 from landfall.llm.vectors import is_finite, one_row_per_id
 from landfall.session import ship_with_tasks
@@ -74,13 +75,15 @@ class Search:
 
     def __init__(self, shard: pa.Table, queries: pa.Table, k: int, exclude_self: bool) -> None:
         width = max(np.diff(items_of(rows["vector"])[1]).max() for rows in (shard, queries))
-        self._vectors, self._queries = _matrix(shard["vector"], width), _matrix(queries["vector"], width)
+        vectors = _matrix(shard["vector"], width)
+        contenders = _first_copies(vectors, k + exclude_self)
+        self._vectors, self._queries = vectors[contenders], _matrix(queries["vector"], width)
         self._points, self._targets = self._vectors.astype(np.float64), self._queries.astype(np.float64)
-        self._ids, self._query_ids = shard["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+        self._ids, self._query_ids = shard["vec_id"].to_numpy()[contenders], queries["query_id"].to_numpy()
         self._exclude_self = exclude_self
         self._kth = queries["floor"].fill_null(_LOWEST).to_numpy().copy()
         # Each query's best rows so far. The shard is sorted by id, so a row past its end loses every tie.
-        self._rows = np.full((len(queries), k), len(shard))
+        self._rows = np.full((len(queries), k), len(contenders))
         self._scores = np.full((len(queries), k), _LOWEST)
         self.products = 0
 
@@ -138,6 +141,14 @@ def _matrix(vectors: Values, width: int) -> np.ndarray:
     return matrix
 
 
+def _first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
+    """The rows in order, without those that so many equal ones precede. A hash brings equal rows together."""
+    factors = mix(np.arange(1, vectors.shape[1] + 1, dtype=np.uint64)).view(np.int64)
+    order = np.argsort(vectors @ factors, kind="stable")
+    run = np.cumulative_sum((vectors[order[1:]] != vectors[order[:-1]]).any(axis=1), include_initial=True)
+    return np.delete(np.arange(len(vectors)), order[copies:][run[copies:] == run[:-copies]])
+
+
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, exclude_self: bool) -> Results:
     if len(shard) and len(queries):
         yield Search(shard.sort_by("vec_id"), queries, k, exclude_self).run()

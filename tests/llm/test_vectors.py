@@ -119,3 +119,12 @@ def test_bounds_prune_clustered_vectors_and_a_shared_score_prunes_more():
         return search.products
 
     assert 0 == products(10**9) < products(None) < 2 * 8192 / 3
+
+
+@pytest.mark.parametrize("exclude_self", [True, False])
+def test_copies_that_cannot_win_a_tie_are_never_scored(exclude_self):
+    shard = pa.table({"vec_id": np.arange(6000), "vector": [[3, 4], [1, 1]] * 3000})
+    queries = pa.table({"query_id": [2], "vector": [[3, 4]], "floor": pa.array([None], pa.int64())})
+    search = Search(shard, queries, 3, exclude_self)
+    assert search.run()["vec_id"].tolist() == ([0, 4, 6] if exclude_self else [0, 2, 4])
+    assert search.products <= 8
