@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 
 # A token that ends a sentence if white space follows, and one that ends a sentence or line whatever follows.
 _FULL_STOP = re.compile(r"""[.!?…]["')\]”’»]*\Z""")
-_HARD_STOP = re.compile(r"[\n。!?]\Z")
+_HARD_STOP = re.compile(r"[\n。\N{FULLWIDTH EXCLAMATION MARK}\N{FULLWIDTH QUESTION MARK}]\Z")
 _STOP, _BREAK, _BLANK = 1, 2, 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"

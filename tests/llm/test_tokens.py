@@ -104,6 +104,13 @@ def test_the_sample_is_packed_whole_in_order_and_with_little_padding(spark, corp
     assert cuts[True] > 0.7 * cuts.total()
 
 
+def test_a_question_mark_within_an_address_ends_no_sentence(spark, byte_tokenizer, library_ids):
+    first, second = "Is this the page that you meant?", " See find?"
+    stream = TokenStream(table(spark, [(1, f"{first}{second}page")]), byte_tokenizer, 0)
+    pieces = pack(stream, Costs(window=len(library_ids(first + second))))
+    assert sorted(tuples(pieces, "start")) == [(0,), (len(library_ids(first)),)]
+
+
 def test_odd_rows_are_packed_alike_however_they_are_partitioned(
     spark, byte_tokenizer, library_ids, odd_rows, many_ranges
 ):
