@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.workspace import escape_glob
+
 # A file for each licence, with a title line and then its text, or its standard header if the text is long.
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -44,13 +46,25 @@ SUBJECTS = ["", "This work is", "This project is", "This software is"]
 VERBS = ["licensed under", "released under", "distributed under"]
 ARTICLES = ["", "the", "a"]
 
+# The forms in which a text's title is met.
+TITLES = ["", "{title}", "The {title}", "{title} ({id})", "The {title} ({id})"]
+# Clauses, each with another wording that leaves the licence the same.
+REWORDINGS = {
+    "Neither the name of the copyright holder nor the names of its contributors may be used": (
+        "The name of the author may not be used"
+    ),
+}
+# What follows this line in a long licence is advice on applying it, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each licence with each text that stands for it."""
     for path in sorted(TEXTS.glob("*.txt")):
-        text = path.read_text(encoding="utf-8")
-        yield path.stem, text
-        yield path.stem, text.partition("\n")[2]
+        title, _, body = path.read_text(encoding="utf-8").partition("\n")
+        bodies = [body, *(body.replace(*pair) for pair in REWORDINGS.items() if pair[0] in body)]
+        for form, wording in product(TITLES, bodies):
+            yield path.stem, f"{form.format(title=title, id=path.stem)}\n{wording}"
     for license_id, names in NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for words in product(SUBJECTS, VERBS, ARTICLES, [license_id, f"{license_id} License", *names]):
@@ -62,3 +76,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """``known_texts`` as rows of ``license`` and ``text``."""
     pairs = F.from_json(F.lit(json.dumps(list(known_texts()))), "array<array<string>>")
     return spark.range(1).select(F.explode(pairs).alias("pair")).selectExpr("pair[0] AS license", "pair[1] AS text")
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of ``license`` and ``text`` for a folder with a file per licence, such as ``text`` of the SPDX list.
+
+    A licence is named after its file, without ``.txt``. A text with ``END_OF_TERMS`` also counts without its appendix.
+    """
+    text, name = F.col("value"), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    terms = F.substring_index(text, END_OF_TERMS, 1)
+    forms = F.when(terms == text, F.array(text)).otherwise(F.array(text, terms, F.concat(terms, F.lit(END_OF_TERMS))))
+    files = spark.read.text(escape_glob(folder), wholetext=True)
+    return files.select(F.regexp_replace(name, r"\.txt\z", "").alias("license"), F.explode(forms).alias("text"))

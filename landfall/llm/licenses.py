@@ -1,8 +1,8 @@
 """Finds licences by looking up the digests of canonical texts. Only built-in functions touch the rows.
 
 The canonical form follows the SPDX matching guidelines. Case, punctuation, white space, comment marks, list numbering,
-copyright lines and equivalent spellings make no difference. Any other word does, so a changed licence is not taken for
-the original.
+copyright lines, equivalent spellings and the holder's name within a clause make no difference. Any other word does, so
+a changed licence is not taken for the original.
 
 A document is looked up entire, and so is each of its paragraphs and lines, which finds a notice within other text.
 Where a line opens like a known text, the run of whole lines that has that text's length is looked up too. That finds
@@ -74,6 +74,15 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
+# The words before and after each place at which a licence leaves room for its holder's name.
+NAME_PLACES = [
+    ("neither the name of", "nor the names of"),
+    ("nor the names of", "contributors may be used"),
+    ("software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+]
+MAX_NAME_WORDS = 12
+
 _SIGNS = r"[^\p{L}\p{N}\n©]*+"
 _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[\[<{])|©|(?<=\()c\)\h*+\d{4})[^\n]*+"
 # A reservation of rights directly below a copyright line belongs to it.
@@ -88,6 +97,13 @@ def _swap(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _without_name(text: Column, before: str, after: str) -> Column:
+    """Take out the few words between two phrases, wherever the lines break. Most texts lack the phrases' words."""
+    pattern = rf"(\b{before})(?: \S++){{1,{MAX_NAME_WORDS}}}? ({after}\b)".replace(" ", r"\s++")
+    may_hold = text.contains(max(f"{before} {after}".split(), key=len))
+    return F.when(may_hold, F.regexp_replace(text, pattern, "$1 $2")).otherwise(text)
+
+
 def _with_canonical_lines(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its canonical ``lines``, in which a single space parts the words. Some lines are empty."""
     text = F.lower(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
@@ -95,6 +111,8 @@ def _with_canonical_lines(rows: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(text, _IGNORED, ""), _SEPARATOR, " ")
     # With a space before every word, a plain replacement finds the beginnings of words. Few texts need any.
     rows = rows.withColumn("text", F.concat(F.lit(" "), _swap(text, "\n", "\n ")))
+    for before, after in NAME_PLACES:
+        rows = rows.withColumn("text", _without_name(F.col("text"), before, after))
     respelled = reduce(lambda text, pair: _swap(text, f" {pair[0]}", f" {pair[1]}"), SPELLINGS.items(), F.col("text"))
     text = F.when(F.col("text").rlike(f" (?:{'|'.join(SPELLINGS)})"), respelled).otherwise(F.col("text"))
     return rows.withColumn("lines", F.transform(F.split(text, "\n"), lambda line: F.trim(line))).drop("text")

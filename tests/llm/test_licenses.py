@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from landfall.llm import jobs, licenses
-from landfall.llm.license_catalog import NO_LICENSE, TEXTS
+from landfall.llm.license_catalog import END_OF_TERMS, NO_LICENSE, REWORDINGS, TEXTS, known_licenses, read_licenses
 from landfall.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, final_plan, in_order, table, tuples, with_clashing_columns
 
@@ -52,6 +52,37 @@ def test_style_makes_no_difference_but_a_word_does(spark):
     assert tuples(found, "doc_id", "whole_text_license") == in_order(enumerate(name for _, name in cases))
 
 
+def test_a_holder_may_be_named_within_the_clauses(spark):
+    bsd, mit = ((TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in ("BSD-3-Clause", "MIT"))
+    # The holders are made up for the test.
+    named = bsd.replace("the copyright holder nor the names of its", "Exämple\n   Works, Inc. nor the\nnames of any")
+    named = re.sub(r"THE COPYRIGHT HOLDERS? (AND|OR) CONTRIBUTORS", "THE EXAMPLE\nTRUSTEES", named)
+    cases = [
+        (named, "BSD-3-Clause"),
+        (restyled(named), "BSD-3-Clause"),
+        *((bsd.replace(*pair), "BSD-3-Clause") for pair in REWORDINGS.items()),
+        (mit.replace("MIT License", "The MIT License (MIT)"), "MIT"),
+        (named.replace("may be used", "must be used"), None),
+        (bsd.replace("the copyright holder nor", "word " * (licenses.MAX_NAME_WORDS + 1) + "nor"), None),
+        ("in no event shall " * 50_000 + "liable", None),
+    ]
+    found = scan_licenses(table(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found, "doc_id", "whole_text_license") == in_order(enumerate(name for _, name in cases))
+
+
+def test_a_folder_of_texts_extends_the_catalog(spark, tmp_path):
+    # These licences are made up for the test.
+    terms = "Long License\n\n1. Share it with anyone.\n\n2. Say who made it.\n\n"
+    whole = f"{terms}{END_OF_TERMS}\n\nHow to apply these terms."
+    (tmp_path / "Long-2.0+.txt").write_text(whole)
+    (tmp_path / "Short 1.0").write_text("Do as you please.")
+    cases = [(text, "Long-2.0+") for text in (whole, terms, terms + END_OF_TERMS)]
+    cases += [("DO AS YOU PLEASE", "Short 1.0"), ("Released under the MIT License.", "MIT"), (terms[:-12], None)]
+    catalog = known_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    found = scan_licenses(table(spark, enumerate(text for text, _ in cases)), catalog)
+    assert tuples(found, "doc_id", "whole_text_license") == in_order(enumerate(name for _, name in cases))
+
+
 def test_lines_and_paragraphs_are_looked_up_in_a_catalog_of_any_size(spark, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
     # These licences are made up for the test.
