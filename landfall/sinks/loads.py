@@ -67,21 +67,24 @@ def _in_lanes(store: ObjectStore) -> ObjectStore:
     return replace(store, lines=lines)
 
 
-def _lines_by_part(store: ObjectStore, objects: DataFrame, is_row: Column, **details: Column) -> DataFrame:
-    """The ``text`` of the rows among lines ``_in_lanes``, in order. The first line of a part carries its ``head``."""
+def _lines_by_part(store: ObjectStore, objects: DataFrame, is_row: Column, *kept: str, **details: Column) -> DataFrame:
+    """The ``text`` of the rows among lines ``_in_lanes``, in order, with the ``kept`` columns of their objects.
+
+    The first line of a part carries its ``head``.
+    """
     lane, line_no = F.coalesce("lane", F.lit(0)), F.col("line_no")
     heads = objects.select("*", F.inline_outer("lanes")).select(
-        "object_id", lane.alias("lane"), "lane_start", "header_no", "header", _head(lane, **details)
+        "object_id", lane.alias("lane"), "lane_start", "header_no", "header", _head(lane, **details), *kept
     )
     head = F.when(line_no.eqNullSafe(F.col("lane_start")), F.col("head")).alias("head")
     text, part = F.when(is_row, content_text()).alias("text"), ["object_id", "lane"]
     if store.scanned_lanes is not None:
         heads, size = checkpoint_and_measure(heads, bytes=F.sum(F.octet_length(F.concat_ws("", "head", "header"))))
         if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
-            without_lines = heads.where("lane_start IS NULL").select("head", F.lit(None).cast("string"))
-            return store.lines.join(F.broadcast(heads), part).select(head, text).union(without_lines)
-    rows = store.lines.join(heads.hint("shuffle_hash"), part, "right").select(*part, line_no, head, text)
-    return rows.sortWithinPartitions(*part, "line_no").select("head", "text")
+            without_lines = heads.where("lane_start IS NULL").select("head", F.lit(None).cast("string"), *kept)
+            return store.lines.join(F.broadcast(heads), part).select(head, text, *kept).union(without_lines)
+    rows = store.lines.join(heads.hint("shuffle_hash"), part, "right").select(*part, line_no, head, text, *kept)
+    return rows.sortWithinPartitions(*part, "line_no").select("head", "text", *kept)
 
 
 def _separated_fields(store: ObjectStore, text: Column) -> Column:
@@ -119,26 +122,29 @@ def write_raw_csv(store: ObjectStore, clock: datetime) -> DataFrame:
 def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
     """Read each object as JSON Lines with its own nested schema, and write it.
 
-    Lines that are not JSON objects are kept in an extra column, ``_corrupt_record``.
+    Lines that are not JSON objects are kept in an extra column, ``_corrupt_record``. Only the lines of objects that
+    have any are checked a second time.
     """
     unshuffled = store if store.scanned_lanes is None else _in_lanes(store)
     paths = infer_paths(read_documents(unshuffled, outlines(unshuffled)))
     schemas = paths.groupBy("object_id").agg(
         F.collect_list(F.struct("field_path", "data_type")).alias("paths"),
         F.count_if(F.size("field_path") == 1).cast("int").alias("width"),
+        F.bool_or((F.size("field_path") == 0) & (F.col("data_type") == "struct")).alias("is_sound"),
     )
     store = _in_lanes(store)
     rows = _lines_by_part(
         store,
         outlines(store).join(schemas, "object_id", "left"),
         is_content_line(),
+        "is_sound",
         layout=F.coalesce("paths", F.array()),
         column_count=F.coalesce("width", F.lit(0)),
     )
-    text = F.col("text")
-    is_object = F.col("document").isNotNull() & json.opens_with(text, "{")
+    text, is_sound = F.col("text"), F.col("is_sound")
+    is_object = is_sound | (F.col("document").isNotNull() & json.opens_with(text, "{"))
     content = F.when(is_object, text.cast("binary")).otherwise(F.concat(F.lit(SEPARATOR), text.cast("binary")))
-    rows = json.with_document(rows, text).select("head", content.alias("content"))
+    rows = json.with_document(rows, F.when(~is_sound, text)).select("head", content.alias("content"))
     return map_partitions(rows, partial(parts.write_lines, json_builder, clock), parts.RECEIPT)
 
 
