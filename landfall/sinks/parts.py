@@ -41,6 +41,7 @@ SUMMARY_FIELDS = ("row_count", "column_count", "filled_cells", "schema")
 # These fail one object. An OSError is a fault of the output store, and fails the task.
 _BAD_CONTENT = (ValueError, NotImplementedError, RecursionError)
 _PART_NAME = re.compile(r"part-[0-9]{5,}\.parquet")
+_UPLOAD_NAME = re.compile(rf"{UPLOAD}(--?[0-9]+){{0,2}}")
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -162,7 +163,7 @@ def settle_folder(storage: Storage, load: dict, keep_uploads: bool = True) -> It
         _write_summary(storage, folder, json.dumps({name: load[name] for name in SUMMARY_FIELDS}))
         parent, _, own = folder.rpartition("/")
         for upload in [] if keep_uploads else storage.entries(parent):
-            if upload.base_name != own and upload.base_name.startswith(UPLOAD):
+            if upload.base_name != own and _UPLOAD_NAME.fullmatch(upload.base_name):
                 other = f"{parent}/{upload.base_name}"
                 _write_summary(storage, other, "")
                 _take_rows_out(storage, other, _parts_in(storage, other))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import shutil
 import zlib
 from functools import partial
 from pathlib import Path
@@ -48,6 +49,15 @@ def test_a_reload_that_fails_in_one_lane_leaves_the_last_good_load(spark, tmp_pa
     assert read_folder(f"{tmp_path}/out")["trip_id"].to_pylist() == [7]
 
 
+def test_a_reload_spares_folders_that_no_load_made(spark, tmp_path):
+    put_files(tmp_path / "store", {"a.csv": "n\n1"})
+    first = load(spark, tmp_path, ["a.csv"])["a.csv"]
+    backup = shutil.copytree(folder := first["output_path"].removeprefix("file:"), f"{folder}.backup")
+    put_files(tmp_path / "store", {"a.csv": "n\n22"})
+    assert payload(load(spark, tmp_path, ["a.csv"])["a.csv"]) == [(22,)]
+    assert (payload(first), payload({"output_path": backup})) == ([], [(1,)])
+
+
 def test_a_listener_keeps_every_upload_and_writes_each_once(spark, tmp_path):
     listener = Listener(spark, f"{tmp_path}/out", partial(FileStore, spark, f"{tmp_path}/store"))
 
