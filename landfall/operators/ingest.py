@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +22,7 @@ from landfall.sinks.columns import distinct_names
 from landfall.sinks.tables import BatchTable, save
 from landfall.sources.archives import as_text
 from landfall.sources.csv import read_inferred
-from landfall.sources.store import Store
+from landfall.sources.store import ObjectStore, Store
 from landfall.workspace import checkpoint, checkpoint_and_measure, list_names, qualified
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,21 @@ OUTCOME_SCHEMA = (
 )
 
 
+def _load(chosen: ObjectStore, reader: Reader, clock: datetime, keep_uploads: bool, skip_loaded: bool) -> DataFrame:
+    """Write the objects of a fetched store, and give the outcome of each."""
+    uploads = chosen.objects.withColumn("output_path", F.concat_ws("/", "output_path", loads.upload_name()))
+    settled = [] if chosen.unreadable is None else [chosen.unreadable]
+    if skip_loaded:
+        settled.append(loads.earlier_loads(uploads))
+        chosen = replace(chosen, objects=uploads.join(settled[-1], "object_id", "left_anti")).narrowed()
+    else:
+        chosen = replace(chosen, objects=uploads)
+    outcomes = loads.finish_loads(chosen.objects, reader.write(chosen, clock), keep_uploads)
+    for known in settled:
+        outcomes = outcomes.unionByName(known, allowMissingColumns=True)
+    return outcomes
+
+
 def ingest(
     requests: DataFrame,
     store: Store,
@@ -66,17 +82,10 @@ def ingest(
         ~reader.accepts(file_format), F.concat(F.lit("unsupported format: "), file_format)
     )
 
-    chosen = store.fetch(requests.where(refusal.isNull()).groupBy(*ADDRESS).agg(F.min(folder).alias("output_path")))
-    uploads = chosen.objects.withColumn("output_path", F.concat_ws("/", "output_path", loads.upload_name()))
-    settled = [] if chosen.unreadable is None else [chosen.unreadable]
-    if keep_uploads and list_names(requests.sparkSession, root):
-        settled.append(loads.earlier_loads(uploads))
-        chosen = replace(chosen, objects=uploads.join(settled[-1], "object_id", "left_anti")).narrowed()
-    else:
-        chosen = replace(chosen, objects=uploads)
-    outcomes = loads.finish_loads(chosen.objects, reader.write(chosen, clock), keep_uploads)
-    for known in settled:
-        outcomes = outcomes.unionByName(known, allowMissingColumns=True)
+    wanted = requests.where(refusal.isNull()).groupBy(*ADDRESS).agg(F.min(folder).alias("output_path"))
+    skip_loaded = keep_uploads and bool(list_names(requests.sparkSession, root))
+    portions = (_load(chosen, reader, clock, keep_uploads, skip_loaded) for chosen in store.fetch_in_portions(wanted))
+    outcomes = reduce(DataFrame.unionByName, portions)
 
     is_loaded = F.col("output_path").isNotNull()
     ledger = requests.join(outcomes, ADDRESS, "left")

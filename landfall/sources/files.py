@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 
 # A task decodes about this much of a Parquet file.
 LANE_BYTES = 128 << 20
+# A portion has about this many files at most. Only one portion's paths are in the planning process at a time.
+PORTION_FILES = 100_000
 _LISTING = "bucket_name string, object_key string, size_bytes bigint, modified_at timestamp"
 # A file system would resolve an empty segment, '.' or '..' to another file, perhaps outside the store.
 _DETOUR = r"(?:\A|/)\.{0,2}(?:/|\z)"
@@ -117,9 +119,24 @@ class FileStore:
 
         Compressed text counts as text, and a backslash escapes a quote in it, as in Spark's CSV source. An object's id
         depends on its address alone. The paths of the text files pass through this process, since Spark's readers
-        take them as arguments, so fetch a very large listing in portions.
+        take them as arguments, so use ``fetch_in_portions`` for a very large listing.
         """
-        files, listed_bytes = self._probed(wanted)
+        files, size = self._probed(wanted)
+        return self._opened(files, size["bytes"] or 0)
+
+    def fetch_in_portions(self, wanted: DataFrame) -> Iterator[ObjectStore]:
+        """The objects of ``fetch``, dealt by their ids into stores of about ``PORTION_FILES`` at most."""
+        files, size = self._probed(wanted)
+        portions = size["files"] // PORTION_FILES + 1
+        for portion in range(portions):
+            own = files.where(F.pmod("object_id", F.lit(portions)) == portion)
+            yield self._opened(own, (size["bytes"] or 0) / portions)
+
+    def fetch_one(self, bucket: str, key: str) -> ObjectStore:
+        """The visible object with this address, if there is one."""
+        return self.fetch(self._addresses([(bucket, key)]))
+
+    def _opened(self, files: DataFrame, listed_bytes: float) -> ObjectStore:
         is_sound, is_blob = F.col("error").isNull(), F.col("edges").isNotNull()
         paths = files.where(is_sound & ~is_blob & (F.col("size_bytes") > 0)).select("source_uri")
         texts = read_text_files(self.spark, paths.toArrow()["source_uri"].to_pylist())
@@ -145,10 +162,6 @@ class FileStore:
             scanned_tallies=texts.scanned_tallies,
         )
 
-    def fetch_one(self, bucket: str, key: str) -> ObjectStore:
-        """The visible object with this address, if there is one."""
-        return self.fetch(self._addresses([(bucket, key)]))
-
     def _uri(self) -> Column:
         return F.concat(F.lit(self.base), "bucket_name", F.lit("/"), "object_key")
 
@@ -156,8 +169,8 @@ class FileStore:
         rows = [dict(zip(ADDRESS, address)) for address in addresses]
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(ADDRESS, "string"))))
 
-    def _probed(self, wanted: DataFrame) -> tuple[DataFrame, int]:
-        """The wanted files that exist, each with its ``object_id`` and ``source_uri``, and their total size."""
+    def _probed(self, wanted: DataFrame) -> tuple[DataFrame, dict]:
+        """The wanted files that exist, each with its ``object_id`` and ``source_uri``, and their number and size."""
         files = wanted.drop("object_id", "size_bytes", "modified_at")
         files = files.where(is_plain_address() & keys.is_visible("object_key"))
         files = spread(files.withColumn("source_uri", self._uri()), "source_uri")
@@ -166,5 +179,4 @@ class FileStore:
         files = map_files(files, _probe, schema).withColumns(
             {"object_id": file_id("source_uri"), "error": F.coalesce("error", F.when(is_misnamed, "not a text object"))}
         )
-        files, size = checkpoint_and_measure(files, total=F.sum("size_bytes"))
-        return files, size["total"] or 0
+        return checkpoint_and_measure(files, files=F.count("*"), bytes=F.sum("size_bytes"))

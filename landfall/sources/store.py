@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -26,6 +26,9 @@ class Store(Protocol):
     def fetch(self, wanted: DataFrame) -> ObjectStore:
         """The visible objects that ``wanted`` names. It has one row per address, whose columns they keep."""
 
+    def fetch_in_portions(self, wanted: DataFrame) -> Iterator[ObjectStore]:
+        """The objects of ``fetch`` in one or more stores, each small enough to be read by one plan."""
+
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:
         """The visible object with this address, if there is one."""
 
@@ -83,6 +86,10 @@ class ObjectStore:
         """The visible objects that ``wanted`` names. It has one row per address, whose columns they keep."""
         return replace(self, objects=self.visible().objects.join(wanted, keys.ADDRESS)).narrowed()
 
+    def fetch_in_portions(self, wanted: DataFrame) -> Iterator[ObjectStore]:
+        """The objects of ``fetch`` as a single portion, since one plan reads tables of any size."""
+        yield self.fetch(wanted)
+
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:
         """The visible object with this address, if there is one."""
         return self.visible().where((F.col("bucket_name") == bucket) & (F.col("object_key") == key)).narrowed()

@@ -15,6 +15,7 @@ from landfall.operators.ingest import NOT_FOUND, ingest, ingest_new, ingest_obje
 from landfall.operators.readers import AnythingAsCsv, ByExtension, CsvFiles
 from landfall.sinks.parts import settle_folder
 from landfall.sources.files import FileStore
+from landfall.sources.text_files import read_text_files
 from landfall.storage import Storage
 from tests.support import brute
 from tests.support.datasets import assert_same_rows, put_files, read_folder, rows_of, settings
@@ -148,3 +149,20 @@ def test_each_scheduled_run_takes_only_new_files(spark, tmp_path):
     assert run(["in/a.csv", "in/x/y/a.csv", "in/a.txt", "inbox/a.csv"]) == [("in/a.csv",), ("in/x/y/a.csv",)]
     assert run(["in/b.csv"]) == [("in/b.csv",)]
     assert run([]) == []
+
+
+def test_a_long_listing_is_loaded_in_portions(spark, tmp_path, monkeypatch):
+    portions = []
+
+    def recording_read(session, paths):
+        portions.append(len(paths))
+        return read_text_files(session, paths)
+
+    monkeypatch.setattr("landfall.sources.files.PORTION_FILES", 12)
+    monkeypatch.setattr("landfall.sources.files.read_text_files", recording_read)
+    texts = {f"{number}.csv": f"n\n{number}" for number in range(30)}
+    put_files(tmp_path / "store", {**texts, "packed.csv": gzip.compress(b"n\n1")})
+    outcomes = load(spark, tmp_path, [*texts, "packed.csv", "absent.csv"])
+    assert [payload(outcomes[key]) for key in texts] == [[(number,)] for number in range(30)]
+    assert (outcomes["packed.csv"]["error"], outcomes["absent.csv"]["error"]) == ("not a text object", NOT_FOUND)
+    assert len(portions) == 3 and max(portions) < sum(portions) == 30
