@@ -138,8 +138,8 @@ class FileStore:
 
     def _opened(self, files: DataFrame, listed_bytes: float) -> ObjectStore:
         is_sound, is_blob = F.col("error").isNull(), F.col("edges").isNotNull()
-        paths = files.where(is_sound & ~is_blob & (F.col("size_bytes") > 0)).select("source_uri")
-        texts = read_text_files(self.spark, paths.toArrow()["source_uri"].to_pylist())
+        sizes = files.where(is_sound & ~is_blob & (F.col("size_bytes") > 0)).select("source_uri", "size_bytes")
+        texts = read_text_files(self.spark, dict(zip(*sizes.toArrow().to_pydict().values())))
         errors = files.where(~is_sound).select("object_id", "error").union(texts.others)
 
         objects = files.drop("edges", "error")
