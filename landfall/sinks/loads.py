Shuffle a load's lines once in incremental_ingest

Symptom: Every run of incremental_ingest scanned and shuffled the text of its lines twice, as did the other loads from tables.
Evidence: The shuffle into lanes had 6 partitions and the writer's join wanted 12, so Spark replaced it there with a second scan and shuffle; on 2.5 million lines that made 12 scans of the lines in four loading runs.
Fix: Give the lane shuffle at least as many partitions as Spark plans for a join, so that headers, types and the writer all read the same one. It still grows with the listed bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1452 -> 1164 s, shuffle 1.89 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 76 MB; at 6 GB of input CPU 5370 -> 3973 s, shuffle 11.55 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 24.78 -> 12.85 GB, longest task 68 -> 42 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1167 -> 1333 s, shuffle 1.89 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 76 MB.

@@ -26,7 +26,7 @@ from landfall.sources.json import infer_paths, read_documents
 from landfall.sources.lines import content_text, is_content_line, is_data_line, with_filled_lanes
 from landfall.sources.parquet import read_blobs, with_lanes
 from landfall.sources.store import ObjectStore
-from landfall.tasks import map_files, map_partitions, spread
+from landfall.tasks import join_partitions, map_files, map_partitions, spread
 from landfall.workspace import checkpoint, checkpoint_and_measure
 
 # The heads of scanned lanes are broadcast up to this size. Beyond it, the lines are shuffled to them.
@@ -59,12 +59,13 @@ def _head(lane: Column, **details: Column) -> Column:
 def _in_lanes(store: ObjectStore) -> ObjectStore:
     """The store with each lane of its lines in one partition, which adaptive execution never splits.
 
-    Where that takes a shuffle, finding the headers, inferring the types and writing all read this one.
+    Where that takes a shuffle, finding the headers, inferring the types and writing all read this one. It has no fewer
+    partitions than a join, since the writer's join would otherwise scan and shuffle the lines again.
     """
     if store.scanned_lanes is not None:
         return replace(store, lines=store.scanned_lanes)
-    lines = spread(with_filled_lanes(store.lines), "object_id", "lane", work_bytes=store.listed_bytes)
-    return replace(store, lines=lines)
+    lines, partitions = with_filled_lanes(store.lines), join_partitions(store.lines.sparkSession)
+    return replace(store, lines=spread(lines, "object_id", "lane", work_bytes=store.listed_bytes, at_least=partitions))
 
 
 def _lines_by_part(store: ObjectStore, objects: DataFrame, is_row: Column, *kept: str, **details: Column) -> DataFrame:

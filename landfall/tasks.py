@@ -55,12 +55,19 @@ def map_files(files: DataFrame, work: Callable[[Storage, dict], Iterator[dict]],
     return map_partitions(files, task, schema)
 
 
-def spread(rows: DataFrame, *by: Column | str, work_bytes: float = 0) -> DataFrame:
+def spread(rows: DataFrame, *by: Column | str, work_bytes: float = 0, at_least: int = 1) -> DataFrame:
     """Partition ``rows`` over all cores. They stand for more work than their size tells adaptive execution.
 
-    Given the ``work_bytes`` that they stand for, each partition gets about ``TASK_BYTES`` at most.
+    Given the ``work_bytes`` that they stand for, each partition gets about ``TASK_BYTES`` at most. There are never
+    fewer than ``at_least`` partitions.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(cores * _MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(cores, min(int(work_bytes // TASK_BYTES), most)), *by)
+    return rows.repartition(max(cores, at_least, min(int(work_bytes // TASK_BYTES), most)), *by)
+
+
+def join_partitions(spark: SparkSession) -> int:
+    """The partitions with which Spark plans a join. It replaces a side's own shuffle if that has fewer."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(usual), int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual)))
