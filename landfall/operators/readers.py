Let JSON loads in ingest_by_format reuse their lanes

Symptom: ingest_by_format scanned the whole table of lines nine times, six of them for JSON files that hold 6% of the lines.
Evidence: The JSON writer made three scans of its own to outline the files and infer their schemas, then counted the lanes that the CSV writer had already counted, and outlined the files again.
Fix: Count the lanes once for all formats, and let JSON outlines, schema inference and writing read the same shuffled lanes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 958 -> 840 s, shuffle 2.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.09 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 135 -> 110 MB; at 6 GB of input CPU 3718 -> 3079 s, shuffle 13.66 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 21.57 -> 6.51 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 933 -> 1015 s, shuffle 2.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 135 -> 110 MB.

@@ -60,6 +60,7 @@ class ByExtension:
         return file_format.isin("csv", "json", "parquet")
 
     def write(self, store: ObjectStore, clock: datetime) -> DataFrame:
+        store = loads.with_counted_lanes(store)
         return (
             loads.write_raw_csv(store.files("csv"), clock)
             .union(loads.write_json(store.files("json").narrowed(), clock))

@@ -56,6 +56,13 @@ def _head(lane: Column, **details: Column) -> Column:
     return F.to_json(F.struct("object_id", "output_path", source_file, lane.alias("lane"), *named)).alias("head")
 
 
+def with_counted_lanes(store: ObjectStore) -> ObjectStore:
+    """The store with the lanes of its lines worked out, for several ``write_*`` functions to share."""
+    if store.scanned_lanes is not None or "lane" in store.lines.columns:
+        return store
+    return replace(store, lines=with_filled_lanes(store.lines))
+
+
 def _in_lanes(store: ObjectStore) -> ObjectStore:
     """The store with each lane of its lines in one partition, which adaptive execution never splits.
 
@@ -64,7 +71,7 @@ def _in_lanes(store: ObjectStore) -> ObjectStore:
     """
     if store.scanned_lanes is not None:
         return replace(store, lines=store.scanned_lanes)
-    lines, partitions = with_filled_lanes(store.lines), join_partitions(store.lines.sparkSession)
+    lines, partitions = with_counted_lanes(store).lines, join_partitions(store.lines.sparkSession)
     return replace(store, lines=spread(lines, "object_id", "lane", work_bytes=store.listed_bytes, at_least=partitions))
 
 
@@ -126,17 +133,17 @@ def write_json(store: ObjectStore, clock: datetime) -> DataFrame:
     Lines that are not JSON objects are kept in an extra column, ``_corrupt_record``. Only the lines of objects that
     have any are checked a second time.
     """
-    unshuffled = store if store.scanned_lanes is None else _in_lanes(store)
-    paths = infer_paths(read_documents(unshuffled, outlines(unshuffled)))
+    store = _in_lanes(store)
+    objects = outlines(store)
+    paths = infer_paths(read_documents(store, objects, are_shuffled=store.scanned_lanes is None))
     schemas = paths.groupBy("object_id").agg(
         F.collect_list(F.struct("field_path", "data_type")).alias("paths"),
         F.count_if(F.size("field_path") == 1).cast("int").alias("width"),
         F.bool_or((F.size("field_path") == 0) & (F.col("data_type") == "struct")).alias("is_sound"),
     )
-    store = _in_lanes(store)
     rows = _lines_by_part(
         store,
-        outlines(store).join(schemas, "object_id", "left"),
+        objects.join(schemas, "object_id", "left"),
         is_content_line(),
         "is_sound",
         layout=F.coalesce("paths", F.array()),

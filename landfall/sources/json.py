@@ -39,13 +39,16 @@ _PATHS_DDL = "array<struct<field_path: array<string>, sort: int>>"
 _PATHS_TYPE = pa.list_(pa.struct({"field_path": pa.list_(pa.string()), "sort": pa.int32()}))
 
 
-def read_documents(store: ObjectStore, objects: DataFrame) -> DataFrame:
+def read_documents(store: ObjectStore, objects: DataFrame, are_shuffled: bool = False) -> DataFrame:
     """The non-blank lines of ``objects`` (rows of ``outlines``): ``object_id``, ``text`` and ``document``.
 
-    ``document`` is null for a corrupt line, which is any line that is not one JSON object.
+    ``document`` is null for a corrupt line, which is any line that is not one JSON object. Lines that
+    ``are_shuffled`` by their lanes are read from that shuffle.
     """
-    lines = join_lines(store.lines, objects.select("object_id", "header_no", "header", "lanes"))
-    lines = lines.where(is_content_line()).select("object_id", content_text().alias("text"))
+    lines = join_lines(store.lines, objects.select("object_id", "header_no", "header", "lanes"), are_shuffled)
+    # Spark would move half of the plain condition before the shuffle, which other steps could then not share.
+    is_content = F.coalesce(is_content_line(), F.lit(False)) if are_shuffled else is_content_line()
+    lines = lines.where(is_content).select("object_id", content_text().alias("text"))
     text = F.col("text")
     return json.with_document(lines, F.when(json.opens_with(text, "{"), text))
 

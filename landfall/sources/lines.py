@@ -119,16 +119,18 @@ def outline_of(tallies: DataFrame) -> DataFrame:
     )
 
 
-def join_lines(lines: DataFrame, facts: DataFrame) -> DataFrame:
+def join_lines(lines: DataFrame, facts: DataFrame, are_shuffled: bool = False) -> DataFrame:
     """The lines of the objects in ``facts``, each with its object's columns.
 
     ``facts`` has one row per object, with the ``lanes`` of its outline. It is measured, and broadcast if it is
-    small, so that no line moves. Otherwise the two sides meet by object and lane.
+    small, so that no line moves. Otherwise the two sides meet by object and lane. If the lines ``are_shuffled`` by
+    their lanes already, the facts always go to them, without a job of their own.
     """
-    width = F.octet_length(F.to_json(F.struct(*(name for name in facts.columns if name != "lanes"))))
-    facts, size = checkpoint_and_measure(facts, bytes=F.sum(width))
-    if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
-        return lines.join(F.broadcast(facts.drop("lanes")), "object_id")
+    if not are_shuffled:
+        width = F.octet_length(F.to_json(F.struct(*(name for name in facts.columns if name != "lanes"))))
+        facts, size = checkpoint_and_measure(facts, bytes=F.sum(width))
+        if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+            return lines.join(F.broadcast(facts.drop("lanes")), "object_id")
     by_lane = facts.withColumn("lane", F.explode("lanes.lane")).drop("lanes").hint("shuffle_hash")
     return lines.withColumn("lane", _lane_in(lines)).join(by_lane, ["object_id", "lane"]).drop("lane")
 

@@ -5,27 +5,32 @@ from __future__ import annotations
 import pytest
 
 from landfall.plans import loads
-from tests.support.datasets import add_file, add_objects, assert_same_rows, at, rows_of, settings
+from tests.support.datasets import add_file, add_objects, assert_same_rows, at, read_folder, rows_of, settings
 
 
-def line_scans(plan) -> list[int]:
-    """The rows that each scan of line texts gave in a plan that has run. A reused shuffle scans nothing."""
+def line_scans(plan, column: str = "line_text") -> list[int]:
+    """The rows that each scan of a ``column`` gave in a plan that has run. A reused shuffle scans nothing."""
     if plan.nodeName() == "AdaptiveSparkPlan":
-        return line_scans(plan.executedPlan())
+        return line_scans(plan.executedPlan(), column)
     if plan.nodeName().endswith("QueryStage"):
-        return line_scans(plan.plan())
-    if plan.nodeName().startswith("Scan parquet") and "line_text" in plan.schema().fieldNames():
+        return line_scans(plan.plan(), column)
+    if plan.nodeName().startswith("Scan parquet") and column in plan.schema().fieldNames():
         return [plan.metrics().apply("numOutputRows").value()]
-    return [rows for place in range(plan.children().size()) for rows in line_scans(plan.children().apply(place))]
+    inputs = map(plan.children().apply, range(plan.children().size()))
+    return [rows for step in inputs for rows in line_scans(step, column)]
 
 
 @pytest.fixture
 def lines_read(spark, monkeypatch):
-    """Tells how many line texts all checkpointed steps have read from the table so far."""
+    """Tells how many line texts, or values of another column, all checkpointed steps have read from the table."""
     steps, frame = [], type(spark.range(0))
     checkpoint = frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
-    return lambda: sum(sum(line_scans(rows._jdf.queryExecution().executedPlan())) for rows in steps)
+
+    def total(column: str = "line_text") -> int:
+        return sum(sum(line_scans(rows._jdf.queryExecution().executedPlan(), column)) for rows in steps)
+
+    return total
 
 
 def add_odd_lines(folder, object_id: int, text: str) -> None:
@@ -51,3 +56,24 @@ def test_scheduled_runs_take_null_repeated_and_blank_lines(spark, tmp_path):
     add_file(tmp_path, "stored_objects", [(4, "b", None, 1, at())])
     ledger = loads.incremental_ingest(spark, data_dir, cutoffs=[at(), at(minutes=2), None])
     assert_same_rows(rows_of(ledger), [(1, 2, "a.csv", 3), (2, 3, "empty.csv", 0), (3, 3, "blank.csv", 0)])
+
+
+def test_a_load_by_format_counts_the_lanes_once_and_reads_the_texts_once_per_format(spark, tmp_path, lines_read):
+    contents = {"a.json": ['{"n": 1}'], "b.csv": ["n,m", "1,2"], "c.json": ['{"n": 1}', '{"m": [2]}']}
+    ledger = loads.ingest_by_format(spark, add_objects(tmp_path, contents))
+    assert_same_rows(rows_of(ledger, "object_id", "row_count", "column_count"), [(1, 1, 1), (2, 2, 2), (3, 2, 2)])
+    assert (lines_read(), lines_read("line_no")) == (2 * 5, 3 * 5)
+
+
+def test_a_load_by_format_takes_null_repeated_blank_and_corrupt_lines(spark, tmp_path):
+    # The cut line is made up for the test.
+    contents = {"a.json": ["\ufeff", '{"n": 1}\r', " ", '{"n":'], "empty.json": [], "blank.json": [""], "b.csv": ["n"]}
+    data_dir = add_objects(tmp_path, contents)
+    add_odd_lines(tmp_path, 1, '{"m": "x"}')
+    add_odd_lines(tmp_path, 4, "1")
+    ledger = loads.ingest_by_format(spark, data_dir)
+    counts = [(1, 4, 2), (2, 0, 0), (3, 0, 0), (4, 3, 1)]
+    assert_same_rows(rows_of(ledger, "object_id", "row_count", "column_count"), counts)
+    written = read_folder(ledger.where("object_id = 1").first().output_path)
+    expected = [(1, None, None), (None, None, '{"n":'), (None, "x", None), (None, "x", None)]
+    assert rows_of(written, "n", "m", "_corrupt_record") == expected
