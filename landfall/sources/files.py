@@ -132,6 +132,10 @@ class FileStore:
             own = files.where(F.pmod("object_id", F.lit(portions)) == portion)
             yield self._opened(own, (size["bytes"] or 0) / portions)
 
+    def fetch_to_reread(self, wanted: DataFrame) -> ObjectStore:
+        """The objects of ``fetch``. Their lines need no copy, since each pass opens only the wanted files."""
+        return self.fetch(wanted)
+
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:
         """The visible object with this address, if there is one."""
         return self.fetch(self._addresses([(bucket, key)]))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from landfall.functions import csv, keys
 from landfall.functions.content import binary_kind
 from landfall.sources.tables import read_table
-from landfall.workspace import checkpoint_and_measure
+from landfall.workspace import checkpoint, checkpoint_and_measure, estimated_bytes
 
 MAX_BROADCAST_IDS = 4_000_000
+# A copy is written once and read three times to save two scans of the table, so it pays up to this share of its bytes.
+MAX_COPIED_SHARE = 0.5
 
 
 class Store(Protocol):
@@ -29,6 +31,9 @@ class Store(Protocol):
     def fetch_in_portions(self, wanted: DataFrame) -> Iterator[ObjectStore]:
         """The objects of ``fetch`` in one or more stores, each small enough to be read by one plan."""
 
+    def fetch_to_reread(self, wanted: DataFrame) -> ObjectStore:
+        """The objects of ``fetch``, for a reader that passes over their lines several times."""
+
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:
         """The visible object with this address, if there is one."""
 
@@ -90,6 +95,16 @@ class ObjectStore:
         """The objects of ``fetch`` as a single portion, since one plan reads tables of any size."""
         yield self.fetch(wanted)
 
+    def fetch_to_reread(self, wanted: DataFrame) -> ObjectStore:
+        """The objects of ``fetch``, with their lines checkpointed if they are a small part of the table.
+
+        Counting the lines, finding the headers and reading the rows then scan the table once instead of once each.
+        """
+        chosen = self.fetch(wanted)
+        if chosen.listed_bytes > MAX_COPIED_SHARE * estimated_bytes(self.lines):
+            return chosen
+        return replace(chosen, lines=checkpoint(chosen.lines))
+
     def fetch_one(self, bucket: str, key: str) -> ObjectStore:
         """The visible object with this address, if there is one."""
         return self.visible().where((F.col("bucket_name") == bucket) & (F.col("object_key") == key)).narrowed()

Scan the lines once per batch in stream_folder_ingest

Symptom: Every micro-batch of stream_folder_ingest scanned the whole table of lines three times to load a small part of it.
Evidence: Counting the lines, finding the headers and writing the rows each read all 2,508,589 lines, for batches of 198,047 and 176,302 rows.
Fix: Checkpoint the batch's own lines after one scan and run the three passes on those. Real files, and batches too large for a copy to pay, are read in place as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 490 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 975 -> 830 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 6.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 78 -> 72 MB; with hot keys, at 1 GB of input CPU 557 -> 470 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -95,7 +95,7 @@ class FolderIngest(StreamJob):
 
     def process(self, objects: DataFrame, batch_no: int) -> None:
         """Append the files of one micro-batch."""
-        store = self.open_store().fetch(self.take_in(objects))
+        store = self.open_store().fetch_to_reread(self.take_in(objects))
         self.table.write(consolidate(store, self.schema, datetime.now(UTC), *ADDRESS), batch_no)
 
     def result(self) -> DataFrame:

@@ -70,6 +70,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with for ``rows``, without running a job. For a table, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)

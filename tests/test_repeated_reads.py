@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from landfall.plans import loads
+from landfall.functions.keys import ADDRESS
+from landfall.plans import loads, streams
+from landfall.sources.store import ObjectStore
 from tests.support.datasets import add_file, add_objects, assert_same_rows, at, read_folder, rows_of, settings
 
 
@@ -77,3 +79,30 @@ def test_a_load_by_format_takes_null_repeated_blank_and_corrupt_lines(spark, tmp
     written = read_folder(ledger.where("object_id = 1").first().output_path)
     expected = [(1, None, None), (None, None, '{"n":'), (None, "x", None), (None, "x", None)]
     assert rows_of(written, "n", "m", "_corrupt_record") == expected
+
+
+def test_a_micro_batch_of_a_watched_folder_scans_the_table_once(spark, tmp_path, lines_read):
+    contents = {"payments/a.csv": ["payment_id,memo", "1,x"], "meters/b.csv": ["n", "1", "2"]}
+    table = streams.stream_folder_ingest(spark, add_objects(tmp_path, contents))
+    assert rows_of(table, "payment_id", "memo") == [(1, "x")]
+    assert lines_read() == 5
+
+
+@pytest.mark.parametrize(("key", "scans"), [("small.csv", 0), ("large.csv", 1)])
+def test_only_a_small_part_of_the_table_is_copied_for_rereading(spark, tmp_path, key, scans):
+    data_dir = add_objects(tmp_path, {"small.csv": ["small.csv"]})
+    add_file(tmp_path, "stored_objects", [(2, "b", "large.csv", 1 << 20, at())])
+    add_file(tmp_path, "object_lines", [(2, 1, "large.csv")])
+    store = ObjectStore.from_tables(spark, data_dir)
+    lines = store.fetch_to_reread(store.objects.where(f"object_key = '{key}'").select(*ADDRESS)).lines
+    assert [line.line_text for line in lines.collect()] == [key]
+    assert len(line_scans(lines._jdf.queryExecution().executedPlan())) == scans
+
+
+def test_a_watched_folder_takes_an_empty_batch_and_null_repeated_and_blank_lines(spark, tmp_path):
+    data_dir, root = add_objects(tmp_path, {"meters/a.csv": ["n", "1"]}), f"{tmp_path}/out"
+    assert not rows_of(streams.stream_folder_ingest(spark, data_dir, root))
+    add_objects(tmp_path, {"payments/a.csv": ["\ufeff", "memo,payment_id\r", " ", "x,?"], "payments/empty.csv": []}, 2)
+    add_odd_lines(tmp_path, 2, "y,2")
+    table = streams.stream_folder_ingest(spark, data_dir, root)
+    assert_same_rows(rows_of(table, "payment_id", "memo"), [(None, "x"), (2, "y"), (2, "y")])
